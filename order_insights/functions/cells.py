@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -40,6 +44,16 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every one of the conditions holds."""
+    return reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one of the conditions holds."""
+    return reduce(operator.or_, conditions)
+
+
 def nan_to_null(value: Column | str) -> Column:
     """Treat NaN as missing. Spark would otherwise sort it above every number and spread it in sums."""
     return F.nanvl(value, F.lit(None).cast("double"))

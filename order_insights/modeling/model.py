@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from order_insights.operators.shaping import constant_rows
-from order_insights.sources.storage import Path, require_input, require_replaceable
+from order_insights.sources.storage import Path, materialize, require_input, require_replaceable
 
 # The feature columns that the model reads.
 INPUTS = (
@@ -36,14 +36,18 @@ COEFFICIENTS = 4096
 # data, so it steadies a small training set and fades for a large one.
 PRIOR_PRECISION = 4.0
 
+# Held-out quality has stopped changing well before this many iterations.
+MAX_ITERATIONS = 30
+
 
 def _shortfall(days: int, scale: int) -> str:
-    """How far a promise falls short of ``days``; a few of these bend the risk curve as needed."""
-    return f"({days} - least(greatest(coalesce(promised_days, 14), -1), {days})) / {scale}"
+    """By how many whole days a promise is short of ``days``. A few of these bend the risk curve."""
+    return f"({days} - least(greatest(coalesce(rint(promised_days), 14), -1), {days})) / {scale}"
 
 
 def _magnitude(amount: str) -> str:
-    return f"ln(1 + least(greatest(nanvl({amount}, 0), 0), 1e6))"
+    """How often an amount has doubled, in whole steps; 0 if it is missing or negative."""
+    return f"rint(log2(1 + least(greatest(nanvl({amount}, 0), 0), 1e6)))"
 
 
 # The factors of risk, each with the terms by which it enters the model, as Spark SQL.
@@ -66,25 +70,30 @@ TERMS = {name: term for terms in FACTORS.values() for name, term in terms.items(
 
 
 def fit_model(history: DataFrame) -> PipelineModel:
-    """Learn from orders that have the ``INPUTS`` and ``is_late``. They are read several times."""
-    examples = history.select(*INPUTS, "is_late", F.lit(1.0).alias("weight"))
-    # Half an order of each label keeps the fit defined when a label, or all history, is missing.
-    prior = constant_rows(history.sparkSession, "is_late tinyint, weight double", [(0, 0.5), (1, 0.5)])
+    """Learn from orders that have the ``INPUTS`` and the label ``is_late``.
+
+    Every term takes few values, so the orders are read once and counted per combination. The
+    iterations of the fit visit only these cells, whose number levels off as the history grows.
+    """
+    spark = history.sparkSession
     terms = ", ".join(f"{term} AS {name}" for name, term in TERMS.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
-        FeatureHasher(inputCols=list(TERMS), outputCol="features", numFeatures=COEFFICIENTS),
-        LogisticRegression(
-            labelCol="is_late",
-            weightCol="weight",
-            regParam=PRIOR_PRECISION / (examples.count() + 1),
-            standardization=False,
-            aggregationDepth=3,
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))
-    _drop_training_summary(history.sparkSession, model)
-    return model
+    preparation = SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__")
+    hasher = FeatureHasher(inputCols=list(TERMS), outputCol="features", numFeatures=COEFFICIENTS)
+
+    prepared = preparation.transform(history.select(*INPUTS, "is_late"))
+    cells = materialize(prepared.groupBy("is_late", *TERMS).agg(F.count("*").alias("weight")))
+    # Half an order of each label keeps the fit defined when a label, or all history, is missing.
+    prior = constant_rows(spark, "is_late tinyint, weight double", [(0, 0.5), (1, 0.5)])
+    examples = cells.unionByName(prior, allowMissingColumns=True)
+    regression = LogisticRegression(
+        labelCol="is_late",
+        weightCol="weight",
+        regParam=PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0],
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+    ).fit(hasher.transform(examples))
+    _drop_training_summary(spark, regression)
+    return PipelineModel([preparation, hasher, regression])
 
 
 def with_probability(orders: DataFrame, model: PipelineModel) -> DataFrame:
@@ -104,10 +113,10 @@ def load_model(spark: SparkSession, path: Path) -> PipelineModel:
     return PipelineModel.load(require_input(spark, path))
 
 
-def _drop_training_summary(spark: SparkSession, model: PipelineModel) -> None:
+def _drop_training_summary(spark: SparkSession, regression: LogisticRegressionModel) -> None:
     """Make a fresh model like a loaded one.
 
     The summary refers to the session and is shipped with the model to every scoring task. In
     Spark 4.1 that fails once anything in the session has used an ``Observation``.
     """
-    model.stages[-1]._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    regression._java_obj.setSummary(spark._jvm.scala.Option.empty())

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from order_insights.functions.cells import marker_to_null
+from order_insights.operators.shaping import with_columns_once
 from order_insights.operators.validation import (
     ABSENT_COLUMN,
     UNDECLARED_COLUMN,
@@ -50,19 +51,15 @@ def coercion_failures(parsed: DataFrame, schemas: Sequence[TableSchema]) -> Data
         parsed.withColumn("located", located)
         .select("drop_id", "located", F.posexplode("records").alias("index", "fields"))
         .select("drop_id", "index", "fields", F.explode("located").alias("column", "found"))
-        .select(
-            "drop_id",
-            F.col("index").cast("bigint"),
-            "column",
-            "found.declared_type",
-            marker_to_null(F.get("fields", "found.place")).alias("failure_case"),
-        )
     )
     text = F.col("failure_case")
     unreadable = F.when(
-        F.col("declared_type") == INTEGER.name, INTEGER.parse(text).isNull()
+        F.col("found.declared_type") == INTEGER.name, INTEGER.parse(text).isNull()
     ).otherwise(FINITE_FLOAT.parse(text).isNull())
-    return cells.where(text.isNotNull() & unreadable)
+    values = with_columns_once(cells, {"failure_case": marker_to_null(F.get("fields", "found.place"))})
+    return values.where(text.isNotNull() & unreadable).select(
+        "drop_id", F.col("index").cast("bigint"), "column", "found.declared_type", text
+    )
 
 
 def file_failures(parsed: DataFrame, schema: TableSchema) -> DataFrame:

@@ -159,10 +159,9 @@ def _bins(numbers: DataFrame) -> dict[str, Column]:
     if not numbers.columns:
         return {}
     edges = {f"edge_{place}": place / BINS for place in range(1, BINS)}
-    counts = value_counts(cells({"table": numbers}, "double"), ["column_name"], F.col("value"))
     return {
         row.column_name: sum((column(row.column_name) > row[edge]).cast("int") for edge in edges)
-        for row in describe(counts, ["column_name"], edges).collect()
+        for row in describe(cells({"table": numbers}, "double"), ["column_name"], edges).collect()
     }
 
 

@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from order_insights.errors import GrainError
+from order_insights.functions.cells import all_of, column
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", match_null: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    match_null: bool = False,
 ) -> DataFrame:
     """Join ``rows``, where one key may hold any share, to a ``table`` with one row per key.
 
@@ -21,10 +26,11 @@ def lookup(
     which a plain equi-join to a table grouped by the same key does not. The null-safe comparison
     gives the join shuffles of its own, whatever comes before and after it.
     """
+    aliases = {name: f"_key_{name}" for name in ([key] if isinstance(key, str) else key)}
     if not match_null:
-        table = table.where(F.col(key).isNotNull())
-    table = table.withColumnRenamed(key, "_key")
-    return rows.join(table, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+        table = table.where(all_of(column(name).isNotNull() for name in aliases))
+    same_key = all_of(column(name).eqNullSafe(column(alias)) for name, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def first_per_key(

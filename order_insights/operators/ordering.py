@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from order_insights.operators.joins import lookup
 from order_insights.sources.storage import materialize
 
 
@@ -33,19 +34,21 @@ def running_totals(
         rows.withColumns(dict(amounts))
         .repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_part", F.struct("_slice", *keys))
+    )
 
-    whole_part = Window.partitionBy("_part").orderBy(*order)
-    up_to_row = whole_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_part = whole_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    part = ["_slice", *keys]
+    in_part = Window.partitionBy(*part).orderBy(*order)
+    up_to_row = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_part = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}
     for name in amounts:
         sums[name] = F.sum(name).over(up_to_row) + F.zeroifnull(f"_before_{name}")
         sums[f"{name}_total"] = F.coalesce(f"_total_{name}", F.sum(name).over(whole_part))
 
-    carried = _carried_over(sliced, keys, list(amounts))
-    totals = sliced.join(F.broadcast(carried), "_part", "left").withColumns(sums)
-    return totals.drop("_slice", *carried.columns)
+    carried = F.broadcast(_carried_over(sliced, keys, list(amounts)))
+    kept = [name for name in rows.columns if name not in sums]
+    totals = lookup(sliced, carried, part, match_null=True)
+    return totals.select(*kept, *(total.alias(name) for name, total in sums.items()))
 
 
 def with_rank(
@@ -71,7 +74,8 @@ def _carried_over(sliced: DataFrame, keys: Sequence[str], names: Sequence[str])
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return parts.select(
-        F.struct("_slice", *keys).alias("_part"),
+        "_slice",
+        *keys,
         F.count("*").over(whole).alias("_slices"),
         *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in names),
         *(F.sum(name).over(whole).alias(f"_total_{name}") for name in names),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import combinations
 
@@ -103,10 +103,11 @@ def column_summary(tables: Tables) -> DataFrame:
 def numeric_summary(tables: Tables) -> DataFrame:
     """Per numeric column: counts, mean, deviation, range and exact quartiles."""
     numeric = columns_of_type(tables, NumericType)
-    counts = value_counts(cells(numeric, "double"), COLUMN, F.col("value"))
-    # A count of zero nulls per column keeps the columns of an empty table in the result.
-    listed = [(name, each, None, 0) for name, table in numeric.items() for each in table.columns]
-    return describe(counts.union(constant_rows(counts.sparkSession, counts.schema, listed)), COLUMN)
+    described = describe(cells(numeric, "double"), COLUMN)
+    names = [(name, each) for name, table in numeric.items() for each in table.columns]
+    listed = constant_rows(described.sparkSession, described.select(*COLUMN).schema, names)
+    counts = [name for name in described.columns if name.startswith("n_")]
+    return listed.join(described, COLUMN, "left").fillna(0, counts)
 
 
 def top_values(tables: Tables, count: int = 10) -> DataFrame:

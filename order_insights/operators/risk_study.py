@@ -15,10 +15,11 @@ from order_insights.functions.delivery import (
 from order_insights.functions.display import group_count_label, percent, ratio_to_two_decimals
 from order_insights.functions.times import parse_time
 from order_insights.operators.joins import last_per_key
+from order_insights.operators.profiling import cells
 from order_insights.operators.rates import category_counts, late_rates
 from order_insights.operators.rollups import ITEM_MEASURES
 from order_insights.operators.shaping import stacked
-from order_insights.operators.statistics import QUARTILES, describe, value_counts
+from order_insights.operators.statistics import QUARTILES, describe
 from order_insights.schemas import ROW_NO
 from order_insights.sources.storage import materialize
 
@@ -38,15 +39,17 @@ def label_shares(history: DataFrame) -> DataFrame:
 
 def promise_statistics(history: DataFrame) -> DataFrame:
     """One row that describes the promised days and counts the promises of zero days or less."""
-    return describe(value_counts(history, [], F.col("promised_days")), []).select(
-        F.col("n_values").alias("pedidos"),
-        F.col("mean_value").alias("mean_days"),
-        F.col("std_value").alias("std_days"),
-        F.col("min_value").alias("min_days"),
-        *QUARTILES,
-        F.col("max_value").alias("max_days"),
-        (F.col("n_zero") + F.col("n_negative")).alias("nonpositive"),
-    )
+    days = materialize(history.select("promised_days"))
+    figures = {
+        "pedidos": F.zeroifnull(F.sum("n_values")),
+        **{f"{name}_days": F.max(f"{name}_value") for name in ("mean", "std", "min")},
+        **{name: F.max(name) for name in QUARTILES},
+        "max_days": F.max("max_value"),
+        "nonpositive": F.zeroifnull(F.sum(F.col("n_zero") + F.col("n_negative"))),
+    }
+    # There is one described row, or none without orders; aggregating gives a row either way.
+    described = describe(cells({"history": days}, "double"), ["column_name"])
+    return described.agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def by_promise_band(history: DataFrame) -> DataFrame:
@@ -58,12 +61,11 @@ def by_promise_band(history: DataFrame) -> DataFrame:
 
 def size_medians(history: DataFrame) -> DataFrame:
     """Are late orders larger? The exact median of each item measure per label."""
-    # Float sums can differ in the last bit when recomputed, and they become shuffle keys below.
+    # Float sums can differ in the last bit when recomputed, and they are read twice below.
     sizes = materialize(history.select("is_late", *ITEM_MEASURES))
     measures = [(name, F.col(name).cast("double")) for name in ITEM_MEASURES]
-    keys = ["is_late", "measure"]
     values = sizes.select("is_late", stacked(["measure", "value"], measures))
-    medians = describe(value_counts(values, keys, F.col("value")), keys, {"median": 0.5})
+    medians = describe(values, ["is_late", "measure"], {"median": 0.5})
     return medians.groupBy(lateness_label(F.col("is_late")).alias("situacao")).agg(
         *(F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in ITEM_MEASURES)
     )

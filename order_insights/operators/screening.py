@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from order_insights.functions.cells import cell
+from order_insights.functions.cells import any_of, cell
 from order_insights.functions.delivery import (
     APPROVED,
     DELIVERED,
@@ -40,7 +36,7 @@ def time_anomalies(orders: DataFrame) -> DataFrame:
     written = orders.withColumns({f"_has_{name}": F.col(name).isNotNull() for name in ORDER_TIMES})
     parsed = with_columns_once(written, {name: parse_time(F.col(name)) for name in ORDER_TIMES})
     anomalies = {
-        "unreadable_time": _any(
+        "unreadable_time": any_of(
             F.col(f"_has_{name}") & F.col(name).isNull() for name in ORDER_TIMES
         ),
         "approved_before_purchase": F.col(APPROVED) < F.col(PURCHASED),
@@ -77,11 +73,11 @@ def screen_items(
 ) -> DataFrame:
     """Add ``reasons`` to every item row: what is wrong with it, comma-separated, or null."""
     values = {name: cell(items.schema[name]) for name in ITEMS.columns}
-    faults = {"missing_value": _any(value.isNull() for value in values.values())}
+    faults = {"missing_value": any_of(value.isNull() for value in values.values())}
     for field in ITEMS.fields:
         if field.checks:
             reason = _BROKEN_RULE_REASONS.get(field.name, f"bad_{field.name}")
-            faults[reason] = _any(~check.passes(values[field.name]) for check in field.checks)
+            faults[reason] = any_of(~check.passes(values[field.name]) for check in field.checks)
 
     linked = items
     for kind, parent in {"order": orders, "product": products, "seller": sellers}.items():
@@ -91,7 +87,3 @@ def screen_items(
 
     reasons = F.concat_ws(",", *(F.when(holds, reason) for reason, holds in faults.items()))
     return linked.select(*items.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)

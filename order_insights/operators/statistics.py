@@ -1,9 +1,4 @@
-"""Exact and approximate summaries of numbers.
-
-The exact ones work on value counts: one row per group and distinct ``value``, with the number of
-rows that have it as ``n_rows``. Spark's own ``percentile`` and ``median`` are not used, because
-they gather all distinct values of a group in one task's memory.
-"""
+"""Exact and approximate summaries of numbers, given as one ``value`` per row beside group keys."""
 
 from __future__ import annotations
 
@@ -22,6 +17,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # An approximate quantile is off by at most one in this many of the group's rows.
 SKETCH_ACCURACY = 10_000
 
+_BRACKET_MARGIN = 3 / SKETCH_ACCURACY
+
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Count the rows per group and value, null included."""
@@ -29,37 +26,45 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
 
 
 def describe(
-    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
+    values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Summarise value counts per group: counts, mean, sample deviation, range and exact quantiles.
+    """Per group: counts, mean, sample deviation, range and exact, linearly interpolated quantiles.
+
+    Spark's own exact ``percentile`` gathers a group's distinct values in one task, and sorting
+    shuffles them all. Here a first pass brackets each quantile with a sketch. The second keeps only
+    the values inside the brackets, about a thousandth, and merely counts those in between.
 
-    Quantiles are interpolated linearly between the two nearest values. Null values count only in
-    ``n_missing``.
+    ``values`` is read twice and must not change. Null values count only in ``n_missing``.
     """
-    value, n_rows = F.col("value"), F.col("n_rows")
-    weight = F.when(value.isNotNull(), n_rows).otherwise(0)
-    ranked = running_totals(
-        counts, keys, ["value"], {"rank": weight, "mass": F.zeroifnull(value * n_rows)}
+    value = F.col("value")
+    margins = (-_BRACKET_MARGIN, _BRACKET_MARGIN)
+    edges = [min(max(share + side, 0.0), 1.0) for share in sorted(quantiles.values()) for side in margins]
+    summary = materialize(
+        values.groupBy(*keys).agg(
+            approximate_quantile(value, edges).alias("_edges"),
+            F.count(value).alias("n_values"),
+            F.count_if(value.isNull()).alias("n_missing"),
+            F.count_if(value == 0).alias("n_zero"),
+            F.count_if(value < 0).alias("n_negative"),
+            F.avg(value).alias("mean_value"),
+            F.stddev_samp(value).alias("std_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
     )
 
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, n_rows)), F.lit(0))
-
-    mean = F.try_divide("mass_total", "rank_total")
-    n_values = rows_where(value.isNotNull())
-    constant = F.min(value) == F.max(value)
-    squares = F.when(constant, 0.0).otherwise(F.sum(n_rows * (value - mean) * (value - mean)))
-    return ranked.groupBy(*keys).agg(
-        n_values.alias("n_values"),
-        rows_where(value.isNull()).alias("n_missing"),
-        rows_where(value == 0).alias("n_zero"),
-        rows_where(value < 0).alias("n_negative"),
-        F.when(constant, F.min(value)).otherwise(F.max(mean)).alias("mean_value"),
-        F.sqrt(F.try_divide(squares, n_values - 1)).alias("std_value"),
-        F.min(value).alias("min_value"),
-        *(_quantile(share, weight).alias(name) for name, share in quantiles.items()),
-        F.max(value).alias("max_value"),
+    bracketed = lookup(values.where(value.isNotNull()), summary, keys, match_null=True)
+    counts = (
+        bracketed.withColumn("_level", _level(len(quantiles)))
+        .groupBy(*keys, "_level", (F.col("_level") != value).alias("_between"))
+        .agg(F.count("*").alias("_rows"))
     )
+    ranked = running_totals(counts, keys, ["_level", "_between"], {"_rank": F.col("_rows")})
+    found = ranked.groupBy(*keys).agg(
+        *(_quantile(share).alias(name) for name, share in quantiles.items())
+    )
+    leading = summary.drop("_edges", "max_value").columns
+    return lookup(summary, found, keys, match_null=True).select(*leading, *quantiles, "max_value")
 
 
 def approximate_quantile(value: Column | str, share: float | Sequence[float]) -> Column:
@@ -89,13 +94,27 @@ def histogram(values: DataFrame, key: str, bins: int) -> DataFrame:
     )
 
 
-def _quantile(share: float, weight: Column) -> Column:
-    """Aggregate over ranked value counts, where a row stands for the ``weight`` places below its rank."""
-    position = share * (F.col("rank_total") - 1)
+def _level(brackets: int) -> Column:
+    """A value itself inside a bracket, and otherwise the end of the last bracket below it."""
+    value, edges = F.col("value"), F.col("_edges")
+    # In a smaller group the margin is less than the two neighbours that a quantile lies between.
+    level = F.when(F.col("n_values") < SKETCH_ACCURACY, value)
+    below = F.lit(float("-inf"))
+    for bracket in range(brackets):
+        start, end = edges[2 * bracket], edges[2 * bracket + 1]
+        level, below = level.when(value < start, below).when(value <= end, value), end
+    return level.otherwise(below)
+
+
+def _quantile(share: float) -> Column:
+    """Aggregate over ranked counts, where a row stands for the ``_rows`` places below its rank."""
+    position = share * (F.col("_rank_total") - 1)
+    lost = F.raise_error("A quantile left its bracket: the input changed between two passes")
+    value = F.when(F.col("_between"), lost).otherwise(F.col("_level"))
 
     def value_at(place: Column) -> Column:
-        covered = (F.col("rank") - weight <= place) & (place < F.col("rank"))
-        return F.max(F.when(covered, F.col("value")))
+        covered = (F.col("_rank") - F.col("_rows") <= place) & (place < F.col("_rank"))
+        return F.max(F.when(covered, value))
 
     lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
     fraction = F.max(position - F.floor(position))

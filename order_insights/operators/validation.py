@@ -6,16 +6,14 @@ stays a DataFrame throughout.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from order_insights.errors import ValidationError
-from order_insights.functions.cells import cell, column
+from order_insights.functions.cells import any_of, cell, column
 from order_insights.operators.joins import lookup
 from order_insights.operators.ordering import top_ranked
 from order_insights.operators.shaping import constant_rows, stacked, union_all, with_columns_once
@@ -103,9 +101,7 @@ def cell_failures(
     declared = (rule for field in fields for rule in _rules(table, field, converted))
     rules = [rule for rule in declared if rule.check.startswith(only)]
     rules = rules or [_Rule(F.lit(False), "", "")]
-    failing_rows = with_columns_once(table, converted).where(
-        reduce(operator.or_, (rule.fails for rule in rules))
-    )
+    failing_rows = with_columns_once(table, converted).where(any_of(rule.fails for rule in rules))
     names = [f"_{name}" for name in _Rule._fields]
     failing = failing_rows.select(row_id, *carry, stacked(names, rules)).where("_fails")
     return failing.select(*_report(schema, _Rule(*map(F.col, names)), row_id), *carry)

@@ -17,7 +17,6 @@ from order_insights.operators.orders import (
     labeled_history,
     order_dataset,
     parse_order_times,
-    require_order_keys,
     with_features,
     with_target,
 )
@@ -153,9 +152,9 @@ def order_analysis_table(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Build one row per labeled order with items, location and time features, and check its grain."""
     orders, items, customers = read_order_tables(spark, data_dir)
     history = labeled_history(orders)
-    n_orders = require_order_keys(history, customers)
+    joins.require_unique(customers, "customer_id", "customers")
     table = with_features(history, items, customers)
-    joins.require_grain(table, "order_id", n_orders, "the analysis table")
+    joins.require_grain(table, "order_id", history.count(), "the analysis table")
     return table
 
 

@@ -123,17 +123,25 @@ def require_columns(rows: DataFrame, names: Sequence[str], path: Path) -> None:
 
 def _header_if_line_per_record(lines: DataFrame, path: str) -> list[str] | None:
     """The header, if Spark's splittable reader can take this input; None if it needs assembling."""
-    records = lines.where(has_content(F.col("value")))
+    records = with_origin(lines).where(has_content(F.col("value")))
     record = without_line_end(F.col("value"))
-    one_line = is_well_quoted(record) & ~record.contains("\r")
-    all_on_one_line, widest = records.agg(F.bool_and(one_line), F.max(field_count(record))).first()
-    if widest is None:
+    first = records.select(record, split_fields(record)).first()
+    if first is None:
         raise EmptyFileError(f"{path} is empty")
-    if not all_on_one_line:
+    first_line, header = first
+
+    opening = F.when(F.col("_split") == 0, F.col("_counter"))
+    files = records.groupBy("_file").agg(
+        F.min_by(record == first_line, opening).eqNullSafe(True).alias("same_header"),
+        F.bool_and(is_well_quoted(record) & ~record.contains("\r")).alias("line_per_record"),
+        F.max(field_count(record)).alias("widest"),
+    )
+    plain = F.col("same_header") & F.col("line_per_record")
+    all_plain, widest = files.agg(F.bool_and(plain), F.max("widest")).first()
+    if not all_plain or header != _column_names(header):
         return None
-    header = records.select(split_fields(record)).first()[0]
     _require_fit(header, widest, path)
-    return header if header == _column_names(header) else None
+    return header
 
 
 def _read_assembled(lines: DataFrame, path: str) -> tuple[list[str], DataFrame]:

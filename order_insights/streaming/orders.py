@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from order_insights.functions.delivery import (
-    APPROVED,
     DELIVERED,
     ESTIMATED,
     UNDER_WAY,
