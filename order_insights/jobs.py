@@ -12,16 +12,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_insights.functions.delivery import APPROVED, DELIVERED
+from order_insights.functions.delivery import APPROVED
 from order_insights.modeling.alerts import rank_by_risk
-from order_insights.modeling.evaluation import HOLDOUT_START, approved_from, quality, settled_before
-from order_insights.modeling.model import (
-    INPUTS,
-    fit_model,
-    load_model,
-    save_model,
-    with_probability,
+from order_insights.modeling.evaluation import (
+    HOLDOUT_START,
+    LABEL_KNOWN_AT,
+    approved_from,
+    quality,
+    settled_before,
+    with_label_time,
 )
+from order_insights.modeling.model import INPUTS, LateRiskModel, fit_model
 from order_insights.operators.orders import (
     KNOWN_AT_APPROVAL,
     order_dataset,
@@ -31,13 +32,21 @@ from order_insights.operators.orders import (
 from order_insights.operators.shaping import union_all
 from order_insights.operators.validation import failure_summary, find_failures, scorecard
 from order_insights.schemas import RAW_TABLES
-from order_insights.sources.csv_exports import load_order_tables, load_raw_export
-from order_insights.sources.csv_files import read_saved_csv, write_csv
+from order_insights.session import in_parallel
+from order_insights.sources.csv_exports import POSITION, load_order_tables, load_raw_export
+from order_insights.sources.csv_files import read_saved_csv, require_columns, write_csv
 from order_insights.sources.storage import Path, materialize, require_input, require_parent
 from order_insights.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
+# The columns of orders, items and customers that the dataset needs, besides the order times.
+DATASET_INPUTS = (
+    ("order_id", "customer_id", "order_status"),
+    ("order_id", "order_item_id", "price", "freight_value"),
+    ("customer_id", "customer_city", "customer_state"),
+)
+
 
 def validate_export(
     spark: SparkSession,
@@ -51,13 +60,11 @@ def validate_export(
     Broken rules are what this job reports, so they never stop it; a missing or unreadable file does.
     """
     tables = load_raw_export(spark, input_dir, file_names)
-    failures = materialize(
-        union_all(find_failures(tables[schema.name], schema) for schema in RAW_TABLES)
-    )
+    found = in_parallel(lambda each: find_failures(tables[each.name], each, POSITION), RAW_TABLES)
+    failures = materialize(union_all(found))
     summary = failure_summary(failures)
     write_csv(failures, failures_path, create_parent=True)
-    # One row per declared rule at most, and a single file keeps them in order.
-    write_csv(summary.coalesce(1), summary_path, create_parent=True)
+    write_csv(summary, summary_path, create_parent=True)
 
     for table in scorecard(tables, failures).collect():
         level = logging.INFO if table.passed else logging.WARNING
@@ -73,6 +80,8 @@ def build_dataset(
     """Turn three CSV exports into a CSV with one labeled row with features per order."""
     require_parent(spark, output_path)
     tables = load_order_tables(spark, orders_path, items_path, customers_path)
+    for table, path, needed in zip(tables, (orders_path, items_path, customers_path), DATASET_INPUTS):
+        require_columns(table, needed, path)
     dataset = with_time_features(order_dataset(*tables))
     write_csv(dataset, output_path)
     return read_saved_csv(spark, output_path, dataset.schema)
@@ -87,8 +96,9 @@ def publish_features(
 
 
 def publish_labels(history: DataFrame, labels_path: Path) -> DataFrame:
-    """Write each order's label as Parquet, with the delivery time from which it was known."""
-    return write_table(history.select("order_id", "is_late", DELIVERED), labels_path)
+    """Write each order's label as Parquet, with the time from which a model may learn from it."""
+    labels = with_label_time(history).select("order_id", "is_late", LABEL_KNOWN_AT)
+    return write_table(labels, labels_path)
 
 
 def train(
@@ -108,12 +118,11 @@ def train(
     labels = spark.read.parquet(require_input(spark, labels_path))
     history = materialize(features.select("order_id", APPROVED, *INPUTS).join(labels, "order_id"))
     model = fit_model(history.where(settled_before(holdout_start)) if holdout_start else history)
-    save_model(spark, model, model_path)
+    model.save(spark, model_path)
 
     held_out = history.where(approved_from(holdout_start) if holdout_start else F.lit(False))
-    scores = with_probability(held_out, model).select("order_id", "is_late", "late_probability")
+    scores = model.score(held_out).select("order_id", "is_late", "late_probability")
     if holdout_start:
-        scores = materialize(scores)
         logger.info("Held-out quality: %s", quality(scores).first().asDict())
     return scores
 
@@ -124,7 +133,7 @@ def score(
     """Rank orders by their chance of being late under a saved model, and write the ranking as CSV."""
     require_parent(spark, predictions_path)
     features = spark.read.parquet(require_input(spark, features_path))
-    scored = with_probability(features, load_model(spark, model_path))
+    scored = LateRiskModel.load(spark, model_path).score(features)
     ranking = rank_by_risk(scored.select("order_id", "promised_days", "late_probability"))
     write_csv(ranking, predictions_path)
     return ranking

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from order_insights.functions.delivery import APPROVED
 from order_insights.operators.ordering import with_rank
-from order_insights.sources.storage import materialize
 
 
 def cost_curve(scored: DataFrame, alert_cost: int = 1, miss_cost: int = 10) -> DataFrame:
@@ -50,7 +49,7 @@ def flag_within_capacity(scored: DataFrame, one_in: int = 10) -> DataFrame:
     dated = scored.select(
         "order_id", F.col(APPROVED).cast("date").alias("approval_date"), "is_late", "late_probability"
     )
-    ranked = with_rank(materialize(dated), ["approval_date"], _riskiest_first(), "place")
+    ranked = with_rank(dated, ["approval_date"], _riskiest_first(), "place")
     capacity = F.ceil(F.col("place_total") / one_in)
     return ranked.select(
         "order_id",
@@ -64,7 +63,7 @@ def flag_within_capacity(scored: DataFrame, one_in: int = 10) -> DataFrame:
 
 def rank_by_risk(scored: DataFrame) -> DataFrame:
     """Number all orders from 1 as ``risk_rank``, the riskiest first."""
-    ranked = with_rank(materialize(scored), [], _riskiest_first(), "risk_rank")
+    ranked = with_rank(scored, [], _riskiest_first(), "risk_rank")
     return ranked.drop("risk_rank_total")
 
 

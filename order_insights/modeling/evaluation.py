@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 
 from order_insights.functions.delivery import APPROVED, DELIVERED
 from order_insights.functions.times import time_literal
-from order_insights.modeling.model import fit_model, with_probability
+from order_insights.modeling.model import fit_model
 from order_insights.operators.ordering import running_totals
 from order_insights.operators.shaping import stacked, union_all
 from order_insights.session import in_parallel
-from order_insights.sources.storage import materialize
 
 HOLDOUT_START = date(2024, 7, 1)
 
+LABEL_KNOWN_AT = "label_known_at"
+
+
+def with_label_time(history: DataFrame) -> DataFrame:
+    """Add when each order was both approved and delivered; splits by time rely on this column."""
+    return history.withColumn(LABEL_KNOWN_AT, F.greatest(APPROVED, DELIVERED))
+
 
 def settled_before(day: date) -> Column:
     """The order's label was already known on ``day``, so a model of that day may learn from it."""
-    return F.greatest(APPROVED, DELIVERED) < time_literal(day)
+    return F.col(LABEL_KNOWN_AT) < time_literal(day)
 
 
 def approved_from(day: date) -> Column:
@@ -31,7 +37,7 @@ def approved_from(day: date) -> Column:
 def holdout_scores(history: DataFrame, start: date = HOLDOUT_START) -> DataFrame:
     """The orders approved from ``start`` on, scored by a model of that day."""
     model = fit_model(history.where(settled_before(start)))
-    return with_probability(history.where(approved_from(start)), model)
+    return model.score(history.where(approved_from(start)))
 
 
 def quality(scored: DataFrame, *keys: str) -> DataFrame:
@@ -66,18 +72,17 @@ def quarterly_backtest(history: DataFrame, year: int) -> DataFrame:
     ``roc_auc`` and ``brier`` are null if either set lacks a label.
     """
     starts = [date(year, month, 1) for month in (1, 4, 7, 10)]
+    dated = history.withColumn("quarter_start", F.trunc(APPROVED, "quarter"))
 
     def scored(start: date) -> DataFrame:
-        quarter = history.withColumn("quarter_start", F.trunc(APPROVED, "quarter"))
         model = fit_model(history.where(settled_before(start)))
-        return with_probability(quarter.where(F.col("quarter_start") == start), model)
+        quarter = model.score(dated.where(F.col("quarter_start") == start))
+        return quarter.select("quarter_start", "is_late", "late_probability")
 
-    scores = union_all(in_parallel(scored, starts))
-    tests = quality(materialize(scores.select("quarter_start", "is_late", "late_probability")), "quarter_start")
+    tests = quality(union_all(in_parallel(scored, starts)), "quarter_start")
+    known_when = stacked(["quarter_start", "known"], [(day, settled_before(day)) for day in starts])
     training_sets = (
-        history.select(
-            "is_late", stacked(["quarter_start", "known"], [(day, settled_before(day)) for day in starts])
-        )
+        history.select("is_late", known_when)
         .groupBy("quarter_start")
         .agg(
             F.count_if("known").alias("train_orders"),

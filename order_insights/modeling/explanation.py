@@ -5,13 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from order_insights.modeling.model import FACTORS, TERMS, with_probability
+from order_insights.modeling.model import FACTORS, LateRiskModel
 from order_insights.operators.shaping import constant_rows
 from order_insights.sources.storage import materialize
 
@@ -44,20 +43,15 @@ def odds_ratios(history: DataFrame, inputs: Sequence[str], penalty: float = 0.00
     return constant_rows(spark, result, [(term, math.exp(value)) for term, value in coefficients])
 
 
-def explain(orders: DataFrame, model: PipelineModel, history: DataFrame) -> DataFrame:
+def explain(orders: DataFrame, model: LateRiskModel) -> DataFrame:
     """Rank the factors of risk for each of ``orders`` (``scope`` order) and for all (overall).
 
     An order's ``contribution`` is how far the factor moves its log-odds of being late away from
-    those of the average order in ``history``. The model is additive, so the contributions add up to
-    that whole difference. Overall, it is the mean size of the factor's contributions.
+    those of the average training order. The model is additive, so the contributions add up to that
+    whole difference. Overall, it is the mean size of the factor's contributions.
     """
-    average = _factor_scores(history, model).agg(*map(F.avg, FACTORS)).first()
-    scores = _factor_scores(with_probability(orders, model), model, "order_id", "late_probability")
-    contributions = materialize(
-        scores.withColumns(
-            {factor: F.col(factor) - (mean or 0.0) for factor, mean in zip(FACTORS, average)}
-        )
-    )
+    shares = [share.alias(factor) for factor, share in model.contributions().items()]
+    contributions = materialize(model.score(orders).select("order_id", "late_probability", *shares))
     overall = contributions.agg(
         F.lit(None).cast("string").alias("order_id"),
         F.avg("late_probability").alias("late_probability"),
@@ -66,17 +60,6 @@ def explain(orders: DataFrame, model: PipelineModel, history: DataFrame) -> Data
     return _ranked(contributions, "order").unionByName(_ranked(overall, "overall"))
 
 
-def _factor_scores(orders: DataFrame, model: PipelineModel, *keep: str) -> DataFrame:
-    """A column per factor: its share of the log-odds, found by scoring its terms on their own."""
-    preparation, hasher, regression = model.stages
-    rows = preparation.transform(orders).select(*keep, *TERMS)
-    for factor, terms in FACTORS.items():
-        alone = regression.transform(hasher.copy().setInputCols(list(terms)).transform(rows))
-        log_odds = vector_to_array(F.col("rawPrediction"))[1] - regression.intercept
-        rows = alone.select(*rows.columns, log_odds.alias(factor))
-    return rows.select(*keep, *FACTORS)
-
-
 def _ranked(contributions: DataFrame, scope: str) -> DataFrame:
     def entry(factor: str) -> Column:
         return F.struct(F.col(factor).alias("contribution"), F.lit(factor).alias("factor"))

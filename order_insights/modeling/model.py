@@ -1,22 +1,26 @@
 """A logistic model of lateness that sees only what is known when the payment is approved.
 
-The preparation of the inputs is part of the Spark ML pipeline, so it is saved and loaded with the
-coefficients. It accepts any row: missing, absurd and never-seen values all get a probability.
+Spark ML fits it. The result is a short table of coefficients, each with the SQL that prepares its
+input, so it can be read by people, saved whole, and applied as plain column arithmetic. It accepts
+any row: missing, absurd and never-seen values all get a probability.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain, groupby
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from order_insights.errors import DataError
 from order_insights.operators.shaping import constant_rows
-from order_insights.sources.storage import Path, materialize, require_input, require_replaceable
+from order_insights.sources.storage import Path, materialize, require_input
+from order_insights.sources.tables import write_table
 
 # The feature columns that the model reads.
 INPUTS = (
@@ -29,8 +33,8 @@ INPUTS = (
     "total_freight",
 )
 
-# Terms and category values are hashed into this many coefficients, so no vocabulary is collected.
-COEFFICIENTS = 4096
+# This many of a category's values, the most frequent, get an effect of their own.
+MAX_LEVELS = 100
 
 # The precision of the zero-centred normal prior on each coefficient. It does not grow with the
 # data, so it steadies a small training set and fades for a large one.
@@ -39,10 +43,12 @@ PRIOR_PRECISION = 4.0
 # Held-out quality has stopped changing well before this many iterations.
 MAX_ITERATIONS = 30
 
+_SAVED = "factor string, term string, level string, mean double, weight double, baseline double"
 
-def _shortfall(days: int, scale: int) -> str:
+
+def _shortfall(days: int, unit: int) -> str:
     """By how many whole days a promise is short of ``days``. A few of these bend the risk curve."""
-    return f"({days} - least(greatest(coalesce(rint(promised_days), 14), -1), {days})) / {scale}"
+    return f"({days} - least(greatest(coalesce(rint(promised_days), 14), -1), {days})) / {unit}"
 
 
 def _magnitude(amount: str) -> str:
@@ -50,73 +56,124 @@ def _magnitude(amount: str) -> str:
     return f"rint(log2(1 + least(greatest(nanvl({amount}, 0), 0), 1e6)))"
 
 
-# The factors of risk, each with the terms by which it enters the model, as Spark SQL.
-FACTORS = {
-    "promised_days": {
-        "short_of_4_days": _shortfall(4, 1),
-        "short_of_7_days": _shortfall(7, 2),
-        "short_of_12_days": _shortfall(12, 4),
-        "short_of_45_days": _shortfall(45, 10),
-    },
-    "purchase_month": {"month": "CAST(purchase_month AS STRING)"},
-    "customer_state": {"state": "customer_state"},
-    "order_size": {
-        "items": _magnitude("item_count"),
-        "several_sellers": "IF(seller_count > 1, 1, 0)",
-    },
-    "order_value": {"price": _magnitude("total_price"), "freight": _magnitude("total_freight")},
+# The factors of risk, with the terms by which they enter the model as Spark SQL.
+NUMERIC_FACTORS = {
+    "promised_days": (_shortfall(4, 1), _shortfall(7, 2), _shortfall(12, 4), _shortfall(45, 10)),
+    "order_size": (_magnitude("item_count"), "IF(seller_count > 1, 1, 0)"),
+    "order_value": (_magnitude("total_price"), _magnitude("total_freight")),
+}
+CATEGORICAL_FACTORS = {
+    "purchase_month": "CAST(purchase_month AS STRING)",
+    "customer_state": "customer_state",
 }
-TERMS = {name: term for terms in FACTORS.values() for name, term in terms.items()}
+FACTORS = (*NUMERIC_FACTORS, *CATEGORICAL_FACTORS)
 
 
-def fit_model(history: DataFrame) -> PipelineModel:
-    """Learn from orders that have the ``INPUTS`` and the label ``is_late``.
+class Coefficient(NamedTuple):
+    """The effect of a numeric ``term``, or of a categorical one being ``level``."""
 
-    Every term takes few values, so the orders are read once and counted per combination. The
-    iterations of the fit visit only these cells, whose number levels off as the history grows.
-    """
-    spark = history.sparkSession
-    terms = ", ".join(f"{term} AS {name}" for name, term in TERMS.items())
-    preparation = SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__")
-    hasher = FeatureHasher(inputCols=list(TERMS), outputCol="features", numFeatures=COEFFICIENTS)
-
-    prepared = preparation.transform(history.select(*INPUTS, "is_late"))
-    cells = materialize(prepared.groupBy("is_late", *TERMS).agg(F.count("*").alias("weight")))
-    # Half an order of each label keeps the fit defined when a label, or all history, is missing.
-    prior = constant_rows(spark, "is_late tinyint, weight double", [(0, 0.5), (1, 0.5)])
-    examples = cells.unionByName(prior, allowMissingColumns=True)
-    regression = LogisticRegression(
-        labelCol="is_late",
-        weightCol="weight",
-        regParam=PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0],
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    ).fit(hasher.transform(examples))
-    _drop_training_summary(spark, regression)
-    return PipelineModel([preparation, hasher, regression])
+    factor: str
+    term: str
+    level: str | None
+    mean: float
+    weight: float = 0.0
 
 
-def with_probability(orders: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``late_probability`` to orders that have the ``INPUTS``."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(orders).select(*orders.columns, probability.alias("late_probability"))
+@dataclass(frozen=True)
+class LateRiskModel:
+    """The log-odds of the average training order, and what moves an order away from them."""
 
+    baseline: float
+    coefficients: Sequence[Coefficient]
 
-def save_model(spark: SparkSession, model: PipelineModel, path: Path) -> None:
-    """Save the model with its input preparation, in place of an earlier model at ``path``."""
-    require_replaceable(spark, path, "metadata", "stages")
-    model.write().overwrite().save(os.fspath(path))
+    def contributions(self) -> dict[str, Column]:
+        """Per factor, how far it moves an order's log-odds from the baseline."""
+        totals = {factor: F.lit(0.0) for factor in FACTORS}
+        by_term = sorted(self.coefficients, key=lambda each: (each.factor, each.term, -each.mean))
+        for (factor, term), group in groupby(by_term, lambda each: (each.factor, each.term)):
+            totals[factor] = totals.get(factor, 0.0) + _centred_effect(F.expr(term), list(group))
+        return totals
 
+    def score(self, orders: DataFrame) -> DataFrame:
+        """Add ``late_probability`` to orders that have the ``INPUTS``."""
+        log_odds = sum(self.contributions().values(), self.baseline)
+        return orders.withColumn("late_probability", 1 / (1 + F.exp(-log_odds)))
 
-def load_model(spark: SparkSession, path: Path) -> PipelineModel:
-    """Load a model that ``save_model`` stored."""
-    return PipelineModel.load(require_input(spark, path))
+    def save(self, spark: SparkSession, path: Path) -> None:
+        """Write the model as a Parquet table, in place of an earlier one."""
+        rows = [(*coefficient, self.baseline) for coefficient in self.coefficients]
+        write_table(constant_rows(spark, _SAVED, rows), path)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: Path) -> LateRiskModel:
+        """Read a model that ``save`` wrote."""
+        saved = spark.read.schema(_SAVED).parquet(require_input(spark, path))
+        rows = saved.dropna(subset="baseline").collect()
+        if not rows:
+            raise DataError(f"{path} holds no model")
+        return cls(rows[0].baseline, [Coefficient(*row[:-1]) for row in rows])
 
-def _drop_training_summary(spark: SparkSession, regression: LogisticRegressionModel) -> None:
-    """Make a fresh model like a loaded one.
 
-    The summary refers to the session and is shipped with the model to every scoring task. In
-    Spark 4.1 that fails once anything in the session has used an ``Observation``.
+def fit_model(history: DataFrame) -> LateRiskModel:
+    """Learn from orders that have the ``INPUTS`` and the label ``is_late``.
+
+    Every term takes few values, so the orders are read once and counted per combination. The
+    iterations of the fit visit only these cells, whose number levels off as the history grows.
     """
-    regression._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    terms = [*chain.from_iterable(NUMERIC_FACTORS.values()), *CATEGORICAL_FACTORS.values()]
+    names = {term: f"term_{place}" for place, term in enumerate(terms)}
+    combinations = history.groupBy("is_late", *(F.expr(term).alias(names[term]) for term in terms))
+    cells = materialize(combinations.agg(F.count("*").alias("orders")))
+
+    orders = F.col("orders")
+    numeric = [(factor, term) for factor, its_terms in NUMERIC_FACTORS.items() for term in its_terms]
+    sums = (F.sum(orders * F.col(names[term])) for _, term in numeric)
+    n_orders, *totals = cells.agg(F.sum(orders), *sums).fillna(0).first()
+    unfitted = [
+        Coefficient(factor, term, None, total / max(n_orders, 1))
+        for (factor, term), total in zip(numeric, totals)
+    ]
+    design = [F.array(*(names[term] for _, term in numeric))]
+    for factor, term in CATEGORICAL_FACTORS.items():
+        counts = _frequent_levels(cells, names[term])
+        unfitted += [Coefficient(factor, term, level, n / n_orders) for level, n in counts.items()]
+        design.append(_indicators(F.col(names[term]), list(counts)))
+
+    means = F.lit([each.mean for each in unfitted])
+    centred = F.zip_with(F.concat(*design), means, lambda value, mean: value - mean)
+    fit = _regress(cells.select("is_late", "orders", centred), len(unfitted), n_orders)
+    weights = fit.coefficients.toArray().tolist()
+    fitted = [each._replace(weight=weight) for each, weight in zip(unfitted, weights)]
+    return LateRiskModel(fit.intercept, fitted)
+
+
+def _frequent_levels(cells: DataFrame, name: str) -> dict[str, int]:
+    counts = cells.dropna(subset=name).groupBy(name).agg(F.sum("orders").alias("orders"))
+    return dict(counts.orderBy(F.desc("orders"), name).take(MAX_LEVELS))
+
+
+def _indicators(value: Column, levels: list[str]) -> Column:
+    known = F.lit(levels).cast("array<string>")
+    return F.transform(known, lambda level: value.eqNullSafe(level).cast("double"))
+
+
+def _regress(cells: DataFrame, width: int, n_orders: int) -> LogisticRegressionModel:
+    """Fit rows of label, weight and an array of ``width`` centred terms."""
+    # Half an average order of each label keeps the fit defined when a label is missing, or both.
+    prior = constant_rows(cells.sparkSession, "label tinyint, weight double", [(0, 0.5), (1, 0.5)])
+    examples = prior.withColumn("features", F.array_repeat(F.lit(0.0), width)).union(cells)
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=PRIOR_PRECISION / (n_orders + 1),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+    )
+    return regression.fit(examples.withColumn("features", array_to_vector("features")))
+
+
+def _centred_effect(value: Column, coefficients: Sequence[Coefficient]) -> Column:
+    average = sum(each.mean * each.weight for each in coefficients)
+    if coefficients[0].level is None:
+        return value * coefficients[0].weight - average
+    pairs = chain.from_iterable((each.level, each.weight) for each in coefficients)
+    return F.zeroifnull(F.try_element_at(F.create_map(*map(F.lit, pairs)), value)) - average

@@ -31,7 +31,8 @@ ZEROS_ALERT_PCT = 1.0
 IMBALANCE_ALERT = 0.5
 CORRELATION_ALERT = 0.5
 
-BOOLEAN_WORDS = ("true", "false", "t", "f", "yes", "no", "y", "n")
+_BOOLEAN = r"(?i)\A(?:true|false|t|f|yes|no|y|n)\z"
+_CODE = r"\A[\w-]++\z"
 
 
 def explore(table: DataFrame) -> DataFrame:
@@ -77,8 +78,8 @@ def _column_facts(table: DataFrame) -> DataFrame:
         rows_where(parse_finite_float(value).isNotNull()).alias("n_numbers"),
         rows_where(parse_finite_float(value) == 0).alias("n_zeros"),
         rows_where(parse_time(value).isNotNull()).alias("n_times"),
-        rows_where(F.lower(value).isin(*BOOLEAN_WORDS)).alias("n_booleans"),
-        rows_where(value.rlike(r"\A[\w-]+\z")).alias("n_codes"),
+        rows_where(value.rlike(_BOOLEAN)).alias("n_booleans"),
+        rows_where(value.rlike(_CODE)).alias("n_codes"),
         F.sum(F.when(value.isNotNull(), n_rows * F.log(n_rows))).alias("concentration"),
     )
     n_values, n_distinct = F.col("n_values"), F.col("n_distinct")

@@ -47,7 +47,9 @@ def running_totals(
 
     carried = F.broadcast(_carried_over(sliced, keys, list(amounts)))
     kept = [name for name in rows.columns if name not in sums]
-    totals = lookup(sliced, carried, part, match_null=True)
+    # Hashing would put several slices into some tasks and none into others.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    totals = lookup(sliced.repartitionById(tasks, "_slice"), carried, part, match_null=True)
     return totals.select(*kept, *(total.alias(name) for name, total in sums.items()))
 
 

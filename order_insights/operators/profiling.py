@@ -117,7 +117,7 @@ def top_values(tables: Tables, count: int = 10) -> DataFrame:
     # Spark applies the rank limit in every partition first, so only candidates are shuffled.
     by_frequency = Window.partitionBy(*COLUMN).orderBy(F.desc("n_rows"), "value")
     leaders = counts.withColumn("value_rank", F.row_number().over(by_frequency))
-    totals = counts.groupBy(*COLUMN).agg(F.sum("n_rows").alias("n_values"))
+    totals = _per_column(text, lambda values: {"n_values": F.count(values)})
     return (
         leaders.where(F.col("value_rank") <= count)
         .join(totals, COLUMN)

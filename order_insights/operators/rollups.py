@@ -33,18 +33,20 @@ def item_summary(items: DataFrame) -> DataFrame:
 
 
 def item_totals(items: DataFrame) -> DataFrame:
-    """The item summary as the all-orders dataset has it. Without sellers it takes one shuffle."""
-    return item_summary(items).select(
-        "order_id", "item_count", "total_price", F.col("total_freight").alias("total_freight_value")
+    """The totals that the all-orders dataset carries. Without sellers they take one shuffle."""
+    return per_order(items).agg(
+        F.count("order_item_id").alias("item_count"),
+        total("price").alias("total_price"),
+        total("freight_value").alias("total_freight_value"),
     )
 
 
 def value_totals(items: DataFrame) -> DataFrame:
-    """The item summary as an order's value: goods, freight and number of items."""
-    return item_summary(items).select(
+    """The same totals as an order's value: goods, freight and number of items."""
+    return item_totals(items).select(
         "order_id",
         F.col("total_price").alias("total_order_value"),
-        F.col("total_freight").alias("total_freight_value"),
+        "total_freight_value",
         F.col("item_count").alias("total_items"),
     )
 

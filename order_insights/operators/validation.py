@@ -166,7 +166,8 @@ def _uniqueness_failures(
     """Every row, the first included, that shares its value with another."""
     keys = table.select(_typed(table, field).alias("_value"), row_id)
     rule = _Rule(F.col("count") > 1, field.name, UNIQUENESS, value=F.col("_value"))
-    repeated = keys.groupBy("_value").count().where(rule.fails)
+    # Stored first, so that Spark sees when there are few and does not shuffle the keys again.
+    repeated = materialize(keys.dropna().groupBy("_value").count().where(rule.fails))
     return lookup(keys, repeated, "_value", "left_semi").select(*_report(schema, rule, row_id))
 
 

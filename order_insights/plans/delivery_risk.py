@@ -81,7 +81,7 @@ def delivery_risk_report(
     def answer(name: str) -> DataFrame:
         question, order = questions[name]
         table = question(analysis)
-        write_csv(_as_shown(table.repartition(1).sortWithinPartitions(*order)), child(folder, name))
+        write_csv(_as_shown(table.orderBy(*order)), child(folder, name), create_parent=True)
         return table
 
     answers = dict(zip(questions, in_parallel(answer, questions)))

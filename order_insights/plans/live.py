@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from order_insights.schemas import CUSTOMERS, ITEMS, ORDER_UPDATES
-from order_insights.sources.storage import Path, output_folder
+from order_insights.sources.storage import Path, child, output_folder
 from order_insights.sources.tables import UPDATE_FEED, exported_struct, read_tables, table_path
 from order_insights.streaming import orders
 from order_insights.streaming.items import live_item_summary
@@ -19,49 +19,50 @@ def stream_latest_order_state(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
     """Keep each order's current status and late label."""
-    folder = output_folder(spark, output_dir)
-    return orders.latest_order_state(_feed(spark, data_dir), folder).catch_up()
+    path = child(output_folder(spark, output_dir), "order_state")
+    return orders.latest_order_state(_feed(spark, data_dir), path).catch_up()
 
 
 def stream_daily_late_rate(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
     """Keep the late rate per delivery day, correcting days whose deliveries change."""
-    folder = output_folder(spark, output_dir)
-    return orders.daily_late_rate(_feed(spark, data_dir), folder).catch_up()
+    path = child(output_folder(spark, output_dir), "daily_late_rate")
+    return orders.daily_late_rate(_feed(spark, data_dir), path).catch_up()
 
 
 def stream_overdue_orders(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
     """Keep the list of open orders whose promised date has passed."""
-    folder = output_folder(spark, output_dir)
-    return orders.overdue_orders(_feed(spark, data_dir), folder).catch_up()
+    path = child(output_folder(spark, output_dir), "overdue_orders")
+    return orders.overdue_orders(_feed(spark, data_dir), path).catch_up()
 
 
 def stream_validation_summary(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
     """Validate order updates as they arrive, and keep the failure counts per day."""
-    folder = output_folder(spark, output_dir)
-    return orders.validation_summary(_feed(spark, data_dir), folder).catch_up()
+    path = child(output_folder(spark, output_dir), "update_validation")
+    return orders.validation_summary(_feed(spark, data_dir), path).catch_up()
 
 
 def stream_approval_features(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
     """Keep each order's prediction features from the moment its approval appears in the feed."""
-    folder = output_folder(spark, output_dir)
+    path = child(output_folder(spark, output_dir), "approval_features")
     items, customers = read_tables(spark, data_dir, (ITEMS, CUSTOMERS)).values()
-    return orders.approval_features(_feed(spark, data_dir), items, customers, folder).catch_up()
+    return orders.approval_features(_feed(spark, data_dir), items, customers, path).catch_up()
 
 
 def stream_item_summary(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
     """Keep the per-order item summary while item files arrive."""
+    path = child(output_folder(spark, output_dir), "item_summary")
     items = parquet_stream(spark, table_path(data_dir, ITEMS.name), exported_struct(ITEMS))
-    return live_item_summary(items, output_folder(spark, output_dir)).catch_up()
+    return live_item_summary(items, path).catch_up()
 
 
 def _feed(spark: SparkSession, data_dir: Path) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from order_insights import jobs
-from order_insights.functions.delivery import APPROVED, DELIVERED
+from order_insights.functions.delivery import APPROVED
 from order_insights.modeling import alerts, evaluation, explanation
-from order_insights.modeling.model import INPUTS, fit_model, save_model
+from order_insights.modeling.model import INPUTS, fit_model
 from order_insights.operators.orders import (
     labeled_history,
     open_orders,
@@ -44,26 +44,26 @@ def score_open_orders(
 ) -> DataFrame:
     """Save a ``model`` of the whole history and rank the open orders in the CSV ``predictions``."""
     folder = output_folder(spark, output_dir)
-    save_model(spark, fit_model(_history(spark, data_dir)), child(folder, "model"))
+    fit_model(_history(spark, data_dir)).save(spark, child(folder, "model"))
     open_order_features(spark, data_dir, folder)
     return jobs.score(spark, *(child(folder, name) for name in ("open_orders", "model", "predictions")))
 
 
 def late_risk_backtest(spark: SparkSession, data_dir: Path, year: int = 2024) -> DataFrame:
     """Test the model quarter by quarter, beside the accuracy of always predicting on time."""
-    return evaluation.quarterly_backtest(_history(spark, data_dir), year)
+    return evaluation.quarterly_backtest(_stored_history(spark, data_dir), year)
 
 
 def alert_cost_curve(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Find the cheapest alert threshold when a missed late order costs as much as ten alerts."""
-    return alerts.cost_curve(evaluation.holdout_scores(_history(spark, data_dir)))
+    return alerts.cost_curve(evaluation.holdout_scores(_stored_history(spark, data_dir)))
 
 
 def capacity_limited_alerts(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
     """Flag the riskiest tenth of each day's held-out orders, and write a ``work_list`` per day."""
-    orders = alerts.flag_within_capacity(evaluation.holdout_scores(_history(spark, data_dir)))
+    orders = alerts.flag_within_capacity(evaluation.holdout_scores(_stored_history(spark, data_dir)))
     work_list = orders.where("flagged").select("order_id", "late_probability", "approval_date")
     write_table(work_list, child(output_folder(spark, output_dir), "work_list"), "approval_date")
     return orders
@@ -71,8 +71,7 @@ def capacity_limited_alerts(
 
 def explain_order_risk(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Rank the factors behind each open order's risk, and behind that of all of them."""
-    history = _history(spark, data_dir)
-    return explanation.explain(_open_orders(spark, data_dir), fit_model(history), history)
+    return explanation.explain(_open_orders(spark, data_dir), fit_model(_history(spark, data_dir)))
 
 
 def late_risk_odds_ratios(spark: SparkSession, data_dir: Path) -> DataFrame:
@@ -83,10 +82,14 @@ def late_risk_odds_ratios(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """The labeled orders with the model's inputs, stored because they are read many times."""
     orders, items, customers = read_order_tables(spark, data_dir)
-    history = with_features(labeled_history(orders), items, customers)
-    return materialize(history.select("order_id", APPROVED, DELIVERED, "is_late", *INPUTS))
+    return with_features(labeled_history(orders), items, customers)
+
+
+def _stored_history(spark: SparkSession, data_dir: Path) -> DataFrame:
+    """For the plans that both learn from the history and score it."""
+    columns = ["order_id", APPROVED, evaluation.LABEL_KNOWN_AT, "is_late", *INPUTS]
+    return materialize(evaluation.with_label_time(_history(spark, data_dir)).select(*columns))
 
 
 def _open_orders(spark: SparkSession, data_dir: Path) -> DataFrame:

@@ -81,7 +81,7 @@ def validation_failure_report(
 ) -> DataFrame:
     """Write the failures of all nine raw tables as the CSV ``failures``, and return them."""
     failures = materialize(validate_all_tables(spark, data_dir))
-    write_csv(failures, child(output_folder(spark, output_dir), "failures"))
+    write_csv(failures, child(output_folder(spark, output_dir), "failures"), create_parent=True)
     return failures
 
 
@@ -147,7 +147,7 @@ def _failures(
     declared: Sequence[TableSchema] = schemas.RAW_TABLES,
     only: str = "",
 ) -> DataFrame:
-    tables = in_parallel(lambda schema: read_as_stored(spark, data_dir, schema), declared)
-    return union_all(
-        validation.find_failures(table, schema, only=only) for table, schema in zip(tables, declared)
-    )
+    def failures(schema: TableSchema) -> DataFrame:
+        return validation.find_failures(read_as_stored(spark, data_dir, schema), schema, only=only)
+
+    return union_all(in_parallel(failures, declared))

@@ -7,12 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from order_insights.functions.delivery import ORDER_TIMES
-from order_insights.schemas import CUSTOMERS, ITEMS, ORDERS, RAW_TABLES, ROW_NO
+from order_insights.schemas import CUSTOMERS, ITEMS, ORDERS, RAW_TABLES
 from order_insights.session import in_parallel
 from order_insights.sources.csv_files import read_csv, read_csv_text
 from order_insights.sources.storage import Path, child, require_input
 from order_insights.sources.tables import OrderTables
 
+# Not the row number's name, since a file that has such a column must be reported for it.
+POSITION = "_position"
+
 
 def load_order_tables(
     spark: SparkSession, orders_path: Path, items_path: Path, customers_path: Path
@@ -27,7 +30,7 @@ def load_order_tables(
 def load_raw_export(
     spark: SparkSession, folder: Path, file_names: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
-    """Load all nine tables as text, each record with its 0-based position as the row number.
+    """Load all nine tables as text, each record with its 0-based position as ``POSITION``.
 
     A table's file is ``<table>.csv`` unless ``file_names`` gives it another name.
     """
@@ -37,4 +40,4 @@ def load_raw_export(
         raise ValueError(f"No such table: {', '.join(unknown)}")
     names.update(file_names or {})
     paths = [require_input(spark, child(folder, name)) for name in names.values()]
-    return dict(zip(names, in_parallel(lambda path: read_csv_text(spark, path, ROW_NO), paths)))
+    return dict(zip(names, in_parallel(lambda path: read_csv_text(spark, path, POSITION), paths)))

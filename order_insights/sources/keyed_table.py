@@ -1,18 +1,23 @@
-"""A Parquet table with one row per key that takes upserts and stays readable while it does."""
+"""A Parquet table with one row per key that takes upserts and stays readable while it does.
+
+The table is a folder of numbered versions, each a full snapshot or the rows that changed. Every
+write goes to a new subfolder, which counts only once Spark has marked it complete. So a stopped
+write is never seen, and writing a version again after a stop is harmless.
+"""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from order_insights.operators.shaping import constant_rows, union_all
-from order_insights.sources.storage import Path, child, entries, exists
+from order_insights.sources import storage
+from order_insights.sources.storage import Path, child
 
 # Of two folders with the same number the snapshot sorts last, and so is preferred.
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -20,51 +25,51 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 class _Version(NamedTuple):
     number: int
-    kind: str
     folder: str
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
-    """A folder of numbered versions, each a full snapshot or the rows that changed.
+    """The single writer of a table. Others read it with ``read_keyed_table``.
 
-    Every write goes to a new subfolder, which counts only once Spark has marked it complete. So a
-    stopped write is never seen, and writing a version again after a stop is harmless. An upsert
-    costs as much as its changes; after ``compact_after`` of them a snapshot is written, which keeps
-    reading cheap. Nothing is ever deleted: versions before the last snapshot can be expired by the
-    storage's own retention rules. There must be only one writer at a time.
+    Keys must not be null. A row in which one of the ``required`` columns is null removes its key.
 
-    Keys must not be null. A row that fails the ``live`` condition removes its key.
+    An upsert costs as much as its changes; after ``compact_after`` of them a snapshot is written,
+    which keeps reading cheap. The last ``keep_versions`` versions stay readable. Older folders are
+    removed if this writer made them; those of earlier runs are left to the storage's retention.
     """
 
     spark: SparkSession
     path: Path
     schema: StructType
     keys: Sequence[str]
-    live: Column | None = None
+    required: Sequence[str] = ()
     compact_after: int = 20
+    keep_versions: int = 20
+    _own: list[tuple[int, storage.OwnFolder]] = field(default_factory=list, init=False, repr=False)
 
     def last_version(self) -> int | None:
         """The number of the newest complete version, if there is any."""
-        versions = self._versions()
+        versions = _versions(self.spark, self.path)
         return versions[0].number if versions else None
 
     def read(self, before: int | None = None) -> DataFrame:
         """What the table holds now, or held before version ``before`` was written."""
-        stored = [self._read(version.folder) for version in self._versions(before)]
+        stored = [self._read(each.folder) for each in _versions(self.spark, self.path, before)]
         *newest_first, rows = stored or [constant_rows(self.spark, self.schema)]
         if newest_first:
             changes = self._newest_per_key(newest_first)
+            changed_keys = union_all(newest_first).select(*self.keys)
             # Changes are usually few, so Spark broadcasts them and the snapshot is not shuffled.
-            rows = changes.unionByName(rows.join(changes, list(self.keys), "left_anti"))
-        return rows if self.live is None else rows.where(self.live)
+            rows = changes.unionByName(rows.join(changed_keys, list(self.keys), "left_anti"))
+        return rows.dropna(subset=list(self.required)) if self.required else rows
 
     def upsert(self, version: int, changes: DataFrame) -> DataFrame:
         """Insert or replace the rows of ``changes``, which has each key at most once.
 
         ``changes`` is computed exactly once, and its stored copy is returned.
         """
-        earlier = self._versions(version)
+        earlier = _versions(self.spark, self.path, version)
         stored = self._write(version, _CHANGES if earlier else _SNAPSHOT, changes)
         if len(earlier) >= self.compact_after:
             self.replace(version, self.read(before=version + 1))
@@ -72,34 +77,63 @@ class KeyedTable:
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table and return their stored copy."""
-        return self._write(version, _SNAPSHOT, rows)
+        stored = self._write(version, _SNAPSHOT, rows)
+        self._expire(version - self.keep_versions)
+        return stored
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> DataFrame:
-        folder = child(self.path, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return self._read(folder)
+        folder = storage.OwnFolder(self.spark, self.path, f"{version:012d}-{kind}")
+        self._own.append((version, folder))
+        columns = [
+            F.col(each.name).cast(each.dataType).alias(each.name, metadata=self._roles(each.name))
+            for each in self.schema
+        ]
+        writer = rows.select(*columns).write.mode("append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)
+        return self._read(folder.path)
+
+    def _roles(self, name: str) -> dict[str, bool]:
+        return {"key": name in self.keys, "required": name in self.required}
+
+    def _expire(self, oldest_readable: int) -> None:
+        if self._own[0][0] < oldest_readable:
+            needed = _versions(self.spark, self.path, oldest_readable + 1)
+            while needed and self._own[0][0] < needed[-1].number:
+                self._own.pop(0)[1].remove()
 
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _versions(self, before: int | None = None) -> list[_Version]:
-        """The complete versions from the newest back to the last snapshot, one folder each."""
-        found: list[_Version] = []
-        for name in reversed(entries(self.spark, self.path)):
-            number, _, rest = name.partition("-")
-            if not number.isdigit() or (before is not None and int(number) >= before):
-                continue
-            if exists(self.spark, child(self.path, name, "_SUCCESS")):
-                found.append(_Version(int(number), rest.partition("-")[0], child(self.path, name)))
-                before = int(number)
-                if found[-1].kind == _SNAPSHOT:
-                    break
-        return found
-
     def _newest_per_key(self, newest_first: Sequence[DataFrame]) -> DataFrame:
         if len(newest_first) == 1:
             return newest_first[0]
-        aged = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
         newest = F.min_by(F.struct(*self.schema.names), "_age")
-        return aged.groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
+        return union_all(aged).groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
+
+
+def read_keyed_table(spark: SparkSession, path: Path) -> DataFrame:
+    """What the table at ``path`` holds now. Its files say which columns are its keys."""
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"{path} holds no complete version of a table")
+    schema = spark.read.parquet(versions[0].folder).schema
+    keys, required = (
+        [each.name for each in schema if each.metadata.get(role)] for role in ("key", "required")
+    )
+    return KeyedTable(spark, path, schema, keys, required).read()
+
+
+def _versions(spark: SparkSession, path: Path, before: int | None = None) -> list[_Version]:
+    """The complete versions from the newest back to the last snapshot, one folder each."""
+    found = []
+    for name in reversed(storage.entries(spark, path)):
+        number, _, rest = name.partition("-")
+        if not number.isdigit() or (before is not None and int(number) >= before):
+            continue
+        if storage.exists(spark, child(path, name, "_SUCCESS")):
+            found.append(_Version(int(number), child(path, name)))
+            before = int(number)
+            if rest.startswith(_SNAPSHOT):
+                break
+    return found

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Path = str | os.PathLike
 
+_SCRATCH_PREFIX = "order-insights"
+
 # What Spark's own writers leave in an output folder, finished or not.
 _WRITER_ENTRIES = ("part-*", "_SUCCESS", "_temporary", ".*.crc", ".spark-staging-*")
 
@@ -71,22 +75,33 @@ def require_replaceable(spark: SparkSession, path: Path, *also_expected: str) ->
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
 
 
+class OwnFolder:
+    """A folder under ``parent`` that is made here under a new name, and so is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: Path, prefix: str) -> None:
+        self.path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._location)
+
+
 def output_folder(spark: SparkSession, folder: Path | None) -> str:
-    """Create the folder that the caller asked for, or a scratch folder if there is none."""
-    if folder is None:
-        return scratch_folder(spark)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    return os.fspath(folder)
+    """The folder that the caller asked for, or a scratch folder if there is none."""
+    return scratch_folder(spark) if folder is None else os.fspath(folder)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a new folder in shared storage. It is removed when the application ends."""
-    folder = child(_shared_folder(spark), f"order-insights-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    folder = OwnFolder(spark, _shared_folder(spark), _SCRATCH_PREFIX)
+    folder.remove_at_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -95,8 +110,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table outlives any executor and fixes values that a recomputation could change. Unlike a
     cache it also lets later steps skip columns, and gives the planner the true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return _stored_copy(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, and read in the given session."""
+    folder = OwnFolder(spark, _shared_folder(spark), _SCRATCH_PREFIX)
+    try:
+        yield _stored_copy(spark, rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _stored_copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -108,7 +135,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="order-insights-"))
+    context.setCheckpointDir(tempfile.mkdtemp(prefix=_SCRATCH_PREFIX))
     return context.getCheckpointDir()
 
 

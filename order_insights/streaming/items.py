@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from order_insights.operators.rollups import order_sellers, per_order, total
 from order_insights.sources.keyed_table import KeyedTable
-from order_insights.sources.storage import Path, child
+from order_insights.sources.storage import Path
 from order_insights.streaming.runner import LiveTable
 
 
-def live_item_summary(items: DataFrame, folder: Path) -> LiveTable:
+def live_item_summary(items: DataFrame, path: Path) -> LiveTable:
     """Keep the table that ``item_summary`` would give for all rows streamed so far.
 
     A stream cannot count distinct values, and a set of sellers per order would be one state value
@@ -25,6 +25,5 @@ def live_item_summary(items: DataFrame, folder: Path) -> LiveTable:
         total("price").alias("total_price"),
         total("freight_value").alias("total_freight"),
     )
-    path = child(folder, "item_summary")
     table = KeyedTable(items.sparkSession, path, changes.schema, ["order_id"])
     return LiveTable(table, changes, lambda batch, number: table.upsert(number, batch))

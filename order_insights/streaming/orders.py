@@ -1,8 +1,8 @@
 """Tables kept current from the change feed of orders.
 
-Each function takes the feed as a streaming DataFrame and a folder of its own. Rows may come twice,
-late and in any order: the state holds the update that is newest by the time of the change, and no
-watermark is set.
+Each function takes the feed as a streaming DataFrame, and the path of the table, which also holds
+the stream's progress and any helper tables. Rows may come twice, late and in any order: the state
+keeps the update that counts by the time of the change, and no watermark is set.
 """
 
 from __future__ import annotations
@@ -21,165 +21,146 @@ from order_insights.functions.delivery import (
 )
 from order_insights.functions.display import percent
 from order_insights.functions.times import days_between
+from order_insights.operators.joins import lookup
 from order_insights.operators.orders import (
     TIME_FEATURES,
     parse_order_times,
     with_customer,
+    with_item_summary,
     with_time_features,
 )
-from order_insights.operators.rollups import ITEM_MEASURES, item_summary, per_order
+from order_insights.operators.rollups import ITEM_MEASURES, per_order
 from order_insights.operators.validation import cell_failures
 from order_insights.schemas import ORDER_UPDATES
 from order_insights.sources.keyed_table import KeyedTable
-from order_insights.sources.storage import Path, child, materialize
+from order_insights.sources.storage import Path, child, staged
 from order_insights.streaming.runner import LiveTable
 
+DAILY_RATE = "delivery_date date, pedidos bigint, late_orders bigint, taxa_atraso double"
+OVERDUE = f"order_id string, order_status string, {ESTIMATED} timestamp_ntz, days_overdue double"
+FAILURE_COUNT = "received_date date, column string, check string, ocorrencias bigint"
 
-def latest_order_state(updates: DataFrame, folder: Path) -> LiveTable:
+
+def latest_order_state(updates: DataFrame, path: Path) -> LiveTable:
     """Each order's latest status, its number of updates and its late label once that is known."""
-    labeled = parse_order_times(updates).withColumn(
-        "is_late", F.when(has_known_outcome(), late_flag())
+    label = F.when(has_known_outcome(), late_flag()).alias("is_late")
+    distinct = (
+        parse_order_times(updates)
+        .select("order_id", "update_id", "changed_at", "order_status", label)
+        .dropDuplicates(["update_id"])
     )
-    distinct = labeled.select(
-        "order_id", "update_id", "changed_at", "order_status", "is_late"
-    ).dropDuplicates(["update_id"])
-    state = per_order(distinct).agg(_latest("order_status", "is_late"), F.count("*").alias("n_updates"))
-    changes = state.select(
-        "order_id",
-        "latest.update_id",
-        "latest.changed_at",
-        "latest.order_status",
-        "n_updates",
-        "latest.is_late",
+    changes = (
+        per_order(distinct)
+        .agg(_latest("order_status", "is_late"), F.count("*").alias("n_updates"))
+        .select("order_id", "latest.*", "n_updates")
+        .select("order_id", "update_id", "changed_at", "order_status", "n_updates", "is_late")
     )
-    table = _table(updates, folder, "order_state", changes.schema, "order_id")
+    table = KeyedTable(updates.sparkSession, path, changes.schema, ["order_id"])
     return LiveTable(table, changes, lambda batch, number: table.upsert(number, batch))
 
 
-def daily_late_rate(updates: DataFrame, folder: Path) -> LiveTable:
+def daily_late_rate(updates: DataFrame, path: Path) -> LiveTable:
     """The late rate per delivery day. A delivery that is redated or canceled is taken back."""
+    spark, day = updates.sparkSession, "delivery_date"
     dated = parse_order_times(updates).withColumns(
-        {
-            "delivery_date": F.when(has_known_outcome(), F.col(DELIVERED).cast("date")),
-            "is_late": late_flag(),
-        }
-    )
-    changes = (
-        per_order(dated)
-        .agg(_latest("delivery_date", "is_late"))
-        .select("order_id", "latest.delivery_date", "latest.is_late")
-    )
-    is_delivery = F.col("delivery_date").isNotNull()
-    deliveries = _table(updates, folder, "counted_deliveries", changes.schema, "order_id", live=is_delivery)
-    days = _table(
-        updates,
-        folder,
-        "daily_late_rate",
-        "delivery_date date, pedidos bigint, late_orders bigint, taxa_atraso double",
-        "delivery_date",
+        {day: F.when(has_known_outcome(), F.col(DELIVERED).cast("date")), "is_late": late_flag()}
     )
+    latest = per_order(dated).agg(_latest(day, "is_late"))
+    changes = latest.select("order_id", f"latest.{day}", "latest.is_late")
+    deliveries = KeyedTable(spark, child(path, "deliveries"), changes.schema, ["order_id"], [day])
+    rates = KeyedTable(spark, path, StructType.fromDDL(DAILY_RATE), [day])
 
     def counted(orders: DataFrame, sign: int) -> DataFrame:
-        return orders.where(is_delivery).select(
-            "delivery_date",
-            F.lit(sign).alias("pedidos"),
-            (sign * F.col("is_late")).alias("late_orders"),
-        )
+        late = sign * F.col("is_late")
+        return orders.dropna().select(day, F.lit(sign).alias("pedidos"), late.alias("late_orders"))
 
     def store(batch: DataFrame, number: int) -> None:
         changed = deliveries.upsert(number, batch)
         superseded = deliveries.read(before=number).join(changed, "order_id", "left_semi")
         totals = (
-            days.read(before=number)
+            rates.read(before=number)
             .drop("taxa_atraso")
             .unionByName(counted(changed, 1))
             .unionByName(counted(superseded, -1))
-            .groupBy("delivery_date")
+            .groupBy(day)
             .agg(F.sum("pedidos").alias("pedidos"), F.sum("late_orders").alias("late_orders"))
             .where(F.col("pedidos") > 0)
         )
         rate = percent(F.col("late_orders"), F.col("pedidos"))
-        days.replace(number, totals.withColumn("taxa_atraso", rate))
+        rates.replace(number, totals.withColumn("taxa_atraso", rate))
 
-    return LiveTable(days, changes, store)
+    return LiveTable(rates, changes, store)
 
 
-def overdue_orders(updates: DataFrame, folder: Path) -> LiveTable:
+def overdue_orders(updates: DataFrame, path: Path) -> LiveTable:
     """The open orders whose estimate has passed, by the time of the feed's latest change."""
+    spark, key = updates.sparkSession, ["order_id"]
     is_open = F.col("order_status").isin("created", *UNDER_WAY) & F.col(DELIVERED).isNull()
     due = parse_order_times(updates).withColumn(ESTIMATED, F.when(is_open, F.col(ESTIMATED)))
     changes = per_order(due).agg(_latest("order_status", ESTIMATED)).select("order_id", "latest.*")
-    awaited = _table(
-        updates, folder, "awaited_orders", changes.schema, "order_id", live=F.col(ESTIMATED).isNotNull()
-    )
-    clocks = _table(updates, folder, "feed_clock", "changed_at timestamp_ntz")
-    overdue = _table(
-        updates,
-        folder,
-        "overdue_orders",
-        f"order_id string, order_status string, {ESTIMATED} timestamp_ntz, days_overdue double",
-        "order_id",
-    )
+    awaited = KeyedTable(spark, child(path, "awaited"), changes.schema, key, [ESTIMATED])
+    clocks = KeyedTable(spark, child(path, "clock"), changes.select("changed_at").schema, [])
+    overdue = KeyedTable(spark, path, StructType.fromDDL(OVERDUE), key)
 
     def store(batch: DataFrame, number: int) -> None:
         times = awaited.upsert(number, batch).select("changed_at").union(clocks.read(before=number))
-        latest = clocks.replace(number, times.agg(F.max("changed_at").alias("changed_at")))
-        clock = latest.scalar()
+        clock = clocks.replace(number, times.agg(F.max("changed_at").alias("changed_at"))).scalar()
         # A moving clock changes every row of the list, so the list is written anew.
-        passed = awaited.read().where(F.col(ESTIMATED) < clock)
-        overdue.replace(number, passed.withColumn("days_overdue", days_between(F.col(ESTIMATED), clock)))
+        timed = awaited.read().withColumn("days_overdue", days_between(F.col(ESTIMATED), clock))
+        overdue.replace(number, timed.where(F.col("days_overdue") > 0))
 
     return LiveTable(overdue, changes, store)
 
 
 def approval_features(
-    updates: DataFrame, items: DataFrame, customers: DataFrame, folder: Path
+    updates: DataFrame, items: DataFrame, customers: DataFrame, path: Path
 ) -> LiveTable:
     """Each order's features as of the first update that shows its approval and its estimate.
 
-    ``items`` and ``customers`` are static. The items are rolled up once, not in every batch.
+    ``items`` and ``customers`` are static. They are cut down to a batch's orders before they are
+    rolled up and joined, so a small batch scans them but does not shuffle them.
     """
     approved = with_time_features(updates).where(has_promise())
     first = F.min(F.struct("changed_at", "update_id", "customer_id", *TIME_FEATURES))
     changes = per_order(approved).agg(first.alias("first")).select("order_id", "first.*")
-    summary = materialize(item_summary(items))
 
-    def completed(orders: DataFrame) -> DataFrame:
-        located = with_customer(orders, customers, "customer_state")
-        return located.join(summary, "order_id", "left").select(
-            "order_id", "update_id", *TIME_FEATURES, "customer_state", *ITEM_MEASURES
-        )
+    def completed(orders: DataFrame, their_items: DataFrame, buyers: DataFrame) -> DataFrame:
+        described = with_customer(with_item_summary(orders, their_items), buyers, "customer_state")
+        columns = ["order_id", "update_id", *TIME_FEATURES, "customer_state", *ITEM_MEASURES]
+        return described.select(*columns)
+
+    schema = completed(changes, items, customers).schema
+    table = KeyedTable(updates.sparkSession, path, schema, ["order_id"])
+
+    def store(batch: DataFrame, number: int) -> None:
+        with staged(table.spark, batch) as orders:
+            their_items = lookup(items, orders, "order_id", "left_semi")
+            buyers = customers.join(orders.select("customer_id").distinct(), "customer_id", "semi")
+            table.upsert(number, completed(orders, their_items, buyers))
 
-    table = _table(updates, folder, "approval_features", completed(changes).schema, "order_id")
-    return LiveTable(table, changes, lambda batch, number: table.upsert(number, completed(batch)))
+    return LiveTable(table, changes, store)
 
 
-def validation_summary(updates: DataFrame, folder: Path) -> LiveTable:
-    """Failures per day of arrival, column and check; each one is also kept in ``update_failures``.
+def validation_summary(updates: DataFrame, path: Path) -> LiveTable:
+    """Failures per day of arrival, column and check. The helper table ``failures`` has each one.
 
     Copies are recognised after validation, so only failing updates take up state.
     """
+    spark = updates.sparkSession
+    identity, kind = ["update_id", "column", "check"], ["received_date", "column", "check"]
     dated = updates.withColumn("received_date", F.col("received_at").cast("date"))
-    identity = ["update_id", "column", "check"]
     changes = (
         cell_failures(dated, ORDER_UPDATES, "update_id", ["received_date"])
         .withColumnRenamed("index", "update_id")
         .select(*identity, "failure_case", "received_date")
         .dropDuplicates(identity)
     )
-    report = _table(updates, folder, "update_failures", changes.schema, *identity)
-    keys = ["received_date", "column", "check"]
-    summary = _table(
-        updates,
-        folder,
-        "validation_summary",
-        "received_date date, column string, check string, ocorrencias bigint",
-        *keys,
-    )
+    report = KeyedTable(spark, child(path, "failures"), changes.schema, identity)
+    summary = KeyedTable(spark, path, StructType.fromDDL(FAILURE_COUNT), kind)
 
     def store(batch: DataFrame, number: int) -> None:
-        new = report.upsert(number, batch).select(*keys, F.lit(1).alias("ocorrencias"))
-        counts = summary.read(before=number).unionByName(new).groupBy(*keys)
+        new = report.upsert(number, batch).select(*kind, F.lit(1).alias("ocorrencias"))
+        counts = summary.read(before=number).unionByName(new).groupBy(*kind)
         summary.replace(number, counts.agg(F.sum("ocorrencias").alias("ocorrencias")))
 
     return LiveTable(summary, changes, store)
@@ -187,15 +168,3 @@ def validation_summary(updates: DataFrame, folder: Path) -> LiveTable:
 
 def _latest(*columns: str) -> Column:
     return F.max(F.struct("changed_at", "update_id", *columns)).alias("latest")
-
-
-def _table(
-    updates: DataFrame,
-    folder: Path,
-    name: str,
-    schema: StructType | str,
-    *keys: str,
-    live: Column | None = None,
-) -> KeyedTable:
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return KeyedTable(updates.sparkSession, child(folder, name), struct, keys, live)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class LiveTable:
         """Process what has arrived and stop; or keep going ``every`` so often, as in ``"1 minute"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.store)
-        with _unless_configured(self.table.spark, _STATE_SETTINGS):
+        with _settings_lock, _unless_configured(self.table.spark, _STATE_SETTINGS):
             return writer.trigger(**trigger).start(
                 checkpointLocation=child(self.table.path, "_checkpoint")
             )

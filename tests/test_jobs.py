@@ -9,7 +9,7 @@ import pytest
 
 from order_insights import cli
 from order_insights.errors import GrainError
-from order_insights.plans import delivery_risk, integrity, orders, profiling, validation
+from order_insights.plans import csv_exchange, delivery_risk, integrity, orders, profiling, validation
 from order_insights.plans.sql import expand, load_sql
 from order_insights.schemas import CUSTOMERS, ITEMS, ORDERS, RAW_TABLES, SELLERS
 from tests.support import assert_matches_sql, write_data_dir
@@ -54,14 +54,14 @@ def written(folder):
 def test_validation_reports_broken_rules_and_a_clean_rerun_replaces_them(export, tmp_path, caplog):
     folder, _ = export
     (folder / "shops.csv").write_text(
-        "seller_state,seller_id,seller_zip_code_prefix,canal\n"
+        "seller_state,seller_id,seller_zip_code_prefix,row_no\n"
         'VK,s1,01000,"a\nb"\n\nVK,s2,10-20,a\nV,s1,1000.0,a\n'
     )
     failures, summary = tmp_path / "new/failures", tmp_path / "new/summary"
     assert run("validate", folder, failures, summary, "--file", SELLERS.name, "shops.csv") == 0
     assert sorted(record[2:] for record in written(failures)[1]) == [
         ["", "column_in_dataframe", "", "seller_city", ""],
-        ["", "column_in_schema", "", "canal", ""],
+        ["", "column_in_schema", "", "row_no", ""],
         ["seller_id", "field_uniqueness", "", "s1", "0"],
         ["seller_id", "field_uniqueness", "", "s1", "2"],
         ["seller_state", "str_length(2, 2)", "0", "V", "2"],
@@ -91,6 +91,8 @@ def test_the_dataset_is_built_and_survives_a_refused_rerun(export, tmp_path, cap
     ]
     output = tmp_path / "dataset"
     assert run("build-dataset", *inputs, tmp_path / "absent/dataset") == 1
+    assert run("build-dataset", inputs[0], inputs[2], inputs[1], output) == 1
+    assert "lacks the column(s) order_id" in caplog.text
     assert run("build-dataset", *inputs, output) == 0
     features = ["1", "2", "10.5", "3.0", "vale, alto", "VK", "8.5", "1", "0", "10"]
     expected = [ORDER.split(",") + features, ["o2", "", "canceled", *[""] * 5, "0", *[""] * 9]]
@@ -163,6 +165,14 @@ def test_the_failure_report_is_written_whole_and_also_when_empty(spark, odd, emp
         assert (header, len(records)) == (failures.columns, failures.count())
 
 
+def test_the_reviews_export_needs_its_folder_and_replaces_itself(spark, sample, odd, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        csv_exchange.reviews_csv_round_trip(spark, sample, tmp_path / "absent")
+    csv_exchange.reviews_csv_round_trip(spark, sample, tmp_path)
+    again = csv_exchange.reviews_csv_round_trip(spark, odd, tmp_path)
+    assert_matches_sql(again, load_sql("reviews_csv_round_trip"), odd)
+
+
 def test_plans_are_listed_shown_and_stored(sample, tmp_path, capsys):
     assert run("plans") == 0
     assert "top_late_states: Rank the ten" in capsys.readouterr().out

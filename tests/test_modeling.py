@@ -10,14 +10,12 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Observation
-from pyspark.sql import functions as F
 
 from order_insights import jobs
 from order_insights.errors import LeakageError
 from order_insights.modeling import alerts
 from order_insights.modeling.evaluation import quality
-from order_insights.modeling.model import FACTORS, fit_model, with_probability
+from order_insights.modeling.model import FACTORS, fit_model
 from order_insights.plans import prediction
 from order_insights.plans.sql import expand
 from tests.support import configured, duck, frame, tuples, write_data_dir
@@ -106,11 +104,9 @@ def test_features_from_after_the_approval_are_refused(spark, tmp_path, leak):
 
 @pytest.mark.parametrize("labels", [[], [0, 0], [1], [0, 1]])
 def test_any_history_gives_any_order_a_probability(spark, labels):
-    # Having been observed makes a session unfit for shipping to tasks along with a model.
-    spark.range(1).observe(Observation(), F.count("*")).collect()
     model = fit_model(frame(spark, MODEL_ROW, [(label, 9.0, 3, "VK", 1, 1, 5.0, 1.0) for label in labels]))
     orders = [(0, *[None] * 7), (0, 1e300, 13, "new", 10**15, 0, math.inf, math.nan), (0, -9.0, 1, "", 0, 0, -5.0, 0.0)]
-    scores = with_probability(frame(spark, MODEL_ROW, orders), model).collect()
+    scores = model.score(frame(spark, MODEL_ROW, orders)).collect()
     assert len(scores) == 3 and all(0 < row.late_probability < 1 for row in scores)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from order_insights.cli import available_plans
 from order_insights.plans.sql import has_sql, load_sql
+from order_insights.session import in_parallel
 from tests.support import assert_matches_sql
 
 PLANS = available_plans()
@@ -13,8 +14,11 @@ FORBIDDEN_OPERATORS = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoi
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if has_sql(name)])
-def test_plan_returns_what_its_sql_states(spark, data_dir, name):
-    result = PLANS[name](spark, data_dir)
-    assert_matches_sql(result, load_sql(name), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+def test_plan_returns_what_its_sql_states(spark, sample, odd, empty, name):
+    def check(data_dir):
+        result = PLANS[name](spark, data_dir)
+        assert_matches_sql(result, load_sql(name), data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+    in_parallel(check, (sample, odd, empty))

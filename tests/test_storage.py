@@ -1,5 +1,6 @@
 """Scratch space, keyed tables and the merge of the change feed."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from order_insights.operators.updates import merge_updates
 from order_insights.plans.sql import load_sql
 from order_insights.schemas import EXPORTED_AT, ORDERS
 from order_insights.sources import storage
-from order_insights.sources.keyed_table import KeyedTable
+from order_insights.sources.keyed_table import KeyedTable, read_keyed_table
 from order_insights.sources.tables import read_table, read_updates
 from tests.support import assert_matches_sql, configured, frame, tuples
 
@@ -20,7 +21,7 @@ ROW = "k string, v int"
 @pytest.fixture
 def table(spark, tmp_path):
     schema = StructType.fromDDL(ROW)
-    return KeyedTable(spark, tmp_path, schema, ["k"], live=F.col("v").isNotNull(), compact_after=3)
+    return KeyedTable(spark, tmp_path, schema, ["k"], required=["v"], compact_after=3)
 
 
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark, tmp_path):
@@ -46,10 +47,19 @@ def test_upserts_removals_and_compaction_behave_like_a_dict(spark, table):
         table.upsert(version, frame(spark, ROW, list(changes.items())))
         history.append({k: v for k, v in {**history[-1], **changes}.items() if v is not None})
         assert tuples(table.read()) == sorted(history[-1].items())
+    assert tuples(read_keyed_table(spark, table.path)) == sorted(history[-1].items())
     assert tuples(table.read(before=5)) == sorted(history[5].items())
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
 
 
+def test_a_writer_expires_only_its_own_old_versions(spark, table):
+    table.replace(0, frame(spark, ROW, [("a", 0)]))
+    next_run = replace(table, keep_versions=2)
+    for version in range(1, 6):
+        next_run.replace(version, frame(spark, ROW, [("a", version)]))
+    assert sorted(int(path.name[:12]) for path in table.path.iterdir()) == [0, 3, 4, 5]
+
+
 def test_a_stopped_write_is_never_seen_and_can_be_repeated(spark, table):
     table.upsert(0, frame(spark, ROW, [("a", 1)]))
     failing = spark.range(4, numPartitions=4).selectExpr(

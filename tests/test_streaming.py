@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from order_insights.plans import live
 from order_insights.plans.sql import expand, load_sql
+from order_insights.sources.keyed_table import read_keyed_table
 from order_insights.sources.tables import UPDATE_FEED
 from order_insights.streaming import orders
 from order_insights.streaming.runner import parquet_stream
@@ -69,19 +70,19 @@ def test_the_table_is_right_after_every_arrival_and_every_stop(spark, odd, tmp_p
 def test_a_backlog_is_worked_off_in_batches_and_each_failure_is_kept_once(spark, odd, tmp_path):
     list(arrivals(odd, tmp_path / "data", "order_updates", 4))
     feed = parquet_stream(spark, tmp_path / "data/order_updates.parquet", UPDATE_FEED, batch_bytes=1)
-    summary = orders.validation_summary(feed, tmp_path)
+    summary = orders.validation_summary(feed, tmp_path / "summary")
     assert_matches_sql(summary.catch_up(), load_sql("stream_validation_summary"), odd)
     assert summary.table.last_version() == 3
-    report = spark.read.parquet(str(tmp_path / "update_failures/*")).select("update_id", "column", "check")
+    report = read_keyed_table(spark, tmp_path / "summary/failures")
     expected = 'SELECT "index" AS update_id, "column", "check" FROM {{validate_order_updates}}'
-    assert_matches_sql(report, expand(expected), odd)
+    assert_matches_sql(report.select("update_id", "column", "check"), expand(expected), odd)
 
 
 def test_a_running_stream_follows_new_files(spark, odd, tmp_path):
     files = arrivals(odd, tmp_path / "data", "order_updates", 2)
     next(files)
     feed = parquet_stream(spark, tmp_path / "data/order_updates.parquet", UPDATE_FEED)
-    state = orders.latest_order_state(feed, tmp_path)
+    state = orders.latest_order_state(feed, tmp_path / "state")
     query = state.start(every="100 milliseconds")
     try:
         query.processAllAvailable()
