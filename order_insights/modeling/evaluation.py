@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from order_insights.functions.delivery import APPROVED, DELIVERED
 from order_insights.functions.times import time_literal
-from order_insights.modeling.model import fit_model
-from order_insights.operators.ordering import running_totals
+from order_insights.modeling.model import INPUT_BINS, fit_model
+from order_insights.operators.ordering import running_totals, with_rank
+from order_insights.operators.rates import late_rates
 from order_insights.operators.shaping import stacked, union_all
 from order_insights.session import in_parallel
 
@@ -66,6 +67,41 @@ def quality(scored: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """Predicted against observed lateness in equal groups of orders, from the least risky as 1."""
+    probability = F.col("late_probability")
+    orders = scored.select("order_id", "is_late", probability)
+    ranked = with_rank(orders, [], [probability, "order_id"], "place")
+    group = F.ceil(F.col("place") * groups / F.col("place_total")).cast("int")
+    return late_rates(
+        ranked.withColumn("risk_group", group), "risk_group", taxa_predicted=100 * F.avg(probability)
+    )
+
+
+def drift(history: DataFrame, start: date = HOLDOUT_START) -> DataFrame:
+    """Per model input, how far the orders approved from ``start`` on differ from earlier ones.
+
+    The measure is the population stability index; from about 0.25 a model should be refitted.
+    Every bin gets half an order on each side, so that an empty one keeps the index finite.
+    """
+    bins = [(name, F.expr(binned).cast("string")) for name, binned in INPUT_BINS.items()]
+    is_recent = approved_from(start)
+    counts = (
+        history.select(APPROVED, stacked(["feature", "bin"], bins))
+        .groupBy("feature", "bin")
+        .agg(F.count_if(~is_recent).alias("earlier"), F.count_if(is_recent).alias("recent"))
+    )
+    earlier, recent = F.col("earlier") + 0.5, F.col("recent") + 0.5
+    # The shares differ by a total of zero, so their denominators drop out of the logarithm.
+    shift = F.log(recent / earlier)
+    index = F.sum(recent * shift) / F.sum(recent) - F.sum(earlier * shift) / F.sum(earlier)
+    return counts.groupBy("feature").agg(
+        F.sum("earlier").alias("earlier_orders"),
+        F.sum("recent").alias("recent_orders"),
+        F.when(F.least(F.sum("earlier"), F.sum("recent")) > 0, index).alias("stability_index"),
+    )
+
+
 def quarterly_backtest(history: DataFrame, year: int) -> DataFrame:
     """For each quarter of ``year``: learn from what was known on its first day, test on its orders.
 

@@ -18,21 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from order_insights.errors import DataError
+from order_insights.operators.rollups import ITEM_MEASURES
 from order_insights.operators.shaping import constant_rows
 from order_insights.sources.storage import Path, materialize, require_input
 from order_insights.sources.tables import write_table
 
-# The feature columns that the model reads.
-INPUTS = (
-    "promised_days",
-    "purchase_month",
-    "customer_state",
-    "item_count",
-    "seller_count",
-    "total_price",
-    "total_freight",
-)
-
 # This many of a category's values, the most frequent, get an effect of their own.
 MAX_LEVELS = 100
 
@@ -68,6 +58,14 @@ CATEGORICAL_FACTORS = {
 }
 FACTORS = (*NUMERIC_FACTORS, *CATEGORICAL_FACTORS)
 
+# The feature columns that the model reads, each with the bins in which its drift is watched.
+INPUT_BINS = {
+    "promised_days": _shortfall(45, 1),
+    **CATEGORICAL_FACTORS,
+    **{measure: _magnitude(measure) for measure in ITEM_MEASURES},
+}
+INPUTS = tuple(INPUT_BINS)
+
 
 class Coefficient(NamedTuple):
     """The effect of a numeric ``term``, or of a categorical one being ``level``."""

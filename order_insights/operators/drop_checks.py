@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from order_insights.functions.cells import marker_to_null
+from order_insights.operators.joins import lookup
 from order_insights.operators.shaping import with_columns_once
 from order_insights.operators.validation import (
     ABSENT_COLUMN,
@@ -19,8 +20,10 @@ from order_insights.operators.validation import (
 )
 from order_insights.rules import FINITE_FLOAT, FLOAT, INTEGER, TEXT, TableSchema
 from order_insights.sources.csv_drops import absent_columns, records_by_name
+from order_insights.sources.storage import materialize
 
-UNLOADABLE = "loadable"
+# The check that a file fails when it is empty or malformed.
+LOADABLE = "loadable"
 
 
 def header_failures(parsed: DataFrame, schemas: Sequence[TableSchema]) -> DataFrame:
@@ -65,7 +68,7 @@ def coercion_failures(parsed: DataFrame, schemas: Sequence[TableSchema]) -> Data
 def file_failures(parsed: DataFrame, schema: TableSchema) -> DataFrame:
     """Everything that speaks against each file: its syntax, its header and each failing cell."""
     unloadable = parsed.where(F.col("problem").isNotNull()).select(
-        "drop_id", F.lit(UNLOADABLE).alias("check"), F.col("problem").alias("failure_case")
+        "drop_id", F.lit(LOADABLE).alias("check"), F.col("problem").alias("failure_case")
     )
     headers = header_failures(parsed, [schema]).drop("target_table")
     records = records_by_name(
@@ -86,6 +89,23 @@ def accepted_records(parsed: DataFrame, failures: DataFrame, schema: TableSchema
     return coerce(records_by_name(accepted, schema.columns), _finite(schema))
 
 
+def resent_files(drops: DataFrame) -> DataFrame:
+    """The files whose text and target equal those of an earlier one, with that ``first_drop_id``.
+
+    Only a digest of each file is shuffled. Empty files are not copies of one another.
+    """
+    identity = ["target_table", "digest"]
+    files = drops.where(F.col("csv_text") != "").withColumn("digest", F.sha2("csv_text", 256))
+    digests = materialize(files.select("drop_id", *identity))
+    repeated = (
+        digests.groupBy(*identity)
+        .agg(F.min("drop_id").alias("first_drop_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    copies = lookup(digests, repeated, identity, "inner")
+    return copies.where(F.col("drop_id") > F.col("first_drop_id")).drop("digest", "copies")
+
+
 def _finite(schema: TableSchema) -> TableSchema:
     """Outside shops may not spell infinities."""
     return schema.amended(

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from order_insights.functions.display import percent
 from order_insights.operators.shaping import stacked
 
+# Standard deviations that enclose 95% of a normal distribution.
+Z_95 = 1.959964
+
 
 def late_rates(orders: DataFrame, *keys: str, **measures: Column) -> DataFrame:
     """The rate table of labeled orders by ``keys``, with any further aggregates as ``measures``.
@@ -24,6 +27,19 @@ def late_rates(orders: DataFrame, *keys: str, **measures: Column) -> DataFrame:
     )
 
 
+def with_confidence_interval(rates: DataFrame) -> DataFrame:
+    """Add Wilson's 95% interval of each rate, which stays sound for few orders and for 0%."""
+    share, prior = F.col("taxa_atraso") / 100, Z_95**2 / F.col("pedidos")
+    centre = share + prior / 2
+    reach = F.sqrt(prior * (share * (1 - share) + prior / 4))
+    return rates.withColumns(
+        {
+            "taxa_low": 100 * (centre - reach) / (1 + prior),
+            "taxa_high": 100 * (centre + reach) / (1 + prior),
+        }
+    )
+
+
 def category_counts(orders: DataFrame, key: str, categories: Sequence) -> DataFrame:
     """``pedidos`` for each of the known ``categories`` of ``key`` that occurs, beside the ``total``."""
     counts = [F.count_if(F.col(key) == category) for category in categories]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from order_insights.functions.delivery import (
+    APPROVED,
+    DELIVERED,
     PURCHASED,
     lateness_label,
     promise_band_label,
@@ -13,7 +15,7 @@ from order_insights.functions.delivery import (
     seller_group,
 )
 from order_insights.functions.display import group_count_label, percent, ratio_to_two_decimals
-from order_insights.functions.times import parse_time
+from order_insights.functions.times import days_between, parse_time
 from order_insights.operators.joins import last_per_key
 from order_insights.operators.profiling import cells
 from order_insights.operators.rates import category_counts, late_rates
@@ -84,6 +86,24 @@ def by_state(history: DataFrame, min_orders: int = MIN_STATE_ORDERS) -> DataFram
     return late_rates(history, "customer_state").where(F.col("pedidos") >= min_orders)
 
 
+def promise_needed(history: DataFrame, key: str) -> DataFrame:
+    """Are the promises too short? Per group, the days promised beside the days taken."""
+    taken = days_between(F.col(APPROVED), F.col(DELIVERED)).alias("taken")
+    days = materialize(history.dropna(subset=key).select(key, "promised_days", taken))
+    spans = days.unpivot(key, None, "span", "value")
+    described = describe(spans, [key, "span"], {"p50": 0.5, "p95": 0.95})
+
+    def figure(span: str, name: str) -> Column:
+        return F.max(F.when(F.col("span") == span, F.col(name)))
+
+    return described.groupBy(key).agg(
+        figure("taken", "n_values").alias("pedidos"),
+        figure("promised_days", "p50").alias("median_promised_days"),
+        figure("taken", "p50").alias("median_delivery_days"),
+        figure("taken", "p95").alias("p95_delivery_days"),
+    )
+
+
 def by_month(history: DataFrame) -> DataFrame:
     """Does it differ between the months of purchase, all years taken together?"""
     return late_rates(history, "purchase_month")

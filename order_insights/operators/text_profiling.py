@@ -1,4 +1,4 @@
-"""Word and character frequencies. Texts are taken whole and counted before they are shuffled."""
+"""Words, characters and spellings. Texts are taken whole and counted before they are shuffled."""
 
 from __future__ import annotations
 
@@ -54,3 +54,23 @@ def character_counts(tables: Tables, repetitive: bool = False) -> DataFrame:
         "occurrences",
         percent(F.col("occurrences"), text_length).alias("share_pct"),
     )
+
+
+def spelling_variants(tables: Tables) -> DataFrame:
+    """The values that differ from a more frequent one only in case, accents, form or padding.
+
+    All columns are pooled, since they are meant to hold the same kind of name. Among equally
+    frequent spellings the first in code point order is preferred.
+    """
+    spellings = (
+        value_counts(cells(tables).dropna(subset="value"), [], F.col("value"))
+        .withColumnRenamed("value", "spelling")
+        .withColumn("name", F.collate(F.trim("spelling"), "UNICODE_CI_AI"))
+    )
+    commonest = F.min_by("spelling", F.struct(-F.col("n_rows"), "spelling"))
+    preferred = spellings.groupBy("name").agg(commonest.alias("preferred_spelling"))
+    return (
+        spellings.join(preferred, "name")
+        .where(F.col("spelling") != F.col("preferred_spelling"))
+        .select("spelling", "preferred_spelling", "n_rows")
+    )

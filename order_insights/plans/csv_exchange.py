@@ -22,6 +22,11 @@ def csv_load_status(spark: SparkSession, data_dir: Path) -> DataFrame:
     return csv_drops.load_status(_parsed(spark, data_dir))
 
 
+def csv_resent_files(spark: SparkSession, data_dir: Path) -> DataFrame:
+    """Find the files that were sent again, whose records would otherwise be loaded twice."""
+    return drop_checks.resent_files(read_drops(spark, data_dir))
+
+
 def csv_inferred_types(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Infer the type of every column of every delivered file from all of its values."""
     return csv_drops.inferred_types(_parsed(spark, data_dir))

@@ -22,7 +22,7 @@ from order_insights.operators.orders import (
     with_item_summary,
     with_time_features,
 )
-from order_insights.operators.rates import late_rates
+from order_insights.operators.rates import late_rates, with_confidence_interval
 from order_insights.operators.rollups import ITEM_MEASURES, first_listed
 from order_insights.operators.shaping import union_all
 from order_insights.operators.statistics import QUARTILES, approximate_quantile
@@ -178,6 +178,17 @@ def top_late_states(spark: SparkSession, data_dir: Path) -> DataFrame:
     return top_ranked(states, _riskiest_state_first(), 10, "state_rank")
 
 
+def state_risk_intervals(spark: SparkSession, data_dir: Path) -> DataFrame:
+    """Give every state's late rate with its 95% interval, so that small states need not be hidden."""
+    rates = late_rates(_history_with_state(spark, data_dir), "customer_state")
+    return with_confidence_interval(rates)
+
+
+def promise_needed_by_state(spark: SparkSession, data_dir: Path) -> DataFrame:
+    """Set each state's usual promise beside the one that 95% of its deliveries would have kept."""
+    return risk_study.promise_needed(_history_with_state(spark, data_dir), "customer_state")
+
+
 def late_rate_by_month(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Give the late rate per month of purchase, all years taken together."""
     return risk_study.by_month(_history(spark, data_dir))

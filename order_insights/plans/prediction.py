@@ -54,6 +54,16 @@ def late_risk_backtest(spark: SparkSession, data_dir: Path, year: int = 2024) ->
     return evaluation.quarterly_backtest(_stored_history(spark, data_dir), year)
 
 
+def late_risk_calibration(spark: SparkSession, data_dir: Path) -> DataFrame:
+    """Show for each tenth of the held-out orders whether they were as late as the model said."""
+    return evaluation.calibration(evaluation.holdout_scores(_stored_history(spark, data_dir)))
+
+
+def feature_drift(spark: SparkSession, data_dir: Path) -> DataFrame:
+    """Measure how far each model input has shifted between earlier and held-out orders."""
+    return evaluation.drift(_history(spark, data_dir))
+
+
 def alert_cost_curve(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Find the cheapest alert threshold when a missed late order costs as much as ten alerts."""
     return alerts.cost_curve(evaluation.holdout_scores(_stored_history(spark, data_dir)))

@@ -105,10 +105,15 @@ def profile_word_counts(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 
 def profile_city_words(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """Count the words of the city names, which sets the spellings of one city side by side."""
+    """Count the words of the city names."""
     return text_profiling.word_counts(_columns(spark, data_dir, CITIES)).drop("table_name")
 
 
+def city_spelling_variants(spark: SparkSession, data_dir: Path) -> DataFrame:
+    """Map each rarer spelling of a city to its commonest one, so that cities can be grouped."""
+    return text_profiling.spelling_variants(_columns(spark, data_dir, CITIES))
+
+
 def profile_character_counts(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Count the characters of comments and city names, to show up stray and decomposed ones."""
     comments = text_profiling.character_counts(_columns(spark, data_dir, COMMENTS))

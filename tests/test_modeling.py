@@ -145,6 +145,18 @@ def test_backtest_counts_each_quarter_and_beats_chance(spark, data_dir, sample):
             assert row.roc_auc > 0.6 and row.brier < 0.1
 
 
+def test_calibration_sets_predicted_beside_observed_in_equal_groups(spark, sample, empty, trained):
+    scores = trained[1].sort_values(["late_probability", "order_id"])
+    groups = scores.groupby(np.ceil(np.arange(1, len(scores) + 1) * 10 / len(scores)))
+    expected = [
+        (number, len(group), 100 * group.is_late.mean(), 100 * group.late_probability.mean())
+        for number, group in groups
+    ]
+    rows = tuples(prediction.late_risk_calibration(spark, sample))
+    np.testing.assert_allclose(rows, expected, rtol=1e-4)
+    assert prediction.late_risk_calibration(spark, empty).isEmpty()
+
+
 def test_cost_curve_equals_brute_force(spark):
     scores = [(late, percent / 100) for percent in range(101) for late in [0, percent > 56]]
     scores += [(1, 0.5699999), (0, 0.07000001)]
