@@ -97,7 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output_dir", nargs="?", help="gets the result, named like the plan")
     run.add_argument("--csv", dest="as_csv", action="store_true", help="store CSV, not Parquet")
 
-    validate = command("validate", jobs.validate_export, "input_dir", "failures_path", "summary_path")
+    validate = command(
+        "validate", jobs.validate_export, "input_dir", "failures_path", "summary_path"
+    )
     validate.add_argument(
         "--file",
         dest="file_names",

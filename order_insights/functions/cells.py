@@ -55,7 +55,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def nan_to_null(value: Column | str) -> Column:
-    """Treat NaN as missing. Spark would otherwise sort it above every number and spread it in sums."""
+    """Treat NaN as missing; Spark would sort it above every number and spread it in sums."""
     return F.nanvl(value, F.lit(None).cast("double"))
 
 

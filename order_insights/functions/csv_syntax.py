@@ -44,7 +44,9 @@ def split_fields(record: Column) -> Column:
 
 def field_count(record: Column) -> Column:
     """The number of fields in one well-quoted record, without building them."""
-    unquoted = F.when(record.contains(QUOTE), F.regexp_replace(record, _QUOTED, "")).otherwise(record)
+    unquoted = F.when(
+        record.contains(QUOTE), F.regexp_replace(record, _QUOTED, "")
+    ).otherwise(record)
     return _occurrences(unquoted, ",") + 1
 
 

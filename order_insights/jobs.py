@@ -55,9 +55,9 @@ def validate_export(
     summary_path: Path,
     file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Validate the nine raw CSV files, write every failure and a summary as CSV, return the summary.
+    """Validate the nine raw CSV files; write every failure, and write and return a summary.
 
-    Broken rules are what this job reports, so they never stop it; a missing or unreadable file does.
+    Broken rules are what this job reports and never stop it; a missing or unreadable file does.
     """
     tables = load_raw_export(spark, input_dir, file_names)
     found = in_parallel(lambda each: find_failures(tables[each.name], each, POSITION), RAW_TABLES)
@@ -68,19 +68,27 @@ def validate_export(
 
     for table in scorecard(tables, failures).collect():
         level = logging.INFO if table.passed else logging.WARNING
-        logger.log(level, "%s: %d failure(s) in %d rows", table.table_name, table.failures, table.n_rows)
+        logger.log(
+            level, "%s: %d failure(s) in %d rows", table.table_name, table.failures, table.n_rows
+        )
     for error in summary.take(10):
         logger.info("Common error: %s, %s, %s: %d", *error)
     return summary
 
 
 def build_dataset(
-    spark: SparkSession, orders_path: Path, items_path: Path, customers_path: Path, output_path: Path
+    spark: SparkSession,
+    orders_path: Path,
+    items_path: Path,
+    customers_path: Path,
+    output_path: Path,
 ) -> DataFrame:
     """Turn three CSV exports into a CSV with one labeled row with features per order."""
     require_parent(spark, output_path)
     tables = load_order_tables(spark, orders_path, items_path, customers_path)
-    for table, path, needed in zip(tables, (orders_path, items_path, customers_path), DATASET_INPUTS):
+    for table, path, needed in zip(
+        tables, (orders_path, items_path, customers_path), DATASET_INPUTS
+    ):
         require_columns(table, needed, path)
     dataset = with_time_features(order_dataset(*tables))
     write_csv(dataset, output_path)
@@ -90,7 +98,7 @@ def build_dataset(
 def publish_features(
     orders: DataFrame, features_path: Path, features: Sequence[str] = KNOWN_AT_APPROVAL
 ) -> DataFrame:
-    """Write ``features`` by order id as Parquet, refusing any that are known only after approval."""
+    """Write ``features`` by order id as Parquet, refusing any that is unknown at approval."""
     require_no_leakage(features)
     return write_table(orders.select("order_id", *features), features_path)
 
@@ -130,7 +138,7 @@ def train(
 def score(
     spark: SparkSession, features_path: Path, model_path: Path, predictions_path: Path
 ) -> DataFrame:
-    """Rank orders by their chance of being late under a saved model, and write the ranking as CSV."""
+    """Rank orders by their chance of being late under a saved model, and write that as CSV."""
     require_parent(spark, predictions_path)
     features = spark.read.parquet(require_input(spark, features_path))
     scored = LateRiskModel.load(spark, model_path).score(features)

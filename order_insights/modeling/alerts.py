@@ -47,7 +47,10 @@ def cost_curve(scored: DataFrame, alert_cost: int = 1, miss_cost: int = 10) -> D
 def flag_within_capacity(scored: DataFrame, one_in: int = 10) -> DataFrame:
     """Flag the riskiest of each approval date's orders: one in ``one_in``, but at least one."""
     dated = scored.select(
-        "order_id", F.col(APPROVED).cast("date").alias("approval_date"), "is_late", "late_probability"
+        "order_id",
+        F.col(APPROVED).cast("date").alias("approval_date"),
+        "is_late",
+        "late_probability",
     )
     ranked = with_rank(dated, ["approval_date"], _riskiest_first(), "place")
     capacity = F.ceil(F.col("place_total") / one_in)

@@ -74,7 +74,9 @@ def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
     ranked = with_rank(orders, [], [probability, "order_id"], "place")
     group = F.ceil(F.col("place") * groups / F.col("place_total")).cast("int")
     return late_rates(
-        ranked.withColumn("risk_group", group), "risk_group", taxa_predicted=100 * F.avg(probability)
+        ranked.withColumn("risk_group", group), "risk_group", taxa_predicted=100 * F.avg(
+            probability
+        )
     )
 
 

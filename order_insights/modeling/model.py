@@ -124,7 +124,9 @@ def fit_model(history: DataFrame) -> LateRiskModel:
     cells = materialize(combinations.agg(F.count("*").alias("orders")))
 
     orders = F.col("orders")
-    numeric = [(factor, term) for factor, its_terms in NUMERIC_FACTORS.items() for term in its_terms]
+    numeric = [
+        (factor, term) for factor, its_terms in NUMERIC_FACTORS.items() for term in its_terms
+    ]
     sums = (F.sum(orders * F.col(names[term])) for _, term in numeric)
     n_orders, *totals = cells.agg(F.sum(orders), *sums).fillna(0).first()
     unfitted = [

@@ -59,7 +59,9 @@ def coercion_failures(parsed: DataFrame, schemas: Sequence[TableSchema]) -> Data
     unreadable = F.when(
         F.col("found.declared_type") == INTEGER.name, INTEGER.parse(text).isNull()
     ).otherwise(FINITE_FLOAT.parse(text).isNull())
-    values = with_columns_once(cells, {"failure_case": marker_to_null(F.get("fields", "found.place"))})
+    values = with_columns_once(
+        cells, {"failure_case": marker_to_null(F.get("fields", "found.place"))}
+    )
     return values.where(text.isNotNull() & unreadable).select(
         "drop_id", F.col("index").cast("bigint"), "column", "found.declared_type", text
     )

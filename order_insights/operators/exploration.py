@@ -36,7 +36,7 @@ _CODE = r"\A[\w-]++\z"
 
 
 def explore(table: DataFrame) -> DataFrame:
-    """Profile a table as findings: ``section``, ``column_name``, ``other_column``, ``finding``, ``value``.
+    """Profile a table as a list of findings about one column or two, in three sections.
 
     ``kind``
         What each column seems to hold, judged by its values rather than its stored type. The value
@@ -122,7 +122,9 @@ def _column_alerts(facts: DataFrame) -> DataFrame:
         ),
     ]
     rows = [(name, raised, measure.cast("double")) for name, raised, measure in alerts]
-    raised = facts.select("column_name", stacked(["alert", "raised", "measure"], rows)).where("raised")
+    raised = facts.select(
+        "column_name", stacked(["alert", "raised", "measure"], rows)
+    ).where("raised")
     return _findings(raised, "alert", "column_name", None, F.col("alert"), F.col("measure"))
 
 
@@ -133,7 +135,9 @@ def _duplicate_alert(table: DataFrame) -> DataFrame:
 
 
 def _associations(table: DataFrame, kinds: Mapping[str, str]) -> dict[str, DataFrame]:
-    readers = {"numeric": parse_finite_float, "datetime": lambda text: epoch_seconds(parse_time(text))}
+    readers = {
+        "numeric": parse_finite_float, "datetime": lambda text: epoch_seconds(parse_time(text))
+    }
     ordered = {
         field.name: readers[kinds[field.name]](cell(field).cast("string"))
         for field in table.schema

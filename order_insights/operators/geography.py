@@ -75,7 +75,9 @@ def shipping_distances(
 
     seller_prefix, customer_prefix = "seller_zip_code_prefix", "customer_zip_code_prefix"
     origins = locate(first_listed(sellers, "seller_id", seller_prefix), seller_prefix, "origin")
-    addressed = with_customer(orders, customers, customer_prefix).select("order_id", customer_prefix)
+    addressed = with_customer(orders, customers, customer_prefix).select(
+        "order_id", customer_prefix
+    )
     destinations = locate(addressed, customer_prefix, "destination")
 
     legs = lookup(lookup(order_sellers(items), origins, "seller_id"), destinations, "order_id")

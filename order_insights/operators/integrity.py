@@ -95,7 +95,7 @@ def returning_customer_count(customers: DataFrame) -> DataFrame:
 
 
 def repeated_keys(table: DataFrame, *key: str) -> DataFrame:
-    """Per key with several rows: its ``extra_rows``, its distinct ``variants`` and its first row."""
+    """Per key with several rows: its ``extra_rows``, distinct ``variants`` and first row."""
     data = [cell(field).alias(field.name) for field in table.schema if field.name != ROW_NO]
     variants = table.groupBy(*data).agg(F.count("*").alias("_copies"), F.min(ROW_NO).alias(ROW_NO))
     per_key = variants.groupBy(*key).agg(

@@ -104,7 +104,9 @@ def with_item_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
 def with_features(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Add everything that is known at approval: items, customer location and time features."""
     described = with_item_summary(orders, items)
-    return with_time_features(with_customer(described, customers, "customer_state", "customer_city"))
+    return with_time_features(
+        with_customer(described, customers, "customer_state", "customer_city")
+    )
 
 
 def require_order_keys(orders: DataFrame, customers: DataFrame) -> int:

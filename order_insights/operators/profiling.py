@@ -199,7 +199,7 @@ def missing_patterns(tables: Tables) -> DataFrame:
 
 
 def missing_correlation(tables: Tables) -> DataFrame:
-    """Per pair of a table's columns: the Pearson correlation of being missing in one and the other."""
+    """Per pair of a table's columns: the Pearson correlation of their being missing."""
 
     def pairs(table: DataFrame) -> DataFrame:
         flags = [cell(field).isNull().alias(field.name) for field in table.schema]
@@ -207,7 +207,9 @@ def missing_correlation(tables: Tables) -> DataFrame:
         # A pattern without rows keeps the pairs of an empty table in the result.
         blank = constant_rows(table.sparkSession, patterns.schema, [[False] * len(flags) + [0]])
         rows = [(a, b, column(a), column(b)) for a, b in combinations(table.columns, 2)]
-        return patterns.union(blank).select(stacked(["column_a", "column_b", "a", "b"], rows), "_rows")
+        return patterns.union(blank).select(
+            stacked(["column_a", "column_b", "a", "b"], rows), "_rows"
+        )
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("_rows")).otherwise(0))
@@ -229,7 +231,8 @@ def missing_correlation(tables: Tables) -> DataFrame:
 
 def _each_table(tables: Tables, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return union_all(
-        profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
+        profile(table).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
     )
 
 

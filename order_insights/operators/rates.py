@@ -1,4 +1,4 @@
-"""Rate tables: per group, ``pedidos`` counts orders and ``taxa_atraso`` is their percentage late."""
+"""Rate tables: ``pedidos`` counts a group's orders and ``taxa_atraso`` is their percentage late."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def with_confidence_interval(rates: DataFrame) -> DataFrame:
 
 
 def category_counts(orders: DataFrame, key: str, categories: Sequence) -> DataFrame:
-    """``pedidos`` for each of the known ``categories`` of ``key`` that occurs, beside the ``total``."""
+    """``pedidos`` for each of the ``categories`` of ``key`` that occurs, beside the ``total``."""
     counts = [F.count_if(F.col(key) == category) for category in categories]
     tally = orders.agg(F.array(*counts).alias("counts"), F.count("*").alias("total"))
     rows = [(category, F.col("counts")[place]) for place, category in enumerate(categories)]

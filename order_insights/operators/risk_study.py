@@ -69,7 +69,10 @@ def size_medians(history: DataFrame) -> DataFrame:
     values = sizes.select("is_late", stacked(["measure", "value"], measures))
     medians = describe(values, ["is_late", "measure"], {"median": 0.5})
     return medians.groupBy(lateness_label(F.col("is_late")).alias("situacao")).agg(
-        *(F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in ITEM_MEASURES)
+        *(
+            F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name)
+            for name in ITEM_MEASURES
+        )
     )
 
 
@@ -123,7 +126,7 @@ def by_year_and_month(history: DataFrame) -> DataFrame:
 
 
 def review_scores(history: DataFrame, reviews: DataFrame) -> DataFrame:
-    """What does lateness cost? Orders per label and score of their last valid review, 0 for none."""
+    """What does lateness cost? Orders per label and score of their last valid review, else 0."""
     valid = reviews.where(F.col("review_score").between(1, 5))
     answered = F.struct(parse_time(F.col("review_answer_timestamp")), ROW_NO)
     last = last_per_key(valid, "order_id", answered, ["review_score"])

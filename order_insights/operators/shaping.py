@@ -59,7 +59,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 def override_cells(
     table: DataFrame, row_id: str, changes: Mapping[tuple[int, str], object]
 ) -> DataFrame:
-    """Return a copy of ``table`` with hand-made corrections, given as ``{(row, column): value}``."""
+    """A copy of ``table`` with hand-made corrections, given as ``{(row, column): value}``."""
     corrected: dict[str, Column] = {}
     for (row, name), value in changes.items():
         replacement = F.lit(value).cast(table.schema[name].dataType)

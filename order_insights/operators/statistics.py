@@ -38,7 +38,9 @@ def describe(
     """
     value = F.col("value")
     margins = (-_BRACKET_MARGIN, _BRACKET_MARGIN)
-    edges = [min(max(share + side, 0.0), 1.0) for share in sorted(quantiles.values()) for side in margins]
+    edges = [
+        min(max(share + side, 0.0), 1.0) for share in sorted(quantiles.values()) for side in margins
+    ]
     summary = materialize(
         values.groupBy(*keys).agg(
             approximate_quantile(value, edges).alias("_edges"),

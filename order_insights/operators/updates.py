@@ -35,7 +35,9 @@ def merge_updates(
     schema = StructType([*ORDERS.struct, *provenance])
     target = KeyedTable(export.sparkSession, target_path, schema, ["order_id"])
     if target.last_version() is None:
-        untouched = {"update_id": F.lit(None), "changed_at": F.lit(None), "merge_action": F.lit("kept")}
+        untouched = {
+            "update_id": F.lit(None), "changed_at": F.lit(None), "merge_action": F.lit("kept")
+        }
         target.replace(0, export.withColumns(untouched))
 
     recent = updates.where(F.col("changed_at") >= time_literal(exported_at))

@@ -47,7 +47,9 @@ class _Rule(NamedTuple):
 
 def coerce(table: DataFrame, schema: TableSchema) -> DataFrame:
     """Give the declared columns their declared types; a value that cannot take it becomes null."""
-    return table.withColumns({field.name: _typed(table, field) for field in _present(table, schema)})
+    return table.withColumns(
+        {field.name: _typed(table, field) for field in _present(table, schema)}
+    )
 
 
 def find_failures(

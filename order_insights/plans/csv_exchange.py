@@ -38,13 +38,13 @@ def csv_header_check(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 
 def csv_header_summary(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """Count the delivered files per header mistake, to show which ones shops should be told about."""
+    """Count the delivered files per header mistake, to show what shops should be told."""
     mistakes = csv_header_check(spark, data_dir).groupBy("target_table", "check", "failure_case")
     return mistakes.agg(F.count("*").alias("n_files"))
 
 
 def csv_coercion_failures(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """Report the values in delivered customers, reviews and items that should be numbers but are not."""
+    """Report the values in delivered files that should be numbers but are not."""
     schemas = (CUSTOMERS, REVIEWS, ITEMS)
     return drop_checks.coercion_failures(_parsed(spark, data_dir, *schemas), schemas)
 
@@ -76,8 +76,10 @@ def csv_reviews_text(spark: SparkSession, data_dir: Path) -> DataFrame:
     return csv_drops.records_by_name(_parsed(spark, data_dir, REVIEWS), columns)
 
 
-def csv_items_gate(spark: SparkSession, data_dir: Path, output_dir: Path | None = None) -> DataFrame:
-    """Pass on the rows of flawless item files, and write the others' faults to ``item_file_failures``."""
+def csv_items_gate(
+    spark: SparkSession, data_dir: Path, output_dir: Path | None = None
+) -> DataFrame:
+    """Pass on the rows of flawless item files; report the rest in ``item_file_failures``."""
     files = materialize(_parsed(spark, data_dir, ITEMS))
     report = child(output_folder(spark, output_dir), "item_file_failures")
     failures = write_table(drop_checks.file_failures(files, ITEMS), report)
@@ -87,7 +89,7 @@ def csv_items_gate(spark: SparkSession, data_dir: Path, output_dir: Path | None
 def reviews_csv_round_trip(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
-    """Export the reviews, free text and all, as the CSV ``reviews``; return what it reads back as."""
+    """Export the reviews with their free text as the CSV ``reviews``, and read them back."""
     return _export(read_table(spark, data_dir, REVIEWS), output_dir, "reviews")
 
 

@@ -169,7 +169,9 @@ def late_rate_by_seller_group(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 def late_rate_by_state(spark: SparkSession, data_dir: Path) -> DataFrame:
     """List the late rate of every customer state that has enough orders, the highest first."""
-    return risk_study.by_state(_history_with_state(spark, data_dir)).orderBy(*_riskiest_state_first())
+    return risk_study.by_state(_history_with_state(spark, data_dir)).orderBy(
+        *_riskiest_state_first()
+    )
 
 
 def top_late_states(spark: SparkSession, data_dir: Path) -> DataFrame:
@@ -179,7 +181,7 @@ def top_late_states(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 
 def state_risk_intervals(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """Give every state's late rate with its 95% interval, so that small states need not be hidden."""
+    """Give every state's late rate with its 95% interval, so that small ones can be shown too."""
     rates = late_rates(_history_with_state(spark, data_dir), "customer_state")
     return with_confidence_interval(rates)
 

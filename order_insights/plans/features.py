@@ -34,7 +34,9 @@ def leakage_safe_features(
     folder = output_folder(spark, output_dir)
     orders, items, customers = read_order_tables(spark, data_dir)
     history = labeled_history(orders)
-    features = jobs.publish_features(with_features(history, items, customers), child(folder, "features"))
+    features = jobs.publish_features(
+        with_features(history, items, customers), child(folder, "features")
+    )
     labels = jobs.publish_labels(history, child(folder, "labels"))
     return features.join(labels.select("order_id", "is_late"), "order_id")
 
@@ -46,7 +48,9 @@ def order_time_features(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 def order_promises(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Give every order's promised lead time beside the two times that it runs between."""
-    return order_time_features(spark, data_dir).select("order_id", APPROVED, ESTIMATED, "promised_days")
+    return order_time_features(spark, data_dir).select(
+        "order_id", APPROVED, ESTIMATED, "promised_days"
+    )
 
 
 def orders_per_month(spark: SparkSession, data_dir: Path) -> DataFrame:
@@ -86,7 +90,9 @@ def order_lateness_labels(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 def order_seller_groups(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Tell for every order whether several sellers have a part in it."""
-    orders = with_item_summary(read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, ITEMS))
+    orders = with_item_summary(
+        read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, ITEMS)
+    )
     return orders.select(
         "order_id", "seller_count", seller_group(F.col("seller_count")).alias("seller_group")
     )
@@ -94,7 +100,9 @@ def order_seller_groups(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 def order_product_features(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Give each order the weight, volume and main category of its products."""
-    return product_summary(read_table(spark, data_dir, ITEMS), read_table(spark, data_dir, PRODUCTS))
+    return product_summary(
+        read_table(spark, data_dir, ITEMS), read_table(spark, data_dir, PRODUCTS)
+    )
 
 
 def seller_history_at_approval(spark: SparkSession, data_dir: Path) -> DataFrame:

@@ -27,7 +27,7 @@ def zip_centroids(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 
 def zip_robust_centres(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """Locate each zip prefix at the geometric median of its points, which stray points barely move."""
+    """Locate each zip prefix at its points' geometric median, which stray points barely move."""
     points = located_points(read_table(spark, data_dir, GEOLOCATION))
     return geometric_medians(points, PREFIX, "lat", "lng")
 

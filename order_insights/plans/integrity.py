@@ -141,7 +141,9 @@ def join_grain_check(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Tell for the common left joins whether they keep the grain, and how many rows they give."""
     return union_all(
         integrity.join_forecast(
-            read_table(spark, data_dir, left), left_key, read_table(spark, data_dir, right), right_key
+            read_table(spark, data_dir, left), left_key, read_table(
+                spark, data_dir, right
+            ), right_key
         ).select(F.lit(name).alias("join_name"), "*")
         for name, left, left_key, right, right_key in COMMON_JOINS
     )
@@ -204,11 +206,15 @@ def untranslated_categories(spark: SparkSession, data_dir: Path) -> DataFrame:
         .groupBy(category, "product_id")
         .agg(F.count("*").alias("listings"))
     )
-    units = read_table(spark, data_dir, ITEMS).groupBy("product_id").agg(F.count("*").alias("units"))
+    units = read_table(spark, data_dir, ITEMS).groupBy("product_id").agg(
+        F.count("*").alias("units")
+    )
     return (
         lookup(listings, units, "product_id")
         .groupBy(category)
-        .agg(F.sum("listings").alias("product_rows"), F.zeroifnull(F.sum("units")).alias("item_rows"))
+        .agg(
+            F.sum("listings").alias("product_rows"), F.zeroifnull(F.sum("units")).alias("item_rows")
+        )
     )
 
 
@@ -241,7 +247,7 @@ def quarantine_order_items(
 
 
 def clean_order_items(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """Give the item rows that pass screening, and stop should they break a declared rule after all."""
+    """Give the item rows that pass screening, certified against the declared rules."""
     accepted = _screened_items(spark, data_dir).where(F.col("reasons").isNull()).drop("reasons")
     return validated(materialize(accepted), ITEMS)
 

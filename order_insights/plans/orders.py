@@ -8,7 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_insights.functions.delivery import APPROVED, DELIVERED, ESTIMATED, is_delivered, late_flag
+from order_insights.functions.delivery import (
+    APPROVED,
+    DELIVERED,
+    ESTIMATED,
+    is_delivered,
+    late_flag,
+)
 from order_insights.functions.display import percent
 from order_insights.functions.times import time_literal
 from order_insights.operators import joins, rollups
@@ -98,7 +104,9 @@ def label_policy_by_status(
             F.sum("target").alias("target_late"),
             F.count_if(delivered <= estimated).alias("known_on_time"),
             F.count_if(delivered.isNull() | estimated.isNull()).alias("unknown_outcome"),
-            F.count_if(delivered.isNull() & (estimated < time_literal(exported_at))).alias("overdue"),
+            F.count_if(
+                delivered.isNull() & (estimated < time_literal(exported_at))
+            ).alias("overdue"),
         )
     )
 
@@ -149,7 +157,7 @@ def all_orders_dataset(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 
 def order_analysis_table(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """Build one row per labeled order with items, location and time features, and check its grain."""
+    """Build one row per labeled order with items, location and time features; check its grain."""
     orders, items, customers = read_order_tables(spark, data_dir)
     history = labeled_history(orders)
     joins.require_unique(customers, "customer_id", "customers")
@@ -159,7 +167,7 @@ def order_analysis_table(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 
 def analysis_table_grain(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """Report, without stopping, whether the analysis table has exactly one row per labeled order."""
+    """Report, without stopping, whether the analysis table has one row per labeled order."""
     orders, items, customers = read_order_tables(spark, data_dir)
     history = labeled_history(orders)
     sound = (F.col("n_rows") == F.col("cohort_rows")) & (F.col("repeated_rows") == 0)

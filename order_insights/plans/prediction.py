@@ -46,7 +46,9 @@ def score_open_orders(
     folder = output_folder(spark, output_dir)
     fit_model(_history(spark, data_dir)).save(spark, child(folder, "model"))
     open_order_features(spark, data_dir, folder)
-    return jobs.score(spark, *(child(folder, name) for name in ("open_orders", "model", "predictions")))
+    return jobs.score(
+        spark, *(child(folder, name) for name in ("open_orders", "model", "predictions"))
+    )
 
 
 def late_risk_backtest(spark: SparkSession, data_dir: Path, year: int = 2024) -> DataFrame:
@@ -73,7 +75,9 @@ def capacity_limited_alerts(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
     """Flag the riskiest tenth of each day's held-out orders, and write a ``work_list`` per day."""
-    orders = alerts.flag_within_capacity(evaluation.holdout_scores(_stored_history(spark, data_dir)))
+    orders = alerts.flag_within_capacity(
+        evaluation.holdout_scores(_stored_history(spark, data_dir))
+    )
     work_list = orders.where("flagged").select("order_id", "late_probability", "approval_date")
     write_table(work_list, child(output_folder(spark, output_dir), "work_list"), "approval_date")
     return orders

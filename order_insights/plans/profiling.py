@@ -52,8 +52,10 @@ FOREIGN_KEYS = {
 }
 
 
-def profile_orders(spark: SparkSession, data_dir: Path, output_dir: Path | None = None) -> DataFrame:
-    """Write the profile of the orders, a table per section, and return the one about its columns."""
+def profile_orders(
+    spark: SparkSession, data_dir: Path, output_dir: Path | None = None
+) -> DataFrame:
+    """Write the profile of the orders, a table per section, and return that of its columns."""
     folder = output_folder(spark, output_dir)
     orders = _data(spark, data_dir, [ORDERS])
     sections = {
@@ -123,7 +125,9 @@ def profile_character_counts(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 def profile_histograms(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Give histograms of the main measures and of the purchase time, in seconds since 1970."""
-    return _histograms({**_columns(spark, data_dir, MEASURES), **_times(spark, data_dir, [PURCHASED])})
+    return _histograms(
+        {**_columns(spark, data_dir, MEASURES), **_times(spark, data_dir, [PURCHASED])}
+    )
 
 
 def profile_order_times(spark: SparkSession, data_dir: Path) -> DataFrame:
@@ -137,7 +141,7 @@ def profile_missing_patterns(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 
 def profile_feed_gaps(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """Show which order columns are missing together in the change feed, a pattern per life stage."""
+    """Show which order columns are missing together in the change feed."""
     updates = read_updates(spark, data_dir).select(*ORDER_UPDATES.columns)
     return profiling.missing_patterns({ORDER_UPDATES.name: updates})
 
@@ -170,7 +174,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: Path) -> DataFrame:
 def _data(
     spark: SparkSession, data_dir: Path, schemas: Iterable[TableSchema] = RAW_TABLES
 ) -> dict[str, DataFrame]:
-    return {name: table.drop(ROW_NO) for name, table in read_tables(spark, data_dir, schemas).items()}
+    return {
+        name: table.drop(ROW_NO) for name, table in read_tables(spark, data_dir, schemas).items()
+    }
 
 
 def _columns(
@@ -184,7 +190,9 @@ def _columns(
 
 def _times(spark: SparkSession, data_dir: Path, names: Sequence[str]) -> dict[str, DataFrame]:
     seconds = {name: epoch_seconds(parse_time(F.col(name))) for name in names}
-    return {ORDERS.name: with_columns_once(read_table(spark, data_dir, ORDERS).select(*names), seconds)}
+    return {
+        ORDERS.name: with_columns_once(read_table(spark, data_dir, ORDERS).select(*names), seconds)
+    }
 
 
 def _histograms(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -56,7 +56,7 @@ def validate_sellers(spark: SparkSession, data_dir: Path) -> DataFrame:
 
 
 def validate_geolocation(spark: SparkSession, data_dir: Path) -> DataFrame:
-    """Report the failing cells of the geocoded points, among them coordinates outside the country."""
+    """Report the failing cells of the geocoded points, among them coordinates abroad."""
     return _failures(spark, data_dir, [schemas.GEOLOCATION])
 
 
@@ -67,7 +67,9 @@ def validate_category_translation(spark: SparkSession, data_dir: Path) -> DataFr
 
 def validate_order_updates(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Report the failing cells of the change feed so far, by update id and once per update."""
-    updates = read_as_stored(spark, data_dir, schemas.ORDER_UPDATES).drop("changed_at", "received_at")
+    updates = read_as_stored(spark, data_dir, schemas.ORDER_UPDATES).drop(
+        "changed_at", "received_at"
+    )
     return validation.find_failures(updates, schemas.ORDER_UPDATES, "update_id").distinct()
 
 
@@ -138,7 +140,9 @@ def misshapen_state_codes(spark: SparkSession, data_dir: Path) -> DataFrame:
 def coordinates_abroad(spark: SparkSession, data_dir: Path) -> DataFrame:
     """List the latitudes and longitudes outside the country's bounding box."""
     on_an_axis = F.col("column").isin("geolocation_lat", "geolocation_lng")
-    return validate_geolocation(spark, data_dir).where(on_an_axis & F.col("check_number").isNotNull())
+    return validate_geolocation(spark, data_dir).where(
+        on_an_axis & F.col("check_number").isNotNull()
+    )
 
 
 def _failures(

@@ -93,7 +93,7 @@ class TableSchema:
 
     @property
     def struct(self) -> StructType:
-        """The columns as a Spark schema. All are nullable, since stored data may break the rules."""
+        """The columns as a Spark schema, all nullable since stored data may break the rules."""
         return StructType([StructField(field.name, field.type.stored_as) for field in self.fields])
 
     def amended(self, change: Callable[[Field], Field]) -> TableSchema:

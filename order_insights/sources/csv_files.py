@@ -177,7 +177,7 @@ def _column_names(header: Sequence[str]) -> list[str]:
 
 
 def _with_position(rows: DataFrame) -> DataFrame:
-    """Turn origin tags into consecutive positions. Only the list of splits is sorted, not the rows."""
+    """Turn origin tags into consecutive positions, sorting only the list of splits."""
     earlier = Window.orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     splits = rows.groupBy(*SPLIT).agg(F.count("*").alias("size"), F.min("_counter").alias("first"))
     shift = F.zeroifnull(F.sum("size").over(earlier)) - F.col("first")

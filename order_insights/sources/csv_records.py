@@ -66,9 +66,11 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line its record's number in the file, and tell if it starts or ends inside quotes."""
+    """Give each line its record's number in the file, and tell if it starts or ends in quotes."""
     line, toggles = F.col("value"), F.col("toggles")
-    so_far = Window.partitionBy(*SPLIT).orderBy("_counter").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*SPLIT).orderBy("_counter").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
 
     def records_begun(split_state: int) -> Column:
         return F.count_if((F.col("toggled") == split_state) & has_content(line)).over(so_far)
@@ -110,7 +112,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
 
 
 def _require_sound_quoting(numbered: DataFrame) -> None:
-    """Check line by line, so that a stray quote never gathers the rest of a file into one record."""
+    """Check line by line, before a stray quote can gather the rest of a file into one record."""
     closed = F.concat(
         F.when(F.col("starts_quoted"), QUOTE).otherwise(""),
         F.col("value"),

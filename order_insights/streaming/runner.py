@@ -42,7 +42,7 @@ class LiveTable:
     store: Callable[[DataFrame, int], None]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop; or keep going ``every`` so often, as in ``"1 minute"``."""
+        """Process what has arrived and stop, or go on ``every`` so often, such as "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.store)
         with _settings_lock, _unless_configured(self.table.spark, _STATE_SETTINGS):

@@ -29,15 +29,21 @@ TIMES = [
     "2024-11-03 01:30:00",
     "2025-01-01 00:00:00",
 ]
-BAD_TIMES = [None, "", "2024-02-30 10:15:00", "2024-03-10", "2024-03-10T02:30:00", "2024-3-10 2:30:00"]
+BAD_TIMES = [
+    None, "", "2024-02-30 10:15:00", "2024-03-10", "2024-03-10T02:30:00", "2024-3-10 2:30:00"
+]
 BAD_TIMES += ["2024-03-10 02:30:00\n", "2024-03-10 02:30:00.5", "a confirmar"]
-TEXTS = [None, "", " ", "NA", "n/a ", "São José", "Sa\u0303o Jose\u0301", "SÃO JOSÉ", " bom bom ", "😀 10"]
+TEXTS = [
+    None, "", " ", "NA", "n/a ", "São José", "Sa\u0303o Jose\u0301", "SÃO JOSÉ", " bom bom ", "😀 10"
+]
 TEXTS += ['diz "ótimo", sim', "a\\", "linha\n\nlinha", "linha\r\nlinha", "só\rcr", "～", "\t#"]
 STATES = ["VK"] * 14 + ["QL"] * 3 + ["vk", "VK ", "ÇÃ", "😀😀", "", None]
 PREFIXES = [1000] * 4 + [2000, 3000, 99999, 999, 100000, -5, None]
 AMOUNTS = [10.0, 10.0, 20.0, 0.1, 99.9, 12345678.5, 0.0, -4.25, NAN, None]
 CATEGORIES = ["cestos", "cestos", "potes", "Cestos", "bancos", "", None]
-NUMBER_TEXTS = ["1.0", "01037", " 2 ", "+3", ".5", "1.", "1.2e2", "1e999", "12,50", "-1", "0", "inf", "NA"]
+NUMBER_TEXTS = [
+    "1.0", "01037", " 2 ", "+3", ".5", "1.", "1.2e2", "1e999", "12,50", "-1", "0", "inf", "NA"
+]
 NUMBER_TEXTS += ["9223372036854775807", "9223372036854775808", "1d", "0x10", "٣", "\t1"]
 
 
@@ -113,11 +119,16 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[dict]]:
         }
 
     def customer(number: int) -> dict:
-        return {"customer_id": f"c{number}", "customer_unique_id": key("u", 90), **address("customer")}
+        return {
+            "customer_id": f"c{number}", "customer_unique_id": key("u", 90), **address("customer")
+        }
 
     def translation() -> dict:
         english = pick(["baskets", "pots", None])
-        return {"product_category_name": pick(CATEGORIES[:3] + [None]), "product_category_name_english": english}
+        return {
+            "product_category_name": pick(CATEGORIES[:3] + [None]),
+            "product_category_name_english": english,
+        }
 
     def exported(rows: list[dict], copies: int = 0) -> list[dict]:
         rows = rows + draw.sample(rows, copies)
@@ -125,9 +136,16 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[dict]]:
         return [{**row, "row_no": place} for row, place in zip(rows, places)]
 
     def update(update_id: int) -> dict:
-        changed = datetime(2025, 1, 1) + timedelta(days=pick([-9, 0, 0, 5]), microseconds=pick([0, -1]))
+        changed = datetime(2025, 1, 1) + timedelta(
+            days=pick([-9, 0, 0, 5]), microseconds=pick([0, -1])
+        )
         received = changed + timedelta(days=pick([0, 0, 40]))
-        return {"update_id": update_id, "changed_at": changed, "received_at": received, **order(key("o", 500))}
+        return {
+            "update_id": update_id,
+            "changed_at": changed,
+            "received_at": received,
+            **order(key("o", 500)),
+        }
 
     makers = {
         ORDERS: lambda: order(key("x", 9)),
@@ -137,10 +155,16 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[dict]]:
         SELLERS: lambda: {"seller_id": "s1", **address("seller")},
     }
     updates = [update(number) for number in draw.sample(range(5000), 600)]
-    drops = [(schema.name, _csv(draw, schema.columns, make)) for schema, make in makers.items() for _ in range(40)]
+    drops = [
+        (schema.name, _csv(draw, schema.columns, make))
+        for schema, make in makers.items() for _ in range(40)
+    ]
     drops += [("raw_orders", text) for text in ("", "\n\r\n", "\ufeff", " ", '""', "\r", "a\r")]
     drops += [("Raw_Orders", "a,b\n1,2")]
-    drops += [(ITEMS.name, ",".join(ITEMS.columns) + f'\no,"{text}",p,s,t,"{text}",0') for text in NUMBER_TEXTS]
+    drops += [
+        (ITEMS.name, ",".join(ITEMS.columns) + f'\no,"{text}",p,s,t,"{text}",0')
+        for text in NUMBER_TEXTS
+    ]
     return {
         "raw_orders": exported([order(f"o{number}") for number in range(400)]),
         "raw_customers": exported([customer(number) for number in range(150)]),
@@ -148,7 +172,9 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[dict]]:
         "raw_payments": exported([payment() for _ in range(600)], 20),
         "raw_reviews": exported([review() for _ in range(500)], 20),
         "raw_products": exported([product() for _ in range(70)], 5),
-        "raw_sellers": exported([{"seller_id": key("s", 12), **address("seller")} for _ in range(30)], 3),
+        "raw_sellers": exported(
+            [{"seller_id": key("s", 12), **address("seller")} for _ in range(30)], 3
+        ),
         "raw_geolocation": exported([point() for _ in range(300)], 60),
         "raw_category_translation": exported([translation() for _ in range(8)]),
         "order_updates": draw.sample(updates + updates[:60], 660),

@@ -73,7 +73,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_NAMES:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.read_parquet(
+            str(path / "*.parquet" if path.is_dir() else path)
+        ).create_view(name)
     return connection
 
 
@@ -82,9 +84,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         kinds = [str(kind).lower() for kind in expected.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
+        columns = [
+            (name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)
+        ]
         assert result.dtypes == columns, f"{result.dtypes} is not {columns}"
-        assert_same_rows(*(_respelled(rows, result.columns) for rows in (result.collect(), expected.fetchall())))
+        assert_same_rows(
+            *(_respelled(rows, result.columns) for rows in (result.collect(), expected.fetchall()))
+        )
 
 
 def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -> None:

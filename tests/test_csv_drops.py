@@ -52,7 +52,9 @@ def parse(spark, texts):
 
 
 def drops_folder(folder, target, texts):
-    rows = [{"drop_id": n, "target_table": target, "csv_text": text} for n, text in enumerate(texts)]
+    rows = [
+        {"drop_id": n, "target_table": target, "csv_text": text} for n, text in enumerate(texts)
+    ]
     return write_data_dir(folder, csv_drops=rows)
 
 
@@ -73,7 +75,9 @@ def test_long_fields_and_long_files_are_parsed_whole(spark):
 
 def test_each_order_file_that_is_not_loaded_is_reported_with_its_reason(spark, tmp_path):
     header = ",".join(ORDERS.columns)
-    texts = [f"{header}\no1", "", f'{header}\n"o1', "a\n1,2", header.replace("order_approved_at", "x")]
+    texts = [
+        f"{header}\no1", "", f'{header}\n"o1', "a\n1,2", header.replace("order_approved_at", "x")
+    ]
     data_dir = drops_folder(tmp_path / "data", ORDERS.name, texts)
     loaded = csv_orders_typed(spark, data_dir, tmp_path / "out")
     assert tuples(loaded.select("drop_id", "order_id")) == [(0, "o1")]

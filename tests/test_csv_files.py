@@ -94,7 +94,8 @@ def test_part_files_with_different_headers_stop_the_load(spark, file, value):
 
 @pytest.mark.parametrize("last", ["z", "z\r\n\r\nz"])
 def test_both_ways_of_reading_follow_one_dialect(spark, file, last):
-    text = f'\ufeff\r\n"a",b\r\n\r\n 1 ,"x ""y"", \\"\r\n  \r\nshort\r\nNA,""\r\na,b\r\n,\r\n#,"{last}"'
+    lines = ["﻿", '"a",b', "", r' 1 ,"x ""y"", \"', "  ", "short", 'NA,""', "a,b", ","]
+    text = "\r\n".join([*lines, f'#,"{last}"'])
     rows = read_csv_text(spark, file(text), "position").orderBy("position").collect()
     assert list(map(tuple, rows)) == [
         (" 1 ", 'x "y", \\', 0),

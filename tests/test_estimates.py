@@ -1,4 +1,4 @@
-"""Plans whose result is approximate or iterated, against brute force and within their stated error."""
+"""Approximate and iterated results, against brute force and within their stated error."""
 
 import math
 
@@ -58,7 +58,9 @@ def assert_geometric_medians(result, groups):
 def ridge_levels(rows, penalty):
     """Solve the normal equations of the full design matrix."""
     groups, controls, outcome = map(np.array, zip(*rows))
-    design = np.hstack([each[:, None] == np.unique(each) for each in (groups, controls)]).astype(float)
+    design = np.hstack(
+        [each[:, None] == np.unique(each) for each in (groups, controls)]
+    ).astype(float)
     curvature = design.T @ design + penalty * np.eye(design.shape[1])
     effects = np.linalg.solve(curvature, design.T @ (outcome - outcome.mean()))
     return dict(zip(np.unique(groups).tolist(), outcome.mean() + effects))
@@ -82,7 +84,8 @@ def test_promise_quartiles_per_state(spark, data_dir):
 
 def test_size_medians(spark, data_dir):
     lists = ", ".join(f"list({name})" for name in MEASURES)
-    sql = f"SELECT is_late, count(item_count), {lists} FROM {{{{order_analysis_table}}}} GROUP BY ALL"
+    sql = f"SELECT is_late, count(item_count), {lists} "
+    sql += "FROM {{order_analysis_table}} GROUP BY ALL"
     expected = sorted(query(data_dir, sql), reverse=True)
     rows = sorted(delivery_risk.approx_complexity_medians(spark, data_dir).collect())
     for (_, n_orders, *medians), (_, count, *measures) in zip(rows, expected, strict=True):
@@ -102,12 +105,16 @@ def test_distinct_counts(spark, data_dir):
 
 def test_distinct_counts_beyond_what_the_sketch_holds_exactly(spark):
     table = spark.range(600_000).selectExpr("id % 200000 / 7 AS number", "'' AS blank")
-    estimates = {row.column_name: row.approx_distinct for row in distinct_estimates({"t": table}).collect()}
+    estimates = {
+        row.column_name: row.approx_distinct for row in distinct_estimates({"t": table}).collect()
+    }
     assert estimates == {"number": pytest.approx(200_000, rel=0.03), "blank": 1}
 
 
 def test_hot_keys(spark, data_dir):
-    watched = {(schema.name, key) for schema, keys in profiling.FOREIGN_KEYS.items() for key in keys}
+    watched = {
+        (schema.name, key) for schema, keys in profiling.FOREIGN_KEYS.items() for key in keys
+    }
     counts = query(
         data_dir,
         "SELECT table_name, column_name, value, count(*) AS n, "
@@ -121,7 +128,9 @@ def test_hot_keys(spark, data_dir):
 def test_a_key_exactly_at_the_threshold_is_hot_wherever_its_rows_lie(spark):
     key = "CASE WHEN id < 500 THEN -1 WHEN id >= 25000 AND id % 50 = 0 THEN -2 ELSE id END AS k"
     table = spark.range(50_000, numPartitions=7).selectExpr(key)
-    assert tuples(hot_keys(table, "k", 0.01)) == [("k", "-1", 500, 50_000), ("k", "-2", 500, 50_000)]
+    assert tuples(hot_keys(table, "k", 0.01)) == [
+        ("k", "-1", 500, 50_000), ("k", "-2", 500, 50_000)
+    ]
 
 
 def test_robust_centres_of_prefixes(spark, data_dir):
@@ -130,7 +139,9 @@ def test_robust_centres_of_prefixes(spark, data_dir):
         "FROM raw_geolocation WHERE prefix IS NOT NULL AND geolocation_lat BETWEEN -34 AND 6 "
         "AND geolocation_lng BETWEEN -74 AND -32 GROUP BY ALL"
     )
-    assert_geometric_medians(geography.zip_robust_centres(spark, data_dir), dict(query(data_dir, sql)))
+    assert_geometric_medians(
+        geography.zip_robust_centres(spark, data_dir), dict(query(data_dir, sql))
+    )
 
 
 def test_geometric_medians_of_degenerate_groups(spark):
@@ -174,4 +185,6 @@ def test_effects_are_separated_when_groups_and_controls_nearly_coincide(spark):
     late = (draw.random(20_000) < 0.05 + 0.05 * controls).astype(int)
     rows = list(zip(groups.tolist(), controls.tolist(), late.tolist()))
     result = adjusted_levels(frame(spark, "g int, c int, y int", rows), "g", "c", "y", penalty=1.0)
-    assert dict(result.select("g", "adjusted").collect()) == pytest.approx(ridge_levels(rows, 1), rel=1e-3)
+    assert dict(result.select("g", "adjusted").collect()) == pytest.approx(
+        ridge_levels(rows, 1), rel=1e-3
+    )

@@ -50,7 +50,10 @@ def test_kinds_associations_and_alerts(spark):
         abs=0.02,
     )
     entropy = -sum(share * np.log2(share) for share in (1 / 30, 29 / 30))
-    single = {(subject, alert): value for (subject, other, alert), value in found["alert"].items() if not other}
+    single = {
+        (subject, alert): value
+        for (subject, other, alert), value in found["alert"].items() if not other
+    }
     assert single == pytest.approx(
         {
             ("key", "unique"): 600,
@@ -87,5 +90,7 @@ def test_the_orders_are_recognised(spark, sample, empty):
     kinds = sorted(kind for _, _, kind in found["kind"])
     assert kinds == ["categorical"] + ["datetime"] * 5 + ["identifier"] * 2
     assert len(found["association"]) == 15
-    assert {("order_status", None, "imbalance"), ("order_id", None, "unique")} <= set(found["alert"])
+    assert {("order_status", None, "imbalance"), ("order_id", None, "unique")} <= set(
+        found["alert"]
+    )
     assert profile_explorative_findings(spark, empty).isEmpty()

@@ -106,16 +106,22 @@ def test_promise_bands_include_their_upper_edge(spark):
 
 
 def test_labels(spark):
-    assert apply(spark, delivery.lateness_label, "int", [0, 1, None]) == ["No prazo", "Atrasado", None]
+    assert apply(spark, delivery.lateness_label, "int", [0, 1, None]) == [
+        "No prazo", "Atrasado", None
+    ]
     groups = apply(spark, delivery.seller_group, "bigint", [None, 1, 2])
     assert groups == ["Um vendedor", "Um vendedor", "Mais de um"]
-    sizes = apply(spark, lambda n: display.group_count_label(F.lit("a"), n), "bigint", [87, 1234567])
+    sizes = apply(
+        spark, lambda n: display.group_count_label(F.lit("a"), n), "bigint", [87, 1234567]
+    )
     assert sizes == ["a\n(n=87)", "a\n(n=1.234.567)"]
 
 
 def test_rounding_takes_halves_to_even(spark):
     assert apply(spark, display.two_decimals, "double", [0.125, 1.015, 2.345]) == [0.12, 1.01, 2.35]
-    ratios = apply(spark, lambda n: display.ratio_to_two_decimals(n, F.lit(200)), "bigint", [203, 205])
+    ratios = apply(
+        spark, lambda n: display.ratio_to_two_decimals(n, F.lit(200)), "bigint", [203, 205]
+    )
     assert ratios == [1.02, 1.02]
 
 

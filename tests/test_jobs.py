@@ -9,12 +9,22 @@ import pytest
 
 from order_insights import cli
 from order_insights.errors import GrainError
-from order_insights.plans import csv_exchange, delivery_risk, integrity, orders, profiling, validation
+from order_insights.plans import (
+    csv_exchange,
+    delivery_risk,
+    integrity,
+    orders,
+    profiling,
+    validation,
+)
 from order_insights.plans.sql import expand, load_sql
 from order_insights.schemas import CUSTOMERS, ITEMS, ORDERS, RAW_TABLES, SELLERS
 from tests.support import assert_matches_sql, write_data_dir
 
-ORDER = "o1,c1,delivered,2024-01-01 10:00:00,2024-01-01 12:00:00,,2024-01-10 00:00:01,2024-01-10 00:00:00"
+ORDER = (
+    "o1,c1,delivered,2024-01-01 10:00:00,2024-01-01 12:00:00,,"
+    "2024-01-10 00:00:01,2024-01-10 00:00:00"
+)
 
 
 @pytest.fixture(autouse=True)
@@ -126,7 +136,9 @@ def test_the_study_writes_a_rounded_ordered_table_per_question(spark, sample, tm
     delivery_risk.delivery_risk_report(spark, sample, tmp_path)
     assert "orders: 3000 rows, 8 columns" in caplog.text
     states = delivery_risk.late_rate_by_state(spark, sample).collect()
-    shown = [(state, int(n), float(rate)) for state, n, rate in written(tmp_path / "customer_state")[1]]
+    shown = [
+        (state, int(n), float(rate)) for state, n, rate in written(tmp_path / "customer_state")[1]
+    ]
     assert shown == [(state, n, round(rate, 2)) for state, n, rate in states]
     sizes = {"labels": 2, "promise_band": 5, "promised_days": 1, "purchase_month": 12}
     sizes.update(seller_group=2, size_medians=2, customer_state=len(states))
@@ -141,7 +153,9 @@ def test_a_missing_table_stops_the_relationship_audit(spark, tmp_path):
 def test_every_item_row_lands_unchanged_in_one_of_two_tables(spark, sample, odd, tmp_path):
     for data_dir in (sample, odd):
         integrity.quarantine_order_items(spark, data_dir, tmp_path)
-    clean, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("clean", "quarantine"))
+    clean, quarantine = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("clean", "quarantine")
+    )
     assert_matches_sql(clean, load_sql("clean_order_items"), odd)
     rejected = (
         "SELECT i.*, reasons FROM raw_order_items i JOIN {{quarantine_order_items}} USING (row_no) "
@@ -189,4 +203,6 @@ def test_features_are_published_trained_on_and_scored(sample, tmp_path):
     assert "is_late" not in pq.read_table(features).column_names
     assert run("train", features, labels, model, "--no-holdout") == 0
     assert run("score", tmp_path / "open_orders", model, tmp_path / "predictions") == 0
-    assert len(written(tmp_path / "predictions")[1]) == len(pq.read_table(tmp_path / "open_orders")) > 0
+    assert len(written(tmp_path / "predictions")[1]) == len(
+        pq.read_table(tmp_path / "open_orders")
+    ) > 0

@@ -21,7 +21,9 @@ def table(spark, *values):
 def test_a_null_key_matches_only_on_request(spark):
     rows, known = keys(spark, "a", None, ""), table(spark, "a", None)
     assert set(tuples(joins.lookup(rows, known, "k"))) == {("a", 0), (None, None), ("", None)}
-    assert set(tuples(joins.join_many_to_one(rows, known, "k"))) == {("a", 0), (None, 1), ("", None)}
+    assert set(tuples(joins.join_many_to_one(rows, known, "k"))) == {
+        ("a", 0), (None, 1), ("", None)
+    }
 
 
 @pytest.mark.parametrize("repeated", ["unmatched", None])

@@ -93,7 +93,12 @@ def test_training_reports_quality_beside_the_baseline(spark, trained, caplog):
 
 @pytest.mark.parametrize(
     "leak",
-    ["order_delivered_carrier_date", "order_delivered_customer_date", "order_status", "review_score"],
+    [
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+        "order_status",
+        "review_score",
+    ],
 )
 def test_features_from_after_the_approval_are_refused(spark, tmp_path, leak):
     orders = frame(spark, f"order_id string, promised_days double, {leak} string", [])
@@ -104,8 +109,14 @@ def test_features_from_after_the_approval_are_refused(spark, tmp_path, leak):
 
 @pytest.mark.parametrize("labels", [[], [0, 0], [1], [0, 1]])
 def test_any_history_gives_any_order_a_probability(spark, labels):
-    model = fit_model(frame(spark, MODEL_ROW, [(label, 9.0, 3, "VK", 1, 1, 5.0, 1.0) for label in labels]))
-    orders = [(0, *[None] * 7), (0, 1e300, 13, "new", 10**15, 0, math.inf, math.nan), (0, -9.0, 1, "", 0, 0, -5.0, 0.0)]
+    model = fit_model(
+        frame(spark, MODEL_ROW, [(label, 9.0, 3, "VK", 1, 1, 5.0, 1.0) for label in labels])
+    )
+    orders = [
+        (0, *[None] * 7),
+        (0, 1e300, 13, "new", 10**15, 0, math.inf, math.nan),
+        (0, -9.0, 1, "", 0, 0, -5.0, 0.0),
+    ]
     scores = model.score(frame(spark, MODEL_ROW, orders)).collect()
     assert len(scores) == 3 and all(0 < row.late_probability < 1 for row in scores)
 
@@ -181,7 +192,9 @@ def test_alerting_is_cheaper_than_doing_all_or_nothing(spark, sample, empty):
 def test_each_day_flags_its_riskiest_tenth(spark, data_dir, sample, tmp_path):
     rows = prediction.capacity_limited_alerts(spark, data_dir, tmp_path).collect()
     history = history_of(data_dir)
-    assert sorted(row.order_id for row in rows) == sorted(history.order_id[history.order_approved_at >= CUT])
+    assert sorted(row.order_id for row in rows) == sorted(
+        history.order_id[history.order_approved_at >= CUT]
+    )
     for day, size in Counter(row.approval_date for row in rows).items():
         ranked = sorted(
             (row for row in rows if row.approval_date == day),
@@ -206,7 +219,9 @@ def test_open_orders_are_all_ranked(spark, data_dir):
     ranked = sorted(rows, key=lambda row: (-row.late_probability, row.order_id))
     assert [row.risk_rank for row in ranked] == list(range(1, len(rows) + 1))
     if rows:
-        ratio = np.mean([row.late_probability for row in rows]) / history_of(data_dir).is_late.mean()
+        ratio = np.mean([row.late_probability for row in rows]) / history_of(
+            data_dir
+        ).is_late.mean()
         assert 1 / 3 < ratio < 3
 
 

@@ -81,7 +81,9 @@ def test_histograms_skip_what_is_not_finite(spark):
 def test_rank_correlations_equal_those_of_pandas(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=500)
-    table = pd.DataFrame({"a": base, "b": np.rint(base + draw.normal(size=500)), "c.d": -np.exp(base)})
+    table = pd.DataFrame(
+        {"a": base, "b": np.rint(base + draw.normal(size=500)), "c.d": -np.exp(base)}
+    )
     table = table.mask(draw.random(table.shape) < 0.2)
     expected = table.corr("spearman")
     for a, b, n_rows, correlation in rank_correlations(spark.createDataFrame(table)).collect():

@@ -29,7 +29,9 @@ def whole_plans(spark):
 def with_a_hot_key(spark, hot):
     """A third of the rows have the key ``hot``."""
     key = F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id") % 5000)
-    return spark.range(90_000, numPartitions=20).select(key.alias("k"), F.xxhash64("id").alias("id"))
+    return spark.range(90_000, numPartitions=20).select(
+        key.alias("k"), F.xxhash64("id").alias("id")
+    )
 
 
 def largest_task_share(rows):
@@ -37,7 +39,9 @@ def largest_task_share(rows):
     return tasks.value_counts(normalize=True).max()
 
 
-@pytest.mark.parametrize(("hot", "how"), [(7, "left"), (7, "inner"), (None, "left"), (7, "left_semi")])
+@pytest.mark.parametrize(
+    ("hot", "how"), [(7, "left"), (7, "inner"), (None, "left"), (7, "left_semi")]
+)
 def test_a_hot_key_is_split_even_against_a_table_grouped_by_it(spark, hot, how):
     catalogue = spark.range(20_000).selectExpr("id % 5000 AS k", "id AS entry")
     table = first_per_key(catalogue, "k", "entry", ["entry"])
@@ -62,7 +66,11 @@ def test_the_status_filter_reaches_the_scan_and_times_are_parsed_once(spark, sam
 
 @pytest.mark.parametrize(
     "plan",
-    [validation.validate_geolocation, csv_exchange.csv_load_status, csv_exchange.csv_coercion_failures],
+    [
+        validation.validate_geolocation,
+        csv_exchange.csv_load_status,
+        csv_exchange.csv_coercion_failures,
+    ],
 )
 def test_row_level_checks_take_one_scan_and_no_shuffle(spark, sample, plan):
     physical = executed_plan(plan(spark, sample))
@@ -75,4 +83,7 @@ def test_a_roll_up_without_sellers_takes_one_shuffle(spark, sample):
 
 
 def test_top_values_are_cut_before_a_column_is_gathered(spark, sample):
-    assert re.search(r"WindowGroupLimit .*, 10, Partial", executed_plan(profiling.profile_top_values(spark, sample)))
+    assert re.search(
+        r"WindowGroupLimit .*, 10, Partial",
+        executed_plan(profiling.profile_top_values(spark, sample)),
+    )

@@ -46,7 +46,9 @@ def arrivals(source_dir, data_dir, streamed, parts):
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_the_table_is_right_after_every_arrival_and_every_stop(spark, odd, tmp_path, monkeypatch, stream):
+def test_the_table_is_right_after_every_arrival_and_every_stop(
+    spark, odd, tmp_path, monkeypatch, stream
+):
     data_dir, output_dir = tmp_path / "data", tmp_path / "out"
     streamed = "raw_order_items" if stream is live.stream_item_summary else "order_updates"
     start = orders.LiveTable.start
@@ -60,7 +62,9 @@ def test_the_table_is_right_after_every_arrival_and_every_stop(spark, odd, tmp_p
 
     for part in arrivals(odd, data_dir, streamed, 3):
         if part == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="stopped"
+            ):
                 patch.setattr(orders.LiveTable, "start", start_and_stop_before_the_commit)
                 stream(spark, data_dir, output_dir)
         assert_matches_sql(stream(spark, data_dir, output_dir), load_sql(stream.__name__), data_dir)
@@ -69,7 +73,9 @@ def test_the_table_is_right_after_every_arrival_and_every_stop(spark, odd, tmp_p
 
 def test_a_backlog_is_worked_off_in_batches_and_each_failure_is_kept_once(spark, odd, tmp_path):
     list(arrivals(odd, tmp_path / "data", "order_updates", 4))
-    feed = parquet_stream(spark, tmp_path / "data/order_updates.parquet", UPDATE_FEED, batch_bytes=1)
+    feed = parquet_stream(
+        spark, tmp_path / "data/order_updates.parquet", UPDATE_FEED, batch_bytes=1
+    )
     summary = orders.validation_summary(feed, tmp_path / "summary")
     assert_matches_sql(summary.catch_up(), load_sql("stream_validation_summary"), odd)
     assert summary.table.last_version() == 3

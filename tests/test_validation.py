@@ -26,7 +26,9 @@ def findings(failures):
 
 
 def test_text_is_coerced_before_it_is_checked(spark):
-    table = as_text(spark, [("01", "1"), ("1.0", None), ("1.5", "x"), ("10", "0"), (None, "2"), (None, "2")])
+    table = as_text(
+        spark, [("01", "1"), ("1.0", None), ("1.5", "x"), ("10", "0"), (None, "2"), (None, "2")]
+    )
     assert findings(find_failures(table, PARCELS)) == {
         (0, "number", "field_uniqueness", None, "1"),
         (1, "number", "field_uniqueness", None, "1"),
@@ -66,7 +68,9 @@ def test_extra_and_absent_columns_fail_once_each(spark):
 def test_a_point_fails_on_each_axis_and_passes_on_the_edge(spark):
     place = {"geolocation_zip_code_prefix": 1000, "geolocation_city": "", "geolocation_state": "VK"}
     points = [
-        {**place, "geolocation_lat": lat, "geolocation_lng": lng} for lat, lng in [(42, -8), (6, -32)]
+        {**place, "geolocation_lat": lat, "geolocation_lng": lng} for lat, lng in [
+            (42, -8), (6, -32)
+        ]
     ]
     assert findings(find_failures(raw_frame(spark, GEOLOCATION.name, points), GEOLOCATION)) == {
         (0, "geolocation_lat", "less_than_or_equal_to(6.0)", 1, "42.0"),
