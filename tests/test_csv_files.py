@@ -94,7 +94,7 @@ def test_part_files_with_different_headers_stop_the_load(spark, file, value):
 
 @pytest.mark.parametrize("last", ["z", "z\r\n\r\nz"])
 def test_both_ways_of_reading_follow_one_dialect(spark, file, last):
-    lines = ["﻿", '"a",b', "", r' 1 ,"x ""y"", \"', "  ", "short", 'NA,""', "a,b", ","]
+    lines = ["\ufeff", '"a",b', "", r' 1 ,"x ""y"", \"', "  ", "short", 'NA,""', "a,b", ","]
     text = "\r\n".join([*lines, f'#,"{last}"'])
     rows = read_csv_text(spark, file(text), "position").orderBy("position").collect()
     assert list(map(tuple, rows)) == [
