@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -41,5 +42,8 @@ def in_parallel(action: Callable[[Item], Result], items: Iterable[Item]) -> list
     """
     spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in running]

@@ -5,21 +5,30 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from fnmatch import fnmatchcase
+from functools import wraps
+from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Path = str | os.PathLike
+Job = TypeVar("Job", bound=Callable)
 
 _SCRATCH_PREFIX = "order-insights"
 
 # What Spark's own writers leave in an output folder, finished or not.
 _WRITER_ENTRIES = ("part-*", "_SUCCESS", "_temporary", ".*.crc", ".spark-staging-*")
 
+# The folder behind each scratch table, and the folders made by the job that is running.
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_job_folders: ContextVar[list[OwnFolder]] = ContextVar("job_folders")
+
 
 def child(folder: Path, *names: str) -> str:
     """Join path parts without disturbing a URI scheme."""
@@ -46,6 +55,14 @@ def entries(spark: SparkSession, folder: Path) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: Path, new_path: Path) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def require_input(spark: SparkSession, path: Path) -> str:
     """Return ``path`` as text, or stop if there is nothing to read."""
     if not exists(spark, path):
@@ -79,13 +96,15 @@ class OwnFolder:
     """A folder under ``parent`` that is made here under a new name, and so is safe to remove."""
 
     def __init__(self, spark: SparkSession, parent: Path, prefix: str) -> None:
-        self.path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = child(parent, self.name)
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
@@ -99,9 +118,7 @@ def output_folder(spark: SparkSession, folder: Path | None) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a new folder in shared storage. It is removed when the application ends."""
-    folder = OwnFolder(spark, _shared_folder(spark), _SCRATCH_PREFIX)
-    folder.remove_at_exit()
-    return folder.path
+    return _new_scratch(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -110,7 +127,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table outlives any executor and fixes values that a recomputation could change. Unlike a
     cache it also lets later steps skip columns, and gives the planner the true size.
     """
-    return _stored_copy(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+    folder = _new_scratch(rows.sparkSession)
+    _job_folders.get([]).append(folder)
+    table = _stored_copy(rows.sparkSession, rows, folder.path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned. Any other frame is left alone."""
+    if table in _table_folders:
+        _table_folders.pop(table).remove()
+
+
+def releases_scratch(job: Job) -> Job:
+    """Make ``job`` remove the tables that it materialized, except those that its result reads."""
+
+    @wraps(job)
+    def run(*arguments, **options):
+        made: list[OwnFolder] = []
+        token = _job_folders.set(made)
+        try:
+            result = job(*arguments, **options)
+        finally:
+            _job_folders.reset(token)
+        needed = _folders_read(result) if made else set()
+        for folder in made:
+            if folder.name in needed:
+                _job_folders.get([]).append(folder)
+            else:
+                folder.remove()
+        return result
+
+    return run
 
 
 @contextmanager
@@ -123,6 +172,20 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def _new_scratch(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, _shared_folder(spark), _SCRATCH_PREFIX)
+    folder.remove_at_exit()
+    return folder
+
+
+def _folders_read(result: object) -> set[str]:
+    if isinstance(result, DataFrame):
+        return {file.rsplit("/", 2)[-2] for file in result.inputFiles()}
+    if isinstance(result, Mapping):
+        result = list(result.values())
+    return set().union(*map(_folders_read, result)) if isinstance(result, (list, tuple)) else set()
+
+
 def _stored_copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
