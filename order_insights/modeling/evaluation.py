@@ -73,11 +73,8 @@ def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
     orders = scored.select("order_id", "is_late", probability)
     ranked = with_rank(orders, [], [probability, "order_id"], "place")
     group = F.ceil(F.col("place") * groups / F.col("place_total")).cast("int")
-    return late_rates(
-        ranked.withColumn("risk_group", group), "risk_group", taxa_predicted=100 * F.avg(
-            probability
-        )
-    )
+    grouped = ranked.withColumn("risk_group", group)
+    return late_rates(grouped, "risk_group", taxa_predicted=100 * F.avg(probability))
 
 
 def drift(history: DataFrame, start: date = HOLDOUT_START) -> DataFrame:

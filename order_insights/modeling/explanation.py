@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from order_insights.modeling.model import FACTORS, LateRiskModel
 from order_insights.operators.shaping import constant_rows
-from order_insights.sources.storage import materialize
+from order_insights.sources.storage import materialize, releases_scratch
 
 
+@releases_scratch
 def odds_ratios(history: DataFrame, inputs: Sequence[str], penalty: float = 0.005) -> DataFrame:
     """By what factor one standard deviation more of each input multiplies the odds of being late.
 

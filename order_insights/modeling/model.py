@@ -1,67 +1,79 @@
 """A logistic model of lateness that sees only what is known when the payment is approved.
 
-Spark ML fits it. The result is a short table of coefficients, each with the SQL that prepares its
-input, so it can be read by people, saved whole, and applied as plain column arithmetic. It accepts
-any row: missing, absurd and never-seen values all get a probability.
+Spark ML fits it. The result is a short table of coefficients, each with the name of its term, so it
+can be read by people, saved whole, and applied as plain column arithmetic. It accepts any row:
+missing, absurd and never-seen values all get a probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_insights.errors import DataError
+from order_insights.errors import ConvergenceError, DataError
 from order_insights.operators.rollups import ITEM_MEASURES
-from order_insights.operators.shaping import constant_rows
-from order_insights.sources.storage import Path, materialize, require_input
+from order_insights.operators.shaping import constant_rows, stacked
+from order_insights.sources.storage import Path, materialize, releases_scratch, require_input
 from order_insights.sources.tables import write_table
 
-# This many of a category's values, the most frequent, get an effect of their own.
-MAX_LEVELS = 100
-
 # The precision of the zero-centred normal prior on each coefficient. It does not grow with the
 # data, so it steadies a small training set and fades for a large one.
 PRIOR_PRECISION = 4.0
 
-# Held-out quality has stopped changing well before this many iterations.
-MAX_ITERATIONS = 30
+# The fit ends when its loss has settled to this tolerance, and fails if that takes too long.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 1000
 
 _SAVED = "factor string, term string, level string, mean double, weight double, baseline double"
 
 
-def _shortfall(days: int, unit: int) -> str:
-    """By how many whole days a promise is short of ``days``. A few of these bend the risk curve."""
-    return f"({days} - least(greatest(coalesce(rint(promised_days), 14), -1), {days})) / {unit}"
+class Term(NamedTuple):
+    """One way in which a factor of risk enters the model, as Spark SQL over the features."""
 
+    factor: str
+    sql: str
 
-def _magnitude(amount: str) -> str:
-    """How often an amount has doubled, in whole steps; 0 if it is missing or negative."""
-    return f"rint(log2(1 + least(greatest(nanvl({amount}, 0), 0), 1e6)))"
+
+def _shortfall(days: int, unit: int) -> str:
+    """How many of the first ``days`` days a promise lacks. A few of these bend the risk curve."""
+    return f"({days} - least(greatest(coalesce(rint(promised_days), 14), 0), {days})) / {unit}"
 
 
-# The factors of risk, with the terms by which they enter the model as Spark SQL.
-NUMERIC_FACTORS = {
-    "promised_days": (_shortfall(4, 1), _shortfall(7, 2), _shortfall(12, 4), _shortfall(45, 10)),
-    "order_size": (_magnitude("item_count"), "IF(seller_count > 1, 1, 0)"),
-    "order_value": (_magnitude("total_price"), _magnitude("total_freight")),
+def _magnitude(amount: str) -> str:
+    """How often an amount has doubled, in whole steps; 0 if it is missing, negative or infinite."""
+    return f"IF({amount} > 0 AND {amount} < double('inf'), rint(log2(1d + {amount})), 0)"
+
+
+NUMERIC_TERMS = {
+    "days_past_estimate": Term("promised_days", _magnitude("-promised_days")),
+    "short_of_4_days": Term("promised_days", _shortfall(4, 1)),
+    "short_of_7_days": Term("promised_days", _shortfall(7, 2)),
+    "short_of_12_days": Term("promised_days", _shortfall(12, 4)),
+    "short_of_45_days": Term("promised_days", _shortfall(45, 10)),
+    "days_beyond_45": Term("promised_days", _magnitude("promised_days - 45")),
+    "items": Term("order_size", _magnitude("item_count")),
+    "several_sellers": Term("order_size", "IF(seller_count > 1, 1d, 0d)"),
+    "price": Term("order_value", _magnitude("total_price")),
+    "freight": Term("order_value", _magnitude("total_freight")),
 }
-CATEGORICAL_FACTORS = {
-    "purchase_month": "CAST(purchase_month AS STRING)",
-    "customer_state": "customer_state",
+CATEGORICAL_TERMS = {
+    "purchase_month": Term("purchase_month", "CAST(purchase_month AS STRING)"),
+    "customer_state": Term("customer_state", "customer_state"),
 }
-FACTORS = (*NUMERIC_FACTORS, *CATEGORICAL_FACTORS)
+TERMS = NUMERIC_TERMS | CATEGORICAL_TERMS
+FACTORS = tuple(dict.fromkeys(term.factor for term in TERMS.values()))
 
-# The feature columns that the model reads, each with the bins in which its drift is watched.
+# The feature columns that the model reads, each with the open-ended bins in which drift is watched.
 INPUT_BINS = {
-    "promised_days": _shortfall(45, 1),
-    **CATEGORICAL_FACTORS,
+    "promised_days": "try_cast(rint(promised_days) AS BIGINT)",
+    **{name: term.sql for name, term in CATEGORICAL_TERMS.items()},
     **{measure: _magnitude(measure) for measure in ITEM_MEASURES},
 }
 INPUTS = tuple(INPUT_BINS)
@@ -89,7 +101,7 @@ class LateRiskModel:
         totals = {factor: F.lit(0.0) for factor in FACTORS}
         by_term = sorted(self.coefficients, key=lambda each: (each.factor, each.term, -each.mean))
         for (factor, term), group in groupby(by_term, lambda each: (each.factor, each.term)):
-            totals[factor] = totals.get(factor, 0.0) + _centred_effect(F.expr(term), list(group))
+            totals[factor] += _centred_effect(F.expr(TERMS[term].sql), list(group))
         return totals
 
     def score(self, orders: DataFrame) -> DataFrame:
@@ -109,66 +121,78 @@ class LateRiskModel:
         rows = saved.dropna(subset="baseline").collect()
         if not rows:
             raise DataError(f"{path} holds no model")
+        for row in rows:
+            if row.term not in TERMS or row.factor != TERMS[row.term].factor:
+                raise DataError(f"The model at {path} has the unknown term {row.term!r}")
         return cls(rows[0].baseline, [Coefficient(*row[:-1]) for row in rows])
 
 
-def fit_model(history: DataFrame) -> LateRiskModel:
+@releases_scratch
+def fit_model(history: DataFrame, max_iterations: int = MAX_ITERATIONS) -> LateRiskModel:
     """Learn from orders that have the ``INPUTS`` and the label ``is_late``.
 
     Every term takes few values, so the orders are read once and counted per combination. The
     iterations of the fit visit only these cells, whose number levels off as the history grows.
+    Each level of a category gets an effect, which the prior keeps small for a rare one. A fit that
+    has not converged within ``max_iterations`` raises ``ConvergenceError``.
     """
-    terms = [*chain.from_iterable(NUMERIC_FACTORS.values()), *CATEGORICAL_FACTORS.values()]
-    names = {term: f"term_{place}" for place, term in enumerate(terms)}
-    combinations = history.groupBy("is_late", *(F.expr(term).alias(names[term]) for term in terms))
-    cells = materialize(combinations.agg(F.count("*").alias("orders")))
+    terms = [F.expr(term.sql).alias(name) for name, term in TERMS.items()]
+    counted = history.groupBy("is_late", *terms).agg(F.count("*").cast("double").alias("orders"))
+    cells = materialize(counted)
 
     orders = F.col("orders")
-    numeric = [
-        (factor, term) for factor, its_terms in NUMERIC_FACTORS.items() for term in its_terms
-    ]
-    sums = (F.sum(orders * F.col(names[term])) for _, term in numeric)
-    n_orders, *totals = cells.agg(F.sum(orders), *sums).fillna(0).first()
+    amounts = [(name, None, orders * F.col(name)) for name in NUMERIC_TERMS]
+    amounts += [(name, F.col(name), orders) for name in CATEGORICAL_TERMS]
+    per_term = cells.select(stacked(["term", "level", "amount"], [*amounts, ("", None, orders)]))
+    sums = per_term.groupBy("term", "level").sum("amount").collect()
+    totals = {(term, level): total for term, level, total in sums}
+    n_orders = totals.get(("", None), 0)
+    levels = {
+        name: sorted(level for term, level in totals if term == name and level is not None)
+        for name in CATEGORICAL_TERMS
+    }
     unfitted = [
-        Coefficient(factor, term, None, total / max(n_orders, 1))
-        for (factor, term), total in zip(numeric, totals)
+        Coefficient(term.factor, name, level, totals.get((name, level), 0) / max(n_orders, 1))
+        for name, term in TERMS.items()
+        for level in levels.get(name, [None])
     ]
-    design = [F.array(*(names[term] for _, term in numeric))]
-    for factor, term in CATEGORICAL_FACTORS.items():
-        counts = _frequent_levels(cells, names[term])
-        unfitted += [Coefficient(factor, term, level, n / n_orders) for level, n in counts.items()]
-        design.append(_indicators(F.col(names[term]), list(counts)))
-
-    means = F.lit([each.mean for each in unfitted])
-    centred = F.zip_with(F.concat(*design), means, lambda value, mean: value - mean)
-    fit = _regress(cells.select("is_late", "orders", centred), len(unfitted), n_orders)
-    weights = fit.coefficients.toArray().tolist()
-    fitted = [each._replace(weight=weight) for each, weight in zip(unfitted, weights)]
-    return LateRiskModel(fit.intercept, fitted)
-
-
-def _frequent_levels(cells: DataFrame, name: str) -> dict[str, int]:
-    counts = cells.dropna(subset=name).groupBy(name).agg(F.sum("orders").alias("orders"))
-    return dict(counts.orderBy(F.desc("orders"), name).take(MAX_LEVELS))
-
 
-def _indicators(value: Column, levels: list[str]) -> Column:
-    known = F.lit(levels).cast("array<string>")
-    return F.transform(known, lambda level: value.eqNullSafe(level).cast("double"))
-
-
-def _regress(cells: DataFrame, width: int, n_orders: int) -> LogisticRegressionModel:
-    """Fit rows of label, weight and an array of ``width`` centred terms."""
     # Half an average order of each label keeps the fit defined when a label is missing, or both.
-    prior = constant_rows(cells.sparkSession, "label tinyint, weight double", [(0, 0.5), (1, 0.5)])
-    examples = prior.withColumn("features", F.array_repeat(F.lit(0.0), width)).union(cells)
-    regression = LogisticRegression(
-        weightCol="weight",
+    average = [each.mean for each in unfitted[: len(NUMERIC_TERMS)]] + [None] * len(levels)
+    prior = constant_rows(cells.sparkSession, cells.schema, [(y, *average, 0.5) for y in (0, 1)])
+    fit = _regress(_with_features(cells.union(prior), levels), n_orders, max_iterations)
+    weights = fit.coefficients.toArray().tolist()
+    fitted = [each._replace(weight=w) for each, w in zip(unfitted, weights, strict=True)]
+    return LateRiskModel(fit.intercept + sum(each.mean * each.weight for each in fitted), fitted)
+
+
+def _with_features(cells: DataFrame, levels: Mapping[str, list[str]]) -> DataFrame:
+    """Add the sparse vector ``features``: the numeric terms, then an indicator per level."""
+    inputs = list(NUMERIC_TERMS)
+    for name in filter(levels.get, levels):
+        index, indicators = f"{name}_index", f"{name}_indicators"
+        # Null gets the last index, for which the encoder sets no indicator.
+        cells = StringIndexerModel.from_labels(levels[name], name, index, "keep").transform(cells)
+        # Without the labels in its metadata, since an indicator cannot be named by an empty one.
+        size = {"type": "nominal", "num_vals": len(levels[name]) + 1}
+        cells = cells.withMetadata(index, {"ml_attr": size})
+        cells = OneHotEncoder(inputCol=index, outputCol=indicators).fit(cells).transform(cells)
+        inputs.append(indicators)
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(cells)
+
+
+def _regress(cells: DataFrame, n_orders: float, max_iterations: int) -> LogisticRegressionModel:
+    fit = LogisticRegression(
+        labelCol="is_late",
+        weightCol="orders",
         regParam=PRIOR_PRECISION / (n_orders + 1),
         standardization=False,
-        maxIter=MAX_ITERATIONS,
-    )
-    return regression.fit(examples.withColumn("features", array_to_vector("features")))
+        tol=TOLERANCE,
+        maxIter=max_iterations,
+    ).fit(cells)
+    if fit.summary.totalIterations >= max_iterations:
+        raise ConvergenceError(f"The model has not converged after {max_iterations} iterations")
+    return fit
 
 
 def _centred_effect(value: Column, coefficients: Sequence[Coefficient]) -> Column:

@@ -40,7 +40,7 @@ KNOWN_AT_APPROVAL = (
     *ITEM_MEASURES,
 )
 
-_KNOWN_LATER = (HANDED_OVER, DELIVERED, "order_status", "is_late", "target")
+_KNOWN_LATER = (HANDED_OVER, DELIVERED, "order_status", "is_late", "target", "label_known_at")
 
 
 def parse_order_times(orders: DataFrame) -> DataFrame:
@@ -123,12 +123,16 @@ def order_dataset(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
     return with_customer(described, customers, "customer_city", "customer_state")
 
 
-def require_no_leakage(features: Sequence[str]) -> None:
-    """Refuse features that tell about the handover, the delivery, later statuses or reviews."""
-    leaks = [
+def require_no_leakage(features: Sequence[str], also_safe: Sequence[str] = ()) -> None:
+    """Allow only the order id, what is known at approval, and what the caller vouches for.
+
+    Nobody can vouch for the handover, the delivery, the status, the label or a review.
+    """
+    vouched = [
         name
-        for name in features
-        if name.lower() in _KNOWN_LATER or name.lower().startswith("review_")
+        for name in also_safe
+        if name.lower() not in _KNOWN_LATER and not name.lower().startswith("review_")
     ]
+    leaks = [name for name in features if name not in ("order_id", *KNOWN_AT_APPROVAL, *vouched)]
     if leaks:
         raise LeakageError(f"Not known at payment approval: {', '.join(leaks)}")

@@ -1,8 +1,8 @@
 WITH binned AS (
     SELECT order_approved_at >= DATE '2024-07-01' AS is_recent,
-           least(greatest(round_even(promised_days, 0), -1), 45)::INT::TEXT AS promised_days,
+           round_even(promised_days, 0)::BIGINT::TEXT AS promised_days,
            purchase_month::TEXT AS purchase_month, customer_state,
-           round(log2(1 + least(greatest(COLUMNS('_count$|^total_'), 0), 1e6)))::TEXT
+           round(log2(1 + greatest(if(isfinite(COLUMNS('_count$|^total_')), COLUMNS('_count$|^total_'), 0), 0)))::TEXT
     FROM {{order_analysis_table}}
 ),
 shares AS (
