@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from order_insights.functions.cells import column, nan_to_null
 from order_insights.operators.joins import lookup
 from order_insights.operators.ordering import running_totals
 from order_insights.operators.shaping import stacked
-from order_insights.sources.storage import materialize
+from order_insights.sources.storage import materialize, releases_scratch
 
 PAIR = ["column_a", "column_b"]
 
 
+@releases_scratch
 def rank_correlations(table: DataFrame) -> DataFrame:
     """Spearman's correlation of each pair of columns, all numeric, over the rows that have both.
 
@@ -49,7 +50,7 @@ def rank_correlations(table: DataFrame) -> DataFrame:
 
 
 def cramers_v(levels: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Cramér's V, from 0 for independent to 1, for pairs of columns that have few distinct values.
+    """Cramér's V, from 0 for independent to 1, for pairs of columns with any number of levels.
 
     Missing is a level of its own. The estimate has Bergsma's (2013) bias correction, without which
     small tables look associated by chance. It is null if a column has a single level.
@@ -57,8 +58,11 @@ def cramers_v(levels: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     rows = [(a, b, column(a).cast("string"), column(b).cast("string")) for a, b in pairs]
     observed = levels.select(stacked([*PAIR, "a", "b"], rows)).groupBy(*PAIR, "a", "b").count()
     count = F.col("count").cast("double")
-    margin_a, margin_b = (F.sum(count).over(Window.partitionBy(*PAIR, side)) for side in "ab")
-    shares = observed.withColumn("share", count * count / (margin_a * margin_b))
+    shares = observed = materialize(observed)
+    for side in "ab":
+        margins = observed.groupBy(*PAIR, side).agg(F.sum(count).alias(f"margin_{side}"))
+        shares = lookup(shares, margins, [*PAIR, side], match_null=True)
+    shares = shares.withColumn("share", count * count / (F.col("margin_a") * F.col("margin_b")))
 
     n = F.sum(count)
     free_a, free_b = (F.count_distinct(F.struct(side)) - 1 for side in "ab")

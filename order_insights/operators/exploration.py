@@ -12,21 +12,21 @@ from order_insights.functions.cells import cell, column, parse_finite_float
 from order_insights.functions.display import percent
 from order_insights.functions.times import epoch_seconds, parse_time
 from order_insights.operators.association import cramers_v, rank_correlations
-from order_insights.operators.profiling import cells, overview
+from order_insights.operators.profiling import HIGH_MISSING_PCT, cells, overview
 from order_insights.operators.shaping import stacked, union_all, with_columns_once
 from order_insights.operators.statistics import describe, value_counts
 from order_insights.session import in_parallel
-from order_insights.sources.storage import materialize
+from order_insights.sources.storage import materialize, releases_scratch
 
 # A column is numeric or a time if this share of its values can be read as such.
 READABLE_SHARE = 0.9
-# A column that is neither is categorical up to this many distinct values.
-MAX_CATEGORIES = 50
+# A column that is neither is categorical if it has at most this many distinct values per value.
+CATEGORY_SHARE = 0.5
 # Numbers and times are cut into this many equally filled bins to be compared with categories.
 BINS = 10
 
 # The levels from which an alert is raised.
-MISSING_ALERT_PCT = 1.0
+CARDINALITY_ALERT = 50
 ZEROS_ALERT_PCT = 1.0
 IMBALANCE_ALERT = 0.5
 CORRELATION_ALERT = 0.5
@@ -35,6 +35,7 @@ _BOOLEAN = r"(?i)\A(?:true|false|t|f|yes|no|y|n)\z"
 _CODE = r"\A[\w-]++\z"
 
 
+@releases_scratch
 def explore(table: DataFrame) -> DataFrame:
     """Profile a table as a list of findings about one column or two, in three sections.
 
@@ -43,7 +44,7 @@ def explore(table: DataFrame) -> DataFrame:
         is its number of distinct values.
     ``association``
         Spearman's correlation between numbers and times, and Cramér's V wherever a category is
-        involved. Identifiers and free text take no part.
+        involved, with all of its levels. Identifiers and free text take no part.
     ``alert``
         What deserves a closer look, with the measure that raised it.
     """
@@ -64,6 +65,30 @@ def explore(table: DataFrame) -> DataFrame:
     return union_all(findings)
 
 
+def reads_as_time(table: DataFrame) -> Column:
+    """Whether one of the ``cells`` of ``table`` is stored as a time or spells one."""
+    is_stored = F.col("column_name").isin(_stored_times(table)) & F.col("value").isNotNull()
+    return is_stored | parse_time(F.col("value")).isNotNull()
+
+
+def as_numbers(table: DataFrame, kinds: Mapping[str, str]) -> dict[str, Column]:
+    """The columns of kind numeric or datetime as numbers, the latter in seconds since 1970."""
+    numbers = {}
+    for field in table.schema:
+        text = cell(field).cast("string")
+        if kinds.get(field.name) == "numeric":
+            numbers[field.name] = parse_finite_float(text)
+        elif kinds.get(field.name) == "datetime":
+            is_stored = field.name in _stored_times(table)
+            time = cell(field).cast("timestamp_ntz") if is_stored else parse_time(text)
+            numbers[field.name] = epoch_seconds(time)
+    return numbers
+
+
+def _stored_times(table: DataFrame) -> list[str]:
+    return [name for name, kind in table.dtypes if kind.startswith(("timestamp", "date"))]
+
+
 def _column_facts(table: DataFrame) -> DataFrame:
     value, n_rows = F.col("value"), F.col("n_rows")
 
@@ -77,7 +102,7 @@ def _column_facts(table: DataFrame) -> DataFrame:
         rows_where(value.isNotNull()).alias("n_values"),
         rows_where(parse_finite_float(value).isNotNull()).alias("n_numbers"),
         rows_where(parse_finite_float(value) == 0).alias("n_zeros"),
-        rows_where(parse_time(value).isNotNull()).alias("n_times"),
+        rows_where(reads_as_time(table)).alias("n_times"),
         rows_where(value.rlike(_BOOLEAN)).alias("n_booleans"),
         rows_where(value.rlike(_CODE)).alias("n_codes"),
         F.sum(F.when(value.isNotNull(), n_rows * F.log(n_rows))).alias("concentration"),
@@ -90,7 +115,7 @@ def _column_facts(table: DataFrame) -> DataFrame:
         .when(F.col("n_booleans") == n_values, "boolean")
         .when(F.col("n_numbers") >= mostly, "numeric")
         .when(F.col("n_times") >= mostly, "datetime")
-        .when((n_distinct <= MAX_CATEGORIES) & (n_distinct < n_values), "categorical")
+        .when(n_distinct <= CATEGORY_SHARE * n_values, "categorical")
         .when(F.col("n_codes") >= mostly, "identifier")
         .otherwise("text")
     )
@@ -105,14 +130,14 @@ def _column_alerts(facts: DataFrame) -> DataFrame:
     entropy = F.log(n_values) - F.try_divide("concentration", n_values)
     imbalance = 1 - F.try_divide(entropy, F.log(n_distinct))
     alerts = [
-        ("missing_pct", missing >= MISSING_ALERT_PCT, missing),
+        ("missing_pct", missing > HIGH_MISSING_PCT, missing),
         ("constant", n_distinct == 1, n_distinct),
         ("unique", n_distinct == n_rows, n_distinct),
         ("zeros_pct", (kind == "numeric") & (zeros >= ZEROS_ALERT_PCT), zeros),
         ("unreadable_values", kind.isin("numeric", "datetime") & (unreadable > 0), unreadable),
         (
             "high_cardinality",
-            kind.isin("identifier", "text") & (n_distinct > MAX_CATEGORIES),
+            kind.isin("categorical", "identifier", "text") & (n_distinct > CARDINALITY_ALERT),
             n_distinct,
         ),
         (
@@ -135,14 +160,7 @@ def _duplicate_alert(table: DataFrame) -> DataFrame:
 
 
 def _associations(table: DataFrame, kinds: Mapping[str, str]) -> dict[str, DataFrame]:
-    readers = {
-        "numeric": parse_finite_float, "datetime": lambda text: epoch_seconds(parse_time(text))
-    }
-    ordered = {
-        field.name: readers[kinds[field.name]](cell(field).cast("string"))
-        for field in table.schema
-        if kinds.get(field.name) in readers
-    }
+    ordered = as_numbers(table, kinds)
     nominal = [name for name in table.columns if kinds.get(name) in ("categorical", "boolean")]
     compared = [name for name in table.columns if name in ordered or name in nominal]
     if len(compared) < 2:

@@ -9,9 +9,9 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
-from order_insights.functions.cells import cell, column
+from order_insights.functions.cells import cell, column, finite_or_null
 from order_insights.functions.display import percent
 from order_insights.operators.joins import lookup
 from order_insights.operators.shaping import constant_rows, stacked, union_all
@@ -21,6 +21,9 @@ Tables = Mapping[str, DataFrame]
 
 COLUMN = ["table_name", "column_name"]
 
+# A column that misses more than this percentage of its values is flagged.
+HIGH_MISSING_PCT = 1
+
 # 2**14 registers give the distinct-count sketch a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -67,7 +70,7 @@ def overview(tables: Tables) -> DataFrame:
 
 
 def column_summary(tables: Tables) -> DataFrame:
-    """Per column: type, missing and distinct values, range, and whether it is constant or a key."""
+    """Per column: type, missing and distinct values, range, and the ``column_flags``."""
     value, rows = F.col("value"), F.col("n_rows")
     variety = (
         value_counts(cells(tables).where(value.isNotNull()), COLUMN, value)
@@ -95,11 +98,46 @@ def column_summary(tables: Tables) -> DataFrame:
         F.zeroifnull("n_single").alias("n_single"),
         "min_value",
         "max_value",
-        (n_distinct == 1).alias("is_constant"),
-        ((rows > 0) & (n_distinct == rows)).alias("is_unique"),
+        *column_flags(rows, F.col("n_missing"), n_distinct),
     )
 
 
+def column_flags(n_rows: Column, n_missing: Column, n_distinct: Column) -> list[Column]:
+    """Whether a column is constant, could be a key, or misses many of its values."""
+    return [
+        (n_distinct == 1).alias("is_constant"),
+        ((n_rows > 0) & (n_distinct == n_rows)).alias("is_unique"),
+        (100 * n_missing > HIGH_MISSING_PCT * n_rows).alias("is_high_missing"),
+    ]
+
+
+def control_totals(tables: Tables, row_id: str) -> DataFrame:
+    """Per text or number column: sums by which a load can be reconciled with its source.
+
+    A cell's size is its length or its finite absolute value. ``control_total`` sums the sizes.
+    ``position_total`` weights them by ``row_id``, and so also tells if rows have changed places.
+    """
+
+    def totals(table: DataFrame, field: StructField) -> Column:
+        values = cell(field)
+        is_text = isinstance(field.dataType, StringType)
+        size = finite_or_null(F.abs((F.length(values) if is_text else values).cast("double")))
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count("*").alias("n_rows"),
+            F.count_if(values.isNull()).alias("n_missing"),
+            F.zeroifnull(F.sum(size)).alias("control_total"),
+            F.zeroifnull(F.sum(size * table[row_id])).alias("position_total"),
+        )
+
+    def measured(table: DataFrame) -> DataFrame:
+        per_column = [totals(table, field) for field in table.schema if field.name != row_id]
+        return table.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+
+    return _each_table(tables, measured)
+
+
 def numeric_summary(tables: Tables) -> DataFrame:
     """Per numeric column: counts, mean, deviation, range and exact quartiles."""
     numeric = columns_of_type(tables, NumericType)

@@ -14,6 +14,7 @@ from order_insights.operators.association import rank_correlations
 from order_insights.operators.exploration import explore
 from order_insights.operators.shaping import union_all, with_columns_once
 from order_insights.operators.statistics import histogram
+from order_insights.operators.table_profile import HISTOGRAM_BINS
 from order_insights.rules import FLOAT, TableSchema
 from order_insights.schemas import (
     CUSTOMERS,
@@ -32,8 +33,6 @@ from order_insights.session import in_parallel
 from order_insights.sources.storage import Path, child, output_folder
 from order_insights.sources.tables import read_table, read_tables, read_updates, write_table
 
-HISTOGRAM_BINS = 50
-
 # A key with this share of its column dominates the fan-out of any join on it.
 HOT_KEY_SHARE = 0.01
 
@@ -68,7 +67,7 @@ def profile_orders(
     columns, *_ = in_parallel(
         lambda name: write_table(sections[name](orders), child(folder, name)), sections
     )
-    return columns.drop("table_name", "data_type")
+    return columns.drop("table_name", "data_type", "is_high_missing")
 
 
 def profile_explorative_findings(spark: SparkSession, data_dir: Path) -> DataFrame:

@@ -7,6 +7,7 @@ SELECT table_name, column_name, kind AS data_type, count(row_no) AS n_rows, n_ro
        count(*) FILTER (copies = 1) AS n_single,
        if(kind = 'string', min(value), arg_min(value, number)) AS min_value,
        if(kind = 'string', max(value), arg_max(value, number)) AS max_value,
-       n_distinct = 1 AS is_constant, n_rows > 0 AND n_single = n_rows AS is_unique
+       n_distinct = 1 AS is_constant, n_rows > 0 AND n_single = n_rows AS is_unique,
+       100 * n_missing > n_rows AS is_high_missing
 FROM {{raw_columns}} LEFT JOIN cells USING (table_name, column_name)
 GROUP BY table_name, column_name, kind

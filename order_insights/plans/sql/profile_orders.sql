@@ -1 +1 @@
-SELECT * EXCLUDE (table_name, data_type) FROM {{profile_columns}} WHERE table_name = 'raw_orders'
+SELECT * EXCLUDE (table_name, data_type, is_high_missing) FROM {{profile_columns}} WHERE table_name = 'raw_orders'

@@ -6,6 +6,7 @@ import pytest
 
 from order_insights.operators.association import cramers_v
 from order_insights.operators.exploration import explore
+from order_insights.operators.profiling import column_summary
 from order_insights.plans.profiling import profile_explorative_findings
 
 
@@ -72,6 +73,23 @@ def test_kinds_associations_and_alerts(spark):
     assert correlated == {("size.cm", "time"), ("size.cm", "half"), ("time", "half")}
 
 
+def test_many_rare_typos_leave_a_category_its_alert_and_its_associations(spark):
+    table = spark.range(3000).selectExpr(
+        "CASE WHEN id < 200 THEN concat('typo', id) WHEN id < 500 THEN 'lost' ELSE 'done' END AS a",
+        "id < 500 AS b",
+    )
+    found = by_section(explore(table))
+    assert found["kind"]["a", None, "categorical"] == 202
+    assert ("a", None, "imbalance") in found["alert"]
+    assert found["association"]["a", "b", "cramers_v"] > 0.9
+
+
+def test_a_column_is_flagged_once_more_than_a_hundredth_is_missing(spark):
+    table = spark.range(200).selectExpr("IF(id < 2, NULL, id) AS a", "IF(id < 3, NULL, id) AS b")
+    flags = column_summary({"table": table}).select("column_name", "is_high_missing")
+    assert dict(flags.collect()) == {"a": False, "b": True}
+
+
 def test_cramers_v_equals_the_textbook_formula(spark):
     draw = np.random.default_rng(8)
     a = draw.integers(0, 4, 400)
