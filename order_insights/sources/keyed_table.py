@@ -7,6 +7,7 @@ write is never seen, and writing a version again after a stop is harmless.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -15,12 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from order_insights.functions.cells import any_of
 from order_insights.operators.shaping import constant_rows, union_all
 from order_insights.sources import storage
 from order_insights.sources.storage import Path, child
 
 # Of two folders with the same number the snapshot sorts last, and so is preferred.
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_VERSION_FOLDER = re.compile(rf"(\d{{12}})-(?:{_SNAPSHOT}|{_CHANGES})-[0-9a-f]{{32}}")
+
+KEEP_VERSIONS = 20
+
+# Up to so many keys are handed to the Parquet reader, in lists short enough to be pushed down.
+_PUSHED_KEYS, _KEYS_PER_LIST = 500, 10
 
 
 class _Version(NamedTuple):
@@ -36,7 +44,7 @@ class KeyedTable:
 
     An upsert costs as much as its changes; after ``compact_after`` of them a snapshot is written,
     which keeps reading cheap. The last ``keep_versions`` versions stay readable. Older folders are
-    removed if this writer made them; those of earlier runs are left to the storage's retention.
+    removed if this writer made them; ``superseded_folders`` lists those of earlier runs.
     """
 
     spark: SparkSession
@@ -45,7 +53,7 @@ class KeyedTable:
     keys: Sequence[str]
     required: Sequence[str] = ()
     compact_after: int = 20
-    keep_versions: int = 20
+    keep_versions: int = KEEP_VERSIONS
     _own: list[tuple[int, storage.OwnFolder]] = field(default_factory=list, init=False, repr=False)
 
     def last_version(self) -> int | None:
@@ -64,6 +72,19 @@ class KeyedTable:
             rows = changes.unionByName(rows.join(changed_keys, list(self.keys), "left_anti"))
         return rows.dropna(subset=list(self.required)) if self.required else rows
 
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, but only the rows whose key, a single column, occurs in ``wanted``.
+
+        Files are sorted by the key, so for a few keys the reader skips nearly all of the table.
+        """
+        [key] = self.keys
+        rows, keys = self.read(before), wanted.select(key).dropna().distinct()
+        values = sorted(row[key] for row in keys.take(_PUSHED_KEYS + 1))
+        if not 0 < len(values) <= _PUSHED_KEYS:
+            return rows.join(keys, key, "left_semi")
+        starts = range(0, len(values), _KEYS_PER_LIST)
+        return rows.where(any_of(rows[key].isin(values[at : at + _KEYS_PER_LIST]) for at in starts))
+
     def upsert(self, version: int, changes: DataFrame) -> DataFrame:
         """Insert or replace the rows of ``changes``, which has each key at most once.
 
@@ -72,7 +93,7 @@ class KeyedTable:
         earlier = _versions(self.spark, self.path, version)
         stored = self._write(version, _CHANGES if earlier else _SNAPSHOT, changes)
         if len(earlier) >= self.compact_after:
-            self.replace(version, self.read(before=version + 1))
+            self.replace(version, self.read(before=version + 1).repartitionByRange(*self.keys))
         return stored
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
@@ -88,7 +109,8 @@ class KeyedTable:
             F.col(each.name).cast(each.dataType).alias(each.name, metadata=self._roles(each.name))
             for each in self.schema
         ]
-        writer = rows.select(*columns).write.mode("append")
+        rows = rows.select(*columns)
+        writer = (rows.sortWithinPartitions(*self.keys) if self.keys else rows).write.mode("append")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)
         return self._read(folder.path)
 
@@ -124,6 +146,19 @@ def read_keyed_table(spark: SparkSession, path: Path) -> DataFrame:
     return KeyedTable(spark, path, schema, keys, required).read()
 
 
+def superseded_folders(
+    spark: SparkSession, path: Path, keep_versions: int = KEEP_VERSIONS
+) -> list[str]:
+    """The table's own folders that neither it nor its ``keep_versions`` earlier versions read.
+
+    They can be deleted at any time, also while the table is being written.
+    """
+    current = _versions(spark, path)
+    needed = current and _versions(spark, path, current[0].number - keep_versions + 1)
+    own = filter(None, map(_VERSION_FOLDER.fullmatch, storage.entries(spark, path)))
+    return [child(path, name[0]) for name in own if needed and int(name[1]) < needed[-1].number]
+
+
 def _versions(spark: SparkSession, path: Path, before: int | None = None) -> list[_Version]:
     """The complete versions from the newest back to the last snapshot, one folder each."""
     found = []

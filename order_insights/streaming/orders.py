@@ -7,6 +7,8 @@ keeps the update that counts by the time of the change, and no watermark is set.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,15 +23,14 @@ from order_insights.functions.delivery import (
 )
 from order_insights.functions.display import percent
 from order_insights.functions.times import days_between
-from order_insights.operators.joins import lookup
+from order_insights.modeling.model import LateRiskModel
 from order_insights.operators.orders import (
     TIME_FEATURES,
     parse_order_times,
     with_customer,
-    with_item_summary,
     with_time_features,
 )
-from order_insights.operators.rollups import ITEM_MEASURES, per_order
+from order_insights.operators.rollups import ITEM_MEASURES, item_summary, per_order
 from order_insights.operators.validation import cell_failures
 from order_insights.schemas import ORDER_UPDATES
 from order_insights.sources.keyed_table import KeyedTable
@@ -37,7 +38,7 @@ from order_insights.sources.storage import Path, child, staged
 from order_insights.streaming.runner import LiveTable
 
 DAILY_RATE = "delivery_date date, pedidos bigint, late_orders bigint, taxa_atraso double"
-OVERDUE = f"order_id string, order_status string, {ESTIMATED} timestamp_ntz, days_overdue double"
+OVERDUE = f"order_id string, order_status string, {ESTIMATED} timestamp_ntz"
 FAILURE_COUNT = "received_date date, column string, check string, ocorrencias bigint"
 
 
@@ -76,7 +77,7 @@ def daily_late_rate(updates: DataFrame, path: Path) -> LiveTable:
 
     def store(batch: DataFrame, number: int) -> None:
         changed = deliveries.upsert(number, batch)
-        superseded = deliveries.read(before=number).join(changed, "order_id", "left_semi")
+        superseded = deliveries.read_matching(changed, before=number)
         totals = (
             rates.read(before=number)
             .drop("taxa_atraso")
@@ -93,52 +94,62 @@ def daily_late_rate(updates: DataFrame, path: Path) -> LiveTable:
 
 
 def overdue_orders(updates: DataFrame, path: Path) -> LiveTable:
-    """The open orders whose estimate has passed, by the time of the feed's latest change."""
+    """The open orders whose estimate has passed, by the time of the feed's latest change.
+
+    A batch writes only the orders that enter, change or leave. ``days_overdue`` moves with the
+    helper table ``clock``, and so is added on reading.
+    """
     spark, key = updates.sparkSession, ["order_id"]
     is_open = F.col("order_status").isin("created", *UNDER_WAY) & F.col(DELIVERED).isNull()
     due = parse_order_times(updates).withColumn(ESTIMATED, F.when(is_open, F.col(ESTIMATED)))
     changes = per_order(due).agg(_latest("order_status", ESTIMATED)).select("order_id", "latest.*")
     awaited = KeyedTable(spark, child(path, "awaited"), changes.schema, key, [ESTIMATED])
     clocks = KeyedTable(spark, child(path, "clock"), changes.select("changed_at").schema, [])
-    overdue = KeyedTable(spark, path, StructType.fromDDL(OVERDUE), key)
+    overdue = KeyedTable(spark, path, StructType.fromDDL(OVERDUE), key, [ESTIMATED])
+    estimate = F.col(ESTIMATED)
 
     def store(batch: DataFrame, number: int) -> None:
-        times = awaited.upsert(number, batch).select("changed_at").union(clocks.read(before=number))
+        changed, last = awaited.upsert(number, batch), clocks.read(before=number)
+        times = changed.select("changed_at").union(last)
         clock = clocks.replace(number, times.agg(F.max("changed_at").alias("changed_at"))).scalar()
-        # A moving clock changes every row of the list, so the list is written anew.
-        timed = awaited.read().withColumn("days_overdue", days_between(F.col(ESTIMATED), clock))
-        overdue.replace(number, timed.where(F.col("days_overdue") > 0))
+        passed = awaited.read().where((last.scalar() <= estimate) & (estimate < clock))
+        affected = changed.unionByName(passed).distinct()
+        overdue.upsert(number, affected.withColumn(ESTIMATED, F.when(estimate < clock, estimate)))
+
+    def with_days(orders: DataFrame) -> DataFrame:
+        return orders.withColumn("days_overdue", days_between(estimate, clocks.read().scalar()))
 
-    return LiveTable(overdue, changes, store)
+    return LiveTable(overdue, changes, store, with_days)
 
 
 def approval_features(
-    updates: DataFrame, items: DataFrame, customers: DataFrame, path: Path
+    updates: DataFrame, items: DataFrame, customers: DataFrame, path: Path, reload: bool = False
 ) -> LiveTable:
     """Each order's features as of the first update that shows its approval and its estimate.
 
-    ``items`` and ``customers`` are static. They are cut down to a batch's orders before they are
-    rolled up and joined, so a small batch scans them but does not shuffle them.
+    ``items`` and ``customers`` are static. On the first run, or with ``reload``, they are rolled up
+    into helper tables that are laid out by key, so that a small batch reads little of them.
     """
-    approved = with_time_features(updates).where(has_promise())
-    first = F.min(F.struct("changed_at", "update_id", "customer_id", *TIME_FEATURES))
-    changes = per_order(approved).agg(first.alias("first")).select("order_id", "first.*")
+    columns = ["order_id", "update_id", *TIME_FEATURES, "customer_state", *ITEM_MEASURES]
+    return _at_approval(updates, items, customers, path, reload, lambda rows: rows.select(*columns))
 
-    def completed(orders: DataFrame, their_items: DataFrame, buyers: DataFrame) -> DataFrame:
-        described = with_customer(with_item_summary(orders, their_items), buyers, "customer_state")
-        columns = ["order_id", "update_id", *TIME_FEATURES, "customer_state", *ITEM_MEASURES]
-        return described.select(*columns)
 
-    schema = completed(changes, items, customers).schema
-    table = KeyedTable(updates.sparkSession, path, schema, ["order_id"])
+def order_risk(
+    updates: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    model_path: Path,
+    path: Path,
+    reload: bool = False,
+) -> LiveTable:
+    """Each order's chance of being late under a saved model, from its ``approval_features``."""
+    model = LateRiskModel.load(updates.sparkSession, model_path)
 
-    def store(batch: DataFrame, number: int) -> None:
-        with staged(table.spark, batch) as orders:
-            their_items = lookup(items, orders, "order_id", "left_semi")
-            buyers = customers.join(orders.select("customer_id").distinct(), "customer_id", "semi")
-            table.upsert(number, completed(orders, their_items, buyers))
+    def scored(rows: DataFrame) -> DataFrame:
+        columns = ["order_id", "update_id", "promised_days", "late_probability"]
+        return model.score(rows).select(*columns)
 
-    return LiveTable(table, changes, store)
+    return _at_approval(updates, items, customers, path, reload, scored)
 
 
 def validation_summary(updates: DataFrame, path: Path) -> LiveTable:
@@ -166,5 +177,44 @@ def validation_summary(updates: DataFrame, path: Path) -> LiveTable:
     return LiveTable(summary, changes, store)
 
 
+def _at_approval(
+    updates: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    path: Path,
+    reload: bool,
+    result: Callable[[DataFrame], DataFrame],
+) -> LiveTable:
+    """Keep the ``result`` of each order's features at its earliest update with a promise."""
+    approved = with_time_features(updates).where(has_promise())
+    first = F.min(F.struct("changed_at", "update_id", "customer_id", *TIME_FEATURES))
+    changes = per_order(approved).agg(first.alias("first")).select("order_id", "first.*")
+    sizes = _laid_out(item_summary(items), child(path, "item_summary"), reload)
+    states = _laid_out(customers["customer_id", "customer_state"], child(path, "states"), reload)
+
+    def completed(orders: DataFrame, summary: DataFrame, buyers: DataFrame) -> DataFrame:
+        sized = orders.join(summary, "order_id", "left")
+        return result(with_customer(sized, buyers, "customer_state"))
+
+    schema = completed(changes, sizes.read(), states.read()).schema
+    table = KeyedTable(updates.sparkSession, path, schema, ["order_id"])
+
+    def store(batch: DataFrame, number: int) -> None:
+        with staged(table.spark, batch) as orders:
+            known = sizes.read_matching(orders), states.read_matching(orders)
+            table.upsert(number, completed(orders, *known))
+
+    return LiveTable(table, changes, store)
+
+
+def _laid_out(rows: DataFrame, path: Path, reload: bool) -> KeyedTable:
+    """A stored copy of static rows, keyed and range-partitioned by their first column."""
+    table = KeyedTable(rows.sparkSession, path, rows.schema, rows.columns[:1])
+    last = table.last_version()
+    if last is None or reload:
+        table.replace(0 if last is None else last + 1, rows.repartitionByRange(*table.keys))
+    return table
+
+
 def _latest(*columns: str) -> Column:
     return F.max(F.struct("changed_at", "update_id", *columns)).alias("latest")

@@ -34,12 +34,13 @@ class LiveTable:
 
     ``store`` writes one micro-batch. After a stop, Spark repeats the unfinished batch with the same
     rows and the same number; tables are written under that number and read as they were before it,
-    so nothing is lost or counted twice.
+    so nothing is lost or counted twice. ``view`` adds what is derived on reading and not stored.
     """
 
     table: KeyedTable
     changes: DataFrame
     store: Callable[[DataFrame, int], None]
+    view: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on ``every`` so often, such as "1 minute"."""
@@ -53,7 +54,7 @@ class LiveTable:
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return what the table then holds."""
         self.start().awaitTermination()
-        return self.table.read()
+        return self.view(self.table.read())
 
 
 def parquet_stream(

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 from order_insights.operators.updates import merge_updates
 from order_insights.plans.sql import load_sql
 from order_insights.schemas import EXPORTED_AT, ORDERS
+from order_insights.session import in_parallel
 from order_insights.sources import storage
-from order_insights.sources.keyed_table import KeyedTable, read_keyed_table
+from order_insights.sources.keyed_table import KeyedTable, read_keyed_table, superseded_folders
 from order_insights.sources.tables import read_table, read_updates
-from tests.support import assert_matches_sql, configured, frame, tuples
+from tests.support import assert_matches_sql, configured, executed_plan, frame, tuples
 
 ROW = "k string, v int"
 
@@ -40,6 +41,39 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         storage.scratch_folder(spark)
 
 
+def test_a_job_leaves_only_the_scratch_that_its_result_reads(spark):
+    @storage.releases_scratch
+    def job(given):
+        storage.release(given.where("id > 0"))
+        copies = in_parallel(storage.materialize, [given] * 3)
+        return {"kept": storage.materialize(copies[0]).union(copies[1])}
+
+    given, shared = storage.materialize(spark.range(3)), spark.conf.get("spark.checkpoint.dir")
+    before = storage.entries(spark, shared)
+    assert (job(given)["kept"].count(), given.count()) == (6, 3)
+    assert len(storage.entries(spark, shared)) == len(before) + 2
+
+
+def test_few_keys_reach_the_reader_and_many_are_joined(spark, table):
+    rows = spark.range(2000).selectExpr("CAST(id AS STRING) AS k", "1 AS v")
+    table.upsert(0, rows)
+    table.upsert(1, frame(spark, ROW, [("7", 2), ("8", None)]))
+    few = table.read_matching(frame(spark, "k string", [("7",), ("8",), ("9",), (None,)]))
+    assert tuples(few) == [("7", 2), ("9", 1)]
+    assert executed_plan(few).count("PushedFilters: [In(k, [7,8,9])") >= 2
+    assert table.read_matching(rows.where("id >= 1000")).count() == 1000
+    assert table.read_matching(rows.limit(0)).isEmpty()
+
+
+def test_what_scheduled_runs_leave_behind_is_listed_and_nothing_else(spark, table):
+    for version in range(6):
+        replace(table).replace(version, frame(spark, ROW, [("a", version)]))
+    (table.path / "000000000001-notes").mkdir()
+    listed = superseded_folders(spark, table.path, keep_versions=2)
+    assert [Path(folder).name[:21] for folder in listed] == [f"{n:012}-snapshot" for n in range(3)]
+    assert superseded_folders(spark, table.path) == []
+
+
 def test_upserts_removals_and_compaction_behave_like_a_dict(spark, table):
     history = [{}]
     for version in range(8):
