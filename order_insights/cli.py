@@ -13,10 +13,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from order_insights import jobs, plans
-from order_insights.errors import DataError
+from order_insights.errors import ConvergenceError, DataError
 from order_insights.modeling.evaluation import HOLDOUT_START
 from order_insights.session import build_session
 from order_insights.sources.csv_files import write_csv
+from order_insights.sources.keyed_table import superseded_folders
 from order_insights.sources.storage import child
 from order_insights.sources.tables import write_table
 
@@ -53,6 +54,12 @@ def run_plan(
         write_table(result, child(output_dir, plan))
 
 
+def list_superseded(spark: SparkSession, table_path: str) -> None:
+    """Print the folders of a keyed table that none of its recent versions needs any more."""
+    for folder in superseded_folders(spark, table_path):
+        print(folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(_parser().parse_args(arguments))
@@ -66,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         job(build_session(), **options)
-    except (DataError, OSError) as problem:
+    except (ConvergenceError, DataError, OSError) as problem:
         logger.error("%s", problem)
         return 1
     return 0
@@ -97,17 +104,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output_dir", nargs="?", help="gets the result, named like the plan")
     run.add_argument("--csv", dest="as_csv", action="store_true", help="store CSV, not Parquet")
 
-    validate = command(
-        "validate", jobs.validate_export, "input_dir", "failures_path", "summary_path"
-    )
-    validate.add_argument(
-        "--file",
-        dest="file_names",
-        nargs=2,
-        metavar=("TABLE", "NAME"),
-        action=_FileNames,
-        help="the name of a table's file, if it is not TABLE.csv",
-    )
+    for reads_export in (
+        command("validate", jobs.validate_export, "input_dir", "failures_path", "summary_path"),
+        command("ingest", jobs.ingest_export, "input_dir", "data_dir"),
+    ):
+        reads_export.add_argument(
+            "--file",
+            dest="file_names",
+            nargs=2,
+            metavar=("TABLE", "NAME"),
+            action=_FileNames,
+            help="the name of a table's file, if it is not TABLE.csv",
+        )
+
+    command("profile", jobs.profile_table, "input_path", "report_dir")
 
     inputs = ("orders_path", "items_path", "customers_path")
     command("build-dataset", jobs.build_dataset, *inputs, "output_path")
@@ -121,8 +131,19 @@ def _parser() -> argparse.ArgumentParser:
         const=None,
         help="learn from all orders",
     )
+    train.add_argument(
+        "--safe",
+        dest="also_safe",
+        action="append",
+        default=[],
+        metavar="COLUMN",
+        help="a further column of the features that is known at approval",
+    )
 
     command("score", jobs.score, "features_path", "model_path", "predictions_path")
+    scoring = ("feed_path", "data_dir", "model_path", "predictions_path")
+    command("score-feed", jobs.score_feed, *scoring)
+    command("superseded", list_superseded, "table_path")
     return parser
 
 

@@ -33,6 +33,9 @@ MISSING_MARKERS = (
     "null",
 )
 
+# The key in a column's metadata for its name in a CSV header, where that had to be changed.
+WRITTEN_AS = "written_as"
+
 _MARKER_ARRAY = "array({})".format(", ".join(f"'{marker}'" for marker in MISSING_MARKERS))
 _DIGITS = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"

@@ -1,4 +1,4 @@
-"""The file-to-file jobs: validate an export, build the dataset, publish features, train and score.
+"""The file-to-file jobs: validate, ingest and profile data, build the dataset, train and score.
 
 Each takes the paths it reads and writes, returns what it wrote, and can simply be run again.
 """
@@ -6,6 +6,7 @@ Each takes the paths it reads and writes, returns what it wrote, and can simply
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -29,14 +30,36 @@ from order_insights.operators.orders import (
     require_no_leakage,
     with_time_features,
 )
+from order_insights.operators.profiling import control_totals
 from order_insights.operators.shaping import union_all
-from order_insights.operators.validation import failure_summary, find_failures, scorecard
-from order_insights.schemas import RAW_TABLES
+from order_insights.operators.table_profile import profile_sections
+from order_insights.operators.validation import (
+    ABSENT_COLUMN,
+    UNDECLARED_COLUMN,
+    WRONG_TYPE,
+    Prefixes,
+    conform,
+    failure_summary,
+    find_failures,
+)
+from order_insights.rules import TableSchema
+from order_insights.schemas import CUSTOMERS, ITEMS, RAW_TABLES, ROW_NO
 from order_insights.session import in_parallel
+from order_insights.sources.any_table import read_any_table
 from order_insights.sources.csv_exports import POSITION, load_order_tables, load_raw_export
-from order_insights.sources.csv_files import read_saved_csv, require_columns, write_csv
-from order_insights.sources.storage import Path, materialize, require_input, require_parent
-from order_insights.sources.tables import write_table
+from order_insights.sources.csv_files import CsvText, require_columns, write_csv
+from order_insights.sources.storage import (
+    Path,
+    child,
+    materialize,
+    releases_scratch,
+    require_input,
+    require_parent,
+    require_replaceable,
+)
+from order_insights.sources.tables import UPDATE_FEED, read_tables, table_path, write_table
+from order_insights.streaming.orders import order_risk
+from order_insights.streaming.runner import parquet_stream
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +71,7 @@ DATASET_INPUTS = (
 )
 
 
+@releases_scratch
 def validate_export(
     spark: SparkSession,
     input_dir: Path,
@@ -60,22 +84,61 @@ def validate_export(
     Broken rules are what this job reports and never stop it; a missing or unreadable file does.
     """
     tables = load_raw_export(spark, input_dir, file_names)
-    found = in_parallel(lambda each: find_failures(tables[each.name], each, POSITION), RAW_TABLES)
-    failures = materialize(union_all(found))
+    failures = materialize(_export_failures(tables))
     summary = failure_summary(failures)
     write_csv(failures, failures_path, create_parent=True)
     write_csv(summary, summary_path, create_parent=True)
 
-    for table in scorecard(tables, failures).collect():
-        level = logging.INFO if table.passed else logging.WARNING
-        logger.log(
-            level, "%s: %d failure(s) in %d rows", table.table_name, table.failures, table.n_rows
-        )
-    for error in summary.take(10):
+    errors = summary.collect()
+    for name, table in tables.items():
+        count = sum(error.ocorrencias for error in errors if error.table == name)
+        level = logging.WARNING if count else logging.INFO
+        logger.log(level, "%s: %d failure(s) in %d rows", name, count, table.n_rows)
+    for error in errors[:10]:
         logger.info("Common error: %s, %s, %s: %d", *error)
     return summary
 
 
+@releases_scratch
+def ingest_export(
+    spark: SparkSession,
+    input_dir: Path,
+    data_dir: Path,
+    file_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load the nine raw CSV files into a data folder that the plans can read.
+
+    Every record is kept, with its position as ``row_no``. Extra columns are left out, and missing
+    columns and unreadable numbers become null; the CSV ``ingest_failures`` lists all three. Nothing
+    is written unless all files can be read. Returns control totals of the tables as stored.
+    """
+    tables = load_raw_export(spark, input_dir, file_names)
+    for name in tables:
+        require_replaceable(spark, table_path(data_dir, name))
+    failures = materialize(_export_failures(tables, (UNDECLARED_COLUMN, ABSENT_COLUMN, WRONG_TYPE)))
+    write_csv(failures, child(data_dir, "ingest_failures"), create_parent=True)
+    for error in failure_summary(failures).collect():
+        logger.warning("Not loaded as given: %s, %s, %s: %d", *error)
+
+    def store(schema: TableSchema) -> DataFrame:
+        rows = conform(tables[schema.name].rows, schema, POSITION)
+        return write_table(rows, table_path(data_dir, schema.name))
+
+    return control_totals(dict(zip(tables, in_parallel(store, RAW_TABLES))), ROW_NO)
+
+
+@releases_scratch
+def profile_table(spark: SparkSession, input_path: Path, report_dir: Path) -> DataFrame:
+    """Profile any CSV or Parquet table, and write one Parquet table per section of the profile.
+
+    The table is named after its file. Returns the section ``columns``.
+    """
+    name = os.fspath(input_path).rstrip("/").rpartition("/")[2].partition(".")[0]
+    sections = profile_sections(name, read_any_table(spark, input_path))
+    saved = in_parallel(lambda key: write_table(sections[key](), child(report_dir, key)), sections)
+    return dict(zip(sections, saved))["columns"]
+
+
 def build_dataset(
     spark: SparkSession,
     orders_path: Path,
@@ -92,14 +155,17 @@ def build_dataset(
         require_columns(table, needed, path)
     dataset = with_time_features(order_dataset(*tables))
     write_csv(dataset, output_path)
-    return read_saved_csv(spark, output_path, dataset.schema)
+    return dataset
 
 
 def publish_features(
-    orders: DataFrame, features_path: Path, features: Sequence[str] = KNOWN_AT_APPROVAL
+    orders: DataFrame,
+    features_path: Path,
+    features: Sequence[str] = KNOWN_AT_APPROVAL,
+    also_safe: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``features`` by order id as Parquet, refusing any that is unknown at approval."""
-    require_no_leakage(features)
+    """Write ``features`` by order id as Parquet, if each is known at approval or ``also_safe``."""
+    require_no_leakage(features, also_safe)
     return write_table(orders.select("order_id", *features), features_path)
 
 
@@ -109,27 +175,30 @@ def publish_labels(history: DataFrame, labels_path: Path) -> DataFrame:
     return write_table(labels, labels_path)
 
 
+@releases_scratch
 def train(
     spark: SparkSession,
     features_path: Path,
     labels_path: Path,
     model_path: Path,
     holdout_start: date | None = HOLDOUT_START,
+    also_safe: Sequence[str] = (),
 ) -> DataFrame:
     """Fit and save the late-risk model, log its quality, and return the held-out orders' scores.
 
     The model learns from the orders delivered before ``holdout_start`` and is tested on those
-    approved from then on. With None it learns from all orders and is not tested.
+    approved from then on. With None it learns from all orders and is not tested. The features
+    may hold only columns that are known at approval or named in ``also_safe``.
     """
     features = spark.read.parquet(require_input(spark, features_path))
-    require_no_leakage(features.columns)
+    require_no_leakage(features.columns, also_safe)
     labels = spark.read.parquet(require_input(spark, labels_path))
-    history = materialize(features.select("order_id", APPROVED, *INPUTS).join(labels, "order_id"))
+    history = features.select("order_id", APPROVED, *INPUTS).join(labels, "order_id")
     model = fit_model(history.where(settled_before(holdout_start)) if holdout_start else history)
     model.save(spark, model_path)
 
     held_out = history.where(approved_from(holdout_start) if holdout_start else F.lit(False))
-    scores = model.score(held_out).select("order_id", "is_late", "late_probability")
+    scores = materialize(model.score(held_out).select("order_id", "is_late", "late_probability"))
     if holdout_start:
         logger.info("Held-out quality: %s", quality(scores).first().asDict())
     return scores
@@ -145,3 +214,22 @@ def score(
     ranking = rank_by_risk(scored.select("order_id", "promised_days", "late_probability"))
     write_csv(ranking, predictions_path)
     return ranking
+
+
+def score_feed(
+    spark: SparkSession, feed_path: Path, data_dir: Path, model_path: Path, predictions_path: Path
+) -> DataFrame:
+    """Score the orders approved in a change feed since the last run, and keep one row for each.
+
+    ``data_dir`` holds the items and the customers. ``predictions_path`` is a keyed table.
+    """
+    feed = parquet_stream(spark, feed_path, UPDATE_FEED)
+    items, customers = read_tables(spark, data_dir, (ITEMS, CUSTOMERS)).values()
+    return order_risk(feed, items, customers, model_path, predictions_path).catch_up()
+
+
+def _export_failures(tables: Mapping[str, CsvText], only: Prefixes = "") -> DataFrame:
+    def failures(schema: TableSchema) -> DataFrame:
+        return find_failures(tables[schema.name].rows, schema, POSITION, only)
+
+    return union_all(in_parallel(failures, RAW_TABLES))

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from order_insights.errors import ValidationError
-from order_insights.functions.cells import any_of, cell, column
+from order_insights.functions.cells import WRITTEN_AS, any_of, cell, column
 from order_insights.operators.joins import lookup
 from order_insights.operators.ordering import top_ranked
 from order_insights.operators.shaping import constant_rows, stacked, union_all, with_columns_once
 from order_insights.rules import Field, TableSchema
 from order_insights.schemas import ROW_NO
-from order_insights.sources.storage import materialize
+from order_insights.sources.storage import materialize, releases_scratch
 
 FAILURE_REPORT = (
     "table string, schema_context string, column string, check string, check_number int, "
@@ -31,6 +31,10 @@ NOT_NULLABLE = "not_nullable"
 UNIQUENESS = "field_uniqueness"
 UNDECLARED_COLUMN = "column_in_schema"
 ABSENT_COLUMN = "column_in_dataframe"
+WRONG_TYPE = "coerce_dtype"
+
+# The start of a check's name, or several such.
+Prefixes = str | tuple[str, ...]
 
 _ERROR_KIND = ("table", "column", "check")
 
@@ -52,8 +56,18 @@ def coerce(table: DataFrame, schema: TableSchema) -> DataFrame:
     )
 
 
+def conform(table: DataFrame, schema: TableSchema, row_id: str = ROW_NO) -> DataFrame:
+    """Exactly the declared columns, null where absent or unreadable, and then the row number."""
+    typed = {field.name: _typed(table, field) for field in _present(table, schema)}
+    columns = [
+        F.lit(typed.get(field.name)).cast(field.dataType).alias(field.name)
+        for field in schema.struct
+    ]
+    return table.select(*columns, column(row_id).alias(ROW_NO))
+
+
 def find_failures(
-    table: DataFrame, schema: TableSchema, row_id: str = ROW_NO, only: str = ""
+    table: DataFrame, schema: TableSchema, row_id: str = ROW_NO, only: Prefixes = ""
 ) -> DataFrame:
     """Every failure of ``table``: in single cells, in unique columns and in its set of columns.
 
@@ -73,6 +87,7 @@ def find_failures(
     return union_all(reports)
 
 
+@releases_scratch
 def validated(table: DataFrame, schema: TableSchema, row_id: str = ROW_NO) -> DataFrame:
     """Return the table with its declared types, or raise one error that carries all failures."""
     failures = materialize(find_failures(table, schema, row_id))
@@ -87,7 +102,7 @@ def cell_failures(
     schema: TableSchema,
     row_id: str = ROW_NO,
     carry: Sequence[str] = (),
-    only: str = "",
+    only: Prefixes = "",
 ) -> DataFrame:
     """The failures that a row shows on its own: wrong types, missing values and value checks.
 
@@ -153,7 +168,7 @@ def _rules(table: DataFrame, field: Field, converted: Mapping[str, Column]) -> I
     if f"_typed_{field.name}" in converted:
         value = column(f"_typed_{field.name}")
         unreadable = stored.isNotNull() & value.isNull()
-        check = f"coerce_dtype('{field.type.name}')"
+        check = f"{WRONG_TYPE}('{field.type.name}')"
         yield _Rule(unreadable, field.name, check, value=stored.cast("string"))
     if not field.nullable:
         yield _Rule(stored.isNull(), field.name, NOT_NULLABLE)
@@ -174,7 +189,11 @@ def _uniqueness_failures(
 
 
 def _column_misfits(table: DataFrame, schema: TableSchema) -> list[tuple[str, str]]:
-    undeclared = [(UNDECLARED_COLUMN, name) for name in table.columns if name not in schema.columns]
+    undeclared = [
+        (UNDECLARED_COLUMN, field.metadata.get(WRITTEN_AS, field.name))
+        for field in table.schema
+        if field.name not in schema.columns
+    ]
     absent = [(ABSENT_COLUMN, name) for name in schema.columns if name not in table.columns]
     return undeclared + absent
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from order_insights import jobs
@@ -17,9 +19,18 @@ from order_insights.operators.orders import (
 )
 from order_insights.operators.rollups import ITEM_MEASURES
 from order_insights.plans.features import leakage_safe_features
-from order_insights.schemas import ITEMS, ORDERS
-from order_insights.sources.storage import Path, child, materialize, output_folder
-from order_insights.sources.tables import read_order_tables, read_table, write_table
+from order_insights.schemas import ITEMS, ORDER_UPDATES, ORDERS
+from order_insights.sources.storage import (
+    Path,
+    child,
+    exists,
+    materialize,
+    output_folder,
+    releases_scratch,
+)
+from order_insights.sources.tables import read_order_tables, read_table, table_path, write_table
+
+FEED_START = date(2024, 11, 1)
 
 
 def train_late_risk_model(
@@ -51,11 +62,29 @@ def score_open_orders(
     )
 
 
+def stream_order_risk(
+    spark: SparkSession, data_dir: Path, output_dir: Path | None = None, start: date = FEED_START
+) -> DataFrame:
+    """Keep each order's chance of being late from the moment its approval appears in the feed.
+
+    The first run saves a ``feed_model`` of the orders that were delivered before ``start``.
+    """
+    folder = output_folder(spark, output_dir)
+    model_path = child(folder, "feed_model")
+    if not exists(spark, child(model_path, "_SUCCESS")):
+        history = evaluation.with_label_time(_history(spark, data_dir))
+        fit_model(history.where(evaluation.settled_before(start))).save(spark, model_path)
+    feed_path = table_path(data_dir, ORDER_UPDATES.name)
+    return jobs.score_feed(spark, feed_path, data_dir, model_path, child(folder, "order_risk"))
+
+
+@releases_scratch
 def late_risk_backtest(spark: SparkSession, data_dir: Path, year: int = 2024) -> DataFrame:
     """Test the model quarter by quarter, beside the accuracy of always predicting on time."""
     return evaluation.quarterly_backtest(_stored_history(spark, data_dir), year)
 
 
+@releases_scratch
 def late_risk_calibration(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Show for each tenth of the held-out orders whether they were as late as the model said."""
     return evaluation.calibration(evaluation.holdout_scores(_stored_history(spark, data_dir)))
@@ -71,6 +100,7 @@ def alert_cost_curve(spark: SparkSession, data_dir: Path) -> DataFrame:
     return alerts.cost_curve(evaluation.holdout_scores(_stored_history(spark, data_dir)))
 
 
+@releases_scratch
 def capacity_limited_alerts(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from order_insights.functions.delivery import ORDER_TIMES
 from order_insights.schemas import CUSTOMERS, ITEMS, ORDERS, RAW_TABLES
 from order_insights.session import in_parallel
-from order_insights.sources.csv_files import read_csv, read_csv_text
+from order_insights.sources.csv_files import CsvText, open_csv, read_csv
 from order_insights.sources.storage import Path, child, require_input
 from order_insights.sources.tables import OrderTables
 
@@ -29,7 +29,7 @@ def load_order_tables(
 
 def load_raw_export(
     spark: SparkSession, folder: Path, file_names: Mapping[str, str] | None = None
-) -> dict[str, DataFrame]:
+) -> dict[str, CsvText]:
     """Load all nine tables as text, each record with its 0-based position as ``POSITION``.
 
     A table's file is ``<table>.csv`` unless ``file_names`` gives it another name.
@@ -39,5 +39,8 @@ def load_raw_export(
     if unknown:
         raise ValueError(f"No such table: {', '.join(unknown)}")
     names.update(file_names or {})
-    paths = [require_input(spark, child(folder, name)) for name in names.values()]
-    return dict(zip(names, in_parallel(lambda path: read_csv_text(spark, path, POSITION), paths)))
+    paths = {table: require_input(spark, child(folder, name)) for table, name in names.items()}
+    opened = in_parallel(
+        lambda schema: open_csv(spark, paths[schema.name], schema.fields, POSITION), RAW_TABLES
+    )
+    return dict(zip(names, opened))

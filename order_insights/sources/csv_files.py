@@ -1,8 +1,8 @@
 """CSV files with a header. A path is one file, or a folder of part files with equal headers.
 
 Columns are bound by header name. Blank lines are skipped, short records are padded with nulls and
-the missing markers read as null. A missing, empty or malformed input stops the job when it is
-opened, which costs one pass over its text but comes before anything is written.
+the missing markers read as null. An input that is missing, empty, malformed or not UTF-8 stops the
+job when it is opened, which costs one pass over its text but comes before anything is written.
 """
 
 from __future__ import annotations
@@ -10,23 +10,26 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from order_insights.errors import EmptyFileError, MalformedFileError
-from order_insights.functions.cells import column, inferred_type, marker_to_null
+from order_insights.functions.cells import WRITTEN_AS, column, inferred_type, marker_to_null
 from order_insights.functions.csv_syntax import field_count, is_well_quoted, split_fields
 from order_insights.functions.times import parse_time
 from order_insights.operators.shaping import with_columns_once
-from order_insights.rules import TEXT, TableSchema
+from order_insights.rules import TEXT, Field, TableSchema
 from order_insights.sources import storage
 from order_insights.sources.csv_records import (
-    SPLIT,
     assemble_records,
     has_content,
+    number_lines,
     read_lines,
+    survey_splits,
     with_origin,
     without_line_end,
 )
@@ -42,24 +45,27 @@ _DIALECT = {
 }
 
 
+class CsvText(NamedTuple):
+    """An opened CSV input: its rows with every column as text, and how many there are."""
+
+    rows: DataFrame
+    n_rows: int
+
+
 def read_csv(
     spark: SparkSession, path: Path, schema: TableSchema | None = None, times: Sequence[str] = ()
 ) -> DataFrame:
     """Read CSV into typed columns.
 
     The ``times`` columns must exist and are parsed, unreadable ones to null. Columns that
-    ``schema`` declares take their declared type; a number that cannot fails the job that reads it
+    ``schema`` declares take their declared type; a number that cannot makes the file malformed
     rather than vanish from a sum. The types of the remaining columns are inferred from all values.
     """
-    text = read_csv_text(spark, path)
+    fields = schema.fields if schema else ()
+    text = open_csv(spark, path, fields, check_numbers=True).rows
     require_columns(text, times, path)
-    typed = {}
-    for field in schema.fields if schema else ():
-        if field.name in text.columns:
-            value = column(field.name)
-            complaint = F.concat(F.lit(f"{field.name} in {path} is not {field.type.name}: "), value)
-            number = F.coalesce(field.type.parse(value), F.raise_error(complaint))
-            typed[field.name] = value if field.type == TEXT else F.when(value.isNotNull(), number)
+    present = [field for field in fields if field.name in text.columns]
+    typed = {field.name: field.type.parse(column(field.name)) for field in present}
     typed.update({name: parse_time(column(name)) for name in times})
     undeclared = [name for name in text.columns if name not in typed]
     if undeclared:
@@ -69,25 +75,70 @@ def read_csv(
 
 
 def read_csv_text(spark: SparkSession, path: Path, position: str | None = None) -> DataFrame:
-    """Read CSV with every column as text.
-
-    If ``position`` is given, a column of that name numbers the records from 0, through the part
-    files in the order of their names.
+    """Read CSV with every column as text, and optionally with a ``position`` as in ``open_csv``."""
+    return open_csv(spark, path, position=position).rows
+
+
+def open_csv(
+    spark: SparkSession,
+    path: Path,
+    declared: Sequence[Field] = (),
+    position: str | None = None,
+    check_numbers: bool = False,
+) -> CsvText:
+    """Check a CSV input, with ``check_numbers`` also its ``declared`` numbers, and give its rows.
+
+    A declared column is bound by its exact spelling. Another one whose name Spark could not tell
+    from it, or from an earlier one, gets a suffix. If ``position`` is given, a column of that name
+    numbers the records from 0, through the part files in the order of their names.
     """
     path = storage.require_input(spark, path)
     lines = read_lines(spark, path)
-    header = _header_if_line_per_record(lines, path)
-    if header is None:
-        header, rows = _read_assembled(lines, path)
+    filled = with_origin(lines.where(has_content(F.col("value"))))
+    line = without_line_end(F.col("value"))
+    first = filled.select(line, split_fields(line)).first()
+    if first is None:
+        raise EmptyFileError(f"{path} is empty")
+    first_line, header = first
+    numbers = [field for field in declared if check_numbers and field.type != TEXT]
+
+    survey = survey_splits(
+        filled,
+        is_utf8=F.bool_and(F.is_valid_utf8("value")),
+        line_per_record=F.bool_and(is_well_quoted(line)),
+        has_lone_cr=F.bool_or(line.contains("\r")),
+        opens_with_header=F.min_by(line == first_line, "counter"),
+        **_fit_measures(line, header, numbers),
+    )
+    for split in survey:
+        if not split.is_utf8:
+            raise MalformedFileError(f"{split.file} is not UTF-8 text")
+    openings = [next(splits) for _, splits in groupby(survey, lambda split: split.file)]
+    plain = all(split.line_per_record for split in survey) and all(
+        split.opens_with_header for split in openings
+    )
+    if plain:
+        records, fits = number_lines(filled, survey), survey
     else:
-        text_columns = StructType([StructField(name, StringType()) for name in header])
+        records = assemble_records(lines)
+        header, fits = _survey_assembled(records.rows, numbers, path)
+    _require_fit(records.rows, fits, header, numbers, len(openings), path)
+
+    names = _column_names(header, [field.name for field in declared], position)
+    if plain and not position and names == header and not any(each.has_lone_cr for each in survey):
+        text_columns = StructType([StructField(name, StringType()) for name in names])
         rows = spark.read.csv(path, text_columns, enforceSchema=False, **_DIALECT)
-        if position:
-            rows = storage.materialize(with_origin(rows))
-    cells = [marker_to_null(column(name)).alias(name) for name in header]
-    if position:
-        return _with_position(rows).select(*cells, F.col("_position").alias(position))
-    return rows.select(*cells)
+        cells = list(map(column, names))
+    else:
+        body = records.rows.where(F.col("position").isNotNull())
+        rows = with_columns_once(body, {"record": split_fields(F.col("record"))})
+        cells = [F.get("record", place) for place in range(len(names))]
+    columns = [
+        marker_to_null(cell).alias(name, metadata=None if name == field else {WRITTEN_AS: field})
+        for cell, name, field in zip(cells, names, header)
+    ]
+    numbered = [F.col("position").alias(position)] if position else []
+    return CsvText(rows.select(*columns, *numbered), records.count)
 
 
 def read_saved_csv(spark: SparkSession, path: Path, struct: StructType) -> DataFrame:
@@ -121,65 +172,68 @@ def require_columns(rows: DataFrame, names: Sequence[str], path: Path) -> None:
         raise MalformedFileError(f"{path} lacks the column(s) {', '.join(absent)}")
 
 
-def _header_if_line_per_record(lines: DataFrame, path: str) -> list[str] | None:
-    """The header, if Spark's splittable reader can take this input; None if it needs assembling."""
-    records = with_origin(lines).where(has_content(F.col("value")))
-    record = without_line_end(F.col("value"))
-    first = records.select(record, split_fields(record)).first()
-    if first is None:
-        raise EmptyFileError(f"{path} is empty")
-    first_line, header = first
+def _fit_measures(
+    record: Column, header: Sequence[str], numbers: Sequence[Field]
+) -> dict[str, Column]:
+    """Aggregates: the most fields of a record, and the records, headers too, with a bad number."""
+    complaint = _number_complaint(record, header, numbers)
+    return {"widest": F.max(field_count(record)), "unreadable": F.count(complaint)}
 
-    opening = F.when(F.col("_split") == 0, F.col("_counter"))
-    files = records.groupBy("_file").agg(
-        F.min_by(record == first_line, opening).eqNullSafe(True).alias("same_header"),
-        F.bool_and(is_well_quoted(record) & ~record.contains("\r")).alias("line_per_record"),
-        F.max(field_count(record)).alias("widest"),
-    )
-    plain = F.col("same_header") & F.col("line_per_record")
-    all_plain, widest = files.agg(F.bool_and(plain), F.max("widest")).first()
-    if not all_plain or header != _column_names(header):
-        return None
-    _require_fit(header, widest, path)
-    return header
-
-
-def _read_assembled(lines: DataFrame, path: str) -> tuple[list[str], DataFrame]:
-    records = storage.materialize(assemble_records(lines))
-    is_header = F.col("_counter") == 0
-    headers = records.where(is_header).select(split_fields(F.col("record"))).distinct().take(2)
-    if len(headers) > 1:
-        raise MalformedFileError(f"The part files of {path} have different headers")
-    header = _column_names(headers[0][0])
-    _require_fit(header, records.agg(F.max(field_count(F.col("record")))).first()[0], path)
-    split = with_columns_once(records.where(~is_header), {"record": split_fields(F.col("record"))})
-    cells = [F.get("record", place).alias(name) for place, name in enumerate(header)]
-    # The counter already runs through a whole file, so each file counts as a single split.
-    return header, split.select(*cells, "_file", F.lit(0).alias("_split"), "_counter")
 
+def _number_complaint(record: Column, header: Sequence[str], numbers: Sequence[Field]) -> Column:
+    """What is wrong with the first of a record's ``numbers`` that cannot be read, if any."""
+    present = [field for field in numbers if field.name in header]
+    if not present:
+        return F.lit(None).cast("string")
+
+    def about(field: Field, cells: Column) -> Column:
+        cell = F.get(cells, header.index(field.name))
+        opening = F.lit(f"{field.name} is not {field.type.name}: ")
+        return F.when(field.type.parse(cell).isNull(), F.concat(opening, marker_to_null(cell)))
+
+    # As the argument of a function, the record is split only once.
+    split = F.array(split_fields(record))
+    return F.transform(split, lambda cells: F.coalesce(*(about(f, cells) for f in present)))[0]
 
-def _require_fit(header: Sequence[str], widest: int, path: str) -> None:
+
+def _survey_assembled(
+    records: DataFrame, numbers: Sequence[Field], path: str
+) -> tuple[list[str], list[Row]]:
+    record = F.col("record")
+    headers = records.where(F.col("position").isNull()).select(split_fields(record))
+    (header,), *others = headers.distinct().take(2)
+    if others:
+        raise MalformedFileError(f"The part files of {path} have different headers")
+    measures = _fit_measures(record, header, numbers)
+    return header, records.agg(*(each.alias(name) for name, each in measures.items())).collect()
+
+
+def _require_fit(
+    records: DataFrame,
+    fits: Sequence[Row],
+    header: Sequence[str],
+    numbers: Sequence[Field],
+    n_headers: int,
+    path: str,
+) -> None:
+    widest = max(fit.widest for fit in fits)
     if widest > len(header):
         raise MalformedFileError(
             f"{path} has a record of {widest} fields under a header of {len(header)}"
         )
-
-
-def _column_names(header: Sequence[str]) -> list[str]:
-    """Make header fields usable as names: the first of equal ones keeps its name."""
-    names: dict[str, str] = {}
-    for place, field in enumerate(header):
-        name = field or f"_c{place}"
-        while name.lower() in names:
+    if sum(fit.unreadable for fit in fits) > n_headers:
+        complaints = records.select("position", _number_complaint(F.col("record"), header, numbers))
+        position, complaint = complaints.toDF("position", "complaint").dropna().first()
+        raise MalformedFileError(f"In record {position} of {path}, {complaint}")
+
+
+def _column_names(header: Sequence[str], declared: Sequence[str], added: str | None) -> list[str]:
+    """Make header fields usable as names. Declared ones choose first, then the others in turn."""
+    names, taken = {}, {added and added.lower()}
+    for place in sorted(range(len(header)), key=lambda place: header[place] not in declared):
+        name = header[place] or f"_c{place}"
+        while name.lower() in taken:
             name = f"{name}_{place}"
-        names[name.lower()] = name
-    return list(names.values())
-
-
-def _with_position(rows: DataFrame) -> DataFrame:
-    """Turn origin tags into consecutive positions, sorting only the list of splits."""
-    earlier = Window.orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    splits = rows.groupBy(*SPLIT).agg(F.count("*").alias("size"), F.min("_counter").alias("first"))
-    shift = F.zeroifnull(F.sum("size").over(earlier)) - F.col("first")
-    shifts = storage.materialize(splits.select(*SPLIT, shift.alias("_shift")))
-    return rows.join(shifts, SPLIT).withColumn("_position", F.col("_counter") + F.col("_shift"))
+        names[place] = name
+        taken.add(name.lower())
+    return [names[place] for place in range(len(header))]

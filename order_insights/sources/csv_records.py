@@ -1,41 +1,73 @@
-"""Reassemble CSV records that span lines, without reading a whole file in one task.
+"""Number the records of CSV files, and reassemble those that span lines, without copying the files.
 
 Spark's ``multiLine`` option makes a file unsplittable, because a task that starts in the middle
-cannot know whether it is inside quotes. Here each split numbers its records for both cases. The
-quote counts of the earlier splits then tell which case is true.
+cannot know whether it is inside quotes. Here each split counts its records for both cases. The
+quote counts of the earlier splits then tell which case is true. Only one row per split is
+collected, and only the lines of records that span lines are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from order_insights.errors import MalformedFileError
 from order_insights.functions.csv_syntax import QUOTE, is_well_quoted, toggles_quoting
 from order_insights.sources.storage import materialize
 
-SPLIT = ["_file", "_split"]
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+# So many low bits of ``monotonically_increasing_id`` count the rows of a partition.
+_COUNTER_BITS = 33
 
 
-def with_origin(rows: DataFrame) -> DataFrame:
-    """Tag freshly scanned rows with their file, their split and a counter that runs through it.
+class Records(NamedTuple):
+    """Each ``record`` with its ``position``, which is null for a header, and how many have one."""
 
-    Another scan may cut the splits differently, so store the rows before comparing their tags.
-    """
-    return rows.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_split": F.col("_metadata.file_block_start"),
-            "_counter": F.monotonically_increasing_id(),
-        }
-    )
+    rows: DataFrame
+    count: int
+
+
+class _Split(NamedTuple):
+    """A surveyed split, the records that begin in it, and whether it starts inside quotes."""
+
+    survey: Row
+    records: int
+    quoted: int = 0
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files at ``path`` as ``value``, each still with the CR of a CRLF."""
+    # Left unset, this follows the number of executors, and two scans could be split differently.
+    if spark.conf.get(_FEWEST_SPLITS, None) is None:
+        spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
     return spark.read.text(path, lineSep="\n")
 
 
+def with_origin(lines: DataFrame) -> DataFrame:
+    """Tag freshly scanned lines with their file, their split and a counter that runs through it."""
+    return lines.selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS start",
+        "xxhash64(file, start, _metadata.file_block_length) AS split",
+        f"monotonically_increasing_id() % {2**_COUNTER_BITS} AS counter",
+    )
+
+
+def survey_splits(tagged: DataFrame, **measures: Column) -> list[Row]:
+    """Per split, in the order of the text: the range of its counter, and ``measures``."""
+    figures = {"first": F.min("counter"), "last": F.max("counter"), **measures}
+    splits = tagged.groupBy("file", "start", "split")
+    return sorted(splits.agg(*(figure.alias(name) for name, figure in figures.items())).collect())
+
+
 def has_content(line: Column) -> Column:
     """False for a line of nothing but white space, which is no record."""
     return line.rlike(r"[^\x00-\x20]")
@@ -46,79 +78,104 @@ def without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Join lines into records: ``_file``, ``_counter`` (0 for the header) and ``record``."""
-    numbered = _number_records(lines)
-    _require_sound_quoting(numbered)
-    in_pieces = F.col("starts_quoted") | F.col("ends_quoted")
-    whole = numbered.where(~in_pieces & has_content(F.col("value")))
-    pieces = F.sort_array(F.collect_list(F.struct("_split", "_counter", "value")))
-    joined = (
+def number_lines(tagged: DataFrame, survey: Sequence[Row]) -> Records:
+    """The records of surveyed lines that are each a whole record."""
+    placed, count = _placed(tagged, [_Split(each, each.last - each.first + 1) for each in survey])
+    position = _position(F.col("counter") - F.col("first") + 1)
+    return Records(placed.select(without_line_end(F.col("value")).alias("record"), position), count)
+
+
+def assemble_records(lines: DataFrame) -> Records:
+    """The records of lines among which quoted fields may hold line breaks."""
+    counted = _with_running_counts(with_origin(lines))
+    placed, count = _placed(counted, list(_follow_quoting(counted)))
+    quoted = F.col("quoted")
+    begun = F.when(quoted == 1, F.col("if_inside")).otherwise(F.col("if_outside"))
+    numbered = placed.select("*", _position(begun))
+    in_pieces = (quoted != F.col("toggled")) | (F.col("toggles") == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("start", "counter", "value")))
+    joined = materialize(
         numbered.where(in_pieces)
-        .groupBy("_file", "record_no")
+        .groupBy("file", "position")
         .agg(F.array_join(pieces["value"], "\n").alias("value"))
+        .drop("file")
     )
-    return joined.unionByName(whole.select(*joined.columns)).select(
-        "_file",
-        F.col("record_no").alias("_counter"),
-        without_line_end(F.col("value")).alias("record"),
-    )
-
-
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line its record's number in the file, and tell if it starts or ends in quotes."""
-    line, toggles = F.col("value"), F.col("toggles")
-    so_far = Window.partitionBy(*SPLIT).orderBy("_counter").rowsBetween(
-        Window.unboundedPreceding, 0
+    records = joined.union(numbered.where(~in_pieces & F.col("filled")).select(*joined.columns))
+    record = without_line_end(F.col("value")).alias("record")
+    return Records(records.select(record, "position"), count)
+
+
+def _placed(tagged: DataFrame, splits: Sequence[_Split]) -> tuple[DataFrame, int]:
+    """Tell each line how many records come before its split, and count all but the headers."""
+    places, total = [], 0
+    for _, of_file in groupby(splits, lambda split: split.survey.file):
+        in_file = 0
+        for survey, records, quoted in of_file:
+            places.append((survey.split, survey.first, survey.last, quoted, total, in_file))
+            in_file += records
+        total += max(in_file - 1, 0)
+    names = ("split", "first", "last", "quoted", "in_earlier_files", "in_earlier_splits")
+    known = tagged.sparkSession.createDataFrame(pa.table(list(map(list, zip(*places))), names))
+    as_surveyed = F.assert_true(
+        F.col("counter").between(F.col("first"), F.col("last")),
+        "The CSV input, or the way it is split, changed after it was opened",
     )
+    return tagged.join(F.broadcast(known), "split", "left").where(as_surveyed.isNull()), total
 
-    def records_begun(split_state: int) -> Column:
-        return F.count_if((F.col("toggled") == split_state) & has_content(line)).over(so_far)
 
-    counted = materialize(
-        with_origin(lines)
-        .withColumn("toggles", toggles_quoting(line))
-        .withColumn("toggled", (F.sum(toggles).over(so_far) - toggles) % 2)
-        .withColumns({"if_outside": records_begun(0), "if_inside": records_begun(1)})
-    )
+def _position(begun_in_split: Column) -> Column:
+    in_file = F.col("in_earlier_splits") + begun_in_split
+    return F.when(in_file > 1, F.col("in_earlier_files") + in_file - 2).alias("position")
 
-    in_file = Window.partitionBy("_file")
-    earlier = in_file.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    begun = F.when(F.col("split_state") == 1, F.col("if_inside")).otherwise(F.col("if_outside"))
-    splits = (
-        counted.groupBy(*SPLIT)
-        .agg(
-            F.sum(toggles).alias("toggles"),
-            F.max("if_outside").alias("if_outside"),
-            F.max("if_inside").alias("if_inside"),
-        )
-        .withColumn("split_state", F.zeroifnull(F.sum(toggles).over(earlier)) % 2)
-        .select(
-            *SPLIT,
-            "split_state",
-            F.zeroifnull(F.sum(begun).over(earlier)).alias("records_before"),
-            (F.sum(toggles).over(in_file) % 2 == 1).alias("never_closed"),
-        )
-    )
 
-    state = F.col("split_state") + F.col("toggled")
-    return counted.join(materialize(splits), SPLIT).withColumns(
-        {
-            "record_no": F.col("records_before") + begun - 1,
-            "starts_quoted": state % 2 == 1,
-            "ends_quoted": (state + toggles) % 2 == 1,
-        }
-    )
+def _with_running_counts(tagged: DataFrame) -> DataFrame:
+    """Add the parity of a split's earlier quotes, and its records so far in either case.
 
+    A window function would shuffle and sort lines that are in order already.
+    """
 
-def _require_sound_quoting(numbered: DataFrame) -> None:
-    """Check line by line, before a stray quote can gather the rest of a file into one record."""
-    closed = F.concat(
-        F.when(F.col("starts_quoted"), QUOTE).otherwise(""),
-        F.col("value"),
-        F.when(F.col("ends_quoted"), QUOTE).otherwise("\n"),
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, parity, begun = None, 0, [0, 0]
+        for batch in filter(len, batches):
+            cuts = [0, *np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1, len(batch)]
+            for start, end in zip(cuts, cuts[1:]):
+                lines = batch.slice(start, end - start)
+                if lines["split"][0].as_py() != split:
+                    split, parity, begun = lines["split"][0].as_py(), 0, [0, 0]
+                toggles, filled = (np.asarray(lines[name]) for name in ("toggles", "filled"))
+                toggled = (parity + np.cumsum(toggles, dtype=np.int64) - toggles) % 2
+                parity = toggled[-1] + toggles[-1]
+                lines = lines.append_column("toggled", pa.array(toggled))
+                for quoted, name in enumerate(("if_outside", "if_inside")):
+                    so_far = begun[quoted] + np.cumsum(filled & (toggled == quoted))
+                    begun[quoted], lines = so_far[-1], lines.append_column(name, pa.array(so_far))
+                yield lines
+
+    line = F.col("value")
+    marked = tagged.withColumns({"toggles": toggles_quoting(line), "filled": has_content(line)})
+    added = StructType.fromDDL("toggled long, if_outside long, if_inside long")
+    return marked.mapInArrow(count, StructType([*marked.schema, *added]))
+
+
+def _follow_quoting(counted: DataFrame) -> Iterator[_Split]:
+    """Settle each split's case, and stop before a stray quote can make a file into one record."""
+
+    def is_sound(quoted: int) -> Column:
+        state = F.col("toggled") + quoted
+        opening = F.when(state % 2 == 1, QUOTE).otherwise("")
+        closing = F.when((state + F.col("toggles")) % 2 == 1, QUOTE).otherwise("\n")
+        return F.bool_and(is_well_quoted(F.concat(opening, F.col("value"), closing)))
+
+    survey = survey_splits(
+        counted,
+        toggles=F.sum("toggles"),
+        records=F.array(F.max("if_outside"), F.max("if_inside")),
+        is_sound=F.array(is_sound(0), is_sound(1)),
     )
-    broken = numbered.where(F.col("never_closed") | ~is_well_quoted(closed))
-    file = broken.agg(F.min("_file")).first()[0]
-    if file is not None:
-        raise MalformedFileError(f"Broken quoting in {file}")
+    for file, splits in groupby(survey, lambda split: split.file):
+        quoted, sound = 0, True
+        for split in splits:
+            yield _Split(split, split.records[quoted], quoted)
+            quoted, sound = (quoted + split.toggles) % 2, sound and split.is_sound[quoted]
+        if quoted or not sound:
+            raise MalformedFileError(f"Broken quoting in {file}")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from fnmatch import fnmatchcase
 from functools import wraps
@@ -55,6 +55,18 @@ def entries(spark: SparkSession, folder: Path) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_bytes(spark: SparkSession, path: Path, count: int) -> bytes:
+    """How the file at ``path`` starts, or one of the data files below it."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            with closing(file_system.open(file)) as content:
+                return bytes(content.readNBytes(count))
+    return b""
+
+
 def rename(spark: SparkSession, path: Path, new_path: Path) -> None:
     """Give a file or folder a name that is not yet taken."""
     file_system, location = _locate(spark, path)

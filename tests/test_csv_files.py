@@ -15,7 +15,7 @@ from order_insights.schemas import ITEMS, ORDERS
 from order_insights.sources.csv_exports import load_order_tables
 from order_insights.sources.csv_files import read_csv, read_csv_text, read_saved_csv, write_csv
 from order_insights.sources.csv_records import read_lines
-from tests.support import configured, frame, tuples
+from tests.support import configured, executed_plan, frame, tuples
 
 ORDER = "o1,c1,delivered,2024-01-01 10:00:00,2024-01-01 11:00:00,,a confirmar,2024-01-10 00:00:00"
 
@@ -139,9 +139,31 @@ def test_types_are_inferred_from_all_values(spark, file):
 
 
 def test_a_bad_number_in_a_declared_column_is_not_silently_dropped(spark, file):
-    items = read_csv(spark, file('order_id,price\no1,"12,50"\n'), ITEMS)
-    with pytest.raises(PySparkException, match="price in .* is not float64: 12,50"):
-        items.collect()
+    for order_id in ("o1", '"o\n1"'):
+        with pytest.raises(MalformedFileError, match="record 1 of .* price is not float64: 12,50"):
+            read_csv(spark, file(f'order_id,price\no0,NA\n{order_id},"12,50"\n'), ITEMS)
+
+
+@pytest.mark.parametrize("city", ["são paulo", '"são\npaulo"'])
+def test_text_that_is_not_utf8_stops_the_load(spark, tmp_path, city):
+    (tmp_path / "table.csv").write_bytes(f"id,city\n1,{city}\n".encode("latin-1"))
+    with pytest.raises(MalformedFileError, match="table.csv is not UTF-8"):
+        read_csv_text(spark, tmp_path / "table.csv")
+
+
+@pytest.mark.parametrize(("last", "copied"), [("z", 0), ('"y\nz"', 1)])
+def test_only_records_that_span_lines_are_copied(spark, file, last, copied):
+    table = read_csv_text(spark, file("a,b\n" + "1,x\n" * 100 + f"2,{last}\n"), "position")
+    scratch = [path for path in table.inputFiles() if path.endswith(".parquet")]
+    assert sum(spark.read.parquet(path).count() for path in scratch) == copied
+    assert "Exchange hashpartitioning" not in executed_plan(table)
+
+
+def test_positions_are_refused_rather_than_wrong_if_the_splits_change(spark, file):
+    table = read_csv_text(spark, file("a\n" + "1\n" * 100), "position")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 50}):
+        with pytest.raises(PySparkException, match="changed after it was opened"):
+            table.collect()
 
 
 def test_saved_values_come_back_equal(spark, tmp_path):

@@ -19,7 +19,8 @@ from order_insights.plans import (
 )
 from order_insights.plans.sql import expand, load_sql
 from order_insights.schemas import CUSTOMERS, ITEMS, ORDERS, RAW_TABLES, SELLERS
-from tests.support import assert_matches_sql, write_data_dir
+from order_insights.sources.tables import read_table
+from tests.support import assert_matches_sql, tuples, write_data_dir
 
 ORDER = (
     "o1,c1,delivered,2024-01-01 10:00:00,2024-01-01 12:00:00,,"
@@ -86,6 +87,66 @@ def test_validation_reports_broken_rules_and_a_clean_rerun_replaces_them(export,
     assert written(failures)[1] == []
 
 
+def test_a_header_in_other_case_is_extra_and_hides_no_declared_column(export, tmp_path):
+    folder, _ = export
+    (folder / f"{SELLERS.name}.csv").write_text(
+        f"Seller_State,{','.join(SELLERS.columns)}\nVK,s1,1000,vale,TOOLONG\n"
+    )
+    assert run("validate", folder, tmp_path / "failures", tmp_path / "summary") == 0
+    assert sorted(record[2:] for record in written(tmp_path / "failures")[1]) == [
+        ["", "column_in_schema", "", "Seller_State", ""],
+        ["seller_state", "str_length(2, 2)", "0", "TOOLONG", "0"],
+    ]
+
+
+def test_an_ingested_export_feeds_the_audit_and_survives_a_refused_rerun(spark, export, tmp_path):
+    folder, add = export
+    data_dir = tmp_path / "data"
+    add(ORDERS, ORDER)
+    add(ITEMS, 'o1,1,"p\n1",s,t,"12,50",1', "o9,1.0,p,s,t,2.5,NaN")
+    (folder / f"{SELLERS.name}.csv").write_text("seller_id,note,seller_state,seller_city\ns,x,VK,v")
+    assert run("ingest", folder, data_dir) == 0
+    assert sorted(record[3:] for record in written(data_dir / "ingest_failures")[1]) == [
+        ["coerce_dtype('float64')", "", "12,50", "0"],
+        ["column_in_dataframe", "", "seller_zip_code_prefix", ""],
+        ["column_in_schema", "", "note", ""],
+    ]
+
+    add(ITEMS, '"never closed')
+    assert run("ingest", folder, data_dir) == 1
+    assert tuples(read_table(spark, data_dir, ITEMS)) == [
+        ("o1", 1, "p\n1", "s", "t", None, 1.0, 0),
+        ("o9", 1, "p", "s", "t", 2.5, None, 1),
+    ]
+    audit = integrity.relationship_report(spark, data_dir)
+    orphans = dict(audit.select("relacao", "orfaos").collect())
+    assert (orphans["items -> orders"], orphans["items -> sellers"]) == (1, 0)
+
+
+def test_any_file_is_profiled_and_a_rerun_replaces_the_profile(spark, tmp_path, caplog):
+    report = tmp_path / "report"
+    (tmp_path / "own.csv").write_text(
+        "n.kg,value,time,none\n1,a,2024-01-01 00:00:00\n1.0,a,2024-01-02 00:00:00\n4,a,\n"
+    )
+    assert run("profile", tmp_path / "own.csv", report) == 0
+    assert tuples(spark.read.parquet(str(report / "columns"))) == [
+        ("own", "n.kg", "numeric", 3, 0, 2, 2, 1.0, 2.0, 4.0, False, False, False),
+        ("own", "none", "empty", 3, 3, 0, 0, None, None, None, False, False, True),
+        ("own", "time", "datetime", 3, 1, 2, 1, None, None, None, False, False, True),
+        ("own", "value", "categorical", 3, 0, 1, 3, None, None, None, True, False, False),
+    ]
+    sections = "columns findings histograms missing_patterns overview text_lengths top_values"
+    assert sorted(path.name for path in report.iterdir() if pq.read_table(path)) == sections.split()
+
+    spark.range(2).selectExpr("map('k', id) AS tags").write.parquet(str(tmp_path / "unnamed"))
+    assert run("profile", tmp_path / "unnamed", report) == 0
+    assert pq.read_table(report / "columns")["column_name"].to_pylist() == ["tags"]
+
+    (tmp_path / "broken.parquet").write_text("made up, and not Parquet")
+    assert run("profile", tmp_path / "broken.parquet", report) == 1
+    assert "not a readable Parquet table" in caplog.text
+
+
 def test_validation_stops_on_a_missing_file(export, tmp_path, caplog):
     outputs = tmp_path / "failures", tmp_path / "summary"
     assert run("validate", export[0], *outputs, "--file", ORDERS.name, "absent.csv") == 1
@@ -108,6 +169,13 @@ def test_the_dataset_is_built_and_survives_a_refused_rerun(export, tmp_path, cap
     expected = [ORDER.split(",") + features, ["o2", "", "canceled", *[""] * 5, "0", *[""] * 9]]
     assert sorted(written(output)[1]) == expected
 
+    sound = inputs[1].read_bytes()
+    for record, message in [(b'o1,3,p,s,t,"12,50",1', "12,50"), (b"o1,3,p\xe3o", "not UTF-8")]:
+        inputs[1].write_bytes(sound + record)
+        assert run("build-dataset", *inputs, output) == 1
+        assert message in caplog.text and sorted(written(output)[1]) == expected
+    inputs[1].write_bytes(sound)
+
     add(CUSTOMERS, "c9", "c9")
     assert run("build-dataset", *inputs, output) == 1
     assert "customer_id must be unique" in caplog.text

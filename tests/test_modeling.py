@@ -3,7 +3,7 @@
 import logging
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from order_insights import jobs
-from order_insights.errors import LeakageError
+from order_insights.errors import ConvergenceError, DataError, LeakageError
 from order_insights.modeling import alerts
-from order_insights.modeling.evaluation import quality
-from order_insights.modeling.model import FACTORS, fit_model
+from order_insights.modeling.evaluation import drift, quality
+from order_insights.modeling.model import FACTORS, TERMS, Coefficient, LateRiskModel, fit_model
 from order_insights.plans import prediction
 from order_insights.plans.sql import expand
 from tests.support import configured, duck, frame, tuples, write_data_dir
@@ -98,6 +98,10 @@ def test_training_reports_quality_beside_the_baseline(spark, trained, caplog):
         "order_delivered_customer_date",
         "order_status",
         "review_score",
+        "label_known_at",
+        "delivered_at",
+        "delivery_date",
+        "situacao",
     ],
 )
 def test_features_from_after_the_approval_are_refused(spark, tmp_path, leak):
@@ -105,6 +109,55 @@ def test_features_from_after_the_approval_are_refused(spark, tmp_path, leak):
     with pytest.raises(LeakageError, match=leak):
         jobs.publish_features(orders, tmp_path / "features", ["promised_days", leak])
     assert not (tmp_path / "features").exists()
+    orders.write.parquet(str(tmp_path / "features"))
+    with pytest.raises(LeakageError, match=leak):
+        jobs.train(spark, *(tmp_path / name for name in ("features", "labels", "model")))
+
+
+def test_a_caller_can_vouch_for_a_feature_but_not_for_a_known_leak(spark, tmp_path):
+    orders = frame(spark, "order_id string, distance_km double, label_known_at string", [])
+    jobs.publish_features(orders, tmp_path, ["distance_km"], also_safe=["distance_km"])
+    with pytest.raises(LeakageError):
+        jobs.publish_features(orders, tmp_path, ["label_known_at"], also_safe=["label_known_at"])
+
+
+def test_a_model_file_names_terms_and_is_never_run_as_sql(spark, trained, tmp_path):
+    assert set(pq.read_table(trained[0] / "model")["term"].to_pylist()) == set(TERMS)
+    LateRiskModel(0.0, [Coefficient("order_size", "1 + 1", None, 0.0, 1.0)]).save(spark, tmp_path)
+    with pytest.raises(DataError, match="unknown term"):
+        LateRiskModel.load(spark, tmp_path)
+
+
+def test_every_state_and_long_promises_get_an_effect_and_the_fit_converges_or_raises(spark):
+    rows = [
+        (int(order < late + 20 * (state % 2)), days, 3, "S" * state, 1, 1, 5.0, 1.0)
+        for state in range(150)
+        for days, late in [(50.0, 15), (90.0, 5)]
+        for order in range(40)
+    ]
+    history = frame(spark, MODEL_ROW, rows)
+    model = fit_model(history)
+    effects = {c.level: c.weight for c in model.coefficients if c.factor == "customer_state"}
+    assert [effects["S" * state] > 0 for state in range(150)] == [False, True] * 75
+    by_promise = model.score(history).groupBy("promised_days").avg("is_late", "late_probability")
+    for _, observed, predicted in by_promise.collect():
+        assert predicted == pytest.approx(observed, abs=1e-3)
+    with pytest.raises(ConvergenceError):
+        fit_model(history, max_iterations=2)
+
+
+def test_a_shift_between_long_promises_is_drift(spark):
+    rows = [
+        (0, days, 3, "VK", 1, 1, price, 1.0, datetime(2024, month, 1))
+        for days, price, month in [(50.0, 1e7, 1), (90.0, 1e9, 8)] * 10
+    ]
+    found = drift(frame(spark, f"{MODEL_ROW}, order_approved_at timestamp_ntz", rows))
+    # Two bins of 10.5 and 0.5 orders change places.
+    swapped = pytest.approx(2 * 10 / 11 * math.log(21))
+    assert tuples(found.where("stability_index > 1e-12")) == [
+        ("promised_days", 10, 10, swapped),
+        ("total_price", 10, 10, swapped),
+    ]
 
 
 @pytest.mark.parametrize("labels", [[], [0, 0], [1], [0, 1]])

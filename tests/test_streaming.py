@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from order_insights.plans import live
+from order_insights.modeling.evaluation import quality
+from order_insights.modeling.model import LateRiskModel
+from order_insights.plans import live, prediction
 from order_insights.plans.sql import expand, load_sql
 from order_insights.sources.keyed_table import read_keyed_table
 from order_insights.sources.tables import UPDATE_FEED
 from order_insights.streaming import orders
 from order_insights.streaming.runner import parquet_stream
-from tests.support import TABLE_NAMES, assert_matches_sql, configured
+from tests.support import TABLE_NAMES, assert_matches_sql, assert_same_rows, configured
 
 STREAMS = [
     live.stream_latest_order_state,
@@ -71,6 +73,22 @@ def test_the_table_is_right_after_every_arrival_and_every_stop(
     assert_matches_sql(stream(spark, data_dir, output_dir), load_sql(stream.__name__), odd)
 
 
+def test_streamed_risk_is_the_saved_models_batch_score_however_rows_arrive(spark, odd, tmp_path):
+    for _ in arrivals(odd, tmp_path / "data", "order_updates", 2):
+        streamed = prediction.stream_order_risk(spark, tmp_path / "data", tmp_path / "out")
+    model = LateRiskModel.load(spark, tmp_path / "out/feed_model")
+    expected = model.score(live.stream_approval_features(spark, odd)).select(streamed.columns)
+    assert streamed.select("late_probability").distinct().count() > 5
+    assert_same_rows(streamed.collect(), expected.collect())
+
+
+def test_streamed_risk_foretells_the_late_deliveries_of_the_feed(spark, sample, empty):
+    labels = live.stream_latest_order_state(spark, sample).select("order_id", "is_late").dropna()
+    scored = prediction.stream_order_risk(spark, sample).join(labels, "order_id")
+    assert quality(scored).first().roc_auc > 0.6
+    assert prediction.stream_order_risk(spark, empty).isEmpty()
+
+
 def test_a_backlog_is_worked_off_in_batches_and_each_failure_is_kept_once(spark, odd, tmp_path):
     list(arrivals(odd, tmp_path / "data", "order_updates", 4))
     feed = parquet_stream(
