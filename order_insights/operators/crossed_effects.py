@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from order_insights.errors import ConvergenceError
 from order_insights.operators.joins import lookup
-from order_insights.sources.storage import materialize
+from order_insights.sources.storage import materialize, releases_scratch
 
 MAX_STEPS = 200
 
@@ -24,6 +24,7 @@ MAX_STEPS = 200
 SMALLEST_LEVEL = 1e-6
 
 
+@releases_scratch
 def adjusted_levels(
     rows: DataFrame, group: str, control: str, outcome: str, penalty: float, tolerance: float = 5e-4
 ) -> DataFrame:

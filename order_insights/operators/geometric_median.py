@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from order_insights.errors import ConvergenceError
 from order_insights.operators.joins import lookup
 from order_insights.operators.shaping import union_all
-from order_insights.sources.storage import materialize
+from order_insights.sources.storage import materialize, releases_scratch
 
 MAX_PASSES = 100
 
@@ -28,13 +28,14 @@ SMOOTHING = 2.0
 _GROUP = ("key", "origin_x", "origin_y")
 
 
+@releases_scratch
 def geometric_medians(
     points: DataFrame, key: str, x: str, y: str, tolerance: float = 9e-4
 ) -> DataFrame:
     """Per non-null ``key``: ``n_points``, a centre ``x``, ``y``, and its ``mean_distance``.
 
     That distance is at most ``1 + tolerance`` times the smallest possible one. Coordinates must be
-    finite.
+    finite. Whenever half of the points belong to finished groups, later passes go on without them.
     """
     weighted = materialize(
         points.groupBy(F.col(key).alias("key"), F.col(x).alias("px"), F.col(y).alias("py")).agg(
@@ -43,15 +44,20 @@ def geometric_medians(
     )
     trials = _first_trials(weighted, tolerance)
     proven = F.col("distance") <= F.col("bound") * (1 + tolerance)
-    finished = []
+    finished, scanned = [], 0
     for _ in range(MAX_PASSES):
         best = materialize(_best_candidates(weighted, trials))
         finished.append(best.where(proven))
-        if best.where(~proven).isEmpty():
+        size = F.col("n_points")
+        measured, remaining = best.agg(F.sum(size), F.sum(F.when(~proven, size))).first()
+        if not remaining:
             centre = [F.col("origin_x") + F.col("x"), F.col("origin_y") + F.col("y")]
             centres = union_all(finished).select("key", "n_points", *centre, "distance")
             return centres.toDF(key, "n_points", x, y, "mean_distance")
         trials = _next_trials(best.where(~proven), tolerance)
+        scanned = scanned or measured
+        if remaining <= scanned / 2:
+            weighted, scanned = materialize(lookup(weighted, trials, "key", "left_semi")), remaining
     raise ConvergenceError(f"Some geometric medians are not proven after {MAX_PASSES} passes")
 
 

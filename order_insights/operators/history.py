@@ -20,7 +20,7 @@ from order_insights.operators.ordering import running_totals
 from order_insights.operators.orders import parse_order_times, with_customer
 from order_insights.operators.rollups import order_sellers
 from order_insights.operators.shaping import stacked
-from order_insights.sources.storage import materialize
+from order_insights.sources.storage import materialize, releases_scratch
 
 
 def totals_before(
@@ -56,6 +56,7 @@ def totals_before(
     return totals.where(~F.col("_is_event")).select(*probes.columns, *amounts)
 
 
+@releases_scratch
 def seller_history(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per approved order and seller: the seller's other orders delivered before the approval."""
     sales = materialize(
@@ -78,6 +79,7 @@ def seller_history(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def state_load(orders: DataFrame, customers: DataFrame, days: int = 7) -> DataFrame:
     """Per approved order: approvals and deliveries in its customer's state in the days before."""
     lookback = timedelta(days=days)

@@ -40,8 +40,11 @@ def label_shares(history: DataFrame) -> DataFrame:
 
 
 def promise_statistics(history: DataFrame) -> DataFrame:
-    """One row that describes the promised days and counts the promises of zero days or less."""
-    days = materialize(history.select("promised_days"))
+    """One row that describes the promised days and counts the promises of zero days or less.
+
+    ``history`` is read twice, so it should be stored.
+    """
+    days = history.select("promised_days")
     figures = {
         "pedidos": F.zeroifnull(F.sum("n_values")),
         **{f"{name}_days": F.max(f"{name}_value") for name in ("mean", "std", "min")},
@@ -62,11 +65,12 @@ def by_promise_band(history: DataFrame) -> DataFrame:
 
 
 def size_medians(history: DataFrame) -> DataFrame:
-    """Are late orders larger? The exact median of each item measure per label."""
-    # Float sums can differ in the last bit when recomputed, and they are read twice below.
-    sizes = materialize(history.select("is_late", *ITEM_MEASURES))
+    """Are late orders larger? The exact median of each item measure per label.
+
+    ``history`` must be stored: it is read twice, and recomputed sums can differ in the last bit.
+    """
     measures = [(name, F.col(name).cast("double")) for name in ITEM_MEASURES]
-    values = sizes.select("is_late", stacked(["measure", "value"], measures))
+    values = history.select("is_late", stacked(["measure", "value"], measures))
     medians = describe(values, ["is_late", "measure"], {"median": 0.5})
     return medians.groupBy(lateness_label(F.col("is_late")).alias("situacao")).agg(
         *(
@@ -89,6 +93,28 @@ def by_state(history: DataFrame, min_orders: int = MIN_STATE_ORDERS) -> DataFram
     return late_rates(history, "customer_state").where(F.col("pedidos") >= min_orders)
 
 
+def by_every_dimension(history: DataFrame) -> DataFrame:
+    """The overall rate and those by band, sellers, state and month, in one pass.
+
+    Each row names its ``dimension`` and has a value in that column alone.
+    """
+    dimensions = {
+        "overall": F.lit("all"),
+        "promise_band": promise_band_number(F.col("promised_days")),
+        "seller_group": seller_group(F.col("seller_count")),
+        "customer_state": F.col("customer_state"),
+        "purchase_month": F.col("purchase_month"),
+    }
+    grouped = history.withColumns(dimensions).groupingSets([[d] for d in dimensions], *dimensions)
+    pedidos = F.count("*")
+    rates = grouped.agg(
+        pedidos.alias("pedidos"), percent(F.sum("is_late"), pedidos).alias("taxa_atraso")
+    )
+    dimension = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in dimensions))
+    steady = F.col("customer_state").isNull() | (F.col("pedidos") >= MIN_STATE_ORDERS)
+    return rates.withColumn("dimension", dimension).where(dimension.isNotNull() & steady)
+
+
 def promise_needed(history: DataFrame, key: str) -> DataFrame:
     """Are the promises too short? Per group, the days promised beside the days taken."""
     taken = days_between(F.col(APPROVED), F.col(DELIVERED)).alias("taken")

@@ -7,7 +7,13 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_insights.functions.delivery import APPROVED, DELIVERED, HANDED_OVER, lateness_label
+from order_insights.functions.delivery import (
+    APPROVED,
+    DELIVERED,
+    HANDED_OVER,
+    lateness_label,
+    promise_band_label,
+)
 from order_insights.functions.display import group_count_label, two_decimals
 from order_insights.functions.times import days_between, parse_time
 from order_insights.operators import risk_study
@@ -39,7 +45,7 @@ from order_insights.schemas import (
 )
 from order_insights.session import in_parallel
 from order_insights.sources.csv_files import write_csv
-from order_insights.sources.storage import Path, child, materialize, output_folder
+from order_insights.sources.storage import Path, child, materialize, output_folder, releases_scratch
 from order_insights.sources.tables import read_order_tables, read_table
 
 logger = logging.getLogger(__name__)
@@ -48,6 +54,7 @@ logger = logging.getLogger(__name__)
 EFFECT_PENALTY = 20.0
 
 
+@releases_scratch
 def delivery_risk_report(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
@@ -68,40 +75,36 @@ def delivery_risk_report(
         )
     )
 
+    rates = materialize(risk_study.by_every_dimension(analysis))
+    band_label = promise_band_label(F.col("promise_band"))
+
+    def rates_by(dimension: str, *shown: Column | str) -> DataFrame:
+        own = rates.where(F.col("dimension") == dimension)
+        return own.select(*(shown or [dimension]), "pedidos", "taxa_atraso")
+
+    band = F.col("promise_band").alias("band_no"), band_label.alias("promised_days_group")
+    seller_label = group_count_label(F.col("seller_group"), F.col("pedidos"))
     questions = {
-        "promised_days": (risk_study.promise_statistics, ["pedidos"]),
-        "size_medians": (risk_study.size_medians, ["situacao"]),
-        "labels": (risk_study.label_shares, ["is_late"]),
-        "promise_band": (risk_study.by_promise_band, ["band_no"]),
-        "seller_group": (risk_study.by_seller_group, ["seller_group"]),
-        "customer_state": (risk_study.by_state, _riskiest_state_first()),
-        "purchase_month": (risk_study.by_month, ["purchase_month"]),
+        "promised_days": lambda: risk_study.promise_statistics(analysis),
+        "size_medians": lambda: risk_study.size_medians(analysis),
+        "labels": lambda: risk_study.label_shares(analysis),
+        "promise_band": lambda: rates_by("promise_band", *band),
+        "seller_group": lambda: rates_by("seller_group").withColumn("grupo_label", seller_label),
+        "customer_state": lambda: rates_by("customer_state"),
+        "purchase_month": lambda: rates_by("purchase_month"),
     }
 
-    def answer(name: str) -> DataFrame:
-        question, order = questions[name]
-        table = question(analysis)
-        write_csv(_as_shown(table.orderBy(*order)), child(folder, name), create_parent=True)
-        return table
-
-    answers = dict(zip(questions, in_parallel(answer, questions)))
-    answers["overall"] = late_rates(analysis.withColumn("overall", F.lit("all")), "overall")
-    groups = {
-        "overall": "overall",
-        "promise_band": "promised_days_group",
-        "seller_group": "seller_group",
-        "customer_state": "customer_state",
-        "purchase_month": "purchase_month",
-    }
-    return union_all(
-        answers[dimension].select(
-            F.lit(dimension).alias("dimension"),
-            F.col(group).cast("string").alias("group_value"),
-            "pedidos",
-            "taxa_atraso",
-        )
-        for dimension, group in groups.items()
-    )
+    def answer(name: str) -> None:
+        table = questions[name]()
+        order = _riskiest_state_first() if name == "customer_state" else table.columns[:1]
+        # An answer has a few rows, and sorting them in one task spares the sampling pass.
+        shown = _as_shown(table.repartition(1).sortWithinPartitions(*order))
+        write_csv(shown, child(folder, name), create_parent=True)
+
+    in_parallel(answer, questions)
+    month = F.col("purchase_month").cast("string")
+    group = F.coalesce("overall", "seller_group", "customer_state", month, band_label)
+    return rates.select("dimension", group.alias("group_value"), "pedidos", "taxa_atraso")
 
 
 def label_distribution(spark: SparkSession, data_dir: Path) -> DataFrame:
@@ -109,9 +112,11 @@ def label_distribution(spark: SparkSession, data_dir: Path) -> DataFrame:
     return risk_study.label_shares(_history(spark, data_dir))
 
 
+@releases_scratch
 def promised_days_describe(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Describe the promised lead time, with exact quartiles."""
-    return risk_study.promise_statistics(_history(spark, data_dir))
+    days = materialize(_history(spark, data_dir).select("promised_days"))
+    return risk_study.promise_statistics(days)
 
 
 def nonpositive_promise_count(spark: SparkSession, data_dir: Path) -> DataFrame:
@@ -145,9 +150,11 @@ def promise_band_chart(spark: SparkSession, data_dir: Path) -> DataFrame:
     return _as_shown(bands.select("band_no", label.alias("grupo_label"), "taxa_atraso"))
 
 
+@releases_scratch
 def complexity_medians(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Compare the exact median size and value of late and on-time orders."""
-    return risk_study.size_medians(_history_with_items(spark, data_dir))
+    sizes = materialize(_history_with_items(spark, data_dir).select("is_late", *ITEM_MEASURES))
+    return risk_study.size_medians(sizes)
 
 
 def approx_complexity_medians(spark: SparkSession, data_dir: Path) -> DataFrame:
@@ -186,6 +193,7 @@ def state_risk_intervals(spark: SparkSession, data_dir: Path) -> DataFrame:
     return with_confidence_interval(rates)
 
 
+@releases_scratch
 def promise_needed_by_state(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Set each state's usual promise beside the one that 95% of its deliveries would have kept."""
     return risk_study.promise_needed(_history_with_state(spark, data_dir), "customer_state")

@@ -16,7 +16,7 @@ from order_insights.operators.shaping import union_all
 from order_insights.rules import TableSchema
 from order_insights.session import in_parallel
 from order_insights.sources.csv_files import write_csv
-from order_insights.sources.storage import Path, child, materialize, output_folder
+from order_insights.sources.storage import Path, child, materialize, output_folder, releases_scratch
 from order_insights.sources.tables import read_as_stored, read_tables
 
 
@@ -78,6 +78,7 @@ def validate_all_tables(spark: SparkSession, data_dir: Path) -> DataFrame:
     return _failures(spark, data_dir)
 
 
+@releases_scratch
 def validation_failure_report(
     spark: SparkSession, data_dir: Path, output_dir: Path | None = None
 ) -> DataFrame:
@@ -97,6 +98,7 @@ def top_validation_errors(spark: SparkSession, data_dir: Path) -> DataFrame:
     return validation.commonest_errors(validate_all_tables(spark, data_dir))
 
 
+@releases_scratch
 def validation_scorecard(spark: SparkSession, data_dir: Path) -> DataFrame:
     """Show which tables pass, and how many of their cells and of their rows are at fault."""
     return validation.scorecard(read_tables(spark, data_dir), validate_all_tables(spark, data_dir))
