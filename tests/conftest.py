@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from order_insights.session import build_session
+from order_insights.sources import storage
 from tests.marketplace import odd_marketplace
-from tests.support import sample_dir, write_data_dir
+from tests.support import assert_scalable, sample_dir, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def checked_scratch_tables():
+    """Hold every step that any test materializes to the same rules as the final plans."""
+    store = storage._stored_copy
+
+    def check_and_store(spark, rows, folder):
+        assert_scalable(rows)
+        return store(spark, rows, folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "_stored_copy", check_and_store)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample():
     return sample_dir("sf0.01")

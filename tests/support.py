@@ -20,6 +20,9 @@ from order_insights.sources.tables import CSV_DROPS, UPDATE_FEED, exported_struc
 
 TABLE_NAMES = [*(schema.name for schema in RAW_TABLES), "order_updates", "csv_drops"]
 
+# Physical operators that run Python per row or pair every row with every other.
+_FORBIDDEN_OPERATORS = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
 # Text columns that may hold a float, which Spark and DuckDB spell differently.
 _SPELLED_NUMBERS = {"failure_case", "min_value", "max_value"}
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -93,6 +96,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         )
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The physical plan of ``rows`` has none of the forbidden operators."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in _FORBIDDEN_OPERATORS if operator in plan], plan
+
+
 def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -> None:
     """Both hold the same rows in any order; floats may differ by rounding."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

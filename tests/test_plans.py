@@ -5,20 +5,16 @@ import pytest
 from order_insights.cli import available_plans
 from order_insights.plans.sql import has_sql, load_sql
 from order_insights.session import in_parallel
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable
 
 PLANS = available_plans()
 
-# Physical operators that run Python per row or pair every row with every other.
-FORBIDDEN_OPERATORS = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
-
 
 @pytest.mark.parametrize("name", [name for name in PLANS if has_sql(name)])
 def test_plan_returns_what_its_sql_states(spark, sample, odd, empty, name):
     def check(data_dir):
         result = PLANS[name](spark, data_dir)
         assert_matches_sql(result, load_sql(name), data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+        assert_scalable(result)
 
     in_parallel(check, (sample, odd, empty))

@@ -2,13 +2,29 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from order_insights.operators.joins import first_per_key, lookup
 from order_insights.operators.ordering import running_totals
-from order_insights.plans import csv_exchange, delivery_risk, orders, profiling, validation
-from tests.support import configured, executed_plan
+from order_insights.plans import (
+    csv_exchange,
+    delivery_risk,
+    features,
+    orders,
+    profiling,
+    validation,
+)
+from order_insights.plans.sql import load_sql
+from tests.support import (
+    TABLE_NAMES,
+    arrow_table,
+    assert_matches_sql,
+    configured,
+    executed_plan,
+    table_struct,
+)
 
 LIKE_A_LARGE_TABLE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -49,6 +65,32 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_it(spark, hot, how):
         assert largest_task_share(lookup(with_a_hot_key(spark, hot), table, "k", how)) < 0.1
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        delivery_risk.late_rate_by_category,
+        delivery_risk.late_rate_by_route,
+        features.order_product_features,
+    ],
+)
+def test_whole_plans_split_a_hot_product_and_seller(spark, sample, tmp_path, plan):
+    items = pq.read_table(f"{sample}/raw_order_items.parquet").to_pylist() * 4
+    hot = {key: items[0][key] for key in ("product_id", "seller_id")}
+    for part in range(8):
+        rows = [
+            {**item, **({} if number % 3 else hot), "row_no": number}
+            for number, item in list(enumerate(items))[part::8]
+        ]
+        own = arrow_table(table_struct("raw_order_items"), rows)
+        pq.write_to_dataset(own, tmp_path / "raw_order_items.parquet")
+    for name in set(TABLE_NAMES) - {"raw_order_items"}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample}/{name}.parquet")
+    with configured(spark, LIKE_A_LARGE_TABLE):
+        result = plan(spark, tmp_path)
+        assert "skew=true" in executed_plan(result)
+        assert_matches_sql(result, load_sql(plan.__name__), tmp_path)
+
+
 def test_a_hot_group_is_summed_by_many_tasks(spark):
     with configured(spark, LIKE_A_LARGE_TABLE):
         totals = running_totals(with_a_hot_key(spark, 7), ["k"], ["id"], {"n": F.lit(1)})
