@@ -20,6 +20,7 @@ from order_insights.llm.line_dedup import drop_repeated_lines, is_blank
 from order_insights.llm.near_duplicates import drop_near_duplicates
 from order_insights.llm.packing import pack
 from order_insights.llm.tokens import SEQUENCE_TOKENS, token_pieces, with_checksum
+from order_insights.operators.shaping import with_columns_once
 from order_insights.sources.storage import Path, materialize, release, releases_scratch
 
 
@@ -42,6 +43,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: Path) -> Dat
     Texts that were null or blank to begin with stay. ``n_chars`` follows a shortened text.
     """
     shortened = drop_repeated_lines(docs.select("doc_id", "text", whole_row(docs.drop("text"))))
+    shortened = with_columns_once(shortened, {"text": F.col("text")})
     changed = F.col("n_removed") > 0
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
