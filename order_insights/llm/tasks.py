@@ -19,7 +19,9 @@ from order_insights.llm.ragged import run_bounds
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipping = threading.Lock()
 
@@ -40,9 +42,18 @@ def ship_library(spark: SparkSession) -> None:
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """Give ``work`` the batches of each partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    """Give ``work`` the batches of each partition, of ``BATCH_BYTES`` unless the session says."""
+
+    def work_and_tidy(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Workers outlive their tasks, and Arrow would hold on to the most that any task needed.
+        pa.default_memory_pool().release_unused()
+
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    ship_library(spark)
+    return rows.mapInArrow(work_and_tidy, schema)
 
 
 def map_slices(

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 from itertools import chain
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,9 +21,13 @@ from order_insights.sources.storage import Path
 
 SEQUENCE_TOKENS = 2048
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 48 << 20
-_TEXTS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 128
+_DIVIDER = "^"
+
+# A Python worker keeps its encoder from task to task, until it is given another job's broadcasts.
+_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
 
 
 def token_pieces(
@@ -39,7 +44,8 @@ def token_pieces(
         definition = docs.sparkSession.sparkContext.broadcast(stored.read())
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, bounds = _encoder(definition.value).encode(batch["text"].fill_null(""))
+        ids, bounds = _encoder(definition).encode(batch["text"].fill_null(""))
+        pa.default_memory_pool().release_unused()
         ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
         piece_bounds, pieces = ragged.cut(bounds + np.arange(len(bounds)), max_tokens)
         piece = ragged.ranges(0, pieces)
@@ -75,16 +81,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        spaced, first, second = self._encode_each(pa.array([" a \t\r\n\v\fb ", "a", "b"])).tolist()
+        probes = [f" a \t\r\n\v\f{_DIVIDER} ", "a", _DIVIDER]
+        spaced, first, self._divider = self._encode_each(probes).tolist()
         marks_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self._by_word = marks_ends and spaced == first + second
+        self._by_word = marks_ends and spaced == first + self._divider and len(self._divider) == 1
         self._words = pa.array([], pa.string())
-        self._ids = self._encode_each(self._words)
+        self._ids = self._encode_each([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
         if not self._by_word:
-            ids = self._encode_each(texts)
+            ids = self._encode_each(texts.to_pylist())
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.values.dictionary_encode()
@@ -101,23 +108,33 @@ class Encoder:
         place[asked_as] = np.arange(len(self._words))
         new = np.flatnonzero(place[:-1] < 0)
         place[new] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(words.take(new))])
+        unknown = words.take(new).to_numpy(zero_copy_only=False)
+        starts = range(0, len(unknown), _WORDS_AT_ONCE)
+        learned = [self._encode_words(unknown[at : at + _WORDS_AT_ONCE].tolist()) for at in starts]
+        self._ids = pa.concat_arrays([self._ids, *learned])
         self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._ids.take(place[:-1])
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        lengths, ids = [], [np.zeros(0, np.uint32)]
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[start : start + _TEXTS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lengths += map(len, encoded)
-            ids.append(np.fromiter(chain.from_iterable(text.ids for text in encoded), np.uint32))
-        return ragged.to_lists(np.concatenate(ids), ragged.bounds_of(lengths))
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per Python worker, so that what it remembers outlasts a task."""
-    # A task has one core, so the tokenizer must not start threads of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Encode words as one text with dividers, which is faster, unless one holds a divider."""
+        [encoded] = self._tokenizer.encode_batch_fast(
+            [f" {_DIVIDER} ".join(["", *words, ""])], add_special_tokens=False
+        )
+        ids = np.array(encoded.ids, np.uint32)
+        dividers = np.flatnonzero(ids == self._divider[0])
+        if len(dividers) != len(words) + 1:
+            return self._encode_each(words)
+        return ragged.to_lists(np.delete(ids, dividers), dividers - np.arange(len(dividers)))
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), np.uint32)
+        return ragged.to_lists(ids, ragged.bounds_of([len(text) for text in encoded]))
+
+
+def _encoder(definition: Broadcast) -> Encoder:
+    if definition not in _encoders:
+        # A task has one core, so the tokenizer must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        _encoders[definition] = Encoder(definition.value)
+    return _encoders[definition]

@@ -17,7 +17,7 @@ from order_insights.llm.packing import pack
 from tests.llm.support import documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, frame
 
-ODD_TEXTS = ["", " \n ", "It's  ΟΔΟΣ é ́x\xa0y 12😀", "a<|endoftext|>b \0", "z" * 3000]
+ODD_TEXTS = ["", " \n ", "It's  ΟΔΟΣ é ́x\xa0y 12😀", "a<|endoftext|>b \0", "z" * 3000, "^ x^2"]
 
 
 def expected_pieces(rows, max_tokens):
