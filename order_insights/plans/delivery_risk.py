@@ -30,7 +30,6 @@ from order_insights.operators.orders import (
 )
 from order_insights.operators.rates import late_rates, with_confidence_interval
 from order_insights.operators.rollups import ITEM_MEASURES, first_listed
-from order_insights.operators.shaping import union_all
 from order_insights.operators.statistics import QUARTILES, approximate_quantile
 from order_insights.rules import TableSchema
 from order_insights.schemas import (
