@@ -1,23 +1,23 @@
 """A logistic model of lateness that sees only what is known when the payment is approved.
 
-Spark ML fits it. The result is a short table of coefficients, each with the name of its term, so it
-can be read by people, saved whole, and applied as plain column arithmetic. It accepts any row:
-missing, absurd and never-seen values all get a probability.
+The fitted model is a short table of coefficients, each with the name of its term, so it can be read
+by people, saved whole, and applied as plain column arithmetic. It accepts any row: missing, absurd
+and never-seen values all get a probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_insights.errors import ConvergenceError, DataError
+from order_insights.errors import DataError
+from order_insights.modeling.regression import Regression, level_effect
 from order_insights.operators.rollups import ITEM_MEASURES
 from order_insights.operators.shaping import constant_rows, stacked
 from order_insights.sources.storage import Path, materialize, releases_scratch, require_input
@@ -27,8 +27,7 @@ from order_insights.sources.tables import write_table
 # data, so it steadies a small training set and fades for a large one.
 PRIOR_PRECISION = 4.0
 
-# The fit ends when its loss has settled to this tolerance, and fails if that takes too long.
-TOLERANCE = 1e-6
+# A fit takes a handful of iterations, and fails if it has not converged after so many.
 MAX_ITERATIONS = 1000
 
 _SAVED = "factor string, term string, level string, mean double, weight double, baseline double"
@@ -143,10 +142,11 @@ def fit_model(history: DataFrame, max_iterations: int = MAX_ITERATIONS) -> LateR
     orders = F.col("orders")
     amounts = [(name, None, orders * F.col(name)) for name in NUMERIC_TERMS]
     amounts += [(name, F.col(name), orders) for name in CATEGORICAL_TERMS]
-    per_term = cells.select(stacked(["term", "level", "amount"], [*amounts, ("", None, orders)]))
+    amounts += [("all", None, orders), ("late", None, orders * F.col("is_late"))]
+    per_term = cells.select(stacked(["term", "level", "amount"], amounts))
     sums = per_term.groupBy("term", "level").sum("amount").collect()
     totals = {(term, level): total for term, level, total in sums}
-    n_orders = totals.get(("", None), 0)
+    n_orders, n_late = (totals.get((name, None), 0) for name in ("all", "late"))
     levels = {
         name: sorted(level for term, level in totals if term == name and level is not None)
         for name in CATEGORICAL_TERMS
@@ -160,44 +160,15 @@ def fit_model(history: DataFrame, max_iterations: int = MAX_ITERATIONS) -> LateR
     # Half an average order of each label keeps the fit defined when a label is missing, or both.
     average = [each.mean for each in unfitted[: len(NUMERIC_TERMS)]] + [None] * len(levels)
     prior = constant_rows(cells.sparkSession, cells.schema, [(y, *average, 0.5) for y in (0, 1)])
-    fit = _regress(_with_features(cells.union(prior), levels), n_orders, max_iterations)
-    weights = fit.coefficients.toArray().tolist()
+    regression = Regression("is_late", "orders", list(NUMERIC_TERMS), levels, PRIOR_PRECISION)
+    overall = math.log((n_late + 0.5) / (n_orders - n_late + 0.5))
+    intercept, *weights = regression.fit(cells.union(prior), overall, max_iterations)
     fitted = [each._replace(weight=w) for each, w in zip(unfitted, weights, strict=True)]
-    return LateRiskModel(fit.intercept + sum(each.mean * each.weight for each in fitted), fitted)
-
-
-def _with_features(cells: DataFrame, levels: Mapping[str, list[str]]) -> DataFrame:
-    """Add the sparse vector ``features``: the numeric terms, then an indicator per level."""
-    inputs = list(NUMERIC_TERMS)
-    for name in filter(levels.get, levels):
-        index, indicators = f"{name}_index", f"{name}_indicators"
-        # Null gets the last index, for which the encoder sets no indicator.
-        cells = StringIndexerModel.from_labels(levels[name], name, index, "keep").transform(cells)
-        # Without the labels in its metadata, since an indicator cannot be named by an empty one.
-        size = {"type": "nominal", "num_vals": len(levels[name]) + 1}
-        cells = cells.withMetadata(index, {"ml_attr": size})
-        cells = OneHotEncoder(inputCol=index, outputCol=indicators).fit(cells).transform(cells)
-        inputs.append(indicators)
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(cells)
-
-
-def _regress(cells: DataFrame, n_orders: float, max_iterations: int) -> LogisticRegressionModel:
-    fit = LogisticRegression(
-        labelCol="is_late",
-        weightCol="orders",
-        regParam=PRIOR_PRECISION / (n_orders + 1),
-        standardization=False,
-        tol=TOLERANCE,
-        maxIter=max_iterations,
-    ).fit(cells)
-    if fit.summary.totalIterations >= max_iterations:
-        raise ConvergenceError(f"The model has not converged after {max_iterations} iterations")
-    return fit
+    return LateRiskModel(intercept + sum(each.mean * each.weight for each in fitted), fitted)
 
 
 def _centred_effect(value: Column, coefficients: Sequence[Coefficient]) -> Column:
     average = sum(each.mean * each.weight for each in coefficients)
     if coefficients[0].level is None:
         return value * coefficients[0].weight - average
-    pairs = chain.from_iterable((each.level, each.weight) for each in coefficients)
-    return F.zeroifnull(F.try_element_at(F.create_map(*map(F.lit, pairs)), value)) - average
+    return level_effect(value, {each.level: each.weight for each in coefficients}) - average
