@@ -31,7 +31,7 @@ from order_insights.operators.orders import (
     with_time_features,
 )
 from order_insights.operators.profiling import control_totals
-from order_insights.operators.shaping import union_all
+from order_insights.operators.shaping import constant_rows, union_all
 from order_insights.operators.table_profile import profile_sections
 from order_insights.operators.validation import (
     ABSENT_COLUMN,
@@ -46,7 +46,12 @@ from order_insights.rules import TableSchema
 from order_insights.schemas import CUSTOMERS, ITEMS, RAW_TABLES, ROW_NO
 from order_insights.session import in_parallel
 from order_insights.sources.any_table import read_any_table
-from order_insights.sources.csv_exports import POSITION, load_order_tables, load_raw_export
+from order_insights.sources.csv_exports import (
+    POSITION,
+    export_paths,
+    load_order_tables,
+    open_raw_table,
+)
 from order_insights.sources.csv_files import CsvText, require_columns, write_csv
 from order_insights.sources.storage import (
     Path,
@@ -83,13 +88,14 @@ def validate_export(
 
     Broken rules are what this job reports and never stop it; a missing or unreadable file does.
     """
-    tables = load_raw_export(spark, input_dir, file_names)
-    failures = materialize(_export_failures(tables))
-    summary = failure_summary(failures)
+    tables, failures = _checked_export(spark, input_dir, file_names)
     write_csv(failures, failures_path, create_parent=True)
+    counted = failure_summary(failures)
+    # There is at most one row per declared rule.
+    errors = counted.collect()
+    summary = constant_rows(spark, counted.schema, errors)
     write_csv(summary, summary_path, create_parent=True)
 
-    errors = summary.collect()
     for name, table in tables.items():
         count = sum(error.ocorrencias for error in errors if error.table == name)
         level = logging.WARNING if count else logging.INFO
@@ -112,10 +118,10 @@ def ingest_export(
     columns and unreadable numbers become null; the CSV ``ingest_failures`` lists all three. Nothing
     is written unless all files can be read. Returns control totals of the tables as stored.
     """
-    tables = load_raw_export(spark, input_dir, file_names)
-    for name in tables:
-        require_replaceable(spark, table_path(data_dir, name))
-    failures = materialize(_export_failures(tables, (UNDECLARED_COLUMN, ABSENT_COLUMN, WRONG_TYPE)))
+    for schema in RAW_TABLES:
+        require_replaceable(spark, table_path(data_dir, schema.name))
+    misfits = (UNDECLARED_COLUMN, ABSENT_COLUMN, WRONG_TYPE)
+    tables, failures = _checked_export(spark, input_dir, file_names, misfits)
     write_csv(failures, child(data_dir, "ingest_failures"), create_parent=True)
     for error in failure_summary(failures).collect():
         logger.warning("Not loaded as given: %s, %s, %s: %d", *error)
@@ -228,8 +234,15 @@ def score_feed(
     return order_risk(feed, items, customers, model_path, predictions_path).catch_up()
 
 
-def _export_failures(tables: Mapping[str, CsvText], only: Prefixes = "") -> DataFrame:
-    def failures(schema: TableSchema) -> DataFrame:
-        return find_failures(tables[schema.name].rows, schema, POSITION, only)
+def _checked_export(
+    spark: SparkSession, input_dir: Path, file_names: Mapping[str, str] | None, only: Prefixes = ""
+) -> tuple[dict[str, CsvText], DataFrame]:
+    """The nine tables and their stored failures. No table waits for another one to be opened."""
+    paths = export_paths(spark, input_dir, file_names)
+
+    def check(schema: TableSchema) -> tuple[CsvText, DataFrame]:
+        table = open_raw_table(spark, paths[schema.name], schema)
+        return table, materialize(find_failures(table.rows, schema, POSITION, only))
 
-    return union_all(in_parallel(failures, RAW_TABLES))
+    tables, failures = zip(*in_parallel(check, RAW_TABLES))
+    return dict(zip(paths, tables)), union_all(failures)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from order_insights.functions.delivery import ORDER_TIMES
+from order_insights.rules import TableSchema
 from order_insights.schemas import CUSTOMERS, ITEMS, ORDERS, RAW_TABLES
 from order_insights.session import in_parallel
 from order_insights.sources.csv_files import CsvText, open_csv, read_csv
@@ -30,7 +31,16 @@ def load_order_tables(
 def load_raw_export(
     spark: SparkSession, folder: Path, file_names: Mapping[str, str] | None = None
 ) -> dict[str, CsvText]:
-    """Load all nine tables as text, each record with its 0-based position as ``POSITION``.
+    """Open all nine tables of ``export_paths`` with ``open_raw_table``."""
+    paths = export_paths(spark, folder, file_names)
+    opened = in_parallel(lambda each: open_raw_table(spark, paths[each.name], each), RAW_TABLES)
+    return dict(zip(paths, opened))
+
+
+def export_paths(
+    spark: SparkSession, folder: Path, file_names: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    """The file of each of the nine tables, all of which must exist.
 
     A table's file is ``<table>.csv`` unless ``file_names`` gives it another name.
     """
@@ -39,8 +49,9 @@ def load_raw_export(
     if unknown:
         raise ValueError(f"No such table: {', '.join(unknown)}")
     names.update(file_names or {})
-    paths = {table: require_input(spark, child(folder, name)) for table, name in names.items()}
-    opened = in_parallel(
-        lambda schema: open_csv(spark, paths[schema.name], schema.fields, POSITION), RAW_TABLES
-    )
-    return dict(zip(names, opened))
+    return {table: require_input(spark, child(folder, name)) for table, name in names.items()}
+
+
+def open_raw_table(spark: SparkSession, path: Path, schema: TableSchema) -> CsvText:
+    """Load a table as text, each record with its 0-based position as ``POSITION``."""
+    return open_csv(spark, path, schema.fields, POSITION)

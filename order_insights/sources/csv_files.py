@@ -121,7 +121,7 @@ def open_csv(
         records, fits = number_lines(filled, survey), survey
     else:
         records = assemble_records(lines)
-        header, fits = _survey_assembled(records.rows, numbers, path)
+        header, fits = _survey_assembled(records.rows, header, numbers, path)
     _require_fit(records.rows, fits, header, numbers, len(openings), path)
 
     names = _column_names(header, [field.name for field in declared], position)
@@ -197,15 +197,19 @@ def _number_complaint(record: Column, header: Sequence[str], numbers: Sequence[F
 
 
 def _survey_assembled(
-    records: DataFrame, numbers: Sequence[Field], path: str
+    records: DataFrame, header: list[str], numbers: Sequence[Field], path: str
 ) -> tuple[list[str], list[Row]]:
+    """The true header and the fit: one pass, or two if ``header`` was only its first line."""
     record = F.col("record")
-    headers = records.where(F.col("position").isNull()).select(split_fields(record))
-    (header,), *others = headers.distinct().take(2)
-    if others:
+    fields = F.when(F.col("position").isNull(), split_fields(record))
+    measures = {"header": F.min(fields), "other_header": F.max(fields)}
+    measures |= _fit_measures(record, header, numbers)
+    fit = records.agg(*(each.alias(name) for name, each in measures.items())).first()
+    if fit.header != fit.other_header:
         raise MalformedFileError(f"The part files of {path} have different headers")
-    measures = _fit_measures(record, header, numbers)
-    return header, records.agg(*(each.alias(name) for name, each in measures.items())).collect()
+    if numbers and fit.header != header:
+        return _survey_assembled(records, fit.header, numbers, path)
+    return fit.header, [fit]
 
 
 def _require_fit(
