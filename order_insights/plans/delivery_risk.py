@@ -64,16 +64,16 @@ def delivery_risk_report(
     """
     folder = output_folder(spark, output_dir)
     tables = read_order_tables(spark, data_dir)
-    for name, table in tables._asdict().items():
-        logger.info("%s: %d rows, %d columns", name, table.count(), len(table.drop(ROW_NO).columns))
     history = labeled_history(tables.orders)
-    require_order_keys(history, tables.customers)
-    analysis = materialize(
-        with_features(history, tables.items, tables.customers).select(
-            "is_late", "promised_days", "purchase_month", "customer_state", *ITEM_MEASURES
-        )
+    described = with_features(history, tables.items, tables.customers).select(
+        "is_late", "promised_days", "purchase_month", "customer_state", *ITEM_MEASURES
     )
+    checks = [table.count for table in tables]
+    checks.append(lambda: require_order_keys(history, tables.customers))
+    for name, table, n_rows in zip(tables._fields, tables, in_parallel(lambda run: run(), checks)):
+        logger.info("%s: %d rows, %d columns", name, n_rows, len(table.drop(ROW_NO).columns))
 
+    analysis = materialize(described)
     rates = materialize(risk_study.by_every_dimension(analysis))
     band_label = promise_band_label(F.col("promise_band"))
 
