@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
