@@ -37,11 +37,17 @@ _FRAME_TAGS = frozenset(["form", "header"])
 _FRAME_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo "
     "cookie cookies copyright footer header login masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related search share sidebar signup social sponsor "
+    "newsletter notice pagination popup promo search share sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
 _ASIDE_TAGS = frozenset("aside button dialog footer label menu nav select textarea".split())
-_ASIDE_WORDS = frozenset("comment comments discussion hidden replies reply respond".split())
+_ASIDE_WORDS = frozenset(
+    "comment comments discussion hidden recommended related replies reply respond".split()
+)
+# A class such as "has-sidebar" or "comments-open" tells a state or a topic, and marks no part.
+_STATE_CLASS = re.compile(
+    r"(?:category|has|no|tag|with|without)[-_].*|.*[-_](?:closed|disabled|enabled|open)"
+)
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -71,7 +77,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
     reader.feed((html or "").replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return _narrowed(reader.blocks, reader.in_article_element)
 
 
 def marked_as_main(blocks: list[Block]) -> list[bool]:
@@ -82,6 +88,17 @@ def marked_as_main(blocks: list[Block]) -> list[bool]:
     return [block.zone == Zone.UNMARKED and block.link_share < 0.5 for block in blocks]
 
 
+def _narrowed(blocks: list[Block], in_element: list[bool]) -> list[Block]:
+    """Where ``article`` elements hold most of the marked text, unmark the wrappers around them."""
+    marked = [(len(b.text), own) for b, own in zip(blocks, in_element) if b.zone == Zone.ARTICLE]
+    if sum(length if own else -length for length, own in marked) <= 0:
+        return blocks
+    return [
+        block._replace(zone=Zone.UNMARKED) if block.zone == Zone.ARTICLE and not own else block
+        for block, own in zip(blocks, in_element)
+    ]
+
+
 class _Element(NamedTuple):
     tag: str
     path: int
@@ -93,6 +110,7 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self.in_article_element: list[bool] = []
         self._open = [_Element("", 0, Zone.UNMARKED, False)]
         self._open_tags: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
@@ -105,7 +123,12 @@ class _BlockReader(HTMLParser):
         elif tag == "hr":
             self.end_block()
         elif tag in _INLINE:
-            self._in_link |= tag == "a" and "href" in dict(attrs)
+            # Only a hidden one counts as open, and those of its kind within it, to find its end.
+            if self._open_tags[tag] or (attrs and _is_hidden(attrs)):
+                self._open.append(self._open[-1]._replace(tag=tag, unseen=True))
+                self._open_tags[tag] += 1
+            else:
+                self._in_link |= tag == "a" and "href" in dict(attrs)
         elif tag not in _VOID:
             if tag not in _UNSEEN and not self._open[-1].unseen:
                 self.end_block()
@@ -115,11 +138,11 @@ class _BlockReader(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        elif self._open_tags[tag]:
+        if self._open_tags[tag]:
             while self._close_last() != tag:
                 pass
+        elif tag == "a":
+            self._in_link = False
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
@@ -132,6 +155,7 @@ class _BlockReader(HTMLParser):
             inside = self._open[-1]
             share = min(1.0, self._link_length / len(text))
             self.blocks.append(Block(text, inside.path, inside.zone, share))
+            self.in_article_element.append(self._open_tags["article"] > 0)
             self._in_link = False
         self._parts, self._link_length = [], 0
 
@@ -144,13 +168,7 @@ class _BlockReader(HTMLParser):
 
 
 def _enter(parent: _Element, tag: str, attrs: list, in_article: bool) -> _Element:
-    words: list[str] = []
-    for name, value in attrs if tag not in ("html", "body") else ():
-        if name in ("class", "id", "role", "itemprop"):
-            words += re.findall("[a-z]+", (value or "").lower())
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
-            words.append("hidden")
-
+    words = _marking_words(attrs) if attrs and tag not in ("html", "body") else []
     if parent.zone == Zone.ASIDE or tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words):
         zone = Zone.ASIDE
     elif tag in _ARTICLE_TAGS or (tag == "h1" and in_article):
@@ -166,6 +184,23 @@ def _enter(parent: _Element, tag: str, attrs: list, in_article: bool) -> _Elemen
     return _Element(tag, path, zone, parent.unseen or tag in _UNSEEN)
 
 
+def _marking_words(attrs: list) -> list[str]:
+    words = ["hidden"] if _is_hidden(attrs) else []
+    for name, value in attrs:
+        if value and name in ("class", "id", "role", "itemprop"):
+            for mark in value.lower().split():
+                if not _STATE_CLASS.fullmatch(mark):
+                    words += re.findall("[a-z]+", mark)
+    return words
+
+
+def _is_hidden(attrs: list) -> bool:
+    return any(
+        name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or ""))
+        for name, value in attrs
+    )
+
+
 @lru_cache(maxsize=4096)
 def _path_bit(name: str) -> int:
     return 1 << crc32(name.encode()) % PATH_BITS

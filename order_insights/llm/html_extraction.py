@@ -5,12 +5,14 @@ blocks in both directions, so each is judged in the context of the whole page (a
 al., "Boilerplate Removal using a Neural Sequence Labeling Model", 2020).
 
 Pages come without labels, so the network learns from what their authors marked as article, menu,
-advert and so on. Some training pages are shown without their markup, so that it also learns to tell
-the parts by their words, links and order.
+advert and so on. A crawl may be dominated by a few templates, so most training pages are shown laid
+out anew, with some or all of their markup taken away. The network thus also learns to tell the
+parts by their words and links, and by what the rest of the page has marked.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import chain, compress
 
 import numpy as np
@@ -34,7 +36,11 @@ _MARKUP = PATH_BITS + len(Zone)
 _FEATURES = _MARKUP + _WORD_BUCKETS + 3
 # The zone weighs more than a bit of the path, so that what holds across sites is learned first.
 _ZONE_SCALE, _PATH_SCALE = 3.0, 0.1
+_LINK_SHARE = _FEATURES - 2
 _TRAINING_PAGES = 32
+# Some batches draw pages out to so many blocks. On short pages alone, the network would learn
+# states that fade or drift in a long one.
+_LONG_PAGE_BLOCKS, _LONG_PAGES, _LONG_BATCH_SHARE = 200, 6, 0.3
 
 
 def train_block_labeller(
@@ -43,14 +49,16 @@ def train_block_labeller(
     hidden: int = 16,
     steps: int = 150,
     seed: int = 0,
+    training_blocks: int = TRAINING_BLOCKS,
 ) -> Tagger:
-    """Fit the network on at most ``sample_pages`` pages and ``TRAINING_BLOCKS`` blocks of each.
+    """Fit the network on at most ``sample_pages`` pages and ``training_blocks`` blocks of each.
 
     If the sample has no text at all, the network stays undecided and keeps every block.
     """
     sample = bounded_sample(pages.select("page_id", "html"), "page_id", sample_pages)
     schema = "vectors binary, labels binary"
-    rows = sorted(map_slices(sample, _training_examples, schema, "html").collect())
+    label = partial(_training_examples, most_blocks=training_blocks)
+    rows = sorted(map_slices(sample, label, schema, "html").collect())
     examples = [
         (np.frombuffer(vectors, "<f2").reshape(-1, _FEATURES), np.frombuffer(labels, np.uint8))
         for vectors, labels in rows
@@ -118,12 +126,12 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     return np.concatenate(parts, axis=1, dtype=np.float32)
 
 
-def _training_examples(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _training_examples(batch: pa.RecordBatch, most_blocks: int) -> pa.RecordBatch:
     vectors, labels = [], []
     for html in batch["html"].to_pylist():
         blocks = leaf_blocks(html)
-        start = len(html or "") % max(1, len(blocks) - TRAINING_BLOCKS + 1)
-        stretch = slice(start, start + TRAINING_BLOCKS)
+        start = len(html or "") % max(1, len(blocks) - most_blocks + 1)
+        stretch = slice(start, start + most_blocks)
         vectors.append(block_vectors(blocks[stretch]).astype("<f2").tobytes())
         labels.append(bytes(marked_as_main(blocks)[stretch]))
     return pa.record_batch({"vectors": vectors, "labels": labels})
@@ -131,23 +139,53 @@ def _training_examples(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _training_batch(examples: list[tuple], random: np.random.Generator) -> Examples:
     chosen = random.integers(len(examples), size=_TRAINING_PAGES)
-    vectors, labels = zip(*(_varied(*examples[page], random) for page in chosen))
+    pages = [_varied(*examples[page], random) for page in chosen]
+    if random.random() < _LONG_BATCH_SHARE:
+        pages[:_LONG_PAGES] = [_drawn_out(*page, random) for page in pages[:_LONG_PAGES]]
+    vectors, labels = zip(*pages)
     bounds = ragged.bounds_of([len(page) for page in labels])
     return np.concatenate(vectors), bounds, np.concatenate(labels)
 
 
+def _drawn_out(
+    vectors: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """A page with a few of its blocks repeated many times, as in a long article, menu or thread."""
+    repeats = 1 + random.multinomial(_LONG_PAGE_BLOCKS, random.dirichlet(np.full(len(labels), 0.3)))
+    return vectors.repeat(repeats, axis=0), labels.repeat(repeats)
+
+
 def _varied(
     vectors: np.ndarray, labels: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A page as it is, in another layout, without its markup, or as nothing but its bare text."""
+    """A page as it is, or laid out anew with the article, only the rest, or nothing marked."""
     vectors = vectors.astype(np.float32)
-    view = random.choice(["whole", "rearranged", "unmarked", "bare"], p=[0.35, 0.35, 0.15, 0.15])
-    if view in ("unmarked", "bare"):
-        vectors[:, :_MARKUP] = 0
-        vectors[:, PATH_BITS + Zone.UNMARKED] = _ZONE_SCALE
-    shown = np.arange(len(labels))
-    if view == "rearranged":
-        shown = random.permutation(shown)[: random.integers(len(shown)) + 1]
-    elif view == "bare" and labels.any():
-        shown = np.flatnonzero(labels)[random.integers(labels.sum()) :]
-    return vectors[shown], labels[shown]
+    view = ("whole", "article", "rest", "nothing")[random.choice(4, p=[0.15, 0.35, 0.25, 0.25])]
+    if view == "whole" or not labels.any():
+        return vectors, labels
+
+    def some(blocks: np.ndarray, fewest: int = 0) -> np.ndarray:
+        return random.permutation(blocks)[: random.integers(fewest, len(blocks) + 1)]
+
+    prose = np.flatnonzero(labels)
+    main, rest = some(prose, view != "rest"), some(np.flatnonzero(labels == 0))
+    if view != "nothing":
+        # Comments and teasers read like an article, and only their place tells them from it.
+        rest = np.concatenate([rest, some(prose, not len(main))])
+    shown = np.concatenate([main, rest])
+    vectors, is_main = vectors[shown], np.arange(len(shown)) < len(main)
+
+    bare = {
+        "article": ~is_main & (random.random(len(shown)) < random.random()),
+        "rest": is_main | ((vectors[:, _LINK_SHARE] >= 0.5) & (random.random() < 0.5)),
+        "nothing": np.ones(len(shown), bool),
+    }[view]
+    zones = np.where(is_main, Zone.ARTICLE, random.choice([Zone.FRAME, Zone.ASIDE], len(shown)))
+    vectors[:, :_MARKUP] = 0
+    vectors[np.arange(len(shown)), PATH_BITS + np.where(bare, Zone.UNMARKED, zones)] = _ZONE_SCALE
+    # Paths of other sites, which say nothing.
+    vectors[:, random.integers(PATH_BITS, size=4)] = _PATH_SCALE
+
+    # The article lies in one stretch, which few other blocks interrupt.
+    order = np.argsort(random.uniform(-1, 1, len(shown)) * np.where(is_main, 0.1, 1))
+    return vectors[order], is_main[order].astype(np.uint8)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from order_insights.llm import plans
+from order_insights.llm.corpus import read_corpus
 from order_insights.llm.html_blocks import leaf_blocks
 from order_insights.llm.html_extraction import extract_main_text, train_block_labeller
 from tests.llm.support import prose, stored, with_clashes
@@ -19,6 +20,15 @@ LAYOUTS = (
     '<div class="ad">{1}</div></div><div id="comments"><div class="content">{2}</div></div>',
     '<form><div>{menu}</div><main>{main}<aside>{0}</aside></main><div class="sidebar">{1}</div>',
 )
+# Layouts unlike that of the generated pages. ``other`` reads just like the article.
+FOREIGN_LAYOUTS = (
+    '<nav>{menu}</nav><article>{main}</article><section id="comments">{other}</section>',
+    '<div class="x1">{other}</div><article>{main}</article><div class="x2">{other}</div>',
+    '<ul>{menu}</ul><div class="cookie">{other}</div><div>{main}</div><footer>{other}</footer>',
+    '<div class="has-sidebar"><div id="content">{main}</div><div id="sidebar">{other}</div></div>',
+    '<article class="comments-open">{main}<div class="advert">{other}</div></article>',
+    '<main><article>{main}</article>Top<div class="related"><article>{other}</article></div>',
+)
 
 
 def invented_page(seed):
@@ -52,6 +62,7 @@ def extract(spark):
         ("<p>a<b>b</b>\n &amp;&#233;&nbsp;c<br>d<p>1 < 2", ["ab &é c d", "1 < 2"]),
         ("a<div>b<script>x</script>c</span></div>d</p><hr>e", ["a", "bc", "d", "e"]),
         ("<![odd[ x ]]><table><tr><td>a<td>b<tr><td>c", ["a", "b", "c"]),
+        ("a<span hidden>x<span>y</span>z</span>b<p><i style='display: none'>x</p>c", ["ab", "c"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep"),
     ],
 )
@@ -79,6 +90,22 @@ def test_unseen_pages_are_extracted_even_without_telling_markup(extract):
     assert sum(found == text for found, text in zip(extract(plain), texts)) >= 45
 
 
+def test_a_labeller_of_one_template_extracts_other_layouts(spark, sample):
+    labeller = train_block_labeller(read_corpus(spark, sample, "pages"))
+    pages, texts = [], []
+    for seed, layout in enumerate(FOREIGN_LAYOUTS * 5):
+        main = [prose(seed + 100 * place, 40) for place in range(1 + seed % 5)]
+        markup = layout.format(
+            menu='<li><a href="/">Home</a><li><a href="/news">News</a>',
+            main="".join(f"<p>{text}</p>" for text in main),
+            other=f"<p>{prose(seed + 50, 40)}</p>",
+        )
+        pages.append((seed, "", markup))
+        texts.append("\n\n".join(main))
+    found = extract_main_text(frame(spark, PAGES, pages), labeller)
+    assert [row.text for row in found.collect()] == texts
+
+
 def test_odd_pages(extract):
     blocks = [prose(seed, 30) for seed in range(3000)]
     long = "<article><p>" + "<p>".join(blocks)
