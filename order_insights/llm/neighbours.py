@@ -68,7 +68,7 @@ def nearest_neighbours(
         raise ValueError("k and relax must be at least 1")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(block):
+        if not (len(shard) and len(block)):
             return _as_rows(np.zeros(0, np.int64), np.zeros((0, k), np.int64), np.zeros((0, k)))
         ids, flat, vantages, radii = (
             shard[name][0].values.to_numpy() for name in ("ids", "vectors", "vantages", "radii")
@@ -80,12 +80,10 @@ def nearest_neighbours(
     ship_library(index.sparkSession)
     queries = _usable(queries)
     blocks = _count_parts(queries, block_numbers, "blocks")
-    shards = materialize(index.select("width", "shard"))
+    shards = materialize(index.groupBy("width").agg((F.max("shard") + 1).alias("shards")))
     meeting = ["width", "shard", "block"]
-    asked = _deal(queries, blocks, "blocks", "block").join(shards, "width")
-    offered = index.join(blocks, "width").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
+    asked = _to_every(_deal(queries, blocks, "blocks", "block"), shards, "shards", "shard")
+    offered = _to_every(index, blocks, "blocks", "block")
     offered, asked = (
         side.repartition(shuffle_partitions(index), *meeting).groupBy(*meeting)
         for side in (offered, asked)
@@ -116,6 +114,12 @@ def _deal(vectors: DataFrame, counts: DataFrame, parts: str, part: str) -> DataF
     return counted.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.col(parts))).drop(parts)
 
 
+def _to_every(rows: DataFrame, counts: DataFrame, parts: str, part: str) -> DataFrame:
+    """A copy of each row for every part. Joining to a list of the parts would have just one key."""
+    counted = lookup(rows, counts, "width", "inner")
+    return counted.withColumn(part, F.explode(F.sequence(F.lit(0), F.col(parts) - 1))).drop(parts)
+
+
 def _one_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids = rows["vec_id"].to_numpy()
     vectors = ragged.to_matrix(rows["embedding"].combine_chunks()).astype(np.float64)

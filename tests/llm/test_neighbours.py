@@ -42,6 +42,15 @@ def test_factor_one_is_exact_over_shards_blocks_ties_and_odd_rows(spark):
     assert nearest_neighbours(index, table.limit(0), k=5).isEmpty()
 
 
+def test_shards_and_blocks_that_get_no_row_lose_no_neighbour(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(12, 3)).tolist()))
+    table = frame(spark, VECTORS, list(vectors.items()))
+    index = build_index(table, shard_numbers=3)
+    assert index.count() < len(vectors)
+    found = nearest_neighbours(index, table, k=2, block_numbers=3)
+    assert_same_rows(found.collect(), list(brute_force(vectors, vectors, 2)))
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     nothing = frame(spark, VECTORS, [])
     assert nearest_neighbours(build_index(nothing), nothing, k=5).isEmpty()
