@@ -56,16 +56,17 @@ def train_language_model(
     hidden: int = 8,
     steps: int = 120,
     seed: int = 0,
+    excerpt_characters: int = EXCERPT_CHARACTERS,
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``, by backpropagation through time.
 
-    The network is fitted on ``EXCERPT_CHARACTERS`` from each of at most ``sample_documents``
+    The network is fitted on ``excerpt_characters`` from each of at most ``sample_documents``
     documents, in equal shares per language. Rows with a null language, and excerpts without a
     letter, are left out. The defaults suit a handful of languages; more of them need more
     ``hidden`` units and ``steps``.
     """
-    starts = F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))
-    excerpt = F.substring("text", F.pmod(F.hash("doc_id"), starts) + 1, EXCERPT_CHARACTERS)
+    starts = F.greatest(F.length("text") - excerpt_characters + 1, F.lit(1))
+    excerpt = F.substring("text", F.pmod(F.hash("doc_id"), starts) + 1, excerpt_characters)
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", excerpt.alias("text"))
     sample = bounded_sample(labelled, "doc_id", sample_documents, "lang").toArrow()
     sample = sample.filter(_has_letter(sample["text"])).sort_by("lang")

@@ -54,6 +54,7 @@ def write_warc(
     captured_at: datetime | None = None,
     sample_records: int = SAMPLE_RECORDS,
     archive_bytes: int = ARCHIVE_BYTES,
+    sample_payload_bytes: int = SAMPLE_PAYLOAD_BYTES,
 ) -> None:
     """Write one record per row into archives of about ``archive_bytes``, in a new or empty folder.
 
@@ -62,7 +63,7 @@ def write_warc(
     row without an id is a response, and a repeated row gives a repeated record. A missing ``url``
     becomes ``about:blank``, and characters that a URI may not hold are percent-encoded.
 
-    The dictionary is built from at most ``sample_records`` records and ``SAMPLE_PAYLOAD_BYTES`` of
+    The dictionary is built from at most ``sample_records`` records and ``sample_payload_bytes`` of
     each. ``captured_at`` dates all records, by default with the present time.
     """
     spark, folder = pages.sparkSession, os.fspath(folder)
@@ -71,7 +72,7 @@ def write_warc(
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     pages = pages.select(F.col("page_id").cast("long"), "url", payload)
-    dictionary = _build_dictionary(pages, date, sample_records)
+    dictionary = _build_dictionary(pages, date, sample_records, sample_payload_bytes)
 
     def archives(batches: Batches) -> Iterator[pa.RecordBatch]:
         for archive in _archives(batches, dictionary, date, archive_bytes):
@@ -136,9 +137,9 @@ def _with_original(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return lookup(digested, materialize(repeated), "digest").select(*pages.columns, original)
 
 
-def _build_dictionary(pages: DataFrame, date: str, sample_records: int) -> bytes:
+def _build_dictionary(pages: DataFrame, date: str, sample_records: int, most_bytes: int) -> bytes:
     shortened = pages.withColumns(
-        {name: F.substring(name, 1, SAMPLE_PAYLOAD_BYTES) for name in ("url", "payload")}
+        {name: F.substring(name, 1, most_bytes) for name in ("url", "payload")}
     )
     rows = bounded_sample(shortened, "page_id", sample_records).collect() or [(0, None, b"")]
     samples = [
