@@ -7,7 +7,8 @@ whatever these are called. A table without rows passes through every stage.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,16 @@ from order_insights.llm.frames import whole_row, without_documents
 from order_insights.llm.line_dedup import drop_repeated_lines, is_blank
 from order_insights.llm.near_duplicates import drop_near_duplicates
 from order_insights.llm.packing import pack
-from order_insights.llm.tokens import SEQUENCE_TOKENS, token_pieces, with_checksum
+from order_insights.llm.tokens import (
+    SEQUENCE_TOKENS,
+    token_pieces,
+    training_sequences,
+    with_checksum,
+)
 from order_insights.operators.shaping import with_columns_once
-from order_insights.sources.storage import Path, materialize, release, releases_scratch
+from order_insights.session import build_session
+from order_insights.sources.storage import Path, child, materialize, release, releases_scratch
+from order_insights.sources.tables import write_table
 
 
 @releases_scratch
@@ -81,13 +89,37 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: Path) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next."""
+    return _after(STAGES, spark, sf_dir)
 
+
+@releases_scratch
+def write_training_set(spark: SparkSession, data_dir: Path, output_dir: Path) -> DataFrame:
+    """Clean the documents of a data folder and pack them into sequences of token ids.
+
+    Writes the Parquet tables ``documents`` and ``sequences`` in place of earlier ones, and returns
+    the latter, with the columns of ``training_sequences``.
+    """
+    tokenizer = default_tokenizer()
+    docs = write_table(_after(STAGES[:-1], spark, data_dir), child(output_dir, "documents"))
+    placed = pack(token_pieces(docs, tokenizer), SEQUENCE_TOKENS)
+    return write_table(training_sequences(placed), child(output_dir, "sequences"))
+
+
+def _after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: Path) -> DataFrame:
     @releases_scratch
     def stored(stage: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
         return materialize(stage(spark, docs, sf_dir))
 
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         earlier, docs = docs, stored(stage, docs)
         release(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=write_training_set.__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="gets the tables documents and sequences")
+    paths = vars(parser.parse_args())
+    write_training_set(build_session(), **paths)

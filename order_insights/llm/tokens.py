@@ -70,6 +70,28 @@ def with_checksum(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def training_sequences(
+    placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0
+) -> DataFrame:
+    """Join pieces that were packed to ``capacity`` into one row per ``sequence_id``.
+
+    ``ids`` holds the ``n_tokens`` ids of the pieces and then ``pad_id`` up to ``capacity``.
+    ``pieces`` lists their ``offset``, ``length``, ``doc_id`` and ``start``, from which a trainer
+    masks attention between documents. No group is larger than one sequence.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
+    sequences = placed.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), pieces.alias("pieces")
+    )
+    ids = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["ids"]))
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
+    )
+
+
 class Encoder:
     """A tokenizer that encodes each different word only once, where that gives the same ids.
 

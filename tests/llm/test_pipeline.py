@@ -1,11 +1,18 @@
 """The pipeline on a made-up corpus in which each stage has something to catch."""
 
+from collections import defaultdict
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from order_insights.llm.corpus import default_tokenizer
 from order_insights.sources.storage import entries, materialize
 from tests.llm.support import documents, prose, texts_table, write_corpus
+from tests.support import sample_dir
 
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 
@@ -45,6 +52,22 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     assert sorted(str(row.doc_id) for row in pieces.collect()) == sorted(map(str, remaining))
 
 
+def test_the_training_set_holds_the_ids_of_every_kept_document(spark, tmp_path):
+    pieces = defaultdict(dict)
+    for row in corpus_pipeline.write_training_set(spark, sample_dir("sf0.001"), tmp_path).collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(ids) == 2048 and not any(ids[row.n_tokens :])
+        for offset, length, doc_id, start in row.pieces:
+            pieces[doc_id][start] = ids[offset : offset + length]
+
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    kept = pq.read_table(tmp_path / "documents").to_pylist()
+    assert len(kept) == len(pieces) > 100
+    for doc in kept:
+        joined = [token for _, piece in sorted(pieces[doc["doc_id"]].items()) for token in piece]
+        assert joined == [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0]
+
+
 def test_empty_tables_pass_through_and_only_the_result_stays_stored(spark, tmp_path):
     folder = write_corpus(
         tmp_path,
