@@ -7,6 +7,7 @@ from collections import defaultdict
 from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 from zlib import crc32
 
@@ -14,11 +15,15 @@ PATH_BITS = 128
 
 # HTML elements by how they are displayed: within a line, without content, or not as text.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby "
-    "s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp "
+    "rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("canvas iframe noscript object script style svg template title".split())
+_UNSEEN = frozenset(
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
+    "template textarea title video".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph, which any block ends.
 _ENDS = {
     "li": ("li",),
@@ -27,20 +32,19 @@ _ENDS = {
     "td": ("td", "th"),
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
-    "option": ("option",),
 }
 
 # Tags, and words in class, id and role attributes, by which authors mark the parts of a page.
 _ARTICLE_TAGS = frozenset(["article", "main"])
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 _FRAME_TAGS = frozenset(["form", "header"])
-_FRAME_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo "
-    "cookie cookies copyright footer header login masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo search share sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_FRAME_WORDS = _ADVERT_WORDS | frozenset(
+    "alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "copyright dialog footer header login masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup search share sidebar signup social subscribe toolbar widget".split()
 )
-_ASIDE_TAGS = frozenset("aside button dialog footer label menu nav select textarea".split())
+_ASIDE_TAGS = frozenset("aside dialog footer label menu nav".split())
 _ASIDE_WORDS = frozenset(
     "comment comments discussion hidden recommended related replies reply respond".split()
 )
@@ -48,6 +52,8 @@ _ASIDE_WORDS = frozenset(
 _STATE_CLASS = re.compile(
     r"(?:category|has|no|tag|with|without)[-_].*|.*[-_](?:closed|disabled|enabled|open)"
 )
+# Generated names such as "kXAdQz" have words of one letter, and are not taken apart.
+_CAMEL_CASE = re.compile(r"[A-Za-z][a-z]+(?:[A-Z][a-z]+)+")
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -77,7 +83,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
     reader.feed((html or "").replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    return _narrowed(reader.blocks, reader.in_article_element)
+    return _narrowed(_without_teasers(reader.blocks, reader.parents), reader.parents)
 
 
 def marked_as_main(blocks: list[Block]) -> list[bool]:
@@ -88,34 +94,58 @@ def marked_as_main(blocks: list[Block]) -> list[bool]:
     return [block.zone == Zone.UNMARKED and block.link_share < 0.5 for block in blocks]
 
 
-def _narrowed(blocks: list[Block], in_element: list[bool]) -> list[Block]:
-    """Where ``article`` elements hold most of the marked text, unmark the wrappers around them."""
-    marked = [(len(b.text), own) for b, own in zip(blocks, in_element) if b.zone == Zone.ARTICLE]
-    if sum(length if own else -length for length, own in marked) <= 0:
-        return blocks
-    return [
-        block._replace(zone=Zone.UNMARKED) if block.zone == Zone.ARTICLE and not own else block
-        for block, own in zip(blocks, in_element)
-    ]
-
-
 class _Element(NamedTuple):
+    """An open element. It is ``framed`` if it is part of an article that lies within a frame."""
+
     tag: str
     path: int
     zone: Zone
-    unseen: bool
+    unseen: bool = False
+    in_article: bool = False
+    framed: bool = False
+
+
+def _without_teasers(blocks: list[Block], parents: list[_Element]) -> list[Block]:
+    """Articles within a frame, such as a sidebar, belong to it if the page has its own outside."""
+    outside = [not parent.framed for parent in parents]
+    if all(outside):
+        return blocks
+    has_own = _hold_most(blocks, outside) or any(
+        parent.zone == Zone.ARTICLE and parent.in_article for parent in compress(parents, outside)
+    )
+    return _article_reduced_to(blocks, outside, Zone.FRAME) if has_own else blocks
+
+
+def _narrowed(blocks: list[Block], parents: list[_Element]) -> list[Block]:
+    """Where ``article`` elements hold most of the marked text, unmark the wrappers around them."""
+    own = [parent.in_article for parent in parents]
+    return _article_reduced_to(blocks, own, Zone.UNMARKED) if _hold_most(blocks, own) else blocks
+
+
+def _hold_most(blocks: list[Block], chosen: list[bool]) -> bool:
+    """Whether the ``chosen`` blocks have most of the text that is marked as the article."""
+    marked = [(len(b.text), own) for b, own in zip(blocks, chosen) if b.zone == Zone.ARTICLE]
+    return sum(length if own else -length for length, own in marked) > 0
+
+
+def _article_reduced_to(blocks: list[Block], chosen: list[bool], rest: Zone) -> list[Block]:
+    return [
+        block._replace(zone=rest) if block.zone == Zone.ARTICLE and not own else block
+        for block, own in zip(blocks, chosen)
+    ]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.in_article_element: list[bool] = []
-        self._open = [_Element("", 0, Zone.UNMARKED, False)]
+        self.parents: list[_Element] = []
+        self._open = [_Element("", 0, Zone.UNMARKED)]
         self._open_tags: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._in_link = False
         self._link_length = 0
+        self._article_has_prose = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -123,8 +153,8 @@ class _BlockReader(HTMLParser):
         elif tag == "hr":
             self.end_block()
         elif tag in _INLINE:
-            # Only a hidden one counts as open, and those of its kind within it, to find its end.
-            if self._open_tags[tag] or (attrs and _is_hidden(attrs)):
+            # Only a skipped one counts as open, and those of its kind within it, to find its end.
+            if self._open_tags[tag] or (attrs and _is_skipped_inline(tag, attrs)):
                 self._open.append(self._open[-1]._replace(tag=tag, unseen=True))
                 self._open_tags[tag] += 1
             else:
@@ -134,7 +164,7 @@ class _BlockReader(HTMLParser):
                 self.end_block()
                 while self._open[-1].tag in ("p", *_ENDS.get(tag, ())):
                     self._close_last()
-            self._open.append(_enter(self._open[-1], tag, attrs, self._open_tags["article"] > 0))
+            self._open.append(_enter(self._open[-1], tag, attrs, self._article_has_prose))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -155,7 +185,9 @@ class _BlockReader(HTMLParser):
             inside = self._open[-1]
             share = min(1.0, self._link_length / len(text))
             self.blocks.append(Block(text, inside.path, inside.zone, share))
-            self.in_article_element.append(self._open_tags["article"] > 0)
+            self.parents.append(inside)
+            if self._open_tags["article"] == 1 and inside.zone == Zone.ARTICLE:
+                self._article_has_prose |= inside.tag not in _HEADINGS
             self._in_link = False
         self._parts, self._link_length = [], 0
 
@@ -164,14 +196,18 @@ class _BlockReader(HTMLParser):
             self.end_block()
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
+        self._article_has_prose &= self._open[-1].in_article
         return tag
 
 
-def _enter(parent: _Element, tag: str, attrs: list, in_article: bool) -> _Element:
-    words = _marking_words(attrs) if attrs and tag not in ("html", "body") else []
-    if parent.zone == Zone.ASIDE or tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words):
+def _enter(parent: _Element, tag: str, attrs: list, article_has_prose: bool) -> _Element:
+    words = _marking_words(tag, attrs) if attrs and tag not in ("html", "body") else []
+    # HTML nests readers' comments as articles in the article, and gives a quote's source a footer.
+    is_comment = tag == "article" and article_has_prose
+    is_aside = is_comment or (tag in _ASIDE_TAGS and (parent.tag, tag) != ("blockquote", "footer"))
+    if parent.zone == Zone.ASIDE or is_aside or not _ASIDE_WORDS.isdisjoint(words):
         zone = Zone.ASIDE
-    elif tag in _ARTICLE_TAGS or (tag == "h1" and in_article):
+    elif tag in _ARTICLE_TAGS or (tag == "h1" and parent.in_article):
         zone = Zone.ARTICLE
     elif parent.zone == Zone.FRAME or tag in _FRAME_TAGS or not _FRAME_WORDS.isdisjoint(words):
         zone = Zone.FRAME
@@ -181,19 +217,41 @@ def _enter(parent: _Element, tag: str, attrs: list, in_article: bool) -> _Elemen
     path = parent.path | _path_bit(tag)
     for word in words:
         path |= _path_bit(f".{word}")
-    return _Element(tag, path, zone, parent.unseen or tag in _UNSEEN)
+    return _Element(
+        tag,
+        path,
+        zone,
+        unseen=parent.unseen or tag in _UNSEEN,
+        in_article=parent.in_article or tag == "article",
+        framed=parent.framed or (tag in _ARTICLE_TAGS and parent.zone == Zone.FRAME),
+    )
 
 
-def _marking_words(attrs: list) -> list[str]:
+def _marking_words(tag: str, attrs: list) -> list[str]:
+    """The words by which attributes mark an element. A heading's id only repeats its text."""
     words = ["hidden"] if _is_hidden(attrs) else []
     for name, value in attrs:
-        if value and name in ("class", "id", "role", "itemprop"):
-            for mark in value.lower().split():
-                if not _STATE_CLASS.fullmatch(mark):
-                    words += re.findall("[a-z]+", mark)
+        if name in ("class", "role", "itemprop") or (name == "id" and tag not in _HEADINGS):
+            for mark in (value or "").split():
+                words += _words_of(mark)
     return words
 
 
+@lru_cache(maxsize=4096)
+def _words_of(mark: str) -> tuple[str, ...]:
+    """The words of one class or id. Camel case counts whole and in parts: sideBar, adSlot."""
+    parted = re.sub("(?<=[a-z])(?=[A-Z])", "-", mark).lower()
+    if _STATE_CLASS.fullmatch(parted):
+        return ()
+    readings = f"{mark.lower()} {parted}" if _CAMEL_CASE.fullmatch(mark) else mark.lower()
+    return tuple(re.findall("[a-z]+", readings))
+
+
+def _is_skipped_inline(tag: str, attrs: list) -> bool:
+    """Within a line, only adverts and hidden text go: a "comment" there is usually part of code."""
+    return _is_hidden(attrs) or not _ADVERT_WORDS.isdisjoint(_marking_words(tag, attrs))
+
+
 def _is_hidden(attrs: list) -> bool:
     return any(
         name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or ""))

@@ -3,12 +3,13 @@
 import html
 import random
 import re
+from itertools import compress
 
 import pytest
 
 from order_insights.llm import plans
 from order_insights.llm.corpus import read_corpus
-from order_insights.llm.html_blocks import leaf_blocks
+from order_insights.llm.html_blocks import leaf_blocks, marked_as_main
 from order_insights.llm.html_extraction import extract_main_text, train_block_labeller
 from tests.llm.support import prose, stored, with_clashes
 from tests.support import frame
@@ -28,6 +29,9 @@ FOREIGN_LAYOUTS = (
     '<div class="has-sidebar"><div id="content">{main}</div><div id="sidebar">{other}</div></div>',
     '<article class="comments-open">{main}<div class="advert">{other}</div></article>',
     '<main><article>{main}</article>Top<div class="related"><article>{other}</article></div>',
+    "<article>{main}<section><article>{other}</article></section></article>",
+    '<div class="sidebar"><article>{other}</article></div><article>{main}</article>',
+    '<article>{main}<div class="commentList">{other}</div><div role="dialog">{other}</div>',
 )
 
 
@@ -63,6 +67,8 @@ def extract(spark):
         ("a<div>b<script>x</script>c</span></div>d</p><hr>e", ["a", "bc", "d", "e"]),
         ("<![odd[ x ]]><table><tr><td>a<td>b<tr><td>c", ["a", "b", "c"]),
         ("a<span hidden>x<span>y</span>z</span>b<p><i style='display: none'>x</p>c", ["ab", "c"]),
+        ("<p>a <button>x</button><picture><img></picture><video>y</video> b", ["a b"]),
+        ('<p>a <span class="ad">x</span> <span class="comment">// b</span>', ["a // b"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep"),
     ],
 )
@@ -70,6 +76,24 @@ def test_leaf_blocks(markup, texts):
     assert [block.text for block in leaf_blocks(markup)] == texts
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<article><h2 id="related-work">a</h2><p>b</p><h2 class="related">x</h2></article>',
+        "<article><blockquote>a<footer>b</footer></blockquote><footer>x</footer></article>",
+        "<article><p>a</p><article>x</article><p>b</p></article>",
+        "<article><h1>a</h1><article>b</article></article>",
+        "<article><article>a</article><article>b</article></article>",
+        "<article>a</article><article><article>b</article></article>",
+        '<article><header><h1>a</h1></header>b</article><div id="sideBar"><article>xxx</article>',
+        '<div class="top-content">x</div><div class="sidebar-wrap"><article><p>a<p>b</article>',
+    ],
+)
+def test_the_markup_tells_the_article_from_what_lies_in_and_around_it(markup):
+    blocks = leaf_blocks(markup)
+    assert [block.text for block in compress(blocks, marked_as_main(blocks))] == ["a", "b"]
+
+
 def test_the_plan_returns_exactly_the_articles(spark, sample):
     def article(markup):
         blocks = re.search("(?s)<article>(.*)</article>", markup)[1].split("<p>")
