@@ -108,7 +108,7 @@ def open_csv(
         line_per_record=F.bool_and(is_well_quoted(line)),
         has_lone_cr=F.bool_or(line.contains("\r")),
         opens_with_header=F.min_by(line == first_line, "counter"),
-        **_fit_measures(line, header, numbers),
+        fit=_fit(line, header, numbers),
     )
     for split in survey:
         if not split.is_utf8:
@@ -118,10 +118,9 @@ def open_csv(
         split.opens_with_header for split in openings
     )
     if plain:
-        records, fits = number_lines(filled, survey), survey
+        records, fits = number_lines(filled, survey), [split.fit for split in survey]
     else:
-        records = assemble_records(lines)
-        header, fits = _survey_assembled(records.rows, header, numbers, path)
+        records, header, fits = _assembled(lines, header, numbers, path)
     _require_fit(records.rows, fits, header, numbers, len(openings), path)
 
     names = _column_names(header, [field.name for field in declared], position)
@@ -172,12 +171,12 @@ def require_columns(rows: DataFrame, names: Sequence[str], path: Path) -> None:
         raise MalformedFileError(f"{path} lacks the column(s) {', '.join(absent)}")
 
 
-def _fit_measures(
-    record: Column, header: Sequence[str], numbers: Sequence[Field]
-) -> dict[str, Column]:
-    """Aggregates: the most fields of a record, and the records, headers too, with a bad number."""
-    complaint = _number_complaint(record, header, numbers)
-    return {"widest": F.max(field_count(record)), "unreadable": F.count(complaint)}
+def _fit(record: Column, header: Sequence[str], numbers: Sequence[Field]) -> Column:
+    """Aggregate: the most fields of a record, and the records, headers too, with a bad number."""
+    return F.struct(
+        F.zeroifnull(F.max(field_count(record))).alias("widest"),
+        F.count(_number_complaint(record, header, numbers)).alias("unreadable"),
+    )
 
 
 def _number_complaint(record: Column, header: Sequence[str], numbers: Sequence[Field]) -> Column:
@@ -196,20 +195,17 @@ def _number_complaint(record: Column, header: Sequence[str], numbers: Sequence[F
     return F.transform(split, lambda cells: F.coalesce(*(about(f, cells) for f in present)))[0]
 
 
-def _survey_assembled(
-    records: DataFrame, header: list[str], numbers: Sequence[Field], path: str
-) -> tuple[list[str], list[Row]]:
-    """The true header and the fit: one pass, or two if ``header`` was only its first line."""
-    record = F.col("record")
-    fields = F.when(F.col("position").isNull(), split_fields(record))
-    measures = {"header": F.min(fields), "other_header": F.max(fields)}
-    measures |= _fit_measures(record, header, numbers)
-    fit = records.agg(*(each.alias(name) for name, each in measures.items())).first()
-    if fit.header != fit.other_header:
+def _assembled(
+    lines: DataFrame, first_line: list[str], numbers: Sequence[Field], path: str
+) -> tuple[Records, list[str], list[Row]]:
+    """Records, header and fit. Numbers are checked again if the header exceeds its first line."""
+    records, headers, fits = assemble_records(lines, lambda each: _fit(each, first_line, numbers))
+    if len(headers) > 1:
         raise MalformedFileError(f"The part files of {path} have different headers")
-    if numbers and fit.header != header:
-        return _survey_assembled(records, fit.header, numbers, path)
-    return fit.header, [fit]
+    header = list(headers.pop())
+    if numbers and header != first_line:
+        fits = list(records.rows.agg(_fit(F.col("record"), header, numbers)).first())
+    return records, header, fits
 
 
 def _require_fit(

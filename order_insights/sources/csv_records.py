@@ -8,7 +8,7 @@ collected, and only the lines of records that span lines are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from order_insights.errors import MalformedFileError
-from order_insights.functions.csv_syntax import QUOTE, is_well_quoted, toggles_quoting
+from order_insights.functions.csv_syntax import QUOTE, is_well_quoted, split_fields, toggles_quoting
 from order_insights.sources.storage import materialize
 
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 # So many low bits of ``monotonically_increasing_id`` count the rows of a partition.
 _COUNTER_BITS = 33
+# The records begun so far in a split, if it starts outside quotes and if it starts inside.
+_BEGUN = ("if_outside", "if_inside")
 
 
 class Records(NamedTuple):
@@ -34,6 +36,18 @@ class Records(NamedTuple):
     count: int
 
 
+class Assembly(NamedTuple):
+    """Reassembled ``records``, and what was seen of them on the way.
+
+    ``headers`` has one entry only if all files have the same. ``measured`` has a row of aggregates
+    for each of some parts, which together hold every record once.
+    """
+
+    records: Records
+    headers: set[tuple[str, ...]]
+    measured: list[Row]
+
+
 class _Split(NamedTuple):
     """A surveyed split, the records that begin in it, and whether it starts inside quotes."""
 
@@ -85,10 +99,15 @@ def number_lines(tagged: DataFrame, survey: Sequence[Row]) -> Records:
     return Records(placed.select(without_line_end(F.col("value")).alias("record"), position), count)
 
 
-def assemble_records(lines: DataFrame) -> Records:
-    """The records of lines among which quoted fields may hold line breaks."""
+def assemble_records(lines: DataFrame, measure: Callable[[Column], Column]) -> Assembly:
+    """The records of lines among which quoted fields may hold line breaks.
+
+    ``measure`` makes an aggregate of records that skips null. It takes no pass of its own over the
+    files: records of one line are measured while the quotes are counted.
+    """
     counted = _with_running_counts(with_origin(lines))
-    placed, count = _placed(counted, list(_follow_quoting(counted)))
+    splits = list(_follow_quoting(counted, measure))
+    placed, count = _placed(counted, splits)
     quoted = F.col("quoted")
     begun = F.when(quoted == 1, F.col("if_inside")).otherwise(F.col("if_outside"))
     numbered = placed.select("*", _position(begun))
@@ -101,8 +120,18 @@ def assemble_records(lines: DataFrame) -> Records:
         .drop("file")
     )
     records = joined.union(numbered.where(~in_pieces & F.col("filled")).select(*joined.columns))
-    record = without_line_end(F.col("value")).alias("record")
-    return Records(records.select(record, "position"), count)
+    record = without_line_end(F.col("value"))
+
+    header = F.when(F.col("position").isNull(), split_fields(record))
+    of_joined, *headers = joined.agg(measure(record), F.min(header), F.max(header)).first()
+    for _, of_file in groupby((s for s in splits if s.records), lambda split: split.survey.file):
+        first = next(of_file)
+        headers.append(first.survey.opening[first.quoted])
+    return Assembly(
+        Records(records.select(record.alias("record"), "position"), count),
+        {tuple(fields) for fields in headers if fields},
+        [of_joined, *(split.survey.measured[split.quoted] for split in splits)],
+    )
 
 
 def _placed(tagged: DataFrame, splits: Sequence[_Split]) -> tuple[DataFrame, int]:
@@ -146,7 +175,7 @@ def _with_running_counts(tagged: DataFrame) -> DataFrame:
                 toggled = (parity + np.cumsum(toggles, dtype=np.int64) - toggles) % 2
                 parity = toggled[-1] + toggles[-1]
                 lines = lines.append_column("toggled", pa.array(toggled))
-                for quoted, name in enumerate(("if_outside", "if_inside")):
+                for quoted, name in enumerate(_BEGUN):
                     so_far = begun[quoted] + np.cumsum(filled & (toggled == quoted))
                     begun[quoted], lines = so_far[-1], lines.append_column(name, pa.array(so_far))
                 yield lines
@@ -157,7 +186,7 @@ def _with_running_counts(tagged: DataFrame) -> DataFrame:
     return marked.mapInArrow(count, StructType([*marked.schema, *added]))
 
 
-def _follow_quoting(counted: DataFrame) -> Iterator[_Split]:
+def _follow_quoting(counted: DataFrame, measure: Callable[[Column], Column]) -> Iterator[_Split]:
     """Settle each split's case, and stop before a stray quote can make a file into one record."""
 
     def is_sound(quoted: int) -> Column:
@@ -166,11 +195,22 @@ def _follow_quoting(counted: DataFrame) -> Iterator[_Split]:
         closing = F.when((state + F.col("toggles")) % 2 == 1, QUOTE).otherwise("\n")
         return F.bool_and(is_well_quoted(F.concat(opening, F.col("value"), closing)))
 
+    def whole_record(quoted: int) -> Column:
+        is_whole = F.col("filled") & (F.col("toggled") == quoted) & (F.col("toggles") == 0)
+        return F.when(is_whole, without_line_end(F.col("value")))
+
+    def first_fields(quoted: int) -> Column:
+        # At most one line qualifies. Taking its minimum would make Spark sort all lines.
+        first = F.when(F.col(_BEGUN[quoted]) == 1, whole_record(quoted))
+        return split_fields(F.get(F.collect_list(first), 0))
+
     survey = survey_splits(
         counted,
         toggles=F.sum("toggles"),
-        records=F.array(F.max("if_outside"), F.max("if_inside")),
+        records=F.array(*map(F.max, _BEGUN)),
         is_sound=F.array(is_sound(0), is_sound(1)),
+        opening=F.array(first_fields(0), first_fields(1)),
+        measured=F.array(measure(whole_record(0)), measure(whole_record(1))),
     )
     for file, splits in groupby(survey, lambda split: split.file):
         quoted, sound = 0, True

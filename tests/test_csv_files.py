@@ -78,7 +78,14 @@ def test_an_empty_file_stops_the_load(spark, file, text):
 
 @pytest.mark.parametrize(
     "text",
-    ["a,b\n1,2,3", 'a,b\n"1\n",2,3', 'a,b\n"1,2\n3,4', 'a,b\n1"x,2\n3,4"', 'a,b\n"1"x,2'],
+    [
+        "a,b\n1,2,3",
+        'a,b\n"1\n",2,3',
+        'a,b\n"1\n",2\n1,2,3',
+        'a,b\n"1,2\n3,4',
+        'a,b\n1"x,2\n3,4"',
+        'a,b\n"1"x,2',
+    ],
 )
 def test_a_malformed_file_stops_the_load(spark, file, text):
     with pytest.raises(MalformedFileError):
@@ -121,6 +128,21 @@ def test_files_are_read_in_many_splits_with_exact_positions(spark, tmp_path, alp
     assert list(map(tuple, rows)) == [(*as_read(record), n) for n, record in enumerate(records)]
 
 
+def test_lines_inside_quotes_are_not_checked_as_records(spark, file):
+    note = "\n" + "o1,not a price,too wide\n" * 20
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 50}):
+        table = read_csv(spark, file("\n" * 120 + f'order_id,price\n"{note}",1\no2,2\n'), ITEMS)
+        assert tuples(table) == [(note, 1.0), ("o2", 2.0)]
+        with pytest.raises(MalformedFileError, match="record 1 of .* price is not float64: x"):
+            read_csv(spark, file(f'order_id,price\n"{note}",1\no2,x\n', "bad.csv"), ITEMS)
+
+
+def test_a_header_may_span_lines(spark, file):
+    assert read_csv(spark, file('"a\nb",price\nx,1\n'), ITEMS).columns == ["a\nb", "price"]
+    with pytest.raises(MalformedFileError, match="price is not float64: y"):
+        read_csv(spark, file('"a\nb",price\nx,y\n', "bad.csv"), ITEMS)
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "table.csv.gz").write_bytes(gzip.compress(b'a,b\n"1\n2",3\n'))
     assert tuples(read_csv_text(spark, tmp_path / "table.csv.gz")) == [("1\n2", "3")]
