@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from order_insights.llm import warc_format
-from order_insights.llm.frames import bounded_sample
+from order_insights.llm.frames import bounded_sample, maybe_among
 from order_insights.llm.tasks import SLICE_BYTES, Batches, map_partitions, slices
 from order_insights.operators.joins import lookup
 from order_insights.session import in_parallel
@@ -124,6 +124,21 @@ def archive_index(records: DataFrame) -> DataFrame:
     return sizes.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
+def restored_pages(records: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and the whole ``html`` for each row of ``read_warc``.
+
+    A revisit gets the payload of its response, or null if that is not among the records. A page may
+    have any number of revisits, and a repeated record gives a repeated row.
+    """
+    responses = records.where(F.col("record_type") == "response")
+    revisits = records.where(F.col("record_type") == "revisit")
+    revisits = materialize(revisits.select("page_id", "url", "refers_to_id"))
+    payloads = responses.select(F.col("record_id").alias("refers_to_id"), "payload")
+    originals = maybe_among(payloads, revisits, "refers_to_id").dropDuplicates(["refers_to_id"])
+    page = ["page_id", "url", F.col("payload").cast("string").alias("html")]
+    return responses.select(*page).union(lookup(revisits, originals, "refers_to_id").select(*page))
+
+
 def _with_original(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the ``original`` that a page revisits. Only digests are grouped to find it."""
     digested = pages.withColumn("digest", F.unhex(F.sha2("payload", 256)))

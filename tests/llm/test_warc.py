@@ -11,7 +11,7 @@ import zstandard
 
 from order_insights.errors import DataError
 from order_insights.llm import plans
-from order_insights.llm.warc import archive_index, read_warc, write_warc
+from order_insights.llm.warc import archive_index, read_warc, restored_pages, write_warc
 from order_insights.llm.warc_format import read_records
 from tests.llm.support import prose, stored, with_clashes
 from tests.support import assert_same_rows, frame
@@ -85,8 +85,12 @@ def test_odd_pages_come_back_and_copies_revisit_the_first(spark, tmp_path, min_r
         archive_index(records).select("page_id", "payload_bytes", "refers_to").collect(),
         [(key, len((html or "").encode()), to) for key, _, html, _, to in rows],
     )
+    restored = restored_pages(records).collect()
+    assert_same_rows(restored, [(key, url, html or "") for key, _, html, url, _ in rows])
+    assert restored_pages(records.where("page_id = 5")).collect() == [(5, "u", None)]
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(frame(spark, PAGES, []), tmp_path)
-    assert archive_index(read_warc(spark, tmp_path)).isEmpty()
+    records = read_warc(spark, tmp_path)
+    assert archive_index(records).isEmpty() and restored_pages(records).isEmpty()
