@@ -9,6 +9,7 @@ Nobody holds the whole matrix, as each task derives its own row from the seed.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from order_insights.llm.frames import shuffle_partitions, whole_row
 from order_insights.llm.tasks import Batches, map_partitions
-from order_insights.sources.storage import scratch_folder
+from order_insights.sources.storage import Path, entries, scratch_folder
 
 _MATRIX_STREAM, _PERMUTATION_STREAM = range(2)
 _UNSTABLE = "The partitions changed after they were counted; leave from_files off for this input"
@@ -76,6 +77,21 @@ def shuffle_into_shards(
     )
 
 
+def write_shards(
+    rows: DataFrame, folder: Path, n_shards: int, seed: int = 0, from_files: bool = False
+) -> None:
+    """Write ``shuffle_into_shards`` as Parquet in a new or empty folder, with no further shuffle.
+
+    Each shard that has rows gets a subfolder ``shard=N``. Read by their part numbers, its files
+    give the rows in the order of their slots, so a trainer can simply stream them.
+    """
+    if entries(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty, and shards are never replaced")
+    placed = shuffle_into_shards(rows, n_shards, seed, from_files)
+    writer = placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
+    writer.mode("append").parquet(os.fspath(folder))
+
+
 def matrix_row(sent: np.ndarray, received: np.ndarray, part: int, seed: int) -> np.ndarray:
     """Row ``part`` of a hypergeometric matrix with row sums ``sent`` and column sums ``received``.
 

@@ -5,10 +5,11 @@ from collections import Counter
 from math import comb
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from order_insights.llm import plans
-from order_insights.llm.sharding import matrix_row, shuffle_into_shards
+from order_insights.llm.sharding import matrix_row, shuffle_into_shards, write_shards
 from tests.llm.support import documents, prose, stored
 from tests.support import assert_same_rows, tuples
 
@@ -41,6 +42,20 @@ def test_the_order_follows_the_seed_and_not_the_input(spark):
     assert np.abs(np.corrcoef(np.array(first).T)[0, 1:]).max() < 0.05
 
 
+def test_written_shards_stream_in_slot_order_and_are_never_replaced(spark, tmp_path):
+    ids = spark.range(301, numPartitions=5)
+    write_shards(ids, tmp_path, 3)
+    seen = []
+    for shard, size in enumerate([101, 100, 100]):
+        files = sorted((tmp_path / f"shard={shard}").glob("part-*"))
+        rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+        assert len(files) > 1 and [row["slot"] for row in rows] == list(range(size))
+        seen += [row["id"] for row in rows]
+    assert seen != sorted(seen) == list(range(301))
+    with pytest.raises(FileExistsError):
+        write_shards(ids, tmp_path, 3)
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     sent, received, draws = np.array([2, 0, 3, 1]), np.array([3, 3]), 2000
     seen = Counter(
