@@ -87,7 +87,9 @@ def longest_matches(
 
     Returns ``item_id``, the word ``item_start`` at which the suffix begins, the ``length`` of the
     match, and one place where it occurs, as ``doc_id`` and ``doc_start``. Suffixes whose first word
-    occurs nowhere have no row.
+    occurs nowhere have no row, so null texts and empty tables give none. Items that share an id,
+    which may be null, count as one, with the longest match at each ``item_start``. Which of several
+    equally long matches is named depends on how the documents are partitioned.
     """
     schema = "item_id string, item_start long, length long, doc_id long, doc_start long"
     best = F.max(F.struct("length", "doc_id", "doc_start")).alias("best")

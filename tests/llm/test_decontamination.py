@@ -75,3 +75,13 @@ def test_each_suffix_gets_its_longest_match_and_a_place(spark):
     docs = documents(spark, [(1, "x red green y"), (2, "x y green blue black")])
     matches = longest_matches(docs, frame(spark, ITEMS, [(7, "red green blue white")]))
     assert tuples(matches) == [("7", 0, 2, 1, 1), ("7", 1, 2, 2, 2), ("7", 2, 1, 2, 3)]
+
+
+def test_longest_matches_of_odd_rows_and_empty_tables(spark):
+    docs = documents(spark, [(1, None), (2, ""), *[(None, "red green")] * 2])
+    items = frame(spark, ITEMS, [(None, "red green"), (None, "red"), (8, None)])
+    expected = [(None, 0, 2, None, 0), (None, 1, 1, None, 1)]
+    assert_same_rows(longest_matches(docs, items).collect(), expected)
+    assert longest_matches(docs, items.limit(0)).isEmpty()
+    assert longest_matches(docs.limit(0), items).isEmpty()
+    assert contamination(docs.limit(0), items).isEmpty()
