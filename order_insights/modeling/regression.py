@@ -8,9 +8,9 @@ with the levels, as the model does, and not with the rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -89,7 +89,11 @@ class Regression:
         """Per combination of levels and numeric term: loss, slope and a row of the curvature."""
         numeric, *effects, _ = (part.tolist() for part in np.split(coefficients, self._bounds))
         terms = ["1d", *self.numeric]
-        log_odds = F.expr(" + ".join(f"{value!r}d * {term}" for value, term in zip(numeric, terms)))
+        values = f"array({', '.join(terms)})"
+        # As an array, the weights stay out of the generated code, so all passes share that code.
+        weights = f"array({', '.join(f'{weight!r}d' for weight in numeric)})"
+        products = f"zip_with({values}, {weights}, (a, b) -> a * b)"
+        log_odds = F.expr(f"aggregate({products}, 0d, (a, b) -> a + b)")
         for (name, levels), own in zip(self.levels.items(), effects):
             log_odds += level_effect(F.col(name), dict(zip(levels, own)))
         fitted = rows.withColumn("_odds", log_odds).selectExpr(
@@ -97,7 +101,7 @@ class Regression:
             "1 / (1 + exp(-_odds)) AS _chance",
             f"greatest(_odds, 0) + log1p(exp(-abs(_odds))) - {self.label} * _odds AS _loss",
         )
-        spread = fitted.selectExpr("*", f"posexplode(array({', '.join(terms)})) AS (_term, _value)")
+        spread = fitted.selectExpr("*", f"posexplode({values}) AS (_term, _value)")
         bend = f"{self.weight} * _chance * (1 - _chance) * _value"
         sums = spread.groupBy(*self.levels, "_term").agg(
             F.expr(f"sum({self.weight} * _loss) AS loss"),
@@ -111,7 +115,7 @@ def level_effect(value: Column, effects: Mapping[str, float]) -> Column:
     """The effect of the level ``value``, which is zero for null and for an unknown one."""
     if not effects:
         return F.lit(0.0)
-    known = F.create_map(*map(F.lit, chain.from_iterable(effects.items())))
+    known = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
     return F.coalesce(F.try_element_at(known, value), F.lit(0.0))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from order_insights.functions.delivery import (
 )
 from order_insights.operators.history import seller_history, state_load
 from order_insights.operators.orders import (
+    KNOWN_AT_APPROVAL,
     labeled_history,
     with_features,
     with_item_summary,
@@ -23,21 +26,27 @@ from order_insights.operators.orders import (
 )
 from order_insights.operators.rollups import product_summary
 from order_insights.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, ROW_NO
+from order_insights.session import in_parallel
 from order_insights.sources.storage import Path, child, output_folder
 from order_insights.sources.tables import read_order_tables, read_table
 
 
 def leakage_safe_features(
-    spark: SparkSession, data_dir: Path, output_dir: Path | None = None
+    spark: SparkSession,
+    data_dir: Path,
+    output_dir: Path | None = None,
+    columns: Sequence[str] = KNOWN_AT_APPROVAL,
 ) -> DataFrame:
     """Publish the history's ``features`` and ``labels`` as two tables, and return them joined."""
     folder = output_folder(spark, output_dir)
     orders, items, customers = read_order_tables(spark, data_dir)
     history = labeled_history(orders)
-    features = jobs.publish_features(
-        with_features(history, items, customers), child(folder, "features")
-    )
-    labels = jobs.publish_labels(history, child(folder, "labels"))
+    described = with_features(history, items, customers)
+    writes = [
+        lambda: jobs.publish_features(described, child(folder, "features"), columns),
+        lambda: jobs.publish_labels(history, child(folder, "labels")),
+    ]
+    features, labels = in_parallel(lambda write: write(), writes)
     return features.join(labels.select("order_id", "is_late"), "order_id")
 
 

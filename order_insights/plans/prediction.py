@@ -38,7 +38,7 @@ def train_late_risk_model(
 ) -> DataFrame:
     """Publish features and labels, train and save the ``model``, and score the held-out orders."""
     folder = output_folder(spark, output_dir)
-    leakage_safe_features(spark, data_dir, folder)
+    leakage_safe_features(spark, data_dir, folder, (APPROVED, *INPUTS))
     return jobs.train(spark, *(child(folder, name) for name in ("features", "labels", "model")))
 
 
