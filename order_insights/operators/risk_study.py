@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from order_insights.functions.delivery import (
 from order_insights.functions.display import group_count_label, percent, ratio_to_two_decimals
 from order_insights.functions.times import days_between, parse_time
 from order_insights.operators.joins import last_per_key
-from order_insights.operators.profiling import cells
 from order_insights.operators.rates import category_counts, late_rates
 from order_insights.operators.rollups import ITEM_MEASURES
 from order_insights.operators.shaping import stacked
@@ -44,17 +45,7 @@ def promise_statistics(history: DataFrame) -> DataFrame:
 
     ``history`` is read twice, so it should be stored.
     """
-    days = history.select("promised_days")
-    figures = {
-        "pedidos": F.zeroifnull(F.sum("n_values")),
-        **{f"{name}_days": F.max(f"{name}_value") for name in ("mean", "std", "min")},
-        **{name: F.max(name) for name in QUARTILES},
-        "max_days": F.max("max_value"),
-        "nonpositive": F.zeroifnull(F.sum(F.col("n_zero") + F.col("n_negative"))),
-    }
-    # There is one described row, or none without orders; aggregating gives a row either way.
-    described = describe(cells({"history": days}, "double"), ["column_name"])
-    return described.agg(*(figure.alias(name) for name, figure in figures.items()))
+    return _promise_figures(_described(history, ["promised_days"], QUARTILES))
 
 
 def by_promise_band(history: DataFrame) -> DataFrame:
@@ -69,15 +60,14 @@ def size_medians(history: DataFrame) -> DataFrame:
 
     ``history`` must be stored: it is read twice, and recomputed sums can differ in the last bit.
     """
-    measures = [(name, F.col(name).cast("double")) for name in ITEM_MEASURES]
-    values = history.select("is_late", stacked(["measure", "value"], measures))
-    medians = describe(values, ["is_late", "measure"], {"median": 0.5})
-    return medians.groupBy(lateness_label(F.col("is_late")).alias("situacao")).agg(
-        *(
-            F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name)
-            for name in ITEM_MEASURES
-        )
-    )
+    return _medians_per_label(_described(history, ITEM_MEASURES, {"p50": 0.5}))
+
+
+def promises_and_sizes(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``promise_statistics`` and ``size_medians``, from the same two passes over ``history``."""
+    described = materialize(_described(history, ["promised_days", *ITEM_MEASURES], QUARTILES))
+    is_size = F.col("measure").isin(*ITEM_MEASURES)
+    return _promise_figures(described.where(~is_size)), _medians_per_label(described.where(is_size))
 
 
 def by_seller_group(history: DataFrame) -> DataFrame:
@@ -164,3 +154,36 @@ def review_scores(history: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     same_label = F.sum("pedidos").over(Window.partitionBy("situacao"))
     return counts.withColumn("percentual", percent(F.col("pedidos"), same_label))
+
+
+def _described(
+    history: DataFrame, measures: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Describe item measures per ``label``, and other measures over all orders."""
+    rows = [
+        (F.when(F.lit(name in ITEM_MEASURES), F.col("is_late")), name, F.col(name).cast("double"))
+        for name in measures
+    ]
+    values = history.select(stacked(["label", "measure", "value"], rows))
+    return describe(values, ["label", "measure"], quantiles)
+
+
+def _promise_figures(described: DataFrame) -> DataFrame:
+    figures = {
+        "pedidos": F.zeroifnull(F.sum("n_values")),
+        **{f"{name}_days": F.max(f"{name}_value") for name in ("mean", "std", "min")},
+        **{name: F.max(name) for name in QUARTILES},
+        "max_days": F.max("max_value"),
+        "nonpositive": F.zeroifnull(F.sum(F.col("n_zero") + F.col("n_negative"))),
+    }
+    # There is one described row, or none without orders; aggregating gives a row either way.
+    return described.agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def _medians_per_label(described: DataFrame) -> DataFrame:
+    return described.groupBy(lateness_label(F.col("label")).alias("situacao")).agg(
+        *(
+            F.max(F.when(F.col("measure") == name, F.col("p50"))).alias(name)
+            for name in ITEM_MEASURES
+        )
+    )

@@ -74,7 +74,11 @@ def delivery_risk_report(
         logger.info("%s: %d rows, %d columns", name, n_rows, len(table.drop(ROW_NO).columns))
 
     analysis = materialize(described)
-    rates = materialize(risk_study.by_every_dimension(analysis))
+    studies = [
+        lambda: materialize(risk_study.by_every_dimension(analysis)),
+        lambda: risk_study.promises_and_sizes(analysis),
+    ]
+    rates, (promises, sizes) = in_parallel(lambda run: run(), studies)
     band_label = promise_band_label(F.col("promise_band"))
 
     def rates_by(dimension: str, *shown: Column | str) -> DataFrame:
@@ -83,24 +87,24 @@ def delivery_risk_report(
 
     band = F.col("promise_band").alias("band_no"), band_label.alias("promised_days_group")
     seller_label = group_count_label(F.col("seller_group"), F.col("pedidos"))
-    questions = {
-        "promised_days": lambda: risk_study.promise_statistics(analysis),
-        "size_medians": lambda: risk_study.size_medians(analysis),
-        "labels": lambda: risk_study.label_shares(analysis),
-        "promise_band": lambda: rates_by("promise_band", *band),
-        "seller_group": lambda: rates_by("seller_group").withColumn("grupo_label", seller_label),
-        "customer_state": lambda: rates_by("customer_state"),
-        "purchase_month": lambda: rates_by("purchase_month"),
+    answers = {
+        "promised_days": promises,
+        "size_medians": sizes,
+        "labels": risk_study.label_shares(analysis),
+        "promise_band": rates_by("promise_band", *band),
+        "seller_group": rates_by("seller_group").withColumn("grupo_label", seller_label),
+        "customer_state": rates_by("customer_state"),
+        "purchase_month": rates_by("purchase_month"),
     }
 
-    def answer(name: str) -> None:
-        table = questions[name]()
+    def deliver(name: str) -> None:
+        table = answers[name]
         order = _riskiest_state_first() if name == "customer_state" else table.columns[:1]
         # An answer has a few rows, and sorting them in one task spares the sampling pass.
         shown = _as_shown(table.repartition(1).sortWithinPartitions(*order))
         write_csv(shown, child(folder, name), create_parent=True)
 
-    in_parallel(answer, questions)
+    in_parallel(deliver, answers)
     month = F.col("purchase_month").cast("string")
     group = F.coalesce("overall", "seller_group", "customer_state", month, band_label)
     return rates.select("dimension", group.alias("group_value"), "pedidos", "taxa_atraso")
