@@ -160,8 +160,9 @@ def _described(
     history: DataFrame, measures: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Describe item measures per ``label``, and other measures over all orders."""
+    label, no_label = F.col("is_late").cast("int"), F.lit(None).cast("int")
     rows = [
-        (F.when(F.lit(name in ITEM_MEASURES), F.col("is_late")), name, F.col(name).cast("double"))
+        (label if name in ITEM_MEASURES else no_label, name, F.col(name).cast("double"))
         for name in measures
     ]
     values = history.select(stacked(["label", "measure", "value"], rows))
