@@ -22,16 +22,15 @@ def rank_correlations(table: DataFrame) -> DataFrame:
     """Spearman's correlation of each pair of columns, all numeric, over the rows that have both.
 
     A value's rank depends on the partner column, since that decides which rows take part. So each
-    distinct value gets one rank per partner, and the rows look these up once per column instead of
-    being ranked once per pair.
+    distinct value gets one rank per partner, and each cell looks these up once instead of being
+    ranked once per pair.
     """
     slots = [f"_{place}" for place in range(len(table.columns))]
     rows = table.select(*(nan_to_null(column(name).cast("double")) for name in table.columns))
-    rows = rows.toDF(*slots)
-    ranks = materialize(_centred_ranks(rows))
-    for slot in slots:
-        own = ranks.where(F.col("slot") == slot)
-        rows = lookup(rows, own.select("value", "ranks").toDF(slot, f"ranks{slot}"), slot)
+    # Stored, since a task that runs again could number its rows differently.
+    rows = materialize(rows.toDF(*slots).withColumn("row_id", F.monotonically_increasing_id()))
+    ranks = materialize(_centred_ranks(rows, slots))
+    rows = _ranks_per_row(rows, slots, ranks)
 
     results = []
     for (i, name_a), (j, name_b) in combinations(enumerate(table.columns), 2):
@@ -71,12 +70,16 @@ def cramers_v(levels: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     return shares.groupBy(*PAIR).agg(F.sqrt(F.try_divide(excess, most)).alias("correlation"))
 
 
-def _centred_ranks(rows: DataFrame) -> DataFrame:
+def _filled_cells(rows: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """Each row once per cell that is not null, with that cell's ``slot`` and ``value``."""
+    cells = rows.select("*", stacked(["slot", "value"], [(slot, F.col(slot)) for slot in slots]))
+    return cells.dropna(subset="value")
+
+
+def _centred_ranks(rows: DataFrame, slots: Sequence[str]) -> DataFrame:
     """Per column and value: its mean rank beside each partner, less the mean of all those ranks."""
-    slots = rows.columns
-    values = rows.select("*", stacked(["slot", "value"], [(slot, F.col(slot)) for slot in slots]))
     counts = (
-        values.dropna(subset="value")
+        _filled_cells(rows, slots)
         .groupBy("slot", "value")
         .agg(*(F.count(slot).alias(f"tied{slot}") for slot in slots))
     )
@@ -88,3 +91,21 @@ def _centred_ranks(rows: DataFrame) -> DataFrame:
         for slot in slots
     ]
     return ranked.select("slot", "value", F.array(*centred).alias("ranks"))
+
+
+def _ranks_per_row(rows: DataFrame, slots: Sequence[str], ranks: DataFrame) -> DataFrame:
+    """Per row with any value: the ``ranks`` of each of its cells, null where the cell is.
+
+    Joining whole rows column by column would send all that share a gap or a common value to one
+    task, each with the ranks found so far. Here gaps are not joined at all, the other cells are
+    joined bare, and their ranks are gathered by ``row_id``, which spreads evenly.
+    """
+    cells = _filled_cells(rows, slots).select("row_id", "slot", "value")
+    ranked = lookup(cells, ranks, ["slot", "value"])
+    own = {slot: F.when(F.col("slot") == slot, F.col("ranks")) for slot in slots}
+    # After the join a row's cells lie apart, so grouping before the shuffle would only widen them.
+    return (
+        ranked.repartition("row_id")
+        .groupBy("row_id")
+        .agg(*(F.first(own[slot], ignorenulls=True).alias(f"ranks{slot}") for slot in slots))
+    )

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from order_insights.operators.association import rank_correlations
 from order_insights.operators.joins import first_per_key, lookup
 from order_insights.operators.ordering import running_totals
 from order_insights.plans import (
@@ -55,6 +56,18 @@ def largest_task_share(rows):
     return tasks.value_counts(normalize=True).max()
 
 
+def shuffled_bytes(result):
+    """For each shuffle of a frame that has been collected, the sizes of its partitions."""
+    nodes = [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            yield list(node.mapStats().get().bytesByPartitionId())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+
+
 @pytest.mark.parametrize(
     ("hot", "how"), [(7, "left"), (7, "inner"), (None, "left"), (7, "left_semi")]
 )
@@ -97,6 +110,25 @@ def test_a_hot_group_is_summed_by_many_tasks(spark):
         assert largest_task_share(totals) < 0.15
 
 
+@pytest.mark.parametrize("hot", [None, 7])
+def test_rank_correlations_spread_the_rows_that_share_a_gap_or_a_value(spark, hot):
+    noisy = {name: F.col("id") + F.xxhash64("id", F.lit(name)) % 5000 for name in "abcd"}
+    noisy["d"] = F.when(F.col("id") % 4 == 0, noisy["d"]).otherwise(hot)
+    table = spark.range(20_000, numPartitions=4).withColumns(noisy).drop("id")
+    with configured(spark, LIKE_A_LARGE_TABLE):
+        result = rank_correlations(table)
+        pairs = result.collect()
+    shuffles = list(shuffled_bytes(result))
+    assert max(map(max, shuffles)) < 0.1 * max(map(sum, shuffles))
+
+    values = table.toPandas()
+    expected = values.corr("spearman")
+    assert len(pairs) == 6
+    for a, b, n_rows, correlation in pairs:
+        assert n_rows == len(values[[a, b]].dropna())
+        assert correlation == pytest.approx(expected[a][b])
+
+
 def test_the_status_filter_reaches_the_scan_and_times_are_parsed_once(spark, sample):
     plan = executed_plan(delivery_risk.late_rate_by_promise_band(spark, sample))
     assert re.search(r"PushedFilters: \[[^\]]*order_status,delivered", plan)
