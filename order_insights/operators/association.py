Count values once for all sections of a table profile

Symptom: profile_any_table went over each table 11 times, counted its values three times and its repeated rows twice, and read the stored cross table of Cramér's V three times.
Evidence: On the large input it read 24,719,221 rows in 141 scans and 260 stages, shuffled 1046 MB and took 276 CPU seconds (219 warm), with at most 144 MB in a task.
Fix: The sections share one set of value counts, per-column figures and table totals, and Cramér's V counts its margins per column and uses its cross table once, without storing it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2688 -> 2055 s, shuffle 10.63 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 5.51 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 587 -> 403 MB; at 6 GB of input CPU 9926 -> 7150 s, shuffle 59.50 -> 30.17 GB, spill 7.95 -> 6.85 GB, read 48.80 -> 32.78 GB, longest task 66 -> 64 s, peak JVM execution memory of a task 1611 -> 1409 MB; with hot keys, at 1 GB of input CPU 2528 -> 2009 s, shuffle 10.32 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 8.17 -> 5.47 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 612 -> 403 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,21 +53,42 @@ def cramers_v(levels: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
     Missing is a level of its own. The estimate has Bergsma's (2013) bias correction, without which
     small tables look associated by chance. It is null if a column has a single level.
+
+    ``levels`` is read twice and must not change.
     """
-    rows = [(a, b, column(a).cast("string"), column(b).cast("string")) for a, b in pairs]
-    observed = levels.select(stacked([*PAIR, "a", "b"], rows)).groupBy(*PAIR, "a", "b").count()
+    slots = {name: slot for slot, name in enumerate(dict.fromkeys(chain.from_iterable(pairs)))}
+    texts = {name: column(name).cast("string") for name in slots}
+    # Every row takes part in every pair, so a column has the same margins beside any partner.
+    cells = levels.select(stacked(["slot", "b"], [(slots[name], texts[name]) for name in slots]))
+    margins = materialize(cells.groupBy("slot", "b").agg(F.count("*").alias("margin_b")))
+    per_slot = dict(margins.groupBy("slot").count().collect())
+    n_levels = {name: per_slot.get(slot, 0) for name, slot in slots.items()}
+
+    # V is symmetric. With the column of fewer levels as ``a``, few sums are left after the join.
+    sides = [sorted(pair, key=n_levels.get) for pair in pairs]
+    keys = ["pair", "a", "slot", "b"]
+    rows = [(pair, texts[a], slots[b], texts[b]) for pair, (a, b) in enumerate(sides)]
+    observed = levels.select(stacked(keys, rows)).groupBy(*keys).count()
     count = F.col("count").cast("double")
-    shares = observed = materialize(observed)
-    for side in "ab":
-        margins = observed.groupBy(*PAIR, side).agg(F.sum(count).alias(f"margin_{side}"))
-        shares = lookup(shares, margins, [*PAIR, side], match_null=True)
-    shares = shares.withColumn("share", count * count / (F.col("margin_a") * F.col("margin_b")))
-
-    n = F.sum(count)
-    free_a, free_b = (F.count_distinct(F.struct(side)) - 1 for side in "ab")
+    shares = (
+        lookup(observed, margins, ["slot", "b"], match_null=True)
+        .groupBy("pair", "a")
+        .agg(
+            F.sum(count).alias("margin_a"),
+            (F.sum(count * count / F.col("margin_b")) / F.sum(count)).alias("share"),
+        )
+    )
+
+    def of_pair(constants: Sequence) -> Column:
+        return F.lit(list(constants))[F.col("pair")]
+
+    n = F.sum("margin_a")
+    free_a, free_b = (of_pair([n_levels[name] - 1.0 for name in side]) for side in zip(*sides))
     excess = F.greatest(F.sum("share") - 1 - F.try_divide(free_a * free_b, n - 1), F.lit(0.0))
     most = F.least(*(free - F.try_divide(free * free, n - 1) for free in (free_a, free_b)))
-    return shares.groupBy(*PAIR).agg(F.sqrt(F.try_divide(excess, most)).alias("correlation"))
+    correlation = F.sqrt(F.try_divide(excess, most)).alias("correlation")
+    names = [of_pair(side).alias(name) for name, side in zip(PAIR, zip(*pairs))]
+    return shares.groupBy("pair").agg(correlation).select(*names, "correlation")
 
 
 def _filled_cells(rows: DataFrame, slots: Sequence[str]) -> DataFrame:

@@ -148,17 +148,29 @@ def numeric_summary(tables: Tables) -> DataFrame:
     return listed.join(described, COLUMN, "left").fillna(0, counts)
 
 
-def top_values(tables: Tables, count: int = 10) -> DataFrame:
-    """The most frequent values of each text column, with their share of its non-null cells."""
+def top_values(
+    tables: Tables,
+    count: int = 10,
+    counts: DataFrame | None = None,
+    totals: DataFrame | None = None,
+) -> DataFrame:
+    """The most frequent values of each text column, with their share of its non-null cells.
+
+    A caller that has the ``value_counts`` of those cells, or each column's ``n_values``, passes
+    them as ``counts`` and ``totals``. Each saves a pass over the tables.
+    """
     text = columns_of_type(tables, StringType)
-    counts = value_counts(cells(text).dropna(subset="value"), COLUMN, F.col("value"))
+    if counts is None:
+        counts = value_counts(cells(text), COLUMN, F.col("value"))
+    if totals is None:
+        totals = _per_column(text, lambda values: {"n_values": F.count(values)})
     # Spark applies the rank limit in every partition first, so only candidates are shuffled.
     by_frequency = Window.partitionBy(*COLUMN).orderBy(F.desc("n_rows"), "value")
-    leaders = counts.withColumn("value_rank", F.row_number().over(by_frequency))
-    totals = _per_column(text, lambda values: {"n_values": F.count(values)})
+    filled = counts.dropna(subset="value")
+    leaders = filled.withColumn("value_rank", F.row_number().over(by_frequency))
     return (
         leaders.where(F.col("value_rank") <= count)
-        .join(totals, COLUMN)
+        .join(totals.select(*COLUMN, "n_values"), COLUMN)
         .select(
             *COLUMN,
             "value_rank",

@@ -41,6 +41,11 @@ def constant_rows(
     return cells.select(*(column(field.name).cast(field.dataType) for field in struct))
 
 
+def as_constants(rows: DataFrame) -> DataFrame:
+    """Compute a few rows now, such as one per column of a table, so that no use of them scans."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions that are costly to evaluate, such as parsing.
 

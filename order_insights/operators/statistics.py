@@ -74,16 +74,18 @@ def approximate_quantile(value: Column | str, share: float | Sequence[float]) ->
     return F.percentile_approx(value, share, SKETCH_ACCURACY)
 
 
-def histogram(values: DataFrame, key: str, bins: int) -> DataFrame:
+def histogram(values: DataFrame, key: str, bins: int, ranges: DataFrame | None = None) -> DataFrame:
     """Count the finite ``value``s of each ``key`` in equal bins from its minimum to its maximum.
 
     Empty bins are listed too. The maximum falls in the last bin, and a constant has a single bin.
+    If known, ``ranges`` has each key's finite ``low`` and ``high``, which saves one of two passes.
     """
     value, low, width = F.col("value"), F.col("low"), F.col("high") - F.col("low")
     finite = values.where(finite_or_null(value).isNotNull())
-    ranges = materialize(
-        finite.groupBy(key).agg(F.min(value).alias("low"), F.max(value).alias("high"))
-    )
+    if ranges is None:
+        ranges = materialize(
+            finite.groupBy(key).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+        )
     last_bin = F.when(width > 0, bins - 1).otherwise(0)
     bin_no = F.floor(F.least(F.try_divide((value - low) * bins, width), last_bin)).cast("int")
     filled = lookup(finite, ranges, key).groupBy(key, bin_no.alias("bin_no")).count()

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from order_insights.functions.cells import cell, column, parse_finite_float, parse_integer
+from order_insights.functions.times import epoch_seconds
 from order_insights.operators import profiling
 from order_insights.operators.exploration import (
     CATEGORY_SHARE,
     READABLE_SHARE,
     as_numbers,
+    as_time,
+    column_facts,
     explore,
-    reads_as_time,
 )
-from order_insights.operators.shaping import constant_rows, with_columns_once
+from order_insights.operators.shaping import as_constants, constant_rows, with_columns_once
 from order_insights.operators.statistics import histogram, value_counts
 from order_insights.sources.storage import materialize, releases_scratch
 
@@ -26,90 +29,145 @@ HISTOGRAM_BINS = 50
 _HISTOGRAMS = "column_name string, bin_no int, lower_edge double, n_values bigint"
 
 
+class CountedValues(NamedTuple):
+    """A table's ``counts`` of rows per column and value, and the ``facts`` of each column."""
+
+    counts: DataFrame
+    facts: DataFrame
+
+
 def profile_sections(name: str, table: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each section of the profile. Nested columns are profiled as their text."""
+    """How to compute each section of the profile. Nested columns are profiled as their text.
+
+    The values and the repeated rows are counted once, for all sections that need them.
+    """
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), "*")
+
     nested = [field.name for field in table.schema if not isinstance(field.dataType, AtomicType)]
     table = table.withColumns({each: column(each).cast("string") for each in nested})
     as_text = table.withColumns({field.name: cell(field).cast("string") for field in table.schema})
-    columns = column_kinds(table).select(F.lit(name).alias("table_name"), "*")
+    counted = count_values(table)
+    columns = column_kinds(table, counted)
+    totals = as_constants(profiling.overview({name: table}))
 
     def histograms() -> DataFrame:
         numbers = as_numbers(table, dict(columns.select("column_name", "kind").collect()))
         if not numbers:
             return constant_rows(table.sparkSession, _HISTOGRAMS)
         values = with_columns_once(table, numbers).select(*map(column, numbers))
-        return histogram(profiling.cells({name: values}, "double"), "column_name", HISTOGRAM_BINS)
+        cells = profiling.cells({name: values}, "double")
+        ranges = _ranges(counted.facts.where(F.col("column_name").isin(*numbers)))
+        return histogram(cells, "column_name", HISTOGRAM_BINS, ranges)
 
     return {
-        "columns": lambda: columns,
-        "overview": lambda: profiling.overview({name: table}),
-        "top_values": lambda: profiling.top_values({name: as_text}),
+        "columns": lambda: named(columns).coalesce(1),
+        "overview": lambda: totals,
+        "top_values": lambda: profiling.top_values(
+            {name: as_text}, counts=named(counted.counts), totals=named(counted.facts)
+        ),
         "text_lengths": lambda: profiling.text_lengths({name: as_text}),
         "histograms": histograms,
         "missing_patterns": lambda: profiling.missing_patterns({name: table}),
-        "findings": lambda: explore(table),
+        "findings": lambda: explore(table, counted.facts.where(F.col("n_rows") > 0), totals),
     }
 
 
+def count_values(table: DataFrame) -> CountedValues:
+    """Count and store the values of all columns, and sum them up in one pass over the counts."""
+    value, n_rows = F.col("value"), F.col("n_rows")
+    number, time = parse_finite_float(value), as_time(table)
+    counts = materialize(value_counts(profiling.cells({"table": table}), ["column_name"], value))
+    # A count of zero keeps the columns of an empty table in the result.
+    zeros = [(name, None, 0) for name in table.columns]
+    facts = column_facts(
+        table,
+        counts.union(constant_rows(table.sparkSession, counts.schema, zeros)),
+        F.max(F.when(value.isNotNull(), n_rows).otherwise(0)).alias("top_count"),
+        F.bool_or(value != _usual_spelling(value)).alias("has_unusual_spelling"),
+        F.min(number).alias("min_number"),
+        F.sum(number * n_rows).alias("sum_number"),
+        F.max(number).alias("max_number"),
+        F.min(time).alias("min_time"),
+        F.max(time).alias("max_time"),
+    )
+    return CountedValues(counts, as_constants(facts))
+
+
 @releases_scratch
-def column_kinds(table: DataFrame) -> DataFrame:
+def column_kinds(table: DataFrame, counted: CountedValues | None = None) -> DataFrame:
     """Per column: its kind, exact counts, the range and mean of numbers, and three flags.
 
     The kind is the first that fits the values: ``empty``; ``numeric``, if all are finite numbers;
     ``datetime``, if nearly all are times; ``categorical``, if they repeat enough; else ``text``.
-    Numeric columns are compared by value, so that 1 and 1.0 are the same.
+    Numeric columns are compared by value, so that 1 and 1.0 are the same. If its values are
+    ``counted`` already, the table is not read.
     """
-    value, number, n_rows = map(F.col, ("value", "number", "n_rows"))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, n_rows).otherwise(0))
-
-    counts = value_counts(profiling.cells({"table": table}), ["column_name"], value)
-    # A count of zero keeps the columns of an empty table in the result.
-    zeros = [(name, None, 0) for name in table.columns]
-    counts = counts.union(constant_rows(table.sparkSession, counts.schema, zeros))
-    counts = materialize(counts.withColumn("number", parse_finite_float(value)))
-    facts = materialize(
-        counts.groupBy("column_name").agg(
-            F.sum(n_rows).alias("n_rows"),
-            rows_where(value.isNull()).alias("n_missing"),
-            rows_where(reads_as_time(table)).alias("n_times"),
-            (F.count(number) == F.count(value)).alias("is_numeric"),
-            F.min(number).alias("min_number"),
-            (F.sum(number * n_rows) / rows_where(number.isNotNull())).alias("mean_number"),
-            F.max(number).alias("max_number"),
-        )
-    )
-
-    # A double cannot tell all large integers apart.
-    by_value = F.coalesce(parse_integer(value).cast("string"), number.cast("string"))
-    is_numeric = F.col("is_numeric")
-    variety = (
-        counts.where(value.isNotNull())
-        .join(facts.select("column_name", is_numeric), "column_name")
-        .groupBy("column_name", F.when(is_numeric, by_value).otherwise(value))
-        .agg(F.sum(n_rows).alias("copies"))
-        .groupBy("column_name")
-        .agg(F.count("*").alias("n_distinct"), F.max("copies").alias("top_count"))
-    )
-    n_values, n_distinct = n_rows - F.col("n_missing"), F.zeroifnull("n_distinct")
+    facts = _with_spellings_merged(*(counted or count_values(table)))
+    n_rows, n_values, n_distinct = map(F.col, ("n_rows", "n_values", "n_distinct"))
+    n_missing = n_rows - n_values
     kind = (
         F.when(n_values == 0, "empty")
-        .when(is_numeric, "numeric")
+        .when(_is_numeric(), "numeric")
         .when(F.col("n_times") / n_values >= READABLE_SHARE, "datetime")
         .when(n_distinct <= CATEGORY_SHARE * n_values, "categorical")
         .otherwise("text")
     )
-    measures = ("min_number", "mean_number", "max_number")
-    return materialize(
-        facts.join(variety, "column_name", "left").select(
+    measures = {
+        "min_number": F.col("min_number"),
+        "mean_number": F.try_divide("sum_number", n_values),
+        "max_number": F.col("max_number"),
+    }
+    return as_constants(
+        facts.select(
             "column_name",
             kind.alias("kind"),
-            "n_rows",
-            "n_missing",
-            n_distinct.alias("n_distinct"),
-            F.zeroifnull("top_count").alias("top_count"),
-            *(F.when(is_numeric, F.col(name)).alias(name) for name in measures),
-            *profiling.column_flags(n_rows, F.col("n_missing"), n_distinct),
+            n_rows,
+            n_missing.alias("n_missing"),
+            n_distinct,
+            "top_count",
+            *(F.when(_is_numeric(), measure).alias(name) for name, measure in measures.items()),
+            *profiling.column_flags(n_rows, n_missing, n_distinct),
         )
     )
+
+
+def _is_numeric() -> Column:
+    return F.col("n_numbers") == F.col("n_values")
+
+
+def _usual_spelling(text: Column) -> Column:
+    """The same text for all spellings of a number, and null for what is no number."""
+    number = parse_finite_float(text)
+    # A double cannot tell all large integers apart.
+    spelling = F.coalesce(parse_integer(text).cast("string"), number.cast("string"))
+    return F.when(number.isNotNull(), spelling)
+
+
+def _with_spellings_merged(counts: DataFrame, facts: DataFrame) -> DataFrame:
+    """Take ``n_distinct`` and ``top_count`` by value where a number may have two spellings."""
+    affected = facts.where(_is_numeric() & F.col("has_unusual_spelling"))
+    names = [row.column_name for row in affected.select("column_name").collect()]
+    if not names:
+        return facts
+    merged = (
+        counts.where(F.col("column_name").isin(names) & F.col("value").isNotNull())
+        .groupBy("column_name", _usual_spelling(F.col("value")))
+        .agg(F.sum("n_rows").alias("copies"))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("merged_n_distinct"), F.max("copies").alias("merged_top_count"))
+    )
+    return facts.join(merged, "column_name", "left").withColumns(
+        {name: F.coalesce(f"merged_{name}", name) for name in ("n_distinct", "top_count")}
+    )
+
+
+def _ranges(facts: DataFrame) -> DataFrame:
+    """The ``low`` and ``high`` of numeric and time columns, on the scale of ``as_numbers``."""
+
+    def end(which: str) -> Column:
+        seconds = epoch_seconds(F.col(f"{which}_time"))
+        return F.when(_is_numeric(), F.col(f"{which}_number")).otherwise(seconds)
+
+    return facts.select("column_name", end("min").alias("low"), end("max").alias("high"))

@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from order_insights.operators import association
 from order_insights.operators.association import cramers_v
 from order_insights.operators.exploration import explore
 from order_insights.operators.profiling import column_summary
 from order_insights.plans.profiling import profile_explorative_findings
+from order_insights.sources.storage import materialize
 
 
 def by_section(findings):
@@ -103,6 +105,28 @@ def test_cramers_v_equals_the_textbook_formula(spark):
     assert result.correlation == pytest.approx(corrected)
 
 
+def test_cramers_v_takes_a_gap_as_a_level_on_either_side(spark):
+    table = spark.range(60).selectExpr("nullif(id % 2, 0) AS x", "nullif(id % 6, 1) AS y", "1 AS z")
+    pairs = [("x", "y"), ("y", "x"), ("z", "y")]
+    found = {(a, b): strength for a, b, strength in cramers_v(table, pairs).collect()}
+    expected = pytest.approx(np.sqrt((1 - 5 / 59) / (1 - 1 / 59)))
+    assert found == {("x", "y"): expected, ("y", "x"): expected, ("z", "y"): None}
+    assert cramers_v(table.limit(0), [("x", "y")]).isEmpty()
+
+
+def test_cramers_v_stores_the_levels_but_not_their_combinations(spark, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(association, "materialize", store)
+    table = spark.range(1001).selectExpr("id % 7 AS x", "id % 11 AS y", "id % 13 AS z")
+    assert cramers_v(table, [("x", "y"), ("x", "z"), ("y", "z")]).count() == 3
+    assert stored == [7 + 11 + 13]
+
+
 def test_the_orders_are_recognised(spark, sample, empty):
     found = by_section(profile_explorative_findings(spark, sample))
     kinds = sorted(kind for _, _, kind in found["kind"])
