Find unreadable numbers while an export is being stored

Symptom: ingest_csv_export parsed every CSV file with numeric columns twice, once for the failure report and once to store it.
Evidence: On the large input it read 20,982,344 rows in 84 scans and 107 stages and took 103 CPU seconds (95 warm); the report's own pass was 3.2 million of those rows.
Fix: The write observes the first and last record with an unreadable number. The report checks only that range, and reads nothing of a file without one. It is now written after the tables; its path is still checked before them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1292 -> 1050 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 12.95 -> 10.51 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4371 -> 3272 s, shuffle 12.13 -> 12.13 GB, spill 0.00 -> 0.00 GB, read 77.52 -> 62.98 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1129 -> 790 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 12.90 -> 10.47 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -10,7 +10,7 @@ import os
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from order_insights.functions.delivery import APPROVED
@@ -40,6 +40,7 @@ from order_insights.operators.validation import (
     Prefixes,
     conform,
     failure_summary,
+    failures_between,
     find_failures,
 )
 from order_insights.rules import TableSchema
@@ -88,7 +89,8 @@ def validate_export(
 
     Broken rules are what this job reports and never stop it; a missing or unreadable file does.
     """
-    tables, failures = _checked_export(spark, input_dir, file_names)
+    tables, reports = _checked_export(spark, input_dir, file_names)
+    failures = union_all(reports.values())
     write_csv(failures, failures_path, create_parent=True)
     counted = failure_summary(failures)
     # There is at most one row per declared rule.
@@ -121,16 +123,23 @@ def ingest_export(
     for schema in RAW_TABLES:
         require_replaceable(spark, table_path(data_dir, schema.name))
     misfits = (UNDECLARED_COLUMN, ABSENT_COLUMN, WRONG_TYPE)
-    tables, failures = _checked_export(spark, input_dir, file_names, misfits)
-    write_csv(failures, child(data_dir, "ingest_failures"), create_parent=True)
+    tables, reports = _checked_export(spark, input_dir, file_names, misfits, lazy=True)
+    failures_path = child(data_dir, "ingest_failures")
+    require_replaceable(spark, failures_path)
+
+    def store(schema: TableSchema) -> tuple[DataFrame, DataFrame]:
+        # Writing parses every number anyway, so only a file with a bad one is read for the report.
+        unreadable = Observation()
+        rows = conform(tables[schema.name].rows, schema, POSITION, unreadable)
+        table = write_table(rows, table_path(data_dir, schema.name))
+        return table, failures_between(reports[schema.name], **unreadable.get)
+
+    stored, found = zip(*in_parallel(store, RAW_TABLES))
+    failures = materialize(union_all(found))
+    write_csv(failures, failures_path, create_parent=True)
     for error in failure_summary(failures).collect():
         logger.warning("Not loaded as given: %s, %s, %s: %d", *error)
-
-    def store(schema: TableSchema) -> DataFrame:
-        rows = conform(tables[schema.name].rows, schema, POSITION)
-        return write_table(rows, table_path(data_dir, schema.name))
-
-    return control_totals(dict(zip(tables, in_parallel(store, RAW_TABLES))), ROW_NO)
+    return control_totals(dict(zip(tables, stored)), ROW_NO)
 
 
 @releases_scratch
@@ -235,14 +244,22 @@ def score_feed(
 
 
 def _checked_export(
-    spark: SparkSession, input_dir: Path, file_names: Mapping[str, str] | None, only: Prefixes = ""
-) -> tuple[dict[str, CsvText], DataFrame]:
-    """The nine tables and their stored failures. No table waits for another one to be opened."""
+    spark: SparkSession,
+    input_dir: Path,
+    file_names: Mapping[str, str] | None,
+    only: Prefixes = "",
+    lazy: bool = False,
+) -> tuple[dict[str, CsvText], dict[str, DataFrame]]:
+    """The nine tables and their failures by name. No table waits for another one to be opened.
+
+    The failures are stored, or with ``lazy`` left for the caller to compute.
+    """
     paths = export_paths(spark, input_dir, file_names)
 
     def check(schema: TableSchema) -> tuple[CsvText, DataFrame]:
         table = open_raw_table(spark, paths[schema.name], schema)
-        return table, materialize(find_failures(table.rows, schema, POSITION, only))
+        failures = find_failures(table.rows, schema, POSITION, only)
+        return table, failures if lazy else materialize(failures)
 
-    tables, failures = zip(*in_parallel(check, RAW_TABLES))
-    return dict(zip(paths, tables)), union_all(failures)
+    tables, reports = zip(*in_parallel(check, RAW_TABLES))
+    return dict(zip(paths, tables)), dict(zip(paths, reports))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from order_insights.errors import ValidationError
@@ -37,6 +37,8 @@ WRONG_TYPE = "coerce_dtype"
 Prefixes = str | tuple[str, ...]
 
 _ERROR_KIND = ("table", "column", "check")
+# The ``schema_context`` of a failure that belongs to no row.
+_WHOLE_TABLE = "DataFrameSchema"
 
 
 class _Rule(NamedTuple):
@@ -56,14 +58,30 @@ def coerce(table: DataFrame, schema: TableSchema) -> DataFrame:
     )
 
 
-def conform(table: DataFrame, schema: TableSchema, row_id: str = ROW_NO) -> DataFrame:
-    """Exactly the declared columns, null where absent or unreadable, and then the row number."""
-    typed = {field.name: _typed(table, field) for field in _present(table, schema)}
+def conform(
+    table: DataFrame,
+    schema: TableSchema,
+    row_id: str = ROW_NO,
+    unreadable: Observation | None = None,
+) -> DataFrame:
+    """Exactly the declared columns, null where absent or unreadable, and then the row number.
+
+    Once the result has been written, ``unreadable`` has the ``first`` and the ``last`` row with a
+    value that could not take its type. Both are None if there was none.
+    """
+    fields = _present(table, schema)
+    converted = _converted(table, fields)
+    rows = table.withColumns(converted)
+    if unreadable is not None:
+        fails = any_of(rule.fails for rule in _chosen_rules(table, fields, converted, WRONG_TYPE))
+        place = F.when(fails, column(row_id))
+        rows = rows.observe(unreadable, F.min(place).alias("first"), F.max(place).alias("last"))
+    typed = {field.name: _value(table, field, converted) for field in fields}
     columns = [
         F.lit(typed.get(field.name)).cast(field.dataType).alias(field.name)
         for field in schema.struct
     ]
-    return table.select(*columns, column(row_id).alias(ROW_NO))
+    return rows.select(*columns, column(row_id).alias(ROW_NO))
 
 
 def find_failures(
@@ -78,7 +96,7 @@ def find_failures(
         unique = [field for field in _present(table, schema) if field.unique]
         reports += [_uniqueness_failures(table, schema, field, row_id) for field in unique]
     misfits = [
-        (schema.name, "DataFrameSchema", None, check, None, name, None)
+        (schema.name, _WHOLE_TABLE, None, check, None, name, None)
         for check, name in _column_misfits(table.drop(row_id), schema)
         if check.startswith(only)
     ]
@@ -87,6 +105,15 @@ def find_failures(
     return union_all(reports)
 
 
+def failures_between(failures: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    """The failures of a table's set of columns, and those in its rows ``first`` to ``last``.
+
+    Other rows are not checked. With None for both, the table is not read at all.
+    """
+    in_range = F.col("index").between(first, last)
+    return failures.where((F.col("schema_context") == _WHOLE_TABLE) | in_range)
+
+
 @releases_scratch
 def validated(table: DataFrame, schema: TableSchema, row_id: str = ROW_NO) -> DataFrame:
     """Return the table with its declared types, or raise one error that carries all failures."""
@@ -110,14 +137,8 @@ def cell_failures(
     ``carry`` columns are passed on after the report's own.
     """
     fields = _present(table, schema)
-    converted = {
-        f"_typed_{field.name}": _typed(table, field)
-        for field in fields
-        if table.schema[field.name].dataType != field.type.stored_as
-    }
-    declared = (rule for field in fields for rule in _rules(table, field, converted))
-    rules = [rule for rule in declared if rule.check.startswith(only)]
-    rules = rules or [_Rule(F.lit(False), "", "")]
+    converted = _converted(table, fields)
+    rules = _chosen_rules(table, fields, converted, only)
     failing_rows = with_columns_once(table, converted).where(any_of(rule.fails for rule in rules))
     names = [f"_{name}" for name in _Rule._fields]
     failing = failing_rows.select(row_id, *carry, stacked(names, rules)).where("_fails")
@@ -163,10 +184,31 @@ def _typed(table: DataFrame, field: Field) -> Column:
     return field.type.parse(cell(stored).cast("string"))
 
 
+def _converted(table: DataFrame, fields: Sequence[Field]) -> dict[str, Column]:
+    """A typed column to add for each field that is stored as another type."""
+    return {
+        f"_typed_{field.name}": _typed(table, field)
+        for field in fields
+        if table.schema[field.name].dataType != field.type.stored_as
+    }
+
+
+def _value(table: DataFrame, field: Field, converted: Mapping[str, Column]) -> Column:
+    added = f"_typed_{field.name}"
+    return column(added) if added in converted else cell(table.schema[field.name])
+
+
+def _chosen_rules(
+    table: DataFrame, fields: Sequence[Field], converted: Mapping[str, Column], only: Prefixes
+) -> list[_Rule]:
+    declared = (rule for field in fields for rule in _rules(table, field, converted))
+    rules = [rule for rule in declared if rule.check.startswith(only)]
+    return rules or [_Rule(F.lit(False), "", "")]
+
+
 def _rules(table: DataFrame, field: Field, converted: Mapping[str, Column]) -> Iterator[_Rule]:
-    value = stored = cell(table.schema[field.name])
+    stored, value = cell(table.schema[field.name]), _value(table, field, converted)
     if f"_typed_{field.name}" in converted:
-        value = column(f"_typed_{field.name}")
         unreadable = stored.isNotNull() & value.isNull()
         check = f"{WRONG_TYPE}('{field.type.name}')"
         yield _Rule(unreadable, field.name, check, value=stored.cast("string"))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from order_insights import cli
+from order_insights import cli, jobs
 from order_insights.errors import GrainError
 from order_insights.plans import (
     csv_exchange,
@@ -20,7 +20,7 @@ from order_insights.plans import (
 from order_insights.plans.sql import expand, load_sql
 from order_insights.schemas import CUSTOMERS, ITEMS, ORDERS, RAW_TABLES, SELLERS
 from order_insights.sources.tables import read_table
-from tests.support import assert_matches_sql, tuples, write_data_dir
+from tests.support import assert_matches_sql, counting_reads, tuples, write_data_dir
 
 ORDER = (
     "o1,c1,delivered,2024-01-01 10:00:00,2024-01-01 12:00:00,,"
@@ -49,6 +49,20 @@ def export(tmp_path):
     return folder, add
 
 
+@pytest.fixture
+def records_read(monkeypatch):
+    """By table, a counter of the records that are read after its file was opened."""
+    counters, open_raw_table = {}, jobs.open_raw_table
+
+    def open_and_count(spark, path, schema):
+        table = open_raw_table(spark, path, schema)
+        rows, counters[schema.name] = counting_reads(table.rows)
+        return table._replace(rows=rows)
+
+    monkeypatch.setattr(jobs, "open_raw_table", open_and_count)
+    return counters
+
+
 def run(*arguments):
     return cli.main(list(map(str, arguments)))
 
@@ -123,6 +137,48 @@ def test_an_ingested_export_feeds_the_audit_and_survives_a_refused_rerun(spark,
     assert (orphans["items -> orders"], orphans["items -> sellers"]) == (1, 0)
 
 
+def test_ingest_parses_a_file_once_if_all_its_numbers_are_readable(
+    spark, export, records_read, tmp_path
+):
+    folder, add = export
+    add(SELLERS, "s1,1000,vale,VK", "s1,1000,vale,VK", ",NA,,", "s2")
+    assert run("ingest", folder, tmp_path / "data") == 0
+    assert tuples(read_table(spark, tmp_path / "data", SELLERS).select("row_no", "*")) == [
+        (0, "s1", 1000, "vale", "VK", 0),
+        (1, "s1", 1000, "vale", "VK", 1),
+        (2, None, None, None, None, 2),
+        (3, "s2", None, None, None, 3),
+    ]
+    assert written(tmp_path / "data/ingest_failures")[1] == []
+    assert records_read[SELLERS.name].value == 4
+
+
+def test_ingest_reports_every_unreadable_number_and_no_gap(export, tmp_path, caplog):
+    folder, add = export
+    sound, bad = "o,1,p,s,t,1,1", ",1.5,p,s,t,free,NA"
+    add(ITEMS, sound, bad, "o,,p", "o,1,p,s,t,1, ", bad, sound)
+    assert run("ingest", folder, tmp_path / "data") == 0
+    _, failures = written(tmp_path / "data/ingest_failures")
+    assert sorted((record[6], record[2], record[5]) for record in failures) == [
+        ("1", "order_item_id", "1.5"),
+        ("1", "price", "free"),
+        ("3", "freight_value", " "),
+        ("4", "order_item_id", "1.5"),
+        ("4", "price", "free"),
+    ]
+    assert "raw_order_items, price, coerce_dtype('float64'): 2" in caplog.text
+
+
+def test_ingest_writes_no_table_if_it_may_not_replace_the_report(spark, export, tmp_path):
+    folder, _ = export
+    report = tmp_path / "data/ingest_failures"
+    report.mkdir(parents=True)
+    (report / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        jobs.ingest_export(spark, folder, tmp_path / "data")
+    assert list((tmp_path / "data").iterdir()) == [report]
+
+
 def test_any_file_is_profiled_and_a_rerun_replaces_the_profile(spark, tmp_path, caplog):
     report = tmp_path / "report"
     (tmp_path / "own.csv").write_text(
