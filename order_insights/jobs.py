@@ -58,6 +58,7 @@ from order_insights.sources.storage import (
     Path,
     child,
     materialize,
+    read_together,
     releases_scratch,
     require_input,
     require_parent,
@@ -90,7 +91,7 @@ def validate_export(
     Broken rules are what this job reports and never stop it; a missing or unreadable file does.
     """
     tables, reports = _checked_export(spark, input_dir, file_names)
-    failures = union_all(reports.values())
+    failures = read_together(list(reports.values()))
     write_csv(failures, failures_path, create_parent=True)
     counted = failure_summary(failures)
     # There is at most one row per declared rule.

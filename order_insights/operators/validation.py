@@ -147,7 +147,8 @@ def cell_failures(
 
 def failure_summary(failures: DataFrame) -> DataFrame:
     """Count failures as ``ocorrencias`` per table, column and check, most frequent first."""
-    return _count_errors(failures).orderBy(*_most_frequent_first())
+    # There is at most one row per rule. A global sort would count twice, to sample them first.
+    return _count_errors(failures).repartition(1).sortWithinPartitions(*_most_frequent_first())
 
 
 def commonest_errors(failures: DataFrame, count: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from fnmatch import fnmatchcase
@@ -146,6 +146,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def read_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables with equal columns that ``materialize`` returned, in one scan of their files.
+
+    A union would scan each on its own, and could not pack their small files into the same tasks.
+    """
+    folders = [_table_folders[table].path for table in tables]
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*folders)
+
+
 def release(table: DataFrame) -> None:
     """Remove a table that ``materialize`` returned. Any other frame is left alone."""
     if table in _table_folders:

@@ -9,6 +9,7 @@ import pytest
 
 from order_insights import cli, jobs
 from order_insights.errors import GrainError
+from order_insights.operators.validation import failure_summary
 from order_insights.plans import (
     csv_exchange,
     delivery_risk,
@@ -20,7 +21,7 @@ from order_insights.plans import (
 from order_insights.plans.sql import expand, load_sql
 from order_insights.schemas import CUSTOMERS, ITEMS, ORDERS, RAW_TABLES, SELLERS
 from order_insights.sources.tables import read_table
-from tests.support import assert_matches_sql, counting_reads, tuples, write_data_dir
+from tests.support import assert_matches_sql, counting_reads, executed_plan, tuples, write_data_dir
 
 ORDER = (
     "o1,c1,delivered,2024-01-01 10:00:00,2024-01-01 12:00:00,,"
@@ -101,6 +102,29 @@ def test_validation_reports_broken_rules_and_a_clean_rerun_replaces_them(export,
     assert written(failures)[1] == []
 
 
+def test_validation_reports_the_failures_of_all_tables_from_one_scan(export, tmp_path, monkeypatch):
+    folder, add = export
+    add(SELLERS, "s1,1000,vale,V", "s1,1000,vale,V", ",1000,vale,VK", "NA,1000,vale,VK")
+    add(ITEMS, "o,1,p,s,t,free")
+    plans = []
+
+    def summarise(failures):
+        plans.append(executed_plan(failures))
+        return failure_summary(failures)
+
+    monkeypatch.setattr(jobs, "failure_summary", summarise)
+    assert run("validate", folder, tmp_path / "failures", tmp_path / "summary") == 0
+    assert written(tmp_path / "summary")[1] == [
+        ["raw_sellers", "seller_id", "field_uniqueness", "2"],
+        ["raw_sellers", "seller_id", "not_nullable", "2"],
+        ["raw_sellers", "seller_state", "str_length(2, 2)", "2"],
+        ["raw_order_items", "freight_value", "not_nullable", "1"],
+        ["raw_order_items", "price", "coerce_dtype('float64')", "1"],
+    ]
+    assert len(written(tmp_path / "failures")[1]) == 8
+    assert [plan.count("FileScan") for plan in plans] == [1]
+
+
 def test_a_header_in_other_case_is_extra_and_hides_no_declared_column(export, tmp_path):
     folder, _ = export
     (folder / f"{SELLERS.name}.csv").write_text(

@@ -7,7 +7,7 @@ from order_insights.operators.shaping import override_cells
 from order_insights.operators.validation import failure_summary, find_failures, scorecard, validated
 from order_insights.rules import FLOAT, INTEGER, Field, above, between, table_schema
 from order_insights.schemas import GEOLOCATION
-from tests.support import frame, raw_frame, tuples
+from tests.support import executed_plan, frame, raw_frame, tuples
 
 PARCELS = table_schema(
     "parcels",
@@ -65,6 +65,15 @@ def test_extra_and_absent_columns_fail_once_each(spark):
     assert tuples(scorecard({"parcels": table}, failures)) == [("parcels", 2, 3, 0, False)]
 
 
+def test_the_summary_is_sorted_without_being_sampled_first(spark):
+    failures = spark.range(10, numPartitions=4).selectExpr(
+        "'parcels' AS `table`", "IF(id < 3, NULL, 'kg') AS `column`", "'isin' AS `check`"
+    )
+    summary = failure_summary(failures)
+    assert [(row.column, row.ocorrencias) for row in summary.collect()] == [("kg", 7), (None, 3)]
+    assert "rangepartitioning" not in executed_plan(summary)
+
+
 def test_a_point_fails_on_each_axis_and_passes_on_the_edge(spark):
     place = {"geolocation_zip_code_prefix": 1000, "geolocation_city": "", "geolocation_state": "VK"}
     points = [
